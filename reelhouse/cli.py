@@ -1,0 +1,224 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelhouse.analytics import queries as analytics_reports
+from reelhouse.changes import queries as change_reports
+from reelhouse.changes.upkeep import compact_log
+from reelhouse.learning import queries as learning_reports
+from reelhouse.loading import queries as loading_reports
+from reelhouse.loading.uploads import OrderBook, land_upload_files
+from reelhouse.marts import queries as mart_reports
+from reelhouse.marts.build import FEATURED_TITLE, INPUT_TABLES, MartStore
+from reelhouse.networks import queries as network_reports
+from reelhouse.plans import queries as job_reports
+from reelhouse.plans import refresh
+from reelhouse.plans.change_sync import start_change_sync
+from reelhouse.quality import queries as quality_reports
+from reelhouse.quality.scorecard import scorecard, summarize_scorecard
+from reelhouse.schema import CHANGE_FEED_SCHEMA, DATABASES, TABLES
+from reelhouse.session import build_session
+from reelhouse.sources.base import TableStore
+from reelhouse.sources.feed import stream_feed
+from reelhouse.sources.folder import ParquetFolder
+from reelhouse.sources.locations import open_store
+from reelhouse.streaming import bookings, monitors, replicas
+from reelhouse.streaming import queries as stream_reports
+from reelhouse.streaming.change_log import ExactlyOnceLog
+from reelhouse.streaming.job import EVERY_MINUTE, finish
+
+BLOCKED_BY_GATE = 3
+
+_REPORT_MODULES = (
+    job_reports,
+    mart_reports,
+    quality_reports,
+    loading_reports,
+    change_reports,
+    stream_reports,
+    analytics_reports,
+    network_reports,
+    learning_reports,
+)
+_STREAM_JOBS = {
+    "exactly-once-log": ExactlyOnceLog,
+    "replica": replicas.Replica,
+    "monthly-revenue": replicas.LiveMonthlyRevenue,
+    "change-volume": monitors.ChangeVolume,
+    "arrival-checks": monitors.ArrivalChecks,
+    "cinema-bookings": bookings.CinemaBookings,
+    "booking-sessions": bookings.BookingSessions,
+    "unpaid-orders": bookings.UnpaidOrders,
+    "early-bookings": bookings.EarlyBookings,
+}
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report that can be run on a folder of tables, by name."""
+    return {
+        name: function
+        for module in _REPORT_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _store(spark: SparkSession, args: Namespace, location: str) -> TableStore:
+    """Credentials come from a file so that they stay out of process lists and shell history."""
+    connections = json.loads(args.connections.read_text()) if args.connections else {}
+    return open_store(spark, location, connections.get(location))
+
+
+def _full_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Replace the target's copy of some tables."""
+    source, target = _store(spark, args, args.source), _store(spark, args, args.target)
+    refresh.full_refresh(source, target, [TABLES[name] for name in args.tables], args.run_time)
+
+
+def _hourly_refresh(spark: SparkSession, args: Namespace) -> int:
+    """Land both databases, run the gate, and publish the marts if it passes."""
+    sources = {database: _store(spark, args, getattr(args, database)) for database in DATABASES}
+    warehouse = refresh.Warehouse(spark, args.target)
+    verdict = refresh.hourly_refresh(sources, args.log, warehouse, args.run_time)
+    refresh.run_report(spark, verdict).show(truncate=False)
+    for table, check, violations in verdict.failures:
+        print(f"{table} failed {check}: {violations} violations", file=sys.stderr)
+    return 0 if verdict.passed else BLOCKED_BY_GATE
+
+
+def _rebuild_marts(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild all marts from the snapshots, without a gate."""
+    snapshots = ParquetFolder(spark, args.snapshots).snapshots(INPUT_TABLES)
+    MartStore(spark, args.target).rebuild(snapshots, args.title)
+
+
+def _change_sync(spark: SparkSession, args: Namespace) -> None:
+    """Append the change feed to one typed log per table."""
+    finish(start_change_sync(spark, args.feed, args.target, args.every, args.databases))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep one live table up to date from the change feed."""
+    job, settings = _STREAM_JOBS[args.job], []
+    if job is replicas.Replica:
+        settings.append(TABLES[args.table])
+    if job is bookings.CinemaBookings:
+        if args.snapshots is None:
+            raise SystemExit(f"{args.job} needs --snapshots")
+        settings.append(ParquetFolder(spark, args.snapshots))
+    finish([job(spark, args.target, *settings).start(stream_feed(spark, args.feed), args.every)])
+
+
+def _scorecard(spark: SparkSession, args: Namespace) -> None:
+    """Grade the film snapshots against their live source."""
+    source, snapshots = _store(spark, args, args.source), ParquetFolder(spark, args.snapshots)
+    card = scorecard(
+        spark,
+        source_rows=lambda table, cutoff: source.read(table, TABLES[table].source_schema),
+        warehouse_rows=lambda table: snapshots[table],
+    )
+    card.show(truncate=False)
+    summarize_scorecard(card).show(truncate=False)
+
+
+def _load_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Land a folder of CSV order files and load their lines as orders."""
+    snapshots = ParquetFolder(spark, args.snapshots)
+    line_end = "\r\n" if args.crlf else "\n"
+    lines = land_upload_files(spark, args.files, f"{args.target}/landed", line_end)
+    book = OrderBook(spark, args.target)
+    book.start_from(snapshots["ticket_orders"])
+    book.load(lines, snapshots["customers"], snapshots["showtimes"], snapshots["films"])
+    book.outcomes().groupBy("outcome").count().show(truncate=False)
+
+
+def _compact_log(spark: SparkSession, args: Namespace) -> None:
+    """Store the change feed with one change per row before a horizon."""
+    compact_log(spark.read.schema(CHANGE_FEED_SCHEMA).parquet(args.feed), args.horizon, args.target)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run one report on a folder of tables, and show it or write it as Parquet."""
+    result = reports()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reelhouse", description="A cinema-ticketing warehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="List the reports.").set_defaults(run=None)
+
+    def command(name: str, run: Callable, **locations: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for location, meaning in locations.items():
+            added.add_argument(f"--{location.replace('_', '-')}", required=True, help=meaning)
+        return added
+
+    store, folder = "Parquet folder or JDBC URL", "folder to write to"
+    feed, snapshots = "Parquet files of the change feed", "folder of the snapshots"
+    log = "target of change-sync, or the change feed"
+
+    copy = command("full-refresh", _full_refresh, source=store, target=store)
+    copy.add_argument("--tables", nargs="+", required=True, choices=TABLES)
+    hourly = command(
+        "hourly-refresh", _hourly_refresh, film_db=store, ticket_db=store, log=log, target=folder
+    )
+    rebuild = command("rebuild-marts", _rebuild_marts, snapshots=snapshots, target=folder)
+    rebuild.add_argument("--title", default=FEATURED_TITLE, help="film for the specific_movie mart")
+    sync = command("change-sync", _change_sync, feed=feed, target=folder)
+    sync.add_argument("--databases", nargs="+", choices=DATABASES, default=DATABASES)
+    stream = command("stream", _stream, feed=feed, target=folder)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("--table", choices=TABLES, default="customers", help="for replica")
+    stream.add_argument("--snapshots", help=f"for cinema-bookings: {snapshots}")
+    card = command("scorecard", _scorecard, source=store, snapshots=snapshots)
+    load = command(
+        "load-uploads", _load_uploads, files="folder of CSV files", snapshots=snapshots, target=folder
+    )
+    load.add_argument("--crlf", action="store_true", help="records end with CR LF instead of LF")
+    compact = command("compact-log", _compact_log, feed=feed, target=folder)
+    compact.add_argument("--horizon", type=datetime.fromisoformat, required=True)
+    report = command("report", _report, tables="folder with one <table>.parquet per table")
+    report.add_argument("name", choices=reports(), metavar="name", help="see `reelhouse list`")
+    report.add_argument("--output", help="new folder for the result")
+
+    for each in (copy, hourly, card):
+        each.add_argument(
+            "--connections", type=Path, help="JSON file that maps JDBC URLs to their options"
+        )
+    for each in (copy, hourly):
+        each.add_argument(
+            "--run-time",
+            type=datetime.fromisoformat,
+            help="extraction time to stamp; leave out if the source rows carry extracted_at",
+        )
+    for each in (sync, stream):
+        each.add_argument("--every", default=EVERY_MINUTE, help="interval between batches")
+        each.add_argument(
+            "--once", dest="every", action="store_const", const=None, help="catch up, then stop"
+        )
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    if args.run is None:
+        for name, function in reports().items():
+            print(f"{name:<28} {function.__doc__}")
+        return 0
+    return args.run(spark or build_session(), args) or 0

@@ -74,17 +74,19 @@ def expected_deliveries(hourly: DataFrame) -> DataFrame:
 def volume_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
     """One alert per stretch of hours in which a table got far fewer or far more rows than usual.
 
-    Consecutive hours below a quarter or above twice the expectation form one stretch, and it is
-    judged as a whole: a quiet hour of a small table means nothing, but thirty in a row do. `score`
-    is in standard deviations and must reach `threshold`.
+    Consecutive hours below a quarter or above twice the expectation form one stretch, which a
+    single normal hour does not end. It is judged as a whole: a quiet hour of a small table means
+    nothing, but thirty in a row do. `score` is in standard deviations and must reach `threshold`.
     """
     delivered, expected = F.col("delivered"), F.col("expected")
     kind = F.when(delivered < expected / 4, SILENCE).when(delivered > expected * 2, BURST)
     timeline = Window.partitionBy("table_name").orderBy("hour")
-    starts_stretch = ~F.col("kind").eqNullSafe(F.lag("kind").over(timeline))
+    before, after = F.lag("kind").over(timeline), F.lead("kind").over(timeline)
+    starts_stretch = ~F.col("kind").eqNullSafe(before)
     return (
         expected_deliveries(hourly_deliveries(feed))
         .withColumn("kind", kind)
+        .withColumn("kind", F.coalesce("kind", F.when(before == after, before)))
         .withColumn("stretch", F.count_if(starts_stretch).over(timeline))
         .dropna(subset="kind")
         .groupBy("table_name", "kind", "stretch", "dispersion")

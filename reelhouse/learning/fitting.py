@@ -6,11 +6,13 @@ very first step, so their outcomes cannot leak into a feature or a coefficient.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,47 +29,59 @@ def fold_of(identifier: str) -> Column:
     return F.pmod(F.xxhash64(identifier), FOLDS).alias("fold")
 
 
-def with_mean_label(examples: DataFrame, fallback: float) -> tuple[DataFrame, float]:
-    """The examples, computed once, and their mean label; `fallback` if none has a label."""
-    stored, measured = spill_and_measure(examples, mean=F.coalesce(F.avg("label"), F.lit(fallback)))
-    return stored, measured["mean"]
+def mean_label(examples: DataFrame, fallback: float) -> float:
+    """The mean label, or `fallback` if no example has one."""
+    return examples.agg(F.coalesce(F.avg("label"), F.lit(fallback))).first()[0]
 
 
-def with_group_effect(
-    examples: DataFrame, key: str, name: str, mean: float, prior_rows: float
+def with_group_effects(
+    examples: DataFrame, keys: Iterable[str], mean: float, prior_rows: float
 ) -> DataFrame:
-    """Add how far the labels of the other examples with the same `key` lie above `mean`.
+    """Add `<key>_effect`: how far the labels of other examples with that key lie above `mean`.
 
     An example sees only labels from other folds, never its own. The effect is shrunk as if each
-    key had `prior_rows` further examples at the mean, and is zero for an unknown key.
+    value had `prior_rows` further examples at the mean, and is zero for an unknown value.
     """
-    per_fold = examples.groupBy(key, "fold").agg(
-        or_zero(F.sum(F.col("label") - mean)).alias("excess"), F.count("label").alias("labels")
-    )
+    described = examples
+    for key in keys:
+        per_fold = examples.groupBy(key, "fold").agg(
+            or_zero(F.sum(F.col("label") - mean)).alias("excess"), F.count("label").alias("labels")
+        )
+        excess, labels = (
+            F.sum(total).over(Window.partitionBy(key)) - F.col(total)
+            for total in ("excess", "labels")
+        )
+        effects = per_fold.select(key, "fold", (excess / (labels + prior_rows)).alias(f"{key}_effect"))
+        described = lookup(described, effects, [key, "fold"], "left").fillna({f"{key}_effect": 0.0})
+    return described
+
 
-    def in_other_folds(total: str) -> Column:
-        return F.sum(total).over(Window.partitionBy(key)) - F.col(total)
+@dataclass(frozen=True)
+class LinearModel:
+    """An MLlib estimator, and how its linear predictor turns into a score."""
 
-    effect = in_other_folds("excess") / (in_other_folds("labels") + prior_rows)
-    effects = per_fold.select(key, "fold", effect.alias(name))
-    return lookup(examples, effects, [key, "fold"], "left").fillna({name: 0.0})
+    estimator: Callable[[], Estimator]
+    response: Callable[[Column], Column]
 
 
-def risk_model() -> LogisticRegression:
-    return LogisticRegression(regParam=RIDGE, maxIter=50, tol=1e-4)
+PROBABILITY = LinearModel(
+    lambda: LogisticRegression(regParam=RIDGE, tol=1e-4), lambda x: 1 / (1 + F.exp(-x))
+)
+QUANTITY = LinearModel(lambda: LinearRegression(regParam=RIDGE), lambda x: x)
 
 
 def fit_and_score(
     examples: DataFrame,
     features: Mapping[str, Column],
-    estimator: Estimator,
+    model: LinearModel,
     keep: list[str],
     fallback: float,
 ) -> DataFrame:
     """Fit on the labelled examples and return the others' `keep` columns with a `score`.
 
     A null feature counts as zero. If the labels do not vary there is nothing to fit, and the
-    score is their value, or `fallback` if there are none.
+    score is their value, or `fallback` if there are none. Scoring is a plain column expression,
+    so no model object travels to the executors.
     """
     numbers = (or_zero(value).cast("double").alias(name) for name, value in features.items())
     table, labels = spill_and_measure(
@@ -75,14 +89,13 @@ def fit_and_score(
         least=F.coalesce(F.min("label"), F.lit(fallback)),
         greatest=F.coalesce(F.max("label"), F.lit(fallback)),
     )
-    table = table.withColumn("features", array_to_vector(F.array(*features)))
-    wanted = table.where(F.isnull("label"))
-    if labels["least"] == labels["greatest"]:
-        return wanted.select(*keep, F.lit(labels["least"]).alias("score"))
-    scored = estimator.fit(table.where(F.isnotnull("label"))).transform(wanted)
-    is_classifier = "probability" in scored.columns
-    score = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-    return scored.select(*keep, score.alias("score"))
+    score = F.lit(labels["least"])
+    if labels["least"] < labels["greatest"]:
+        vector = array_to_vector(F.array(*features)).alias("features")
+        fitted = model.estimator().fit(table.dropna(subset="label").select("label", vector))
+        terms = (float(weight) * F.col(name) for name, weight in zip(features, fitted.coefficients))
+        score = model.response(sum(terms, F.lit(fitted.intercept)))
+    return table.where(F.isnull("label")).select(*keep, score.alias("score"))
 
 
 def log_count(value: Column) -> Column:

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.sales import attendance
+from reelhouse.functions.amounts import or_zero
 from reelhouse.functions.times import instant
 from reelhouse.learning.fitting import (
-    RIDGE,
+    QUANTITY,
     clamp,
     fit_and_score,
     fold_of,
-    with_group_effect,
-    with_mean_label,
+    mean_label,
+    with_group_effects,
 )
 from reelhouse.operators.dedupe import current_rows
 from reelhouse.operators.joins import lookup
 from reelhouse.schema import FILM_CATEGORY, FILMS, HIGHEST_RATING, LOWEST_RATING
+from reelhouse.storage.scratch import spill, spill_and_measure
 
 _MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 
 
-def _valid_rating():
+def _valid_rating() -> Column:
     rating = F.col("user_rating")
     return F.when(rating.between(LOWEST_RATING, HIGHEST_RATING), rating.cast("double"))
 
@@ -35,12 +36,13 @@ def demand_forecast(
 ) -> DataFrame:
     """The expected paid tickets of each screening from `since` on.
 
-    A Poisson regression on the earlier screenings multiplies the draw of the cinema, the hour, the
-    weekday and the film with the effects of the film's rating and novelty.
+    The draws of the cinema, the hour and the weekday multiply into the demand for a slot. A
+    regression on the earlier screenings then learns how the film's record, rating and novelty
+    scale that demand.
     """
     time = F.col("show_time")
     catalogue = current_rows(films, FILMS).select("film_id", "release_date", "user_rating")
-    examples, mean = with_mean_label(
+    examples, measured = spill_and_measure(
         lookup(attendance(orders, showtimes), catalogue, "film_id", "left").select(
             "showtime_id",
             "cinema_id",
@@ -49,23 +51,29 @@ def demand_forecast(
             F.dayofweek(time.cast("date")).alias("weekday"),
             _valid_rating().alias("rating"),
             F.datediff(time.cast("date"), "release_date").alias("days_out"),
-            F.when(time < instant(since), F.greatest("tickets", F.lit(0))).alias("label"),
+            F.when(time < instant(since), F.greatest("tickets", F.lit(0.0))).alias("label"),
             fold_of("showtime_id"),
         ),
-        fallback=0.0,
+        full_house=or_zero(F.percentile_approx(F.nullifzero("label"), 0.99, 1000)),
     )
-    features = {
+    # One block booking must not teach the model that its cinema or its hour always sells that much.
+    examples = examples.withColumn("label", clamp(F.col("label"), 0, 3 * measured["full_house"]))
+    mean = mean_label(examples, fallback=0.0)
+    keys = ("cinema_id", "hour", "weekday", "film_id")
+    examples = with_group_effects(examples, keys, mean, prior_rows=10)
+    draw = {key: 1 + F.try_divide(f"{key}_effect", F.lit(mean)) for key in keys}
+    slot = draw["cinema_id"] * draw["hour"] * draw["weekday"]
+    traits = {
+        "usual": F.lit(1),
+        "record": draw["film_id"] - 1,
         "acclaim": F.col("rating") - _MIDDLE_RATING,
-        "unrated": F.isnull("rating").cast("int"),
-        "new_release": (F.col("days_out") < 21).cast("int"),
-        "fading": F.col("days_out").between(35, 120).cast("int"),
+        "unrated": F.isnull("rating"),
+        "new_release": F.col("days_out") < 21,
+        "fading": F.col("days_out").between(35, 120),
     }
-    for key in ("cinema_id", "film_id", "hour", "weekday"):
-        examples = with_group_effect(examples, key, f"{key}_effect", mean, prior_rows=10)
-        features[f"{key}_draw"] = F.log1p(F.try_divide(f"{key}_effect", F.lit(mean)))
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-3)
-    scored = fit_and_score(examples, features, poisson, ["showtime_id"], fallback=0.0)
-    return scored.withColumnRenamed("score", "predicted_tickets")
+    features = {name: slot * trait.cast("double") for name, trait in traits.items()}
+    scored = fit_and_score(examples, features, QUANTITY, ["showtime_id"], fallback=0.0)
+    return scored.select("showtime_id", F.greatest("score", F.lit(0.0)).alias("predicted_tickets"))
 
 
 def rating_estimates(
@@ -76,21 +84,20 @@ def rating_estimates(
     It is learned from how the older, rated films of the same actors and genres were received.
     """
     label = F.when(F.col("created_at") < instant(since), _valid_rating()).alias("label")
-    examples, mean = with_mean_label(
-        current_rows(films, FILMS).select("film_id", label, fold_of("film_id")), _MIDDLE_RATING
-    )
+    examples = spill(current_rows(films, FILMS).select("film_id", label, fold_of("film_id")))
+    mean = mean_label(examples, _MIDDLE_RATING)
 
     def reputation(links: DataFrame, key: str, name: str, prior_rows: float) -> DataFrame:
         linked = lookup(links.select("film_id", key).dropna().distinct(), examples, "film_id")
         return (
-            with_group_effect(linked, key, "effect", mean, prior_rows)
+            with_group_effects(linked, [key], mean, prior_rows)
             .groupBy("film_id")
-            .agg(F.avg("effect").alias(name))
+            .agg(F.avg(f"{key}_effect").alias(name))
         )
 
     casts = reputation(film_actors, "actor_id", "cast", prior_rows=2)
     genres = reputation(current_rows(film_category, FILM_CATEGORY), "category_name", "genres", prior_rows=50)
     described = examples.join(casts, "film_id", "left").join(genres, "film_id", "left")
     features = {"cast_effect": F.col("cast"), "genre_effect": F.col("genres")}
-    scored = fit_and_score(described, features, LinearRegression(regParam=RIDGE), ["film_id"], _MIDDLE_RATING)
+    scored = fit_and_score(described, features, QUANTITY, ["film_id"], _MIDDLE_RATING)
     return scored.select("film_id", clamp(F.col("score"), LOWEST_RATING, HIGHEST_RATING).alias("estimated_rating"))

@@ -106,10 +106,13 @@ def recommend(viewings: DataFrame, places: int = 10) -> DataFrame:
     # However many of the leading films a customer has seen, this depth holds enough others.
     depth = F.sequence(F.lit(1), F.col("seen") + places)
     wanted = customers.select("customer_id", "seen", rows_from(consulted)).withColumn("position", F.explode(depth))
-    own_chart_first = Window.partitionBy("customer_id").orderBy(F.desc("taste"), "position")
+    own_chart_first = F.struct(F.col("taste") == _ALL_TIME_CHART, "position")
+    best_first = Window.partitionBy("customer_id").orderBy("merit")
     return (
         lookup(wanted, charts, ["taste", "month", "position"])
+        .groupBy("customer_id", "film_id")
+        .agg(F.min(own_chart_first).alias("merit"))
         .join(viewings, ["customer_id", "film_id"], "left_anti")
-        .select("customer_id", F.row_number().over(own_chart_first).alias("place"), "film_id")
+        .select("customer_id", F.row_number().over(best_first).alias("place"), "film_id")
         .where(F.col("place") <= places)
     )

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from reelhouse.analytics.sales import current_showtimes, purchases
 from reelhouse.functions.times import instant, seconds_between
 from reelhouse.learning.fitting import (
+    PROBABILITY,
     fit_and_score,
     fold_of,
     log_count,
-    risk_model,
-    with_group_effect,
-    with_mean_label,
+    mean_label,
+    with_group_effects,
 )
 from reelhouse.operators.dedupe import current_rows
 from reelhouse.operators.joins import lookup
 from reelhouse.schema import CANCELLED, PAID, TICKET_ORDERS
+from reelhouse.storage.scratch import spill
 
 _EVEN_ODDS = 0.5
 
@@ -36,20 +37,25 @@ def cancellation_risk(orders: DataFrame, showtimes: DataFrame, since: datetime)
     labelled = current_rows(orders.withColumn("label", label), TICKET_ORDERS)
     relevant = labelled.where(F.isnotnull("label") | ~is_past)
     lead_hours = seconds_between(F.col("order_time"), F.col("show_time")).cast("double") / 3600
-    examples, rate = with_mean_label(
+    examples = spill(
         lookup(relevant, current_showtimes(showtimes), "showtime_id", "left").select(
-            "order_id", "customer_id", "number_of_tickets", "label", fold_of("order_id"), lead_hours.alias("lead_hours")
-        ),
-        _EVEN_ODDS,
+            "order_id",
+            "customer_id",
+            "number_of_tickets",
+            lead_hours.alias("lead_hours"),
+            "label",
+            fold_of("order_id"),
+        )
     )
-    examples = with_group_effect(examples, "customer_id", "habit", rate, prior_rows=8)
+    rate = mean_label(examples, _EVEN_ODDS)
+    examples = with_group_effects(examples, ["customer_id"], rate, prior_rows=8)
     features = {
         "lead": log_count(F.col("lead_hours")),
         "lead_unknown": F.isnull("lead_hours").cast("int"),
         "party": log_count(F.col("number_of_tickets")),
-        "record": F.log(rate + F.col("habit") + 0.001),
+        "record": F.log(rate + F.col("customer_id_effect") + 0.001),
     }
-    scored = fit_and_score(examples, features, risk_model(), ["order_id"], _EVEN_ODDS)
+    scored = fit_and_score(examples, features, PROBABILITY, ["order_id"], _EVEN_ODDS)
     return scored.withColumnRenamed("score", "risk")
 
 
@@ -78,5 +84,5 @@ def lapse_risk(orders: DataFrame, today: date, months: int = 3) -> DataFrame:
     )
     history = ("past_orders", "days_idle", "days_known", "last_month", "last_quarter")
     features = {f"log_{name}": log_count(F.col(name)) for name in history}
-    scored = fit_and_score(examples, features, risk_model(), ["customer_id", "past_orders"], _EVEN_ODDS)
+    scored = fit_and_score(examples, features, PROBABILITY, ["customer_id", "past_orders"], _EVEN_ODDS)
     return scored.withColumnRenamed("score", "risk")

@@ -13,7 +13,7 @@ from reelhouse.quality.quarantine import check_order_links, order_faults
 from reelhouse.schema import BIGINT, CUSTOMERS, ORDER_UPLOADS_SCHEMA, TEXT, TICKET_ORDERS, extended
 from reelhouse.sources.csv_files import read_csv
 from reelhouse.storage.scratch import spill
-from reelhouse.storage.tables import AtomicTable, read_or_empty
+from reelhouse.storage.tables import AtomicTable, read_or_empty, write_once
 
 LOADED = "loaded"
 
@@ -68,8 +68,8 @@ class OrderBook:
         self._quarantine = f"{path}/quarantine"
 
     def start_from(self, snapshot: DataFrame) -> None:
-        """Create the table from a snapshot. This fails if the table exists."""
-        snapshot.withColumn("line_id", F.lit(None).cast(BIGINT)).write.parquet(self._orders)
+        """Create the table from a snapshot, unless it exists."""
+        write_once(snapshot.withColumn("line_id", F.lit(None).cast(BIGINT)), self._orders)
 
     def orders(self) -> DataFrame:
         return read_or_empty(self._spark, self._orders, _ORDERS_SCHEMA)

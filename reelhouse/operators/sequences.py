@@ -31,7 +31,7 @@ _UNSLICED = -1
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in four parts, so that it can be computed slice by slice."""
+    """A window function taken apart, so that it can be computed slice by slice."""
 
     within: Callable[[WindowSpec], Column]
     """Its value from the rows of the row's own slice."""
@@ -40,7 +40,8 @@ class Scan:
     across: Callable[[Column, WindowSpec], Column]
     """What a slice inherits from the summaries of its group."""
     combine: Callable[[Column, Column], Column]
-    """The final value, from the row's own and the inherited one."""
+    """The row's own value joined with the inherited one."""
+    finish: Callable[[Column], Column] = lambda value: value
 
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:
@@ -58,7 +59,8 @@ def _neighbour(value: Column, shift: Callable[..., Column], edge: Callable[...,
         within=lambda window: shift(boxed).over(window),
         summarize=lambda order: edge(boxed, order),
         across=lambda summary, window: shift(summary).over(window),
-        combine=lambda own, inherited: F.coalesce(own, inherited)["value"],
+        combine=F.coalesce,
+        finish=lambda box: box["value"],
     )
 
 
@@ -146,29 +148,32 @@ class Sequences:
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan."""
-        if _SLICE not in self._rows.columns:
-            return replace(self, _rows=self._scan_within(self._keys, scans))
-        by_slice = [*self._keys, _SLICE]
-        carries = {name: f"_carry_{name}" for name in scans}
+        is_sliced = _SLICE in self._rows.columns
+        partition = [*self._keys, _SLICE] if is_sliced else list(self._keys)
+        window = Window.partitionBy(partition).orderBy(*self._order)
+        rows = self._rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+        values = {name: F.col(name) for name in scans}
+        if is_sliced:
+            rows = rows.join(self._inheritance(scans), partition, "left")
+            for name, scan in scans.items():
+                values[name] = scan.combine(F.col(name), F.col("_inherited")[name])
+        finished = (scans[name].finish(value).alias(name) for name, value in values.items())
+        return replace(self, _rows=rows.select(*self._rows.columns, *finished))
+
+    def rows(self) -> DataFrame:
+        return self._rows.drop(_SLICE)
+
+    def _inheritance(self, scans: dict[str, Scan]) -> DataFrame:
+        """One row per slice of a hot group, with what each scan inherits from the other slices."""
         order = F.struct(*self._order)
         over_slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        inherited = (
+        inherited = (scan.across(F.col(name), over_slices).alias(name) for name, scan in scans.items())
+        return (
             self._rows.where(F.col(_SLICE) != _UNSLICED)
-            .groupBy(by_slice)
+            .groupBy(*self._keys, _SLICE)
             .agg(*(scan.summarize(order).alias(name) for name, scan in scans.items()))
-            .withColumns({name: scan.across(F.col(name), over_slices) for name, scan in scans.items()})
-            .withColumnsRenamed(carries)
+            .select(*self._keys, _SLICE, F.struct(*inherited).alias("_inherited"))
         )
-        joined = self._scan_within(by_slice, scans).join(inherited, by_slice, "left")
-        final = {name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()}
-        return replace(self, _rows=joined.withColumns(final).drop(*carries.values()))
-
-    def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
-
-    def _scan_within(self, partition: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self._order)
-        return self._rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:

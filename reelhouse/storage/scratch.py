@@ -11,7 +11,7 @@ from tempfile import TemporaryDirectory
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +46,6 @@ def spill(rows: DataFrame) -> DataFrame:
 
 
 def spill_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `spill`, also evaluating whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return spill(rows.observe(observation, *named)), observation.get
+    """Like `spill`, also returning whole-table aggregates by name."""
+    stored = spill(rows)
+    return stored, dict(zip(measures, stored.agg(*measures.values()).first()))

@@ -34,6 +34,14 @@ def replace_tables(
     return run_together(spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table unless an earlier call completed it. A partial one is redone."""
+    spark, marker = rows.sparkSession, f"{path}/_complete"
+    if not files.exists(spark, marker):
+        rows.write.mode("overwrite").parquet(path)
+        files.touch(spark, marker)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table, which has no rows if nothing has been written to it yet."""
     if not files.exists(spark, path):

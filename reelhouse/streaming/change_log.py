@@ -14,14 +14,13 @@ from reelhouse.schema import BIGINT, CHANGE_FEED_SCHEMA, TABLES, TEXT, TIMESTAMP
 from reelhouse.session import run_together
 from reelhouse.sources.feed import decode_payload, of_tables
 from reelhouse.storage import files
-from reelhouse.storage.tables import AtomicTable, read_or_empty
+from reelhouse.storage.tables import AtomicTable, read_or_empty, write_once
 from reelhouse.streaming.job import EVERY_MINUTE, StreamJob, fingerprint, launch
 
 # The `op` of the rows that a log was seeded with.
 READ = "read"
 
 _SEED_BATCH = -1
-_COMPLETE = "_complete"
 
 
 def _log_schema(spec: TableSpec) -> StructType:
@@ -99,10 +98,7 @@ class ChangeLog:
         return stack({table: self.read(table).select(*common) for table in self._tables}, "table_name")
 
     def _write_once(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        folder = f"{self._path}/{table}/batch={batch_id}"
-        if not files.exists(self._spark, f"{folder}/{_COMPLETE}"):
-            rows.write.mode("overwrite").parquet(folder)
-            files.touch(self._spark, f"{folder}/{_COMPLETE}")
+        write_once(rows, f"{self._path}/{table}/batch={batch_id}")
 
 
 def after_position(feed: DataFrame, lsn: int | None) -> DataFrame:
