@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.marts.revenue import paid_orders
 from reelhouse.operators.dedupe import current_rows
 from reelhouse.operators.joins import lookup
-from reelhouse.schema import PAID, SHOWTIMES, TICKET_ORDERS
+from reelhouse.schema import SHOWTIMES, TICKET_ORDERS
 
 
 def current_paid_orders(orders: DataFrame) -> DataFrame:
     """The orders whose latest-extracted row is paid."""
-    # With the status reduced to a flag, no text is left and Spark can aggregate without sorting.
-    flagged = orders.withColumn("paid", F.col("payment_status") == PAID).drop("payment_status")
-    return current_rows(flagged, TICKET_ORDERS).where("paid").drop("paid")
+    return paid_orders(current_rows(orders, TICKET_ORDERS))
 
 
 def current_showtimes(showtimes: DataFrame) -> DataFrame:

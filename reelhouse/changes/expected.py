@@ -167,3 +167,27 @@ FROM (
     FROM sync_runs)
 GROUP BY deployment_id, job_id, successes_to_come HAVING failed_runs > 0
 """
+
+LOG_GAPS_SQL = f"""
+SELECT table_name, row_key, lsn, op, changed_at, lag(lsn) OVER own AS after_lsn,
+    CASE WHEN lag(op, 1, 'delete') OVER own = 'delete' AND op <> 'insert' THEN 'insert'
+         WHEN lag(op) OVER own <> 'delete' AND op = 'insert' THEN 'delete' END AS missing_op
+FROM (
+    SELECT * FROM change_feed WHERE table_name IN ({TABLE_NAMES})
+    QUALIFY row_number() OVER (PARTITION BY table_name, lsn ORDER BY extracted_at) = 1)
+WINDOW own AS (PARTITION BY table_name, row_key ORDER BY lsn)
+QUALIFY missing_op IS NOT NULL
+"""
+
+SYNC_JOB_HEALTH_SQL = f"""
+SELECT deployment_id, job_id, run_time::DATE AS run_date, count(*) AS runs,
+    count(*) FILTER (state = 'success') AS succeeded, count(*) FILTER (state = 'failed') AS failed,
+    count(*) FILTER (took > time_limit) AS overran,
+    date_diff(unit, min(run_time), max(run_time)) + 1
+        - count(DISTINCT date_trunc(unit, run_time)) AS missed,
+    avg(took) AS mean_seconds, max(took) AS max_seconds
+FROM (SELECT *, {seconds("run_time", "ended_at")} AS took FROM sync_runs)
+JOIN (VALUES ('hourly_refresh', 'hour', 3600), ('minutely_incremental', 'minute', 600))
+    AS schedule(job_id, unit, time_limit) USING (job_id)
+GROUP BY deployment_id, job_id, run_date, unit
+"""

@@ -1,4 +1,4 @@
-"""Health of change capture: delay, disorder, redelivery and drifting payloads."""
+"""Health of change capture: delay, disorder, redelivery, loss and drifting payloads."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import exact_mean
 from reelhouse.functions.times import seconds_between
-from reelhouse.operators.sequences import Sequences, running_min
+from reelhouse.operators.dedupe import first_per_key
+from reelhouse.operators.sequences import Sequences, previous, running_min
 from reelhouse.schema import TABLES
-from reelhouse.sources.feed import is_delete, is_late, of_tables, payload_fields
+from reelhouse.sources.feed import DELETE, INSERT, is_delete, is_late, of_tables, payload_fields
 from reelhouse.storage.scratch import spill
 
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -56,6 +57,26 @@ def lag_quantiles(feed: DataFrame, accuracy: int = 5_000) -> DataFrame:
     )
 
 
+def log_gaps(feed: DataFrame) -> DataFrame:
+    """The changes that cannot follow their row's previous change, which shows that one was lost.
+
+    A row must be inserted before it is updated or deleted, and deleted before it is inserted again.
+    `after_lsn` is the previous change, if any, so the lost one lies between the two positions.
+    """
+    deliveries = of_tables(feed, *TABLES)
+    changes = first_per_key(deliveries, ["table_name", "lsn"], "extracted_at").select(
+        "table_name", "row_key", "lsn", "op", "changed_at"
+    )
+    existed = F.col("existed").eqNullSafe(True)
+    return (
+        Sequences.of(spill(changes), ["table_name", "row_key"], ["lsn"])
+        .scan(after_lsn=previous(F.col("lsn")), existed=previous(~is_delete()))
+        .where(existed == (F.col("op") == INSERT))
+        .rows()
+        .select(*changes.columns, "after_lsn", F.when(existed, DELETE).otherwise(INSERT).alias("missing_op"))
+    )
+
+
 def schema_drift(feed: DataFrame) -> DataFrame:
     """Every top-level field that the sources send, and whether its table declares it."""
     declared = [f"{name}.{column}" for name, spec in TABLES.items() for column in spec.columns]

@@ -74,6 +74,11 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.lag_quantiles(ParquetFolder(spark, folder)["change_feed"])
 
 
+def log_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that reveal a lost insert or delete."""
+    return monitoring.log_gaps(ParquetFolder(spark, folder)["change_feed"])
+
+
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that the sources really send, declared or not."""
     return monitoring.schema_drift(ParquetFolder(spark, folder)["change_feed"])
@@ -87,3 +92,8 @@ def next_run_asof(spark: SparkSession, folder: str) -> DataFrame:
 def sync_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which a scheduled job did not succeed."""
     return runs.outages(ParquetFolder(spark, folder)["sync_runs"])
+
+
+def sync_job_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily outcomes, durations, overruns and missed intervals of each scheduled job."""
+    return runs.job_health(ParquetFolder(spark, folder)["sync_runs"])

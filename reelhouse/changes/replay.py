@@ -28,8 +28,12 @@ def precedence() -> Column:
 
 
 def decode_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's feed rows with its columns decoded. Narrow `spec` to decode fewer."""
-    return decode_payload(of_tables(feed, spec.name), spec.fields).drop("readable")
+    """One table's feed rows with its columns decoded. Narrow `spec` to decode fewer.
+
+    The raw payload is kept only where it gave no key, so the result is cheap to cache.
+    """
+    decoded = decode_payload(of_tables(feed, spec.name), spec.fields).drop("readable")
+    return decoded.withColumn("payload", F.when(~_has_key(spec), F.col("payload")))
 
 
 def _has_key(spec: TableSpec) -> Column:
@@ -62,16 +66,10 @@ def replay(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return last_changes(changes, spec).where(~is_delete()).select(*spec.columns, "lsn")
 
 
-def committed_by(changes: DataFrame, moment: datetime | None) -> DataFrame:
-    """The changes that the source had made by `moment`; all of them if there is no such limit."""
-    return changes if moment is None else changes.where(F.col("changed_at") <= instant(moment))
-
-
-def live_keys(feed: DataFrame, table: str, moment: datetime | None = None) -> DataFrame:
-    """The `row_key` of every row that the source had at `moment`. Payloads are not read."""
-    changes = committed_by(of_tables(feed, table), moment)
-    verdicts = changes.groupBy("row_key").agg(F.max_by(is_delete(), precedence()).alias("deleted"))
-    return verdicts.where(~F.col("deleted")).select("row_key")
+def live_keys(log: DataFrame) -> DataFrame:
+    """The `table_name` and `row_key` of the rows that survive a log. Payloads are not read."""
+    row = ["table_name", "row_key"]
+    return last_per_key(log, row, precedence()).where(~is_delete()).select(row)
 
 
 def diff_against_log(snapshot: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -80,13 +78,16 @@ def diff_against_log(snapshot: DataFrame, feed: DataFrame, spec: TableSpec) -> D
     Unlike a comparison of row counts, this stays meaningful for tables that are updated.
     """
     cutoff = snapshot.agg(F.max("extracted_at")).first()[0]
+    changes = table_changes(feed, spec)
+    if cutoff is not None:
+        changes = changes.where(F.col("changed_at") <= instant(cutoff))
     compared = sorted(set(spec.columns) - set(spec.key))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*spec.key, F.struct(*compared).alias(name))
 
     copied = side(current_rows(snapshot, spec), "copied")
-    replayed = side(replay(committed_by(table_changes(feed, spec), cutoff), spec), "replayed")
+    replayed = side(replay(changes, spec), "replayed")
     unequal = {name: ~F.col("copied")[name].eqNullSafe(F.col("replayed")[name]) for name in compared}
     kind = (
         F.when(F.isnull("replayed"), "only_in_snapshot")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.amounts import exact_mean
+from reelhouse.functions.times import epoch_seconds, seconds_between
 from reelhouse.operators.asof import asof_join
 
 HOURLY_JOB = "hourly_refresh"
@@ -12,6 +14,10 @@ MINUTELY_JOB = "minutely_incremental"
 SUCCESS = "success"
 FAILED = "failed"
 
+# How often each job is due and how long it may take, in seconds.
+INTERVAL_SECONDS = {HOURLY_JOB: 3600, MINUTELY_JOB: 60}
+TIME_LIMIT_SECONDS = {HOURLY_JOB: 3600, MINUTELY_JOB: 600}
+
 
 def next_sync(runs: DataFrame) -> DataFrame:
     """For each hourly refresh, the first minutely sync after it.
@@ -48,3 +54,29 @@ def outages(runs: DataFrame) -> DataFrame:
         .where(F.col("failed_runs") > 0)
         .select(*job, "started_at", "runs", "failed_runs", "recovered_at")
     )
+
+
+def job_health(runs: DataFrame) -> DataFrame:
+    """Per installation, job and day: outcomes, durations, overruns and intervals without a run.
+
+    Missed intervals are counted between the day's first and last run.
+    """
+
+    def of_job(setting: dict[str, int]) -> Column:
+        return F.coalesce(*(F.when(F.col("job_id") == job, value) for job, value in setting.items()))
+
+    state, took = F.col("state"), seconds_between(F.col("run_time"), F.col("ended_at"))
+    interval = F.floor(epoch_seconds(F.col("run_time")) / of_job(INTERVAL_SECONDS)).cast("bigint")
+    return (
+        runs.where(F.col("job_id").isin(*INTERVAL_SECONDS))
+        .groupBy("deployment_id", "job_id", F.col("run_time").cast("date").alias("run_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(state == SUCCESS).alias("succeeded"),
+            F.count_if(state == FAILED).alias("failed"),
+            F.count_if(took > of_job(TIME_LIMIT_SECONDS)).alias("overran"),
+            (F.max(interval) - F.min(interval) + 1 - F.count_distinct(interval)).alias("missed"),
+            exact_mean(took).alias("mean_seconds"),
+            F.max(took).cast("double").alias("max_seconds"),
+        )
+    )

@@ -25,11 +25,13 @@ from reelhouse.plans import queries as job_reports
 from reelhouse.plans import refresh
 from reelhouse.plans.change_sync import start_change_sync
 from reelhouse.quality import queries as quality_reports
+from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
+from reelhouse.quality.reconcile import table_counts
 from reelhouse.quality.scorecard import scorecard, summarize_scorecard
-from reelhouse.schema import CHANGE_FEED_SCHEMA, DATABASES, TABLES
+from reelhouse.schema import DATABASES, TABLES
 from reelhouse.session import build_session
 from reelhouse.sources.base import TableStore
-from reelhouse.sources.feed import stream_feed
+from reelhouse.sources.feed import read_feed, stream_feed
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.sources.locations import open_store
 from reelhouse.streaming import bookings, monitors, replicas
@@ -88,8 +90,9 @@ def _full_refresh(spark: SparkSession, args: Namespace) -> None:
 def _hourly_refresh(spark: SparkSession, args: Namespace) -> int:
     """Land both databases, run the gate, and publish the marts if it passes."""
     sources = {database: _store(spark, args, getattr(args, database)) for database in DATABASES}
-    warehouse = refresh.Warehouse(spark, args.target)
-    verdict = refresh.hourly_refresh(sources, args.log, warehouse, args.run_time)
+    warehouse = refresh.Warehouse(spark, args.target, args.title)
+    gate = REPLAYING_GATE if args.replay_log else INSERT_ONLY_GATE
+    verdict = refresh.hourly_refresh(sources, args.log, warehouse, args.run_time, gate)
     refresh.run_report(spark, verdict).show(truncate=False)
     for table, check, violations in verdict.failures:
         print(f"{table} failed {check}: {violations} violations", file=sys.stderr)
@@ -99,7 +102,7 @@ def _hourly_refresh(spark: SparkSession, args: Namespace) -> int:
 def _rebuild_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all marts from the snapshots, without a gate."""
     snapshots = ParquetFolder(spark, args.snapshots).snapshots(INPUT_TABLES)
-    MartStore(spark, args.target).rebuild(snapshots, args.title)
+    MartStore(spark, args.target, args.title).rebuild(snapshots)
 
 
 def _change_sync(spark: SparkSession, args: Namespace) -> None:
@@ -122,11 +125,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _scorecard(spark: SparkSession, args: Namespace) -> None:
     """Grade the film snapshots against their live source."""
     source, snapshots = _store(spark, args, args.source), ParquetFolder(spark, args.snapshots)
-    card = scorecard(
-        spark,
-        source_rows=lambda table, cutoff: source.read(table, TABLES[table].source_schema),
-        warehouse_rows=lambda table: snapshots[table],
-    )
+
+    def read_source(table: str) -> DataFrame:
+        return source.read(table, TABLES[table].source_schema)
+
+    card = scorecard(snapshots, lambda tables: table_counts(spark, read_source, tables))
     card.show(truncate=False)
     summarize_scorecard(card).show(truncate=False)
 
@@ -134,8 +137,7 @@ def _scorecard(spark: SparkSession, args: Namespace) -> None:
 def _load_uploads(spark: SparkSession, args: Namespace) -> None:
     """Land a folder of CSV order files and load their lines as orders."""
     snapshots = ParquetFolder(spark, args.snapshots)
-    line_end = "\r\n" if args.crlf else "\n"
-    lines = land_upload_files(spark, args.files, f"{args.target}/landed", line_end)
+    lines = land_upload_files(spark, args.files, f"{args.target}/landed")
     book = OrderBook(spark, args.target)
     book.start_from(snapshots["ticket_orders"])
     book.load(lines, snapshots["customers"], snapshots["showtimes"], snapshots["films"])
@@ -144,7 +146,7 @@ def _load_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def _compact_log(spark: SparkSession, args: Namespace) -> None:
     """Store the change feed with one change per row before a horizon."""
-    compact_log(spark.read.schema(CHANGE_FEED_SCHEMA).parquet(args.feed), args.horizon, args.target)
+    compact_log(read_feed(spark, args.feed), args.horizon, args.target)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -177,8 +179,12 @@ def _parser() -> ArgumentParser:
     hourly = command(
         "hourly-refresh", _hourly_refresh, film_db=store, ticket_db=store, log=log, target=folder
     )
+    hourly.add_argument(
+        "--replay-log",
+        action="store_true",
+        help="reconcile with the replayed log; needed for sources that update or delete rows",
+    )
     rebuild = command("rebuild-marts", _rebuild_marts, snapshots=snapshots, target=folder)
-    rebuild.add_argument("--title", default=FEATURED_TITLE, help="film for the specific_movie mart")
     sync = command("change-sync", _change_sync, feed=feed, target=folder)
     sync.add_argument("--databases", nargs="+", choices=DATABASES, default=DATABASES)
     stream = command("stream", _stream, feed=feed, target=folder)
@@ -186,16 +192,15 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--table", choices=TABLES, default="customers", help="for replica")
     stream.add_argument("--snapshots", help=f"for cinema-bookings: {snapshots}")
     card = command("scorecard", _scorecard, source=store, snapshots=snapshots)
-    load = command(
-        "load-uploads", _load_uploads, files="folder of CSV files", snapshots=snapshots, target=folder
-    )
-    load.add_argument("--crlf", action="store_true", help="records end with CR LF instead of LF")
+    command("load-uploads", _load_uploads, files="CSV folder", snapshots=snapshots, target=folder)
     compact = command("compact-log", _compact_log, feed=feed, target=folder)
     compact.add_argument("--horizon", type=datetime.fromisoformat, required=True)
     report = command("report", _report, tables="folder with one <table>.parquet per table")
     report.add_argument("name", choices=reports(), metavar="name", help="see `reelhouse list`")
     report.add_argument("--output", help="new folder for the result")
 
+    for each in (hourly, rebuild):
+        each.add_argument("--title", default=FEATURED_TITLE, help="film of the specific_movie mart")
     for each in (copy, hourly, card):
         each.add_argument(
             "--connections", type=Path, help="JSON file that maps JDBC URLs to their options"

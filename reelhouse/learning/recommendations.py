@@ -7,11 +7,12 @@ catalogue and the work grows in proportion to the viewings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.sales import current_paid_sales
 from reelhouse.functions.times import month_number
+from reelhouse.operators.dedupe import count_copies
 from reelhouse.operators.frames import rows_from
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.sequences import Sequences, running_sum
@@ -20,7 +21,8 @@ from reelhouse.storage.scratch import spill, spill_and_measure
 # What a viewing adds to the charts of its own month and of each month before. A customer is
 # served the chart of their last visit, and so mostly learns what their peers have seen since.
 _CHART_WEIGHTS = (4, 4, 3, 2, 1)
-_ALL_TIME_CHART = -1
+_CHART = ("taste", "month")
+_EVERY_TASTE = -1
 
 
 def film_viewings(orders: DataFrame, showtimes: DataFrame) -> DataFrame:
@@ -69,23 +71,22 @@ def learn_tastes(viewings: DataFrame, tastes: int = 12, passes: int = 4) -> Data
     return fits.select("customer_id", F.coalesce(*best_fits).alias("taste"))
 
 
-def _charts(viewings: DataFrame) -> DataFrame:
-    """The films of each `taste` and `month` in order of `position`, and one chart of all films."""
+def _all_time_chart() -> dict[str, Column]:
+    return {"taste": F.lit(_EVERY_TASTE), "month": F.lit(0)}
+
+
+def _chart_entries(viewings: DataFrame) -> DataFrame:
+    """The films of each `taste` and `month`, and of one all-time chart; least `standing` leads."""
     month = month_number(F.col("seen_at"))
     votes = [
         {"taste": F.col("taste"), "month": month - back, "weight": F.lit(weight)}
         for back, weight in enumerate(_CHART_WEIGHTS)
     ]
-    votes.append({"taste": F.lit(_ALL_TIME_CHART), "month": F.lit(0), "weight": F.lit(1)})
+    votes.append({**_all_time_chart(), "weight": F.lit(1)})
     # The fraction spreads films with equal votes, so that a long chart can be sliced evenly.
     standing = F.pmod(F.xxhash64("film_id"), 2**20) / 2**20 - F.sum("weight")
-    counted = viewings.select("film_id", rows_from(votes)).groupBy("taste", "month", "film_id")
-    return (
-        Sequences.of(spill(counted.agg(standing.alias("standing"))), ["taste", "month"], ["standing", "film_id"])
-        .scan(position=running_sum(F.lit(1)))
-        .rows()
-        .drop("standing")
-    )
+    counted = viewings.select("film_id", rows_from(votes)).groupBy(*_CHART, "film_id")
+    return counted.agg(standing.alias("standing"))
 
 
 def recommend(viewings: DataFrame, places: int = 10) -> DataFrame:
@@ -94,22 +95,24 @@ def recommend(viewings: DataFrame, places: int = 10) -> DataFrame:
     The all-time chart fills up a list that the customer's own chart leaves short.
     """
     viewings = spill(viewings)
+    # However many of a chart's leading films a customer has seen, this depth holds enough others.
     habits = viewings.groupBy("customer_id").agg(
-        F.count("*").alias("seen"), month_number(F.max("seen_at")).alias("month")
+        (F.count("*") + places).alias("depth"), month_number(F.max("seen_at")).alias("month")
     )
     customers = spill(habits.join(learn_tastes(viewings), "customer_id"))
-    charts = _charts(lookup(viewings, customers.select("customer_id", "taste"), "customer_id"))
-    consulted = [
-        {"taste": F.col("taste"), "month": F.col("month")},
-        {"taste": F.lit(_ALL_TIME_CHART), "month": F.lit(0)},
-    ]
-    # However many of the leading films a customer has seen, this depth holds enough others.
-    depth = F.sequence(F.lit(1), F.col("seen") + places)
-    wanted = customers.select("customer_id", "seen", rows_from(consulted)).withColumn("position", F.explode(depth))
-    own_chart_first = F.struct(F.col("taste") == _ALL_TIME_CHART, "position")
+    tasted = lookup(viewings, customers.select("customer_id", "taste"), "customer_id")
+    entries = spill(_chart_entries(tasted))
+    ranked = Sequences.of(entries, _CHART, ["standing", "film_id"])
+    charts = ranked.scan(position=running_sum(F.lit(1))).rows()
+
+    lengths = count_copies(entries, *_CHART, name="length")
+    may_run_short = lookup(customers, lengths, _CHART).where("length < depth").drop("length")
+    readers = customers.unionByName(may_run_short.withColumns(_all_time_chart()))
+    wanted = readers.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    own_chart_first = F.struct(F.col("taste") == _EVERY_TASTE, "position")
     best_first = Window.partitionBy("customer_id").orderBy("merit")
     return (
-        lookup(wanted, charts, ["taste", "month", "position"])
+        lookup(wanted, charts, [*_CHART, "position"])
         .groupBy("customer_id", "film_id")
         .agg(F.min(own_chart_first).alias("merit"))
         .join(viewings, ["customer_id", "film_id"], "left_anti")

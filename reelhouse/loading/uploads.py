@@ -29,14 +29,14 @@ _ORDERS_SCHEMA = extended(TICKET_ORDERS.snapshot_schema, line_id=BIGINT)
 _QUARANTINE_SCHEMA = extended(ORDER_UPLOADS_SCHEMA, outcome=TEXT)
 
 
-def land_upload_files(spark: SparkSession, folder: str, target: str, line_end: str = "\n") -> DataFrame:
+def land_upload_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Store a folder of CSV files as a table, with no field altered, and return the table.
 
     A file with a wrong header rejects the delivery: the error names the file, and the table keeps
     its previous content.
     """
     table = AtomicTable(spark, target, ORDER_UPLOADS_SCHEMA)
-    table.replace(read_csv(spark, folder, ORDER_UPLOADS_SCHEMA, line_end))
+    table.replace(read_csv(spark, folder, ORDER_UPLOADS_SCHEMA))
     return table.read()
 
 

@@ -44,8 +44,9 @@ FEATURED_TITLE = "Velmorra Rising"
 class MartStore:
     """The published marts. Readers get all tables from one complete build, never a mixture."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, featured_title: str = FEATURED_TITLE):
         self._spark = spark
+        self._title = featured_title
         self._builds = Versions(spark, path)
 
     def read(self, mart: str) -> DataFrame:
@@ -55,11 +56,11 @@ class MartStore:
         folder = self._builds.current_folder()
         return run_together(self._spark, lambda mart: self._spark.read.parquet(f"{folder}/{mart}"), MARTS)
 
-    def rebuild(self, snapshots: Mapping[str, DataFrame], title: str = FEATURED_TITLE) -> None:
+    def rebuild(self, snapshots: Mapping[str, DataFrame]) -> None:
         """Build every mart anew. If the job stops, the previous build stays in place."""
         sales = revenue.showtime_sales(snapshots["ticket_orders"], snapshots["showtimes"])
         with cached(sales), self._builds.next_version() as folder:
-            models = _independent_models(snapshots, sales, title)
+            models = _independent_models(snapshots, sales, self._title)
             stored = replace_tables(self._spark, models, folder)
             replace_table(revenue.top_films(stored["film_revenues"]), f"{folder}/top_films")
 

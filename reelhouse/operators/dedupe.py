@@ -1,34 +1,34 @@
 """One row per key.
 
-These are aggregations rather than windows: each task reduces its own rows before the shuffle, so
-a key that is repeated a billion times costs no more than any other.
+Every task reduces its own rows to one per key before the shuffle, so a key that is repeated a
+billion times costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.schema import TableSpec
 
 
-def _pick(
-    rows: DataFrame, key: Sequence[str], order: Column | str, choose: Callable[..., Column]
-) -> DataFrame:
-    chosen = [choose(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*chosen).select(rows.columns)
+def _leading_rows(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    # Spark plans this filter as a partial group limit ahead of the shuffle. For rows with text it
+    # is faster than `max_by`, which has to sort as well.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the greatest `order`, which must not be null."""
-    return _pick(rows, key, order, F.max_by)
+    """The row of each key with the greatest `order`."""
+    return _leading_rows(rows, key, F.desc(order))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the least `order`, which must not be null."""
-    return _pick(rows, key, order, F.min_by)
+    """The row of each key with the least `order`."""
+    return _leading_rows(rows, key, F.asc_nulls_last(order))
 
 
 def current_rows(snapshot: DataFrame, spec: TableSpec) -> DataFrame:

@@ -40,6 +40,19 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly work on each row.
+
+    A file of a few megabytes is read by one or two tasks. A large input has tasks enough and is
+    left alone, as is one so tiny that the shuffle would cost more than the work.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    megabytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / 2**20
+    return rows.repartition(cores, key) if 1 < megabytes < 4 * cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while the block runs several actions on them."""

@@ -85,7 +85,7 @@ def following(value: Column) -> Scan:
 
 def running_sum(value: Column) -> Scan:
     """The sum of `value` up to and including this row, with null as zero."""
-    return _running(value, F.sum, lambda own, inherited: or_zero(own) + or_zero(inherited))
+    return _running(or_zero(value), F.sum, lambda own, inherited: own + or_zero(inherited))
 
 
 def running_max(value: Column) -> Scan:

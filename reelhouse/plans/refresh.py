@@ -13,11 +13,12 @@ from reelhouse.functions.amounts import or_zero
 from reelhouse.functions.times import instant
 from reelhouse.marts.build import FEATURED_TITLE, MARTS, MartStore
 from reelhouse.operators.frames import literal_rows, stack
-from reelhouse.quality.gate import GateVerdict, run_gate
+from reelhouse.quality.gate import INSERT_ONLY_GATE, Gate, GateVerdict
 from reelhouse.quality.rules import FAIL, PASS
-from reelhouse.schema import CHANGE_FEED_SCHEMA, DATABASES, TABLES_OF, TableSpec
+from reelhouse.schema import DATABASES, TABLES_OF, TableSpec
 from reelhouse.session import run_together
 from reelhouse.sources.base import TableStore
+from reelhouse.sources.feed import read_feed
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.streaming.change_log import ChangeLog
 
@@ -28,14 +29,20 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    featured_title: str = FEATURED_TITLE
 
     @property
-    def snapshots(self) -> ParquetFolder:
+    def landing(self) -> ParquetFolder:
         return ParquetFolder(self.spark, f"{self.root}/snapshots")
 
     @property
     def marts(self) -> MartStore:
-        return MartStore(self.spark, f"{self.root}/marts")
+        return MartStore(self.spark, f"{self.root}/marts", self.featured_title)
+
+
+def stamp_extracted(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Mark every row with the time at which it was read from its source."""
+    return rows.withColumn("extracted_at", instant(run_time))
 
 
 def full_refresh(
@@ -52,7 +59,7 @@ def full_refresh(
             raise ValueError(f"{spec.name} cannot be refreshed from itself")
         if run_time is None:
             return source.read(spec.name, spec.snapshot_schema)
-        return source.read(spec.name, spec.source_schema).withColumn("extracted_at", instant(run_time))
+        return stamp_extracted(source.read(spec.name, spec.source_schema), run_time)
 
     extracts = run_together(source.spark, extract, tables)
     run_together(source.spark, lambda spec: target.overwrite(spec.name, extracts[spec]), extracts)
@@ -76,23 +83,30 @@ def summarize_snapshots(snapshots: ParquetFolder, tables: Iterable[TableSpec]) -
 
 
 def gated_publish(
-    snapshots: Mapping[str, DataFrame], log: DataFrame, marts: MartStore, title: str = FEATURED_TITLE
+    snapshots: Mapping[str, DataFrame],
+    log: DataFrame,
+    marts: MartStore,
+    gate: Gate = INSERT_ONLY_GATE,
 ) -> GateVerdict:
     """Rebuild the marts only if every check passes. The verdict lists the checks that did not."""
-    verdict = run_gate(snapshots, log)
+    verdict = gate.check(snapshots, log)
     if verdict.passed:
-        marts.rebuild(snapshots, title)
+        marts.rebuild(snapshots)
     return verdict
 
 
 def read_deliveries(spark: SparkSession, log: str) -> DataFrame:
     """What the gate reconciles with: the logs of the minutely sync, or else a raw change feed."""
     typed = ChangeLog(spark, log)
-    return typed.deliveries() if typed.exists() else spark.read.schema(CHANGE_FEED_SCHEMA).parquet(log)
+    return typed.deliveries() if typed.exists() else read_feed(spark, log)
 
 
 def hourly_refresh(
-    sources: Mapping[str, TableStore], log: str, target: Warehouse, run_time: datetime | None = None
+    sources: Mapping[str, TableStore],
+    log: str,
+    target: Warehouse,
+    run_time: datetime | None = None,
+    gate: Gate = INSERT_ONLY_GATE,
 ) -> GateVerdict:
     """Land both databases from their `sources`, then publish behind the gate.
 
@@ -100,10 +114,11 @@ def hourly_refresh(
     """
 
     def land(database: str) -> None:
-        full_refresh(sources[database], target.snapshots, TABLES_OF[database], run_time)
+        full_refresh(sources[database], target.landing, TABLES_OF[database], run_time)
 
     run_together(target.spark, land, DATABASES)
-    return gated_publish(target.snapshots.snapshots(), read_deliveries(target.spark, log), target.marts)
+    deliveries = read_deliveries(target.spark, log)
+    return gated_publish(target.landing.snapshots(), deliveries, target.marts, gate)
 
 
 def run_report(spark: SparkSession, verdict: GateVerdict) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import or_zero
@@ -17,23 +19,30 @@ from reelhouse.schema import TABLES, ForeignKey, TableSpec
 DUPLICATE_KEY = "duplicate_key"
 
 
-def table_health(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """All checks of a snapshot from one scan and one shuffle, as a single row.
+@dataclass(frozen=True)
+class TableHealth:
+    rows: int
+    cutoff: datetime | None
+    """The latest extraction time; None for an empty table."""
+    violations: Mapping[str, int]
+    """The key values that repeat, and for each kind of rule the rows that break it."""
 
-    It has `row_count`, the `cutoff` (the latest extraction time), the number of repeated key
-    values as `duplicate_key`, and for each kind of rule the number of rows that break it.
-    """
+
+def table_health(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> TableHealth:
+    """All checks of a snapshot, from one scan and one shuffle of its keys."""
     kinds = list(dict.fromkeys(rule.kind for rule in rules))
     per_key = rows.groupBy(*key).agg(
-        F.count("*").alias("row_count"),
+        F.count("*").alias("copies"),
         F.max("extracted_at").alias("cutoff"),
         *(F.count_if(any_broken(rules, kind)).alias(kind) for kind in kinds),
     )
-    return per_key.agg(
-        F.max("cutoff").alias("cutoff"),
-        F.count_if(F.col("row_count") > 1).alias(DUPLICATE_KEY),
-        *(or_zero(F.sum(name)).alias(name) for name in ["row_count", *kinds]),
-    )
+    row_count, cutoff, *violations = per_key.agg(
+        or_zero(F.sum("copies")),
+        F.max("cutoff"),
+        F.count_if(F.col("copies") > 1),
+        *(or_zero(F.sum(kind)) for kind in kinds),
+    ).first()
+    return TableHealth(row_count, cutoff, dict(zip([DUPLICATE_KEY, *kinds], violations)))
 
 
 def rule_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -104,7 +113,7 @@ def foreign_key_report(
     def orphans(link: ForeignKey) -> DataFrame:
         used = count_copies(snapshots[link.child].dropna(subset=link.column), link.column)
         known = count_copies(snapshots[link.parent], link.column, name="parents")
-        is_orphan: Column = F.isnull("parents")
+        is_orphan = F.isnull("parents")
         return used.join(known, link.column, "left").agg(
             F.lit(link.child).alias("child_table"),
             F.lit(link.column).alias("child_column"),

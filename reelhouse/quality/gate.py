@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.frames import literal_rows
-from reelhouse.quality.checks import table_health
-from reelhouse.quality.reconcile import as_of_cutoff
+from reelhouse.quality.checks import TableHealth, table_health
+from reelhouse.quality.reconcile import Cutoffs, delivered_counts, replayed_counts
 from reelhouse.quality.rules import GATE_RULES, RuleBook, status
 from reelhouse.schema import TABLES
 from reelhouse.session import run_together
@@ -45,28 +45,34 @@ class GateVerdict:
         )
 
 
-def run_gate(
-    snapshots: Mapping[str, DataFrame], log: DataFrame, rules: RuleBook = GATE_RULES
-) -> GateVerdict:
-    """Check each snapshot's keys and rules, and its row count against its log at the cutoff.
-
-    Every snapshot is scanned once, and so is the log, of which only `table_name` and
-    `extracted_at` are read. No check is skipped because another failed.
-    """
-    spark = log.sparkSession
-
-    def measure(table: str) -> dict:
-        return table_health(snapshots[table], TABLES[table].key, rules.get(table, ())).first().asDict()
-
-    health = run_together(spark, measure, snapshots)
-    cutoffs = literal_rows(
-        spark,
-        ((table, measured.pop("cutoff")) for table, measured in health.items()),
-        "table_name string, cutoff timestamp_ntz",
-    )
-    logged = dict(as_of_cutoff(log, cutoffs).groupBy("table_name").count().collect())
-    results = []
-    for table, measured in health.items():
-        violations = {**measured, "row_count": abs(measured["row_count"] - logged.get(table, 0))}
-        results += [CheckResult(table, check, count) for check, count in violations.items()]
-    return GateVerdict(tuple(results), {table: health[table]["row_count"] for table in health})
+@dataclass(frozen=True)
+class Gate:
+    """Which row rules block publishing, and how many rows a snapshot is expected to have."""
+
+    rules: RuleBook
+    expected_rows: Callable[[DataFrame, Cutoffs], Mapping[str, int]]
+
+    def check(self, snapshots: Mapping[str, DataFrame], log: DataFrame) -> GateVerdict:
+        """Check each snapshot's keys and rules, and its row count against its log.
+
+        Every snapshot is scanned once, and so is the log, without its payloads. No check is
+        skipped because another failed.
+        """
+
+        def measure(table: str) -> TableHealth:
+            return table_health(snapshots[table], TABLES[table].key, self.rules.get(table, ()))
+
+        tables = run_together(log.sparkSession, measure, snapshots)
+        expected = self.expected_rows(log, {name: health.cutoff for name, health in tables.items()})
+        results = []
+        for table, health in tables.items():
+            violations = {"row_count": abs(health.rows - expected[table]), **health.violations}
+            results += [CheckResult(table, check, count) for check, count in violations.items()]
+        return GateVerdict(tuple(results), {table: health.rows for table, health in tables.items()})
+
+
+# Expects one log row per snapshot row, so the first update or redelivery closes it for good.
+INSERT_ONLY_GATE = Gate(GATE_RULES, delivered_counts)
+
+# Expects the rows that the log replays to, which suits sources that update and delete.
+REPLAYING_GATE = Gate(GATE_RULES, replayed_counts)

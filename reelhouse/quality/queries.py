@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.changes.replay import live_keys
 from reelhouse.marts.build import STAGING_MODELS
 from reelhouse.marts.catalogue import film_ratings
 from reelhouse.operators.frames import stack
 from reelhouse.quality import checks, profile, quarantine, reconcile, rules
 from reelhouse.quality.column_tests import run_column_tests
-from reelhouse.quality.gate import run_gate
+from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
 from reelhouse.quality.scorecard import scorecard, summarize_scorecard
 from reelhouse.schema import FOREIGN_KEYS, TABLES, TICKET_ORDERS
 from reelhouse.sources.feed import decode_payload, of_tables
@@ -19,7 +18,7 @@ from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.scratch import scratch_folder
 
 # The join and grouping keys whose skew is worth watching.
-_WATCHED_KEYS = (
+WATCHED_KEYS = (
     ("ticket_orders", "customer_id"),
     ("ticket_orders", "showtime_id"),
     ("showtimes", "film_id"),
@@ -31,17 +30,19 @@ _WATCHED_KEYS = (
 def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Every check of the blocking gate, with the overall verdict on each row."""
     tables = ParquetFolder(spark, folder)
-    return run_gate(tables.snapshots(), tables["change_feed"]).report(spark)
+    return INSERT_ONLY_GATE.check(tables.snapshots(), tables["change_feed"]).report(spark)
+
+
+def dq_gate_replayed(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate with row counts from the replayed log, which updates and deletes do not upset."""
+    tables = ParquetFolder(spark, folder)
+    return REPLAYING_GATE.check(tables.snapshots(), tables["change_feed"]).report(spark)
 
 
 def dq_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard of the film tables, with the change feed standing for their source."""
     tables = ParquetFolder(spark, folder)
-    return scorecard(
-        spark,
-        source_rows=lambda table, cutoff: live_keys(tables["change_feed"], table, cutoff),
-        warehouse_rows=lambda table: tables[table],
-    )
+    return scorecard(tables, lambda when: reconcile.replayed_counts(tables["change_feed"], when))
 
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,26 +59,26 @@ def column_tests(spark: SparkSession, folder: str) -> DataFrame:
 def as_of_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The change log as it stood when each table's snapshot was taken."""
     tables = ParquetFolder(spark, folder)
-    cutoffs = reconcile.extract_cutoffs(tables.snapshots())
+    cutoffs = reconcile.extract_cutoffs(spark, tables.snapshots())
     return reconcile.as_of_cutoff(tables["change_feed"], cutoffs)
 
 
 def reconcile_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows against log rows as of each snapshot's extraction time."""
     tables = ParquetFolder(spark, folder)
-    cutoffs = reconcile.extract_cutoffs(tables.snapshots())
+    cutoffs = reconcile.extract_cutoffs(spark, tables.snapshots())
     return reconcile.reconcile_at_cutoff(cutoffs, tables["change_feed"])
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows against the rows that the change feed says the source has now."""
     tables = ParquetFolder(spark, folder)
-    return reconcile.reconcile_counts(
-        spark,
-        TABLES,
-        source_rows=lambda table: live_keys(tables["change_feed"], table),
-        warehouse_rows=lambda table: tables[table],
+    now = dict.fromkeys(TABLES)
+    at_source = reconcile.unless_unreadable(
+        "the change feed", lambda: reconcile.replayed_counts(tables["change_feed"], now)
     )
+    in_warehouse = reconcile.table_counts(spark, lambda table: tables[table], TABLES)
+    return reconcile.reconcile_counts(spark, at_source or {}, in_warehouse)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +154,6 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that hold about 1% or more of a table's rows or of the change traffic."""
     tables = ParquetFolder(spark, folder)
-    sources = {f"{table}.{column}": tables[table].select(column) for table, column in _WATCHED_KEYS}
+    sources = {f"{table}.{column}": tables[table].select(column) for table, column in WATCHED_KEYS}
     changed = tables["change_feed"].select(F.concat_ws("/", "table_name", "row_key").alias("row"))
     return profile.hot_values({**sources, "change_feed.row_key": changed})

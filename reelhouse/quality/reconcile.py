@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -11,19 +12,26 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.changes.replay import live_keys
 from reelhouse.functions.amounts import or_zero
 from reelhouse.operators.frames import literal_rows, stack
 from reelhouse.quality.rules import status
 from reelhouse.session import run_together
 from reelhouse.sources.base import MissingColumnsError
 
+# Per table, the moment to count at; None for no limit.
+Cutoffs = Mapping[str, datetime | None]
+
+# Per table, a number of rows; None if they could not be read.
+Counts = Mapping[str, int | None]
+
 Result = TypeVar("Result")
 
 _log = logging.getLogger(__name__)
 
 
 def unless_unreadable(what: str, measure: Callable[[], Result]) -> Result | None:
-    """The measurement, or None if its table is missing or damaged, so that other checks go on."""
+    """The measurement, or None if its input is missing or damaged, so that other checks go on."""
     try:
         return measure()
     except (PySparkException, Py4JJavaError, MissingColumnsError) as error:
@@ -31,37 +39,74 @@ def unless_unreadable(what: str, measure: Callable[[], Result]) -> Result | None
         return None
 
 
-def extract_cutoffs(snapshots: Mapping[str, DataFrame]) -> DataFrame:
+def extract_cutoffs(spark: SparkSession, snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its `cutoff`, the latest extraction time, and its `snapshot_rows`."""
-    extent = (F.max("extracted_at").alias("cutoff"), F.count("*").alias("snapshot_rows"))
-    return stack({name: rows.agg(*extent) for name, rows in snapshots.items()}, "table_name")
+    stamps = {table: rows.select("extracted_at") for table, rows in snapshots.items()}
+    measured = stack(stamps, "table_name").groupBy("table_name").agg(F.max("extracted_at"), F.count("*"))
+    found = {row.table_name: row for row in measured.collect()}
+    return literal_rows(
+        spark,
+        (found.get(table, (table, None, 0)) for table in snapshots),
+        "table_name string, cutoff timestamp_ntz, snapshot_rows bigint",
+    )
 
 
-def _with_cutoff(log: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _with_cutoff(log: DataFrame, cutoffs: DataFrame | Cutoffs) -> DataFrame:
+    if not isinstance(cutoffs, DataFrame):
+        schema = "table_name string, cutoff timestamp_ntz"
+        cutoffs = literal_rows(log.sparkSession, cutoffs.items(), schema)
     # One row per declared table, whatever the size of the data.
     return log.join(F.broadcast(cutoffs.select("table_name", "cutoff")), "table_name")
 
 
-def _by_cutoff() -> Column:
+def _by_cutoff(time: str) -> Column:
     """An empty snapshot has no cutoff, and then its whole log counts."""
-    return F.isnull("cutoff") | (F.col("extracted_at") <= F.col("cutoff"))
+    return F.isnull("cutoff") | (F.col(time) <= F.col("cutoff"))
 
 
-def as_of_cutoff(log: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The log rows that had been delivered when their table's snapshot was taken."""
-    return _with_cutoff(log, cutoffs).where(_by_cutoff()).select(log.columns)
+def as_of_cutoff(
+    log: DataFrame, cutoffs: DataFrame | Cutoffs, time: str = "extracted_at"
+) -> DataFrame:
+    """The log rows whose `time` is at or before their table's cutoff."""
+    return _with_cutoff(log, cutoffs).where(_by_cutoff(time)).select(log.columns)
 
 
-def reconcile_at_cutoff(cutoffs: DataFrame, log: DataFrame) -> DataFrame:
-    """Compare each snapshot's rows with the rows that its log held at the same moment.
+def _rows_per_table(rows: DataFrame, tables: Iterable[str]) -> dict[str, int]:
+    found = dict(rows.groupBy("table_name").count().collect())
+    return {table: found.get(table, 0) for table in tables}
 
-    `cutoffs` is as from `extract_cutoffs`; `log` needs only `table_name` and `extracted_at`. The
-    counts agree only while a table sees nothing but inserts, as every change adds a log row.
+
+def delivered_counts(log: DataFrame, cutoffs: Cutoffs) -> dict[str, int]:
+    """The rows that each log held at its cutoff.
+
+    That is the size of the table only while it sees nothing but inserts, each delivered once.
     """
+    return _rows_per_table(as_of_cutoff(log, cutoffs), cutoffs)
+
+
+def replayed_counts(log: DataFrame, cutoffs: Cutoffs) -> dict[str, int]:
+    """The rows that each source table had at its cutoff, whatever was updated or redelivered."""
+    return _rows_per_table(live_keys(as_of_cutoff(log, cutoffs, "changed_at")), cutoffs)
+
+
+def table_counts(
+    spark: SparkSession, read: Callable[[str], DataFrame], tables: Iterable[str]
+) -> Counts:
+    """Count each table in a job of its own, so that an unreadable one spoils no other."""
+
+    def count(table: str) -> int | None:
+        return unless_unreadable(table, lambda: read(table).count())
+
+    return run_together(spark, count, tables)
+
+
+def reconcile_at_cutoff(cutoffs: DataFrame, log: DataFrame) -> DataFrame:
+    """Set the result of `extract_cutoffs` against the log rows delivered by then, and later."""
+    in_time = _by_cutoff("extracted_at")
     logged = (
         _with_cutoff(log, cutoffs)
         .groupBy("table_name")
-        .agg(F.count_if(_by_cutoff()).alias("log_rows"), F.count_if(~_by_cutoff()).alias("later_rows"))
+        .agg(F.count_if(in_time).alias("log_rows"), F.count_if(~in_time).alias("later_rows"))
     )
     return (
         cutoffs.join(logged, "table_name", "left")
@@ -70,28 +115,11 @@ def reconcile_at_cutoff(cutoffs: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_counts(
-    spark: SparkSession,
-    tables: Iterable[str],
-    source_rows: Callable[[str], DataFrame],
-    warehouse_rows: Callable[[str], DataFrame],
-) -> DataFrame:
-    """Compare the rows now at the source with the rows in the warehouse.
-
-    Each side of each table is counted in a job of its own. One that cannot be read has a null
-    count and fails its table only.
-    """
-    tables = list(tables)
-    sides = {"source": source_rows, "warehouse": warehouse_rows}
-
-    def count(task: tuple[str, str]) -> int | None:
-        side, table = task
-        return unless_unreadable(f"{table} at the {side}", lambda: sides[side](table).count())
-
-    counts = run_together(spark, count, ((side, table) for side in sides for table in tables))
+def reconcile_counts(spark: SparkSession, source: Counts, warehouse: Counts) -> DataFrame:
+    """Compare the two sides for each table of the warehouse. A missing count fails its table."""
     report = literal_rows(
         spark,
-        ((table, counts["source", table], counts["warehouse", table]) for table in tables),
+        ((table, source.get(table), rows) for table, rows in warehouse.items()),
         "table_name string, source_rows bigint, warehouse_rows bigint",
     )
     difference = F.col("warehouse_rows") - F.col("source_rows")

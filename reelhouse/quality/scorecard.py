@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.frames import literal_rows, rows_from
-from reelhouse.quality.checks import DUPLICATE_KEY, table_health
-from reelhouse.quality.reconcile import unless_unreadable
+from reelhouse.quality.checks import DUPLICATE_KEY, TableHealth, table_health
+from reelhouse.quality.reconcile import Counts, Cutoffs, unless_unreadable
 from reelhouse.quality.rules import (
     ACCEPTED_VALUES,
     FAIL,
@@ -22,48 +21,50 @@ from reelhouse.quality.rules import (
 )
 from reelhouse.schema import FILM_TABLES, TableSpec
 from reelhouse.session import run_together
+from reelhouse.sources.folder import ParquetFolder
 
 NOT_APPLICABLE = "N/A"
 
-# The counts of `table_health` that each column of the scorecard is decided by.
+# The violations that each column of the scorecard is decided by.
 _DECIDED_BY = {"null": {NOT_NULL}, "domain": {RANGE, ACCEPTED_VALUES}, "duplicate": {DUPLICATE_KEY}}
 _CHECKS = ("row_count", *_DECIDED_BY)
 
 
+def _mark(health: TableHealth | None, kinds: set[str]) -> str:
+    if not kinds:
+        return NOT_APPLICABLE
+    return FAIL if health is None or any(health.violations[kind] for kind in kinds) else PASS
+
+
 def scorecard(
-    spark: SparkSession,
-    source_rows: Callable[[str, datetime | None], DataFrame],
-    warehouse_rows: Callable[[str], DataFrame],
+    snapshots: ParquetFolder,
+    source_counts: Callable[[Cutoffs], Counts],
     tables: Sequence[TableSpec] = FILM_TABLES,
     rules: RuleBook = SCORECARD_RULES,
 ) -> DataFrame:
     """One row per table with 'pass', 'fail' or 'N/A' for row count, nulls, domain and duplicates.
 
-    `source_rows` is given a table's name and cutoff and returns the rows that the source then
-    had. A check whose input cannot be read fails.
+    `source_counts` tells how many rows the source had at each snapshot's cutoff. A check whose
+    input cannot be read fails.
     """
 
-    def grade(spec: TableSpec) -> list[str]:
+    def measure(spec: TableSpec) -> TableHealth | None:
         own_rules = rules.get(spec.name, ())
-        health = unless_unreadable(
-            f"{spec.name} in the warehouse",
-            lambda: table_health(warehouse_rows(spec.name), spec.key, own_rules).first(),
-        )
-        counts_agree = health is not None and health.row_count == unless_unreadable(
-            f"{spec.name} at the source", lambda: source_rows(spec.name, health.cutoff).count()
+        return unless_unreadable(
+            spec.name, lambda: table_health(snapshots[spec.name], spec.key, own_rules)
         )
-        measured = {DUPLICATE_KEY, *(rule.kind for rule in own_rules)}
-
-        def mark(kinds: set[str]) -> str:
-            if not kinds:
-                return NOT_APPLICABLE
-            return FAIL if health is None or any(health[kind] for kind in kinds) else PASS
-
-        marks = (mark(kinds & measured) for kinds in _DECIDED_BY.values())
-        return [spec.name, PASS if counts_agree else FAIL, *marks]
 
+    measured = run_together(snapshots.spark, measure, tables)
+    cutoffs = {spec.name: health.cutoff for spec, health in measured.items() if health}
+    at_source = unless_unreadable("the source", lambda: source_counts(cutoffs)) or {}
+    lines = []
+    for spec, health in measured.items():
+        counts_agree = health is not None and health.rows == at_source.get(spec.name)
+        covered = {DUPLICATE_KEY, *(rule.kind for rule in rules.get(spec.name, ()))}
+        marks = (_mark(health, kinds & covered) for kinds in _DECIDED_BY.values())
+        lines.append([spec.name, PASS if counts_agree else FAIL, *marks])
     schema = "table_name string, " + ", ".join(f"{check}_check string" for check in _CHECKS)
-    return literal_rows(spark, run_together(spark, grade, tables).values(), schema)
+    return literal_rows(snapshots.spark, lines, schema)
 
 
 def summarize_scorecard(card: DataFrame) -> DataFrame:

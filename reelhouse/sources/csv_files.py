@@ -1,7 +1,8 @@
 """CSV deliveries in which every field must survive exactly as it was typed.
 
-The dialect is RFC 4180 in UTF-8 with a header line. An empty field is null, and a quoted empty
-field is empty text.
+Files are UTF-8 with a header line and doubled quotes. An empty field is null, and a quoted empty
+field is empty text. Records end with LF: for any other ending Spark rewrites the line breaks inside
+fields, so such files are rejected.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 _DIALECT = {
     "header": True,
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
@@ -21,26 +23,20 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
+def write_csv(rows: DataFrame, folder: str) -> None:
     """Write `rows` to a new folder, one file per partition."""
-    rows.write.options(
-        **_DIALECT, lineSep=line_end, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    ).csv(folder)
+    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a folder of files. A wrong header or a broken record fails the read, naming the file.
 
-    Fields can hold line breaks, so files are read in parallel but each by one task. `line_end` is
-    stated rather than detected, because detection would rewrite the line breaks inside fields.
+    Fields can hold line breaks, so files are read in parallel but each by one task.
     """
     # Spark takes any field equal to `nullValue` for null, even a quoted one.
     never_typed = uuid4().hex
     reader = spark.read.schema(schema).options(
         **_DIALECT,
-        lineSep=line_end,
         multiLine=True,
         nullValue=never_typed,
         enforceSchema=False,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.operators.frames import spread_if_small
 from reelhouse.schema import CHANGE_FEED_SCHEMA, DATE, INT, TEXT, TIMESTAMP, Field, struct_of
 from reelhouse.session import parallelism
 from reelhouse.storage.files import literal_glob
@@ -26,6 +27,11 @@ _STRICT_JSON = {
 }
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Everything that has been delivered so far."""
+    return spark.read.schema(CHANGE_FEED_SCHEMA).parquet(path)
+
+
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, or stream a single file.
 
@@ -77,9 +83,9 @@ def _parse(feed: DataFrame, shape: T.DataType) -> DataFrame:
     # Trouble is either a mistyped field or broken syntax. Only those few rows are parsed again.
     well_formed = F.isnull("_trouble") | F.try_parse_json(envelope).isNotNull()
     # Behind a generator, the parse is not copied into every filter that is pushed down to it.
-    parsed = feed.select("*", F.inline(F.array(F.from_json(envelope, envelope_shape, _STRICT_JSON))))
-    row = F.when(one_value & well_formed, F.get("_rows", 0))
-    return parsed.select(*feed.columns, row.alias("_row"))
+    parsed = F.inline(F.array(F.from_json(envelope, envelope_shape, _STRICT_JSON)))
+    row = F.when(one_value & well_formed, F.get("_rows", 0)).alias("_row")
+    return spread_if_small(feed, "lsn").select("*", parsed).select(*feed.columns, row)
 
 
 def _read_as(field: Field) -> T.DataType:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
 
+from reelhouse.functions.text import row_key
 from reelhouse.operators.frames import cached, stack
 from reelhouse.schema import BIGINT, CHANGE_FEED_SCHEMA, TABLES, TEXT, TIMESTAMP, TableSpec, extended, struct_of
 from reelhouse.session import run_together
@@ -26,6 +27,7 @@ _SEED_BATCH = -1
 def _log_schema(spec: TableSpec) -> StructType:
     return extended(
         spec.source_schema,
+        row_key=TEXT,
         op=TEXT,
         lsn=BIGINT,
         changed_at=TIMESTAMP,
@@ -83,7 +85,13 @@ class ChangeLog:
         """
         start = AtomicTable(self._spark, f"{self._path}/starts/{table}", struct_of(lsn=BIGINT))
         if not start.exists():
-            self._write_once(table, _SEED_BATCH, snapshot.withColumns({"op": F.lit(READ), "readable": F.lit(True)}))
+            as_change = {
+                "row_key": row_key(self._tables[table].key),
+                "op": F.lit(READ),
+                "changed_at": F.col("extracted_at"),
+                "readable": F.lit(True),
+            }
+            self._write_once(table, _SEED_BATCH, snapshot.withColumns(as_change))
             copied_at = snapshot.agg(F.max("extracted_at")).scalar()
             covered = of_tables(feed_so_far, table).where(F.col("changed_at") <= copied_at)
             start.replace(covered.agg(F.max("lsn").alias("lsn")))
@@ -94,7 +102,7 @@ class ChangeLog:
 
     def deliveries(self) -> DataFrame:
         """The rows of all logs, with only `table_name` and the columns that they have in common."""
-        common = ("op", "lsn", "extracted_at", "readable")
+        common = ("row_key", "op", "lsn", "changed_at", "extracted_at", "readable")
         return stack({table: self.read(table).select(*common) for table in self._tables}, "table_name")
 
     def _write_once(self, table: str, batch_id: int, rows: DataFrame) -> None:

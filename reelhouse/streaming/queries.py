@@ -25,7 +25,7 @@ def cdc_append_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Append every order change to a typed log, and return the log."""
     log = ChangeLog(spark, scratch_folder(spark, "log"), [TICKET_ORDERS])
     log.follow(_feed(spark, folder), every=None).awaitTermination()
-    return log.read(TICKET_ORDERS.name).drop("readable")
+    return log.read(TICKET_ORDERS.name).drop("row_key", "readable")
 
 
 def bootstrap_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def bootstrap_log(spark: SparkSession, folder: str) -> DataFrame:
     log = ChangeLog(spark, scratch_folder(spark, "log"), [SHOWTIMES])
     start = log.seed(SHOWTIMES.name, tables["showtimes"], tables["change_feed"])
     log.follow(after_position(_feed(spark, folder), start), every=None).awaitTermination()
-    return log.read(SHOWTIMES.name).drop("changed_at", "readable")
+    return log.read(SHOWTIMES.name).drop("row_key", "changed_at", "readable")
 
 
 def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:

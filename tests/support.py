@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelhouse.schema import TABLES
@@ -104,3 +105,9 @@ def executed_plan(result: DataFrame) -> str:
     """The plan as it finally ran, after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """`rows`, except that any job that computes them stops halfway."""
+    first = F.col(rows.columns[0])
+    return rows.where(F.when(first.isNotNull(), F.raise_error("stopped")).isNull())
