@@ -43,11 +43,13 @@ def _birth_dates(customers: DataFrame, users: DataFrame) -> DataFrame:
     """Each customer's date of birth, from the oldest site account with the same email."""
 
     def by_email(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select(normalize_email(F.col("email")).alias("email"), *columns).dropna(subset="email")
+        address = normalize_email(F.col("email")).alias("email")
+        return rows.select(address, *columns).dropna(subset="email")
 
-    accounts = first_per_key(by_email(current_rows(users, USERS), "id", "date_of_birth"), ["email"], "id")
+    accounts = by_email(current_rows(users, USERS), "id", "date_of_birth")
+    oldest = first_per_key(accounts, ["email"], "id")
     buyers = by_email(current_rows(customers, CUSTOMERS), "customer_id")
-    return lookup(buyers, accounts, "email").select("customer_id", "date_of_birth")
+    return lookup(buyers, oldest, "email").select("customer_id", "date_of_birth")
 
 
 def age_by_category(
@@ -60,8 +62,9 @@ def age_by_category(
     """Paid orders and tickets per genre and the buyer's age band on the day of the show."""
     age = completed_years(F.col("date_of_birth"), F.col("show_time").cast("date"))
     bands = {f"{low}-{high}": F.col("age").between(low, high) for low, high in AGE_BANDS}
+    sales = current_paid_sales(orders, showtimes)
     per_film = (
-        lookup(current_paid_sales(orders, showtimes), _birth_dates(customers, users), "customer_id", "left")
+        lookup(sales, _birth_dates(customers, users), "customer_id", "left")
         .withColumn("age", age)
         .groupBy("film_id", first_name_where(bands, "unknown").alias("age_band"))
         .agg(F.count("*").alias("orders"), F.sum("number_of_tickets").alias("tickets"))
@@ -77,7 +80,7 @@ def age_by_category(
 def _buyers_by(orders: DataFrame, showtimes: DataFrame, dimension: str) -> DataFrame:
     """Paid orders with each value of `dimension` that their showtime has had."""
     values = showtimes.select("showtime_id", dimension).dropna().distinct()
-    return lookup(paid_orders(orders).where(F.col("customer_id").isNotNull()), values, "showtime_id")
+    return lookup(paid_orders(orders).where(F.isnotnull("customer_id")), values, "showtime_id")
 
 
 def _buyer_sketch() -> Column:
@@ -100,6 +103,6 @@ def monthly_audience_sketches(orders: DataFrame, showtimes: DataFrame) -> DataFr
 
 
 def roll_up_audience(sketches: DataFrame) -> DataFrame:
-    """Audiences per cinema and month, per cinema, per month and overall, from the sketches alone."""
+    """Audiences per cinema and month, per cinema, per month and overall, from sketches alone."""
     audience = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return sketches.cube("cinema_id", "order_month").agg(audience.alias("audience"))

@@ -51,13 +51,15 @@ FROM looking_back GROUP BY ALL
 
 SHOWTIME_ATTENDANCE_SQL = f"""
 WITH screenings AS (
-    SELECT showtime_id, film_id, count(order_id) AS orders, coalesce(sum(number_of_tickets), 0) AS sold
+    SELECT showtime_id, film_id, count(order_id) AS orders,
+        coalesce(sum(number_of_tickets), 0) AS sold
     FROM {latest("showtimes")} LEFT JOIN {LATEST_PAID_ORDERS} USING (showtime_id) GROUP BY ALL
 )
 SELECT film_id, count(showtime_id) AS total_showtimes,
     count(*) FILTER (orders = 0) AS unsold_showtimes,
     coalesce(sum(sold), 0)::BIGINT AS total_tickets_sold,
-    {ratio("sum(sold)", "count(showtime_id)")} AS avg_tickets, median(sold::DOUBLE) AS median_tickets
+    {ratio("sum(sold)", "count(showtime_id)")} AS avg_tickets,
+    median(sold::DOUBLE) AS median_tickets
 FROM {latest("films")} LEFT JOIN screenings USING (film_id) GROUP BY film_id
 """
 
@@ -66,7 +68,9 @@ _JOINED_ROWS = {
     "monthly_revenue": "(VALUES (1))",
     "film_revenues": f"showtimes JOIN films USING (film_id) {_OWN_SHOWTIME}",
     "cinema_revenues": f"showtimes JOIN cinemas USING (cinema_id) {_OWN_SHOWTIME}",
-    "customer_summary": f"showtimes JOIN customers ON customer_id = paid.customer_id {_OWN_SHOWTIME}",
+    "customer_summary": (
+        f"showtimes JOIN customers ON customer_id = paid.customer_id {_OWN_SHOWTIME}"
+    ),
     "category_revenues": (
         f"showtimes JOIN films USING (film_id) JOIN film_category USING (film_id) {_OWN_SHOWTIME}"
     ),
@@ -85,7 +89,9 @@ CUSTOMER_COHORTS_SQL = f"""
 WITH bought AS (
     SELECT *, min({month_of("order_time")}) OVER (PARTITION BY customer_id) AS cohort_month
     FROM {LATEST_PAID_ORDERS} WHERE customer_id IS NOT NULL AND order_time IS NOT NULL
-), sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM bought GROUP BY ALL)
+), sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM bought GROUP BY ALL
+)
 SELECT cohort_month, date_diff('month', cohort_month, order_time)::INT AS months_since, cohort_size,
     count(DISTINCT customer_id) AS active_customers,
     sum(total_price)::DECIMAL(18, 2) AS total_revenue
@@ -102,7 +108,8 @@ WITH accounts AS (
     SELECT film_id, number_of_tickets, year(show_time) - year(date_of_birth)
         - (strftime(show_time, '%m-%d') < strftime(date_of_birth, '%m-%d'))::INT AS age
     FROM {_SALES}
-    LEFT JOIN (SELECT customer_id, {_ADDRESS} AS address FROM {latest("customers")}) USING (customer_id)
+    LEFT JOIN (SELECT customer_id, {_ADDRESS} AS address FROM {latest("customers")})
+        USING (customer_id)
     LEFT JOIN accounts USING (address)
 )
 SELECT category_name,
@@ -110,6 +117,7 @@ SELECT category_name,
          WHEN age < 45 THEN '30-44' WHEN age < 60 THEN '45-59' WHEN age <= 110 THEN '60-110'
          ELSE 'unknown' END AS age_band,
     count(*) AS paid_orders, sum(number_of_tickets)::BIGINT AS total_tickets_sold
-FROM aged JOIN (SELECT DISTINCT film_id, category_name FROM {latest("film_category")}) USING (film_id)
+FROM aged
+JOIN (SELECT DISTINCT film_id, category_name FROM {latest("film_category")}) USING (film_id)
 WHERE category_name IS NOT NULL GROUP BY ALL
 """

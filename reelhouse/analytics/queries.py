@@ -12,52 +12,84 @@ from reelhouse.storage.tables import replace_table
 
 def _sales_tables(spark: SparkSession, folder: str, *others: str) -> list[DataFrame]:
     """The orders, the showtimes and then the `others`."""
-    tables = ParquetFolder(spark, folder)
-    return [tables[name] for name in ("ticket_orders", "showtimes", *others)]
+    return ParquetFolder(spark, folder).tables("ticket_orders", "showtimes", *others)
 
 
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid revenue by cinema, age rating and month, with every subtotal."""
+    """Paid revenue by cinema, age rating and month, with every subtotal.
+
+    A null dimension is either unknown or summed over, and `level` tells which. `buyers` is exact at
+    every level.
+    """
     return revenue.revenue_cube(*_sales_tables(spark, folder, "films"))
 
 
 def top_films_per_cinema(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cinema's three best-earning films of every month."""
+    """Each cinema's three best-earning films of every month.
+
+    Months are those of the screenings. `share` is the film's part of the cinema's revenue that
+    month.
+    """
     return revenue.top_films_per_cinema(*_sales_tables(spark, folder, "films"))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue per cinema with its trailing week and running total."""
+    """Daily revenue per cinema with its trailing week and running total.
+
+    Weeks are calendar days, so a day without sales has no row but still takes its place in them.
+    """
     return revenue.daily_revenue_trend(*_sales_tables(spark, folder))
 
 
 def showtime_attendance(spark: SparkSession, folder: str) -> DataFrame:
-    """True tickets per screening for every film."""
+    """True tickets per screening for every film.
+
+    Each showtime counts once, and one that sold nothing counts as zero in both mean and median.
+    """
     return revenue.showtime_attendance(*_sales_tables(spark, folder, "films"))
 
 
 def revenue_tie_out(spark: SparkSession, folder: str) -> DataFrame:
-    """The bridge from all paid revenue to the total of each revenue mart."""
+    """The bridge from all paid revenue to the total of each revenue mart.
+
+    `lost` is revenue that a mart's joins drop for want of a parent row. `overcounted` is what they
+    count again for repeated keys or several genres.
+    """
     others = ("films", "cinemas", "customers", "film_category")
     return revenue.revenue_tie_out(*_sales_tables(spark, folder, *others))
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention and revenue by month of first purchase."""
+    """Retention and revenue by month of first purchase.
+
+    One row per cohort and number of months since, with how many of its customers bought in that
+    month.
+    """
     return audience.customer_cohorts(ParquetFolder(spark, folder)["ticket_orders"])
 
 
 def audience_age_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Which ages buy which genres, linking the two databases by email."""
-    return audience.age_by_category(*_sales_tables(spark, folder, "customers", "users", "film_category"))
+    """Which ages buy which genres, linking the two databases by email.
+
+    An order counts in every genre of its film. Buyers without a site account or a plausible age are
+    in the band 'unknown'.
+    """
+    others = ("customers", "users", "film_category")
+    return audience.age_by_category(*_sales_tables(spark, folder, *others))
 
 
 def approx_film_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated number of different paying customers per film."""
+    """The estimated number of different paying customers per film.
+
+    Small audiences are practically exact, and large ones are off by about 1%.
+    """
     return audience.film_audience(*_sales_tables(spark, folder))
 
 
 def approx_audience_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of the buyers per cinema and month, and derive all wider audiences from it."""
+    """Store a sketch of the buyers per cinema and month, and derive all wider audiences from it.
+
+    A null cinema or month stands for all of them. A customer counts once in each row.
+    """
     sketches = audience.monthly_audience_sketches(*_sales_tables(spark, folder))
     return audience.roll_up_audience(replace_table(sketches, scratch_folder(spark, "audiences")))

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.sales import attendance, current_paid_orders, current_paid_sales, current_showtimes
+from reelhouse.analytics.sales import (
+    attendance,
+    current_paid_orders,
+    current_paid_sales,
+    current_showtimes,
+)
 from reelhouse.functions.amounts import money, money_sum, or_zero, safe_ratio
 from reelhouse.functions.times import month_start
 from reelhouse.marts.revenue import paid_orders
@@ -20,19 +25,20 @@ def revenue_cube(orders: DataFrame, showtimes: DataFrame, films: DataFrame) -> D
 
     `level` tells a subtotal from an unknown value: it adds 4, 2 and 1 for the dimensions left out.
     """
+    dimensions = ("cinema_id", "rating", "revenue_month")
     ratings = current_rows(films, FILMS).select("film_id", "rating")
     screenings = lookup(current_showtimes(showtimes), ratings, "film_id", "left")
     return (
         lookup(current_paid_orders(orders), screenings, "showtime_id", "left")
         .withColumn("revenue_month", month_start(F.col("order_time")))
-        .cube("cinema_id", "rating", "revenue_month")
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             money_sum("total_price").alias("total_revenue"),
             F.sum("number_of_tickets").alias("total_tickets_sold"),
             F.count_distinct("customer_id").alias("buyers"),
         )
-        .select("level", "cinema_id", "rating", "revenue_month", "total_revenue", "total_tickets_sold", "buyers")
+        .select("level", *dimensions, "total_revenue", "total_tickets_sold", "buyers")
     )
 
 

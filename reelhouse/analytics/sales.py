@@ -17,7 +17,9 @@ def current_paid_orders(orders: DataFrame) -> DataFrame:
 
 
 def current_showtimes(showtimes: DataFrame) -> DataFrame:
-    return current_rows(showtimes, SHOWTIMES).select("showtime_id", "film_id", "cinema_id", "show_time")
+    """Each showtime once, as it was last extracted."""
+    latest = current_rows(showtimes, SHOWTIMES)
+    return latest.select("showtime_id", "film_id", "cinema_id", "show_time")
 
 
 def current_paid_sales(orders: DataFrame, showtimes: DataFrame, how: str = "inner") -> DataFrame:

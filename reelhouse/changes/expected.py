@@ -1,15 +1,17 @@
 """What each report on the change feed and the run history must contain, as DuckDB SQL."""
 
-from reelhouse.schema import TABLES, TICKET_ORDERS
+from reelhouse.schema import FOREIGN_KEYS, TABLES, TICKET_ORDERS
 from reelhouse.sql_fragments import (
     LATEST_PAID_ORDERS,
     PARSED_FEED,
     TABLE_NAMES,
     changes,
+    decoded,
     last_changes,
     latest,
     month_of,
     seconds,
+    union_all,
 )
 
 _ORDER_COLUMNS = ", ".join(TICKET_ORDERS.columns)
@@ -31,8 +33,8 @@ SELECT * FROM (
              WHEN copied.order_id IS NULL THEN 'only_in_log' ELSE 'different' END AS kind,
         CASE WHEN kind = 'different' THEN concat_ws(',', {_UNEQUAL}) END AS differing_columns
     FROM {latest("ticket_orders")} AS copied
-    FULL JOIN (FROM {last_changes("ticket_orders", _UP_TO_THE_COPY)} WHERE op <> 'delete') AS replayed
-    USING (order_id))
+    FULL JOIN (FROM {last_changes("ticket_orders", _UP_TO_THE_COPY)} WHERE op <> 'delete')
+        AS replayed USING (order_id))
 WHERE differing_columns IS DISTINCT FROM ''
 """
 
@@ -78,7 +80,8 @@ FROM periods WHERE op <> 'delete'
 ORDER_STATUS_TRANSITIONS_SQL = f"""
 WITH states AS (
     SELECT order_id, lsn, changed_at,
-        CASE WHEN op = 'delete' THEN '(deleted)' ELSE coalesce(payment_status, '(none)') END AS to_state
+        CASE WHEN op = 'delete' THEN '(deleted)'
+            ELSE coalesce(payment_status, '(none)') END AS to_state
     FROM {changes("ticket_orders")}
 ), moved AS (
     SELECT *, lag(to_state) OVER (PARTITION BY order_id ORDER BY lsn) AS earlier
@@ -98,7 +101,8 @@ SELECT order_id, shown.film_id, CASE WHEN op <> 'delete' THEN price END AS price
         ELSE 'unknown' END AS verdict
 FROM {LATEST_PAID_ORDERS}
 LEFT JOIN {latest("showtimes")} AS shown USING (showtime_id)
-LEFT JOIN {changes("films")} AS prices ON prices.film_id = shown.film_id AND changed_at <= order_time
+LEFT JOIN {changes("films")} AS prices
+    ON prices.film_id = shown.film_id AND changed_at <= order_time
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC) = 1
 """
 
@@ -133,7 +137,8 @@ FROM compared GROUP BY ALL
 """
 
 _DECLARED = " OR ".join(
-    f"(table_name = '{name}' AND list_contains({spec.columns}, field))" for name, spec in TABLES.items()
+    f"(table_name = '{name}' AND list_contains({spec.columns}, field))"
+    for name, spec in TABLES.items()
 )
 
 SCHEMA_DRIFT_SQL = f"""
@@ -191,3 +196,40 @@ JOIN (VALUES ('hourly_refresh', 'hour', 3600), ('minutely_incremental', 'minute'
     AS schedule(job_id, unit, time_limit) USING (job_id)
 GROUP BY deployment_id, job_id, run_date, unit
 """
+
+LATE_PARENTS_SQL = union_all(
+    f"""SELECT '{link.child}' AS child_table, '{link.column}' AS child_column,
+        '{link.parent}' AS parent_table, count(*) AS reference_count,
+        count(*) FILTER (known_at > named_at) AS waited, count(*) - count(known_at) AS unresolved,
+        avg({seconds("named_at", "known_at")}) FILTER (known_at > named_at) AS mean_wait_seconds,
+        max({seconds("named_at", "known_at")}) FILTER (known_at > named_at) AS max_wait_seconds
+    FROM (
+        SELECT row_key, {link.column}::VARCHAR AS parent_key, min(extracted_at) AS named_at
+        FROM {decoded(link.child)} WHERE op <> 'delete' AND parent_key IS NOT NULL GROUP BY ALL)
+    LEFT JOIN (
+        SELECT row_key AS parent_key, min(extracted_at) AS known_at
+        FROM change_feed WHERE table_name = '{link.parent}' AND op <> 'delete' GROUP BY ALL)
+        USING (parent_key)
+    HAVING count(*) > 0"""
+    for link in FOREIGN_KEYS
+)
+
+
+def _churn(table: str) -> str:
+    unequal = ", ".join(
+        f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER own THEN '{name}' END"
+        for name in TABLES[table].columns
+    )
+    return f"""
+    SELECT table_name, changed_columns, count(*) AS updates
+    FROM (
+        SELECT table_name, nullif(concat_ws(',', {unequal}), '') AS changed_columns
+        FROM (
+            SELECT * FROM {decoded(table)} WHERE doc IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY extracted_at) = 1)
+        WINDOW own AS (PARTITION BY row_key ORDER BY lsn)
+        QUALIFY op = 'update' AND lag(op) OVER own <> 'delete')
+    GROUP BY ALL"""
+
+
+UPDATE_CHURN_SQL = union_all(map(_churn, TABLES))

@@ -27,11 +27,12 @@ def version_history(feed: DataFrame, spec: TableSpec, tracked: Sequence[str]) ->
     """
     changes = spill(table_changes(feed, spec.only(*tracked)).drop("extracted_at"))
     content = F.when(~is_delete(), F.struct(*tracked))
+    versions_so_far = running_sum((~is_delete()).cast("int"))
     return (
         Sequences.of(changes, spec.key, ["lsn"])
         .scan(before=previous(content))
         .where(~content.eqNullSafe(F.col("before")))
-        .scan(version=running_sum((~is_delete()).cast("int")), valid_to=following(F.col("changed_at")))
+        .scan(version=versions_so_far, valid_to=following(F.col("changed_at")))
         .where(~is_delete())
         .rows()
         .select(
@@ -51,8 +52,9 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     status = F.coalesce("payment_status", F.lit("(none)"))
     state = F.when(is_delete(), "(deleted)").otherwise(status).alias("to_state")
     changes = table_changes(feed, TICKET_ORDERS.only("payment_status"))
+    states = spill(changes.select("order_id", "lsn", "changed_at", state))
     moves = (
-        Sequences.of(spill(changes.select("order_id", "lsn", "changed_at", state)), ["order_id"], ["lsn"])
+        Sequences.of(states, ["order_id"], ["lsn"])
         .scan(from_state=previous(F.col("to_state")))
         .where(~F.col("to_state").eqNullSafe(F.col("from_state")))
         .scan(moved_before=previous(F.col("changed_at")))
@@ -74,7 +76,9 @@ def price_audit(orders: DataFrame, showtimes: DataFrame, feed: DataFrame) -> Dat
     prices = table_changes(feed, FILMS.only("price")).select(
         "film_id", "lsn", "changed_at", F.when(~is_delete(), F.col("price")).alias("price_then")
     )
-    priced = asof_join(spill(sales), spill(prices), ["film_id"], "order_time", "changed_at", prefer="lsn")
+    priced = asof_join(
+        spill(sales), spill(prices), ["film_id"], "order_time", "changed_at", prefer="lsn"
+    )
     gap = money(F.col("total_price") - F.col("number_of_tickets") * F.col("price_then"))
     verdict = first_name_where({"match": gap == 0, "over": gap > 0, "under": gap < 0}, "unknown")
     return priced.select(
@@ -100,9 +104,10 @@ def revenue_restatements(feed: DataFrame) -> DataFrame:
     # One row per order and month, so even a constantly edited order has a short window.
     by_close = Window.partitionBy("order_id").orderBy("known_from")
     known = F.max(F.struct("lsn", "counts", "revenue_month", "total_price")).over(by_close)
+    known_until = F.lead("known_from").over(by_close)
     spans = spill(
         last_per_key(states, ["order_id", "known_from"], "lsn")
-        .select("known_from", F.lead("known_from").over(by_close).alias("known_until"), known.alias("known"))
+        .select("known_from", known_until.alias("known_until"), known.alias("known"))
         .groupBy("known_from", "known_until", "known.counts", "known.revenue_month")
         .agg(F.count("*").alias("orders"), F.sum("known.total_price").alias("revenue"))
     )
@@ -112,7 +117,8 @@ def revenue_restatements(feed: DataFrame) -> DataFrame:
         spans.where("counts")
         .withColumn("closes", closes)
         .withColumn("close", F.explode("closes"))
-        .where((close >= F.col("known_from")) & (F.isnull("known_until") | (close < F.col("known_until"))))
+        .where(close >= F.col("known_from"))
+        .where(F.isnull("known_until") | (close < F.col("known_until")))
         .groupBy(close.cast(TIMESTAMP).alias("as_of"), "revenue_month")
         .agg(F.sum("orders").alias("paid_orders"), money_sum("revenue").alias("total_revenue"))
     )

@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.changes.replay import ROW_IDENTITY
 from reelhouse.functions.amounts import exact_mean
+from reelhouse.functions.text import names_where
 from reelhouse.functions.times import seconds_between
-from reelhouse.operators.dedupe import first_per_key
+from reelhouse.operators.dedupe import count_copies, first_per_key
 from reelhouse.operators.sequences import Sequences, previous, running_min
-from reelhouse.schema import TABLES
-from reelhouse.sources.feed import DELETE, INSERT, is_delete, is_late, of_tables, payload_fields
+from reelhouse.schema import TABLES, TableSpec
+from reelhouse.sources.feed import (
+    DELETE,
+    INSERT,
+    UPDATE,
+    by_table,
+    decode_tables,
+    is_delete,
+    is_insert,
+    is_late,
+    of_tables,
+    payload_fields,
+)
 from reelhouse.storage.scratch import spill
 
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -25,6 +38,7 @@ def replication_lag(feed: DataFrame) -> DataFrame:
 
     A change is overtaken if a later change of its table was delivered before it.
     """
+    # The complement reverses the order of positions and, unlike negation, cannot overflow.
     changes = feed.groupBy("table_name", F.bitwise_not("lsn").alias("newest_first")).agg(
         F.min_by("changed_at", "extracted_at").alias("changed_at"),
         F.min("extracted_at").alias("extracted_at"),
@@ -48,7 +62,8 @@ def replication_lag(feed: DataFrame) -> DataFrame:
 
 def lag_quantiles(feed: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Median and tail of the delivery delay per table, to a rank error of 1 / `accuracy`."""
-    sketch = F.percentile_approx(_lag_seconds().cast("double"), list(LAG_QUANTILES.values()), accuracy)
+    lag = _lag_seconds().cast("double")
+    sketch = F.percentile_approx(lag, list(LAG_QUANTILES.values()), accuracy)
     estimates = (F.col("lags")[index].alias(name) for index, name in enumerate(LAG_QUANTILES))
     return (
         feed.groupBy("table_name")
@@ -68,15 +83,45 @@ def log_gaps(feed: DataFrame) -> DataFrame:
         "table_name", "row_key", "lsn", "op", "changed_at"
     )
     existed = F.col("existed").eqNullSafe(True)
+    missing_op = F.when(existed, DELETE).otherwise(INSERT)
     return (
-        Sequences.of(spill(changes), ["table_name", "row_key"], ["lsn"])
+        Sequences.of(spill(changes), ROW_IDENTITY, ["lsn"])
         .scan(after_lsn=previous(F.col("lsn")), existed=previous(~is_delete()))
-        .where(existed == (F.col("op") == INSERT))
+        .where(existed == is_insert())
         .rows()
-        .select(*changes.columns, "after_lsn", F.when(existed, DELETE).otherwise(INSERT).alias("missing_op"))
+        .select(*changes.columns, "after_lsn", missing_op.alias("missing_op"))
     )
 
 
+def update_churn(feed: DataFrame) -> DataFrame:
+    """Per table and set of columns, how many updates changed exactly those; null for none at all.
+
+    An update is compared with its row's previous readable change, and left out if that is a delete
+    or missing. Columns are compared by hash, so no text crosses a shuffle.
+    """
+    specs = list(TABLES.values())
+
+    def hashes(spec: TableSpec) -> Column:
+        return F.array(*map(F.xxhash64, spec.columns))
+
+    def unequal_columns(spec: TableSpec) -> Column:
+        places = enumerate(spec.columns)
+        return names_where({name: F.get("now", at) != F.get("before", at) for at, name in places})
+
+    content = F.when(~is_delete(), by_table(specs, hashes)).alias("now")
+    readable = decode_tables(feed, specs).where("readable")
+    deliveries = readable.select(*ROW_IDENTITY, "lsn", "op", "extracted_at", content)
+    changes = first_per_key(deliveries, ["table_name", "lsn"], "extracted_at").drop("extracted_at")
+    updates = (
+        Sequences.of(spill(changes), ROW_IDENTITY, ["lsn"])
+        .scan(before=previous(F.col("now")))
+        .where((F.col("op") == UPDATE) & F.isnotnull("before"))
+        .rows()
+        .withColumn("changed_columns", by_table(specs, unequal_columns))
+    )
+    return count_copies(updates, "table_name", "changed_columns", name="updates")
+
+
 def schema_drift(feed: DataFrame) -> DataFrame:
     """Every top-level field that the sources send, and whether its table declares it."""
     declared = [f"{name}.{column}" for name, spec in TABLES.items() for column in spec.columns]

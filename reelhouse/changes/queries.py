@@ -1,4 +1,8 @@
-"""Reports on the change feed and the run history in a folder."""
+"""Reports on the change feed and the run history in a folder.
+
+Reports that replay a table skip the payloads from which no key can be read, and take each `lsn`
+once, as it was first delivered.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.changes import history, monitoring, replay, runs, upkeep
+from reelhouse.changes import history, links, monitoring, replay, runs, upkeep
 from reelhouse.schema import CUSTOMERS, TICKET_ORDERS
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.scratch import scratch_folder
@@ -15,19 +19,30 @@ COMPACTION_HORIZON = datetime(2025, 12, 1)
 
 
 def current_orders_from_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The present orders table, rebuilt from the change feed alone."""
+    """The present orders table, rebuilt from the change feed alone.
+
+    Each order is the payload of its highest `lsn`, and is absent if that change is a delete.
+    """
     changes = replay.table_changes(ParquetFolder(spark, folder)["change_feed"], TICKET_ORDERS)
     return replay.replay(changes, TICKET_ORDERS)
 
 
 def snapshot_log_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders on which the snapshot and the replayed log disagree."""
+    """The orders on which the snapshot and the replayed log disagree.
+
+    `kind` says on which side an order is missing, or 'different' with the unequal columns. The log
+    is replayed only up to the time of the copy.
+    """
     tables = ParquetFolder(spark, folder)
     return replay.diff_against_log(tables["ticket_orders"], tables["change_feed"], TICKET_ORDERS)
 
 
 def merge_changes_into_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the orders snapshot, merge the later changes into it and return the table."""
+    """Store the orders snapshot, merge the later changes into it and return the table.
+
+    This spares the source another full copy. `origin` says whether a row is untouched, updated or
+    inserted.
+    """
     tables = ParquetFolder(spark, folder)
     merged = upkeep.MergedSnapshot(spark, scratch_folder(spark, "merged-orders"), TICKET_ORDERS)
     copied_at = merged.start_from(tables["ticket_orders"])
@@ -36,61 +51,121 @@ def merge_changes_into_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the feed with one change per row before December 2025, and return it."""
+    """Store the feed with one change per row before December 2025, and return it.
+
+    Heartbeats and redeliveries go too. What is left replays to the same tables as the whole feed.
+    """
     feed = ParquetFolder(spark, folder)["change_feed"]
     stored = upkeep.compact_log(feed, COMPACTION_HORIZON, scratch_folder(spark, "compacted-log"))
-    return stored.select("table_name", "lsn", "row_key", "op", "changed_at", "extracted_at", "payload")
+    return stored.select(
+        "table_name", "lsn", "row_key", "op", "changed_at", "extracted_at", "payload"
+    )
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of each customer's name, email and phone."""
+    """Every version of each customer's name, email and phone.
+
+    Versions are numbered from 1 and hold from `valid_from` until `valid_to`, which is null for the
+    current one. Updates that change none of the three add no version.
+    """
     feed = ParquetFolder(spark, folder)["change_feed"]
     return history.version_history(feed, CUSTOMERS, ["full_name", "email", "phone_number"])
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Moves between payment states, with their mean duration."""
+    """Moves between payment states, with their mean duration.
+
+    An order starts as '(new)'. A null status is the state '(none)', and a delete '(deleted)'.
+    """
     return history.status_transitions(ParquetFolder(spark, folder)["change_feed"])
 
 
 def price_audit_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each paid order against the film price in force when it was placed."""
+    """Each paid order against the film price in force when it was placed.
+
+    `verdict` says whether the amount charged is a 'match', 'over' or 'under', or 'unknown' without
+    a price for that moment.
+    """
     tables = ParquetFolder(spark, folder)
     return history.price_audit(tables["ticket_orders"], tables["showtimes"], tables["change_feed"])
 
 
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue as it was known at each month's close."""
+    """Monthly revenue as it was known at each month's close.
+
+    One row per close (`as_of`) and month of ordering. Following one month across the closes shows
+    how late orders and refunds restated it.
+    """
     return history.revenue_restatements(ParquetFolder(spark, folder)["change_feed"])
 
 
 def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily delay, redeliveries and disorder of change capture per table."""
+    """Daily delay, redeliveries and disorder of change capture per table.
+
+    A change is late if it took more than ten minutes, and overtaken if a later change of its table
+    arrived first.
+    """
     return monitoring.replication_lag(ParquetFolder(spark, folder)["change_feed"])
 
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated median and tail of the delivery delay per table."""
+    """Estimated median and tail of the delivery delay per table.
+
+    The quantiles are in seconds, and their ranks are off by no more than 0.02% of the rows.
+    """
     return monitoring.lag_quantiles(ParquetFolder(spark, folder)["change_feed"])
 
 
 def log_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The changes that reveal a lost insert or delete."""
+    """The changes that reveal a lost insert or delete.
+
+    They are updates and deletes of rows that do not exist, and inserts of rows that do.
+    """
     return monitoring.log_gaps(ParquetFolder(spark, folder)["change_feed"])
 
 
+def late_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per link between tables, the references that were delivered before the row they point to.
+
+    `waited` counts those whose parent came later, and `unresolved` those whose parent has not come
+    at all. The waits tell how long a live join has to tolerate orphans.
+    """
+    return links.late_parents(ParquetFolder(spark, folder)["change_feed"])
+
+
+def update_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns the updates of each table really change.
+
+    One row per table and set of changed columns. The set is null for updates that changed nothing,
+    which are pure load on the feed.
+    """
+    return monitoring.update_churn(ParquetFolder(spark, folder)["change_feed"])
+
+
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields that the sources really send, declared or not."""
+    """The fields that the sources really send, declared or not.
+
+    One row per table and top-level field of its inserts and updates, with when it was first and
+    last seen. An undeclared field is a column that the typed logs are missing.
+    """
     return monitoring.schema_drift(ParquetFolder(spark, folder)["change_feed"])
 
 
 def next_run_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """For each hourly refresh, the next minutely sync and whether it succeeded."""
+    """For each hourly refresh, the next minutely sync and whether it succeeded.
+
+    The gate needs a log that has caught up. Only the very next sync of the same installation
+    counts, so a failed one makes the refresh not `ready` even if a later one succeeds.
+    """
     return runs.next_sync(ParquetFolder(spark, folder)["sync_runs"])
 
 
 def sync_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches in which a scheduled job did not succeed."""
+    """The stretches in which a scheduled job did not succeed.
+
+    One row per unbroken series of unsuccessful runs that includes a failure. `recovered_at` is null
+    while it lasts.
+    """
     return runs.outages(ParquetFolder(spark, folder)["sync_runs"])
 
 

@@ -20,6 +20,9 @@ from reelhouse.sources.feed import decode_payload, is_delete, of_tables
 
 CHANGE_COLUMNS = ("op", "lsn", "changed_at", "extracted_at")
 
+# The feed columns that name a source row without its payload.
+ROW_IDENTITY = ("table_name", "row_key")
+
 
 def precedence() -> Column:
     """Greatest for the change that decides a row: the highest `lsn`, as first delivered."""
@@ -66,10 +69,9 @@ def replay(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return last_changes(changes, spec).where(~is_delete()).select(*spec.columns, "lsn")
 
 
-def live_keys(log: DataFrame) -> DataFrame:
-    """The `table_name` and `row_key` of the rows that survive a log. Payloads are not read."""
-    row = ["table_name", "row_key"]
-    return last_per_key(log, row, precedence()).where(~is_delete()).select(row)
+def live_rows(log: DataFrame) -> DataFrame:
+    """In a log of any tables, the deciding change of each row that survives it."""
+    return last_per_key(log, ROW_IDENTITY, precedence()).where(~is_delete())
 
 
 def diff_against_log(snapshot: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -88,7 +90,7 @@ def diff_against_log(snapshot: DataFrame, feed: DataFrame, spec: TableSpec) -> D
 
     copied = side(current_rows(snapshot, spec), "copied")
     replayed = side(replay(changes, spec), "replayed")
-    unequal = {name: ~F.col("copied")[name].eqNullSafe(F.col("replayed")[name]) for name in compared}
+    unequal = {name: ~F.equal_null(f"copied.{name}", f"replayed.{name}") for name in compared}
     kind = (
         F.when(F.isnull("replayed"), "only_in_snapshot")
         .when(F.isnull("copied"), "only_in_log")

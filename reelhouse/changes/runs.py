@@ -24,10 +24,10 @@ def next_sync(runs: DataFrame) -> DataFrame:
 
     The gate compares snapshots with logs, so it is `ready` to start only if that sync succeeded.
     """
-    refreshes = runs.where(F.col("job_id") == HOURLY_JOB).select("run_id", "deployment_id", "run_time")
-    syncs = runs.where(F.col("job_id") == MINUTELY_JOB).select(
-        "deployment_id", *(F.col(name).alias(f"next_{name}") for name in ("run_id", "run_time", "state"))
-    )
+    is_hourly, is_minutely = (F.col("job_id") == job for job in (HOURLY_JOB, MINUTELY_JOB))
+    as_next = (F.col(name).alias(f"next_{name}") for name in ("run_id", "run_time", "state"))
+    refreshes = runs.where(is_hourly).select("run_id", "deployment_id", "run_time")
+    syncs = runs.where(is_minutely).select("deployment_id", *as_next)
     matched = asof_join(
         refreshes, syncs, ["deployment_id"], "run_time", "next_run_time", forward=True, strict=True
     )
@@ -63,7 +63,8 @@ def job_health(runs: DataFrame) -> DataFrame:
     """
 
     def of_job(setting: dict[str, int]) -> Column:
-        return F.coalesce(*(F.when(F.col("job_id") == job, value) for job, value in setting.items()))
+        choices = (F.when(F.col("job_id") == job, value) for job, value in setting.items())
+        return F.coalesce(*choices)
 
     state, took = F.col("state"), seconds_between(F.col("run_time"), F.col("ended_at"))
     interval = F.floor(epoch_seconds(F.col("run_time")) / of_job(INTERVAL_SECONDS)).cast("bigint")

@@ -10,24 +10,35 @@ from pyspark.sql import functions as F
 from reelhouse.changes import replay
 from reelhouse.functions.times import instant
 from reelhouse.operators.dedupe import current_rows, first_per_key, last_per_key
-from reelhouse.operators.frames import cached
-from reelhouse.schema import CHANGE_FEED_SCHEMA, TABLES, TEXT, TableSpec, extended
+from reelhouse.operators.frames import cached, value_range
+from reelhouse.schema import (
+    CHANGE_FEED_SCHEMA,
+    TABLES,
+    TEXT,
+    TIMESTAMP,
+    TableSpec,
+    extended,
+    struct_of,
+)
 from reelhouse.sources.feed import DELETE, of_tables
 from reelhouse.storage.tables import AtomicTable
 
 
 def merge_changes(base: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Upsert and delete by key. `origin` says 'snapshot', 'updated' or 'inserted' for each row."""
-    row = F.struct(*spec.columns)
-    old = base.select(*spec.key, row.alias("old"))
-    new = replay.last_changes(changes, spec).select(*spec.key, "op", row.alias("new"))
-    origin = F.when(F.isnull("new"), "snapshot").when(F.isnull("old"), "inserted").otherwise("updated")
-    return (
-        old.join(new, list(spec.key), "full")
-        .where(~F.col("op").eqNullSafe(DELETE))
-        .select(F.coalesce("new", "old").alias("row"), origin.alias("origin"))
-        .select("row.*", "origin")
+    """Upsert and delete by key. `origin` says 'snapshot', 'updated' or 'inserted' for each row.
+
+    A full outer join would always shuffle the whole base. With a left join and an anti join, only
+    its keys move as long as Spark finds the changes small enough to broadcast.
+    """
+    key, row = list(spec.key), F.struct(*spec.columns)
+    new = replay.last_changes(changes, spec).select(*key, "op", row.alias("new"))
+    present = base.join(new, key, "left").select(
+        "op",
+        F.coalesce("new", row).alias("row"),
+        F.when(F.isnull("new"), "snapshot").otherwise("updated").alias("origin"),
     )
+    absent = new.join(base, key, "left_anti").select("op", "new", F.lit("inserted"))
+    return present.union(absent).where(~F.col("op").eqNullSafe(DELETE)).select("row.*", "origin")
 
 
 class MergedSnapshot:
@@ -37,22 +48,33 @@ class MergedSnapshot:
         self._spec = spec
         self.rows = AtomicTable(spark, f"{path}/rows", extended(spec.source_schema, origin=TEXT))
         self.unreadable = AtomicTable(spark, f"{path}/unreadable", CHANGE_FEED_SCHEMA)
+        self._start = AtomicTable(spark, f"{path}/start", struct_of(copied_at=TIMESTAMP))
 
     def start_from(self, snapshot: DataFrame) -> datetime | None:
         """Store one row per key, and return the time after which changes may be missing.
 
-        That is the start of the copy, not its end: a row read early can have changed since.
+        That is the start of the copy, not its end: a row read early can have changed since. It is
+        recorded, so a second call stores nothing and gives the same answer.
         """
-        self.rows.replace(current_rows(snapshot, self._spec).withColumn("origin", F.lit("snapshot")))
-        return snapshot.agg(F.min("extracted_at")).first()[0]
+        if not self._start.exists():
+            base = current_rows(snapshot, self._spec)
+            self.rows.replace(base.withColumn("origin", F.lit("snapshot")))
+            self._start.replace(snapshot.agg(F.min("extracted_at").alias("copied_at")))
+        return self._start.read().first().copied_at
 
     def merge(self, feed: DataFrame, since: datetime | None) -> None:
-        """Apply the changes committed after `since`, and set the feed's unreadable rows aside."""
-        with cached(replay.decode_changes(feed, self._spec)) as decoded:
+        """Apply the changes committed after `since`, and set the unreadable ones aside.
+
+        The feed is read only from the first such change's position on, so the cost follows the
+        new changes and not the whole history.
+        """
+        is_new = F.lit(True) if since is None else F.col("changed_at") > instant(since)
+        own = of_tables(feed, self._spec.name)
+        first_new, _ = value_range(own.where(is_new), "lsn")
+        tail = own.where(F.col("lsn") >= first_new)
+        with cached(replay.decode_changes(tail, self._spec)) as decoded:
             self.unreadable.replace(replay.unusable_changes(decoded, self._spec))
-            changes = replay.usable_changes(decoded, self._spec)
-            if since is not None:
-                changes = changes.where(F.col("changed_at") > instant(since))
+            changes = replay.usable_changes(decoded, self._spec).where(is_new)
             self.rows.replace(merge_changes(self.rows.read(), changes, self._spec))
 
 

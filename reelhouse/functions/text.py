@@ -46,6 +46,12 @@ def row_key(key: Sequence[str]) -> Column:
     return F.concat_ws(":", *key)
 
 
+def fingerprint(*columns: str) -> Column:
+    """A SHA-256 digest that stands for these values in a shuffle or in state. Null is a value."""
+    parts = (F.col(name).cast("string") for name in columns)
+    return F.unhex(F.sha2(F.to_json(F.array(*parts)), 256))
+
+
 def names_where(flags: Mapping[str, Column]) -> Column:
     """The names whose flag is true, joined by commas in the given order; null if there is none."""
     listed = F.concat_ws(",", *(F.when(flag, name) for name, flag in flags.items()))

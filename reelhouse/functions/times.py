@@ -17,6 +17,16 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast(TIMESTAMP)
 
 
+def interval(length: str) -> Column:
+    """A length of time written as for Spark's windows, such as '30 minutes'."""
+    return F.expr(f"INTERVAL {length}")
+
+
+def slot_start(time: str, length: str) -> Column:
+    """The start of the tumbling window that `time` falls in."""
+    return F.window(time, length)["start"]
+
+
 def month_start(time: Column) -> Column:
     """Midnight on the first day of the month."""
     return F.trunc(time.cast("date"), "month").cast(TIMESTAMP)

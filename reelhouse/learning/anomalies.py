@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.amounts import or_zero
+from reelhouse.functions.times import interval, slot_start
+from reelhouse.operators.dedupe import count_copies
+from reelhouse.storage.scratch import spill
 
 SILENCE = "silence"
 BURST = "burst"
@@ -13,15 +15,12 @@ BURST = "burst"
 _HISTORY_HOURS = 14 * 24
 _WARM_UP_HOURS = 3 * 24
 _LEAST_HOURLY_RATE = 0.05
+_RHYTHM_PRIOR_ROWS = 20
 
 # The median of a squared standard normal variable, for estimating a variance robustly.
 _MEDIAN_SQUARED_SCORE = 0.455
 
 
-def _one_hour() -> Column:
-    return F.expr("INTERVAL 1 HOUR")
-
-
 def _surprise(seen: Column, expected: Column) -> Column:
     """The signed root of the Poisson deviance, which is near standard normal for a usual count."""
     excess = F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) - (seen - expected)
@@ -30,16 +29,36 @@ def _surprise(seen: Column, expected: Column) -> Column:
 
 def hourly_deliveries(feed: DataFrame) -> DataFrame:
     """Rows `delivered` per table and `hour`, from its first delivery to the end of the feed."""
-    hour = F.window("extracted_at", "1 hour")["start"].alias("hour")
-    counts = feed.select("table_name", hour).groupBy("table_name", "hour").count()
-    after_the_feed = counts.agg(F.max("hour")).scalar() + _one_hour()
-    next_busy = F.lead("hour").over(Window.partitionBy("table_name").orderBy("hour"))
-    until_next = F.sequence("busy", F.coalesce("next_busy", after_the_feed) - _one_hour(), _one_hour())
+    one_hour = interval("1 hour")
+    busy_hours = feed.select("table_name", slot_start("extracted_at", "1 hour").alias("busy"))
+    counts = spill(count_copies(busy_hours, "table_name", "busy"))
+    after_the_feed = counts.agg(F.max("busy")).scalar() + one_hour
+    next_busy = F.lead("busy").over(Window.partitionBy("table_name").orderBy("busy"))
+    until_next = F.sequence("busy", F.coalesce("next_busy", after_the_feed) - one_hour, one_hour)
+    delivered = F.when(F.col("hour") == F.col("busy"), F.col("copies")).otherwise(0)
     return (
-        counts.select("table_name", "count", F.col("hour").alias("busy"), next_busy.alias("next_busy"))
+        counts.withColumn("next_busy", next_busy)
         .withColumn("hours", until_next)
         .withColumn("hour", F.explode("hours"))
-        .select("table_name", "hour", or_zero(F.when(F.col("hour") == F.col("busy"), F.col("count"))).alias("delivered"))
+        .select("table_name", "hour", delivered.alias("delivered"))
+    )
+
+
+def _with_level(hourly: DataFrame) -> DataFrame:
+    """Add `level`: the hourly rate on the median day of the last two weeks.
+
+    A median follows growth and ignores incidents. A table's first days have too short a past to
+    be judged by and are left out.
+    """
+    timeline = Window.partitionBy("table_name").orderBy("hour")
+    recent_days = [F.lag("day_mean", back).over(timeline) for back in range(1, _HISTORY_HOURS, 24)]
+    known_days = F.array_sort(F.array_compact(F.array(*recent_days)))
+    median_day = F.get("days", F.shiftright(F.size("days"), 1))
+    return (
+        hourly.withColumn("day_mean", F.avg("delivered").over(timeline.rowsBetween(-23, 0)))
+        .withColumns({"days": known_days, "age": F.row_number().over(timeline)})
+        .where(F.col("age") > _WARM_UP_HOURS)
+        .select(*hourly.columns, F.greatest(median_day, F.lit(_LEAST_HOURLY_RATE)).alias("level"))
     )
 
 
@@ -47,25 +66,22 @@ def expected_deliveries(hourly: DataFrame) -> DataFrame:
     """Add each hour's `expected` count and its table's `dispersion` relative to a Poisson count.
 
     The expectation is the table's recent level times its rhythm over the hours of the week. The
-    level is the median daily volume of the last two weeks, so it follows growth and ignores
-    incidents. The rhythm is learned from counts clipped to a plausible size, for the same reason.
+    rhythm is learned from counts clipped to a plausible size, so that a burst does not shape it.
     Every window holds one row per hour, however much data there is.
     """
-    table = Window.partitionBy("table_name")
-    timeline = table.orderBy("hour")
-    hour_of_week = Window.partitionBy("table_name", F.dayofweek(F.col("hour").cast("date")), F.hour("hour"))
+    weekday = F.dayofweek(F.col("hour").cast("date"))
+    hour_of_week = Window.partitionBy("table_name", weekday, F.hour("hour"))
+
+    def smoothed_total(rows: Column) -> Column:
+        return F.sum(rows).over(hour_of_week) + _RHYTHM_PRIOR_ROWS
+
     level, delivered = F.col("level"), F.col("delivered")
-    recent_days = [F.lag("day_mean", hours).over(timeline) for hours in range(1, _HISTORY_HOURS, 24)]
-    known_days = F.array_sort(F.array_compact(F.array(*recent_days)))
     plausible = F.least(delivered, 3 * level + 3 * F.sqrt(level) + 1)
-    prior = 20
-    rhythm = (F.sum(plausible).over(hour_of_week) + prior) / (F.sum(level).over(hour_of_week) + prior)
-    spread = F.median(_surprise(delivered, F.col("expected")) ** 2).over(table) / _MEDIAN_SQUARED_SCORE
+    rhythm = smoothed_total(plausible) / smoothed_total(level)
+    usual_miss = F.median(_surprise(delivered, F.col("expected")) ** 2)
+    spread = usual_miss.over(Window.partitionBy("table_name")) / _MEDIAN_SQUARED_SCORE
     return (
-        hourly.withColumn("day_mean", F.avg(delivered).over(timeline.rowsBetween(-23, 0)))
-        .withColumns({"days": known_days, "age": F.row_number().over(timeline)})
-        .where(F.col("age") > _WARM_UP_HOURS)
-        .withColumn("level", F.greatest(F.get("days", F.shiftright(F.size("days"), 1)), F.lit(_LEAST_HOURLY_RATE)))
+        _with_level(hourly)
         .withColumn("expected", level * rhythm)
         .select(*hourly.columns, "expected", F.greatest(spread, F.lit(1.0)).alias("dispersion"))
     )
@@ -92,7 +108,7 @@ def volume_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
         .groupBy("table_name", "kind", "stretch", "dispersion")
         .agg(
             F.min("hour").alias("started_at"),
-            (F.max("hour") + _one_hour()).alias("ended_at"),
+            (F.max("hour") + interval("1 hour")).alias("ended_at"),
             F.count("*").alias("hours"),
             F.sum(delivered).alias("delivered"),
             F.sum(expected).alias("expected"),

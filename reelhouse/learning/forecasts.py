@@ -95,9 +95,11 @@ def rating_estimates(
             .agg(F.avg(f"{key}_effect").alias(name))
         )
 
+    categories = current_rows(film_category, FILM_CATEGORY)
     casts = reputation(film_actors, "actor_id", "cast", prior_rows=2)
-    genres = reputation(current_rows(film_category, FILM_CATEGORY), "category_name", "genres", prior_rows=50)
+    genres = reputation(categories, "category_name", "genres", prior_rows=50)
     described = examples.join(casts, "film_id", "left").join(genres, "film_id", "left")
     features = {"cast_effect": F.col("cast"), "genre_effect": F.col("genres")}
     scored = fit_and_score(described, features, QUANTITY, ["film_id"], _MIDDLE_RATING)
-    return scored.select("film_id", clamp(F.col("score"), LOWEST_RATING, HIGHEST_RATING).alias("estimated_rating"))
+    on_the_scale = clamp(F.col("score"), LOWEST_RATING, HIGHEST_RATING)
+    return scored.select("film_id", on_the_scale.alias("estimated_rating"))

@@ -17,18 +17,28 @@ LAPSE_AS_OF = date(2025, 9, 1)
 
 
 def cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each recent order is to be cancelled."""
+    """How likely each recent order is to be cancelled.
+
+    A logistic regression learns from the orders before October 2025 and scores all later ones.
+    """
     tables = ParquetFolder(spark, folder)
     return risks.cancellation_risk(tables["ticket_orders"], tables["showtimes"], SCORE_ORDERS_FROM)
 
 
 def customer_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each buyer is to buy nothing for three months."""
+    """How likely each buyer is to buy nothing for three months.
+
+    It scores everyone who had bought before September 2025, from how often and how recently they
+    did.
+    """
     return risks.lapse_risk(ParquetFolder(spark, folder)["ticket_orders"], LAPSE_AS_OF)
 
 
 def showtime_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The paid tickets to expect at each coming screening."""
+    """The paid tickets to expect at each coming screening.
+
+    It learns from the screenings before October 2025, and serves to plan programmes and staff.
+    """
     tables = ParquetFolder(spark, folder)
     return forecasts.demand_forecast(
         tables["ticket_orders"], tables["showtimes"], tables["films"], FORECAST_SHOWTIMES_FROM
@@ -36,7 +46,11 @@ def showtime_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def film_rating_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated user ratings for new films and for films without a valid one."""
+    """Estimated user ratings for new films and for films without a valid one.
+
+    New means catalogued from September 2025 on. The estimate comes from how the older films of the
+    same actors and genres were rated.
+    """
     tables = ParquetFolder(spark, folder)
     return forecasts.rating_estimates(
         tables["films"], tables["film_actors"], tables["film_category"], NEW_FILMS_FROM
@@ -44,12 +58,19 @@ def film_rating_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Five segments of paying customers by recency, frequency and spend."""
+    """Five segments of paying customers by recency, frequency and spend.
+
+    Segments are numbered from 0 in order of rising spend.
+    """
     return segments.customer_segments(ParquetFolder(spark, folder)["ticket_orders"])
 
 
 def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten films per customer, learned without their latest viewing so that it can be a test."""
+    """Ten films per customer, learned without their latest viewing so that it can be a test.
+
+    The films are ones the customer has not seen, and `place` 1 is the best. For lists that use
+    every viewing, call `recommendations.recommend` directly.
+    """
     tables = ParquetFolder(spark, folder)
     viewings = recommendations.film_viewings(tables["ticket_orders"], tables["showtimes"])
     training = recommendations.mark_held_out(viewings).where("NOT held_out").drop("held_out")
@@ -57,5 +78,9 @@ def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Unusual silences and bursts in each table's delivered changes."""
+    """Unusual silences and bursts in each table's delivered changes.
+
+    One row per alert, with its hours, the rows delivered and expected in them, and a `score` in
+    standard deviations. What is expected is learned from each table's level and weekly rhythm.
+    """
     return anomalies.volume_anomalies(ParquetFolder(spark, folder)["change_feed"])

@@ -23,51 +23,67 @@ from reelhouse.storage.scratch import spill, spill_and_measure
 _CHART_WEIGHTS = (4, 4, 3, 2, 1)
 _CHART = ("taste", "month")
 _EVERY_TASTE = -1
+_PAGE_POSITIONS = 1024
 
 
 def film_viewings(orders: DataFrame, showtimes: DataFrame) -> DataFrame:
     """Each film that each customer paid for, with the time of their first order for it."""
     sales = current_paid_sales(orders, showtimes).select("customer_id", "film_id", "order_time")
-    return sales.dropna().groupBy("customer_id", "film_id").agg(F.min("order_time").alias("seen_at"))
+    first_order = F.min("order_time").alias("seen_at")
+    return sales.dropna().groupBy("customer_id", "film_id").agg(first_order)
 
 
 def mark_held_out(viewings: DataFrame, min_viewings: int = 3) -> DataFrame:
     """Add `held_out`, true for the latest viewing of each customer who has enough of them."""
     latest = viewings.groupBy("customer_id").agg(
-        F.count("*").alias("viewings"), F.max(F.struct("seen_at", "film_id"))["film_id"].alias("latest")
+        F.count("*").alias("viewings"),
+        F.max(F.struct("seen_at", "film_id"))["film_id"].alias("latest"),
     )
     held_out = (F.col("viewings") >= min_viewings) & (F.col("film_id") == F.col("latest"))
-    return lookup(viewings, latest, "customer_id").select(*viewings.columns, held_out.alias("held_out"))
+    with_latest = lookup(viewings, latest, "customer_id")
+    return with_latest.select(*viewings.columns, held_out.alias("held_out"))
 
 
-def learn_tastes(viewings: DataFrame, tastes: int = 12, passes: int = 4) -> DataFrame:
-    """Give each customer a `taste`, by fitting a mixture of film distributions.
+def _log_likelihoods(viewings: DataFrame, members: DataFrame, tastes: list[str]) -> DataFrame:
+    """How well each taste explains each customer's viewings, and the `best` of those figures.
 
-    This is expectation-maximisation from a hashed start. One taste's distribution is its members'
-    viewings, smoothed towards those of everyone.
+    A taste is the distribution of its `members`' viewings, smoothed towards those of everyone.
     """
+    smoothing = F.count("*") / (2 * len(tastes))
+    profiles, totals = spill_and_measure(
+        members.groupBy("film_id").agg(*((F.sum(name) + smoothing).alias(name) for name in tastes)),
+        **{name: F.coalesce(F.sum(name), F.lit(1.0)) for name in tastes},
+    )
+    log_shares = profiles.withColumns({name: F.log(F.col(name) / totals[name]) for name in tastes})
+    return (
+        lookup(viewings, log_shares, "film_id")
+        .groupBy("customer_id")
+        .agg(*(F.sum(name).alias(name) for name in tastes))
+        .withColumn("best", F.greatest(*tastes))
+    )
+
+
+def _memberships(fits: DataFrame, tastes: list[str]) -> DataFrame:
+    """Turn each customer's log-likelihoods into shares that add up to one."""
+    odds = fits.withColumns({name: F.exp(F.col(name) - F.col("best")) for name in tastes})
+    shares = ((F.col(name) / F.col("all")).alias(name) for name in tastes)
+    return odds.withColumn("all", sum(map(F.col, tastes))).select("customer_id", *shares)
+
+
+def learn_tastes(viewings: DataFrame, tastes: int = 12, passes: int = 4) -> DataFrame:
+    """Give each customer a `taste`: a mixture model, fitted by expectation-maximisation."""
     names = [f"taste_{index}" for index in range(tastes)]
-    start = F.pmod(F.xxhash64("customer_id"), tastes)
-    members = viewings.withColumns({name: (start == i).cast("double") for i, name in enumerate(names)})
-    for _ in range(passes):
-        smoothing = F.count("*") / (2 * tastes)
-        profiles, totals = spill_and_measure(
-            members.groupBy("film_id").agg(*((F.sum(name) + smoothing).alias(name) for name in names)),
-            **{name: F.coalesce(F.sum(name), F.lit(1.0)) for name in names},
-        )
-        log_shares = profiles.withColumns({name: F.log(F.col(name) / totals[name]) for name in names})
-        fits = (
-            lookup(viewings, log_shares, "film_id")
-            .groupBy("customer_id")
-            .agg(*(F.sum(name).alias(name) for name in names))
-            .withColumn("best", F.greatest(*names))
-        )
-        odds = fits.withColumns({name: F.exp(F.col(name) - F.col("best")) for name in names})
-        odds = odds.withColumn("all", sum(map(F.col, names)))
-        memberships = odds.select("customer_id", *((F.col(name) / F.col("all")).alias(name) for name in names))
-        members = lookup(viewings, memberships, "customer_id")
+    drawn = F.pmod(F.xxhash64("customer_id"), tastes)
+    members = viewings.withColumns(
+        {name: (drawn == index).cast("double") for index, name in enumerate(names)}
+    )
+    fits = _log_likelihoods(viewings, members, names)
+    for _ in range(passes - 1):
+        members = lookup(viewings, _memberships(fits, names), "customer_id")
+        fits = _log_likelihoods(viewings, members, names)
     # The margin makes near ties fall the same way whatever order the sums were taken in.
-    best_fits = (F.when(F.col(name) > F.col("best") - 1e-6, index) for index, name in enumerate(names))
+    nearly_best = F.col("best") - 1e-6
+    best_fits = (F.when(F.col(name) > nearly_best, index) for index, name in enumerate(names))
     return fits.select("customer_id", F.coalesce(*best_fits).alias("taste"))
 
 
@@ -89,6 +105,16 @@ def _chart_entries(viewings: DataFrame) -> DataFrame:
     return counted.agg(standing.alias("standing"))
 
 
+def _down_to_depth(readers: DataFrame) -> DataFrame:
+    """One row per `position` from 1 to `depth`. A very deep reader is dealt out page by page."""
+    last_on_page = F.least(F.col("page") + _PAGE_POSITIONS - 1, "depth")
+    return (
+        readers.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE_POSITIONS))))
+        .repartition("customer_id", "page")
+        .withColumn("position", F.explode(F.sequence("page", last_on_page)))
+    )
+
+
 def recommend(viewings: DataFrame, places: int = 10) -> DataFrame:
     """For each customer, `places` films that they have not seen, or all if there are fewer.
 
@@ -108,11 +134,10 @@ def recommend(viewings: DataFrame, places: int = 10) -> DataFrame:
     lengths = count_copies(entries, *_CHART, name="length")
     may_run_short = lookup(customers, lengths, _CHART).where("length < depth").drop("length")
     readers = customers.unionByName(may_run_short.withColumns(_all_time_chart()))
-    wanted = readers.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
     own_chart_first = F.struct(F.col("taste") == _EVERY_TASTE, "position")
     best_first = Window.partitionBy("customer_id").orderBy("merit")
     return (
-        lookup(wanted, charts, [*_CHART, "position"])
+        lookup(_down_to_depth(readers), charts, [*_CHART, "position"])
         .groupBy("customer_id", "film_id")
         .agg(F.min(own_chart_first).alias("merit"))
         .join(viewings, ["customer_id", "film_id"], "left_anti")

@@ -84,5 +84,6 @@ def lapse_risk(orders: DataFrame, today: date, months: int = 3) -> DataFrame:
     )
     history = ("past_orders", "days_idle", "days_known", "last_month", "last_quarter")
     features = {f"log_{name}": log_count(F.col(name)) for name in history}
-    scored = fit_and_score(examples, features, PROBABILITY, ["customer_id", "past_orders"], _EVEN_ODDS)
+    shown = ["customer_id", "past_orders"]
+    scored = fit_and_score(examples, features, PROBABILITY, shown, _EVEN_ODDS)
     return scored.withColumnRenamed("score", "risk")

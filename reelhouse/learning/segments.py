@@ -42,4 +42,5 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> Da
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     place_by_spend = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*buyers.columns, place_by_spend[F.col("prediction")].alias("segment"))
+    segment = place_by_spend[F.col("prediction")]
+    return model.transform(points).select(*buyers.columns, segment.alias("segment"))

@@ -55,4 +55,5 @@ def insert_if_absent(table: str, rows: DataFrame, key: Sequence[str], order: Col
     """Append the first row, by `order`, of each key that the table lacks. Existing rows win."""
     existing = rows.sparkSession.read.parquet(table)
     candidates = first_per_key(rows.dropna(subset=list(key)), key, order)
-    absent_from(candidates, existing, key).select(existing.columns).write.mode("append").parquet(table)
+    fresh = absent_from(candidates, existing, key)
+    fresh.select(existing.columns).write.mode("append").parquet(table)

@@ -13,7 +13,7 @@ from reelhouse.loading import inserts, pricing
 from reelhouse.loading.conform import conform
 from reelhouse.loading.uploads import CONVERTED_COLUMNS, UPLOAD_FIELDS, OrderBook
 from reelhouse.schema import BIGINT, CUSTOMERS, FILM_ACTORS
-from reelhouse.sources.feed import INSERT
+from reelhouse.sources.feed import is_insert
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.scratch import scratch_folder
 
@@ -21,22 +21,34 @@ GUEST_LOAD_TIME = datetime(2026, 1, 1)
 
 
 def conform_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every uploaded line converted to the declared types, with its faulty columns."""
+    """Every uploaded line converted to the declared types, with its faulty columns.
+
+    A value that is misspelt, impossible or too large becomes null and is named in `faults`, as is
+    text that is too long for its column. No value stops the job.
+    """
     conformed = conform(ParquetFolder(spark, folder)["order_uploads"], UPLOAD_FIELDS)
     return conformed.select("line_id", *CONVERTED_COLUMNS, "faults", "valid")
 
 
 def load_order_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the uploaded lines into the orders table, and tell what became of each."""
+    """Load the uploaded lines into the orders table, and tell what became of each.
+
+    A line without a price gets the film's, and one without a time gets the time of receipt. Good
+    lines are 'loaded' under consecutive new keys; the others are quarantined as they were typed.
+    """
     tables = ParquetFolder(spark, folder)
     book = OrderBook(spark, scratch_folder(spark, "order-book"))
     book.start_from(tables["ticket_orders"])
-    book.load(tables["order_uploads"], tables["customers"], tables["showtimes"], tables["films"])
+    book.load(*tables.tables("order_uploads", "customers", "showtimes", "films"))
     return book.outcomes()
 
 
 def append_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the guests of the uploaded lines as customers, and return the customer table."""
+    """Register the guests of the uploaded lines as customers, and return the customer table.
+
+    Each line without a customer becomes one, keyed in line order above the existing keys. `line_id`
+    is null for the rows that were there before.
+    """
     tables = ParquetFolder(spark, folder)
     table = scratch_folder(spark, "customers")
     no_line = F.lit(None).cast(BIGINT).alias("line_id")
@@ -48,24 +60,34 @@ def append_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the feed's new film credits to the credits table, and return the table."""
+    """Add the feed's new film credits to the credits table, and return the table.
+
+    A pair of film and actor that the table already has keeps its row. `added` marks the new ones.
+    """
     tables = ParquetFolder(spark, folder)
     table = scratch_folder(spark, "film-actors")
-    tables["film_actors"].select(*FILM_ACTORS.columns, F.lit(False).alias("added")).write.parquet(table)
-    incoming = decode_changes(tables["change_feed"].where(F.col("op") == INSERT), FILM_ACTORS)
-    arrival = F.struct("lsn", "extracted_at")
-    inserts.insert_if_absent(table, incoming.withColumn("added", F.lit(True)), FILM_ACTORS.key, arrival)
+    existing = tables["film_actors"].select(*FILM_ACTORS.columns, F.lit(False).alias("added"))
+    existing.write.parquet(table)
+    credits = decode_changes(tables["change_feed"].where(is_insert()), FILM_ACTORS)
+    incoming = credits.withColumn("added", F.lit(True))
+    inserts.insert_if_absent(table, incoming, FILM_ACTORS.key, F.struct("lsn", "extracted_at"))
     return spark.read.parquet(table)
 
 
 def price_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order at its film's current price, against the amount charged."""
+    """Every order at its film's current price, against the amount charged.
+
+    No order is dropped: price and difference are null where the showtime, film or price is unknown.
+    """
     tables = ParquetFolder(spark, folder)
     return pricing.price_orders(tables["ticket_orders"], tables["showtimes"], tables["films"])
 
 
 def normalize_phone(spark: SparkSession, folder: str) -> DataFrame:
-    """The phone number of every uploaded line, reduced to the digits that would be stored."""
+    """The phone number of every uploaded line, reduced to the digits that would be stored.
+
+    Digits of any script are kept as written. `truncated` marks numbers of more than 15 digits.
+    """
     phone = F.col("phone_number")
     too_long = F.length(text.decimal_digits(phone)) > text.MAX_PHONE_DIGITS
     return ParquetFolder(spark, folder)["order_uploads"].select(

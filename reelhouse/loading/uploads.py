@@ -43,17 +43,19 @@ def land_upload_files(spark: SparkSession, folder: str, target: str) -> DataFram
 def vet_lines(
     uploads: DataFrame, customers: DataFrame, showtimes: DataFrame, films: DataFrame
 ) -> DataFrame:
-    """Convert, price and judge each line. `outcome` is 'loaded' or the first reason to refuse it."""
+    """Convert, price and judge each line. `outcome` is 'loaded' or the reason to refuse it."""
     linked = check_order_links(conform(uploads, UPLOAD_FIELDS), customers, showtimes)
     (price_field,) = TICKET_ORDERS.pick("total_price")
+    list_total = F.col("list_total").try_cast(price_field.type)
     completed = with_list_price(linked, showtimes, films).withColumns(
         {
-            "total_price": F.coalesce("total_price", F.col("list_total").try_cast(price_field.type)),
+            "total_price": F.coalesce("total_price", list_total),
             "order_time": F.nvl2("raw.order_time", "order_time", "received_at"),
         }
     )
     reasons = {"bad_value": ~F.col("valid"), **order_faults(), "no_price": F.isnull("total_price")}
-    return completed.select(*uploads.columns, "raw", first_name_where(reasons, LOADED).alias("outcome"))
+    outcome = first_name_where(reasons, LOADED)
+    return completed.select(*uploads.columns, "raw", outcome.alias("outcome"))
 
 
 class OrderBook:
@@ -93,7 +95,8 @@ class OrderBook:
         is_good = F.col("outcome") == LOADED
 
         keyed = with_new_keys(vetted.where(is_good), self.orders(), "order_id", "line_id")
-        stamped = keyed.withColumns(dict.fromkeys(["created_at", "extracted_at"], F.col("received_at")))
+        received_at = F.col("received_at")
+        stamped = keyed.withColumns({"created_at": received_at, "extracted_at": received_at})
         stamped.select(_ORDERS_SCHEMA.names).write.mode("append").parquet(self._orders)
 
         as_typed = {field.name: F.col("raw")[field.name] for field in UPLOAD_FIELDS}

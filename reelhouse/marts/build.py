@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import money, money_sum
 from reelhouse.marts import catalogue, revenue
-from reelhouse.operators.frames import cached, stack
+from reelhouse.operators.frames import aggregate_each, cached
 from reelhouse.session import run_together
+from reelhouse.sources.base import TableStore
 from reelhouse.storage.tables import Versions, replace_table, replace_tables
 
 STAGING_MODELS = ("films", "actors", "film_actors")
@@ -49,12 +50,18 @@ class MartStore:
         self._title = featured_title
         self._builds = Versions(spark, path)
 
+    def exists(self) -> bool:
+        """Whether a build has been published."""
+        return self._builds.latest() >= 0
+
     def read(self, mart: str) -> DataFrame:
+        """One mart of the current build."""
         return self._spark.read.parquet(f"{self._builds.current_folder()}/{mart}")
 
     def read_all(self) -> dict[str, DataFrame]:
-        folder = self._builds.current_folder()
-        return run_together(self._spark, lambda mart: self._spark.read.parquet(f"{folder}/{mart}"), MARTS)
+        """Every mart by name, all from the same build."""
+        spark, folder = self._spark, self._builds.current_folder()
+        return run_together(spark, lambda mart: spark.read.parquet(f"{folder}/{mart}"), MARTS)
 
     def rebuild(self, snapshots: Mapping[str, DataFrame]) -> None:
         """Build every mart anew. If the job stops, the previous build stays in place."""
@@ -64,6 +71,11 @@ class MartStore:
             stored = replace_tables(self._spark, models, folder)
             replace_table(revenue.top_films(stored["film_revenues"]), f"{folder}/top_films")
 
+    def export(self, target: TableStore) -> None:
+        """Replace the target's tables of the same names with the current build."""
+        marts = self.read_all()
+        run_together(self._spark, lambda mart: target.overwrite(mart, marts[mart]), marts)
+
 
 def _independent_models(
     snapshots: Mapping[str, DataFrame], sales: DataFrame, title: str
@@ -91,14 +103,18 @@ def _independent_models(
 def summarize_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals of a build: each mart's rows, and its revenue and tickets if it has any."""
 
-    def control_totals(rows: DataFrame) -> DataFrame:
-        def first_present(*names: str):
+    def amounts(rows: DataFrame) -> DataFrame:
+        def first_present(*names: str) -> Column:
             return next((F.col(name) for name in names if name in rows.columns), F.lit(None))
 
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            money_sum(money(first_present("total_revenue", "total_spent"))).alias("revenue"),
-            F.sum(first_present("total_tickets_sold", "total_tickets").cast("bigint")).alias("tickets"),
+        return rows.select(
+            money(first_present("total_revenue", "total_spent")).alias("revenue"),
+            first_present("total_tickets_sold", "total_tickets").cast("bigint").alias("tickets"),
         )
 
-    return stack({name: control_totals(rows) for name, rows in marts.items()}, "mart")
+    return aggregate_each(
+        {name: amounts(rows) for name, rows in marts.items()},
+        "mart",
+        money_sum("revenue").alias("revenue"),
+        F.sum("tickets").alias("tickets"),
+    )

@@ -26,10 +26,14 @@ def specific_movie(films: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
 
 
 def film_cast_rows(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
-    """One row per film and credited actor. A film without a cast keeps one row of nulls."""
-    credits = film_actors.select("film_id", "actor_id")
+    """One row per film and credited actor. A film without a cast keeps one row of nulls.
+
+    Those films are added separately, because Spark cannot split the right side of a left join.
+    """
+    titles, credits = films.select("film_id", "title"), film_actors.select("film_id", "actor_id")
     named = lookup(credits, actors.select("actor_id", "actor_name"), "actor_id", "left")
-    return films.select("film_id", "title").join(named, "film_id", "left")
+    uncast = lookup(titles, credits.select("film_id").distinct(), "film_id", "left_anti")
+    return uncast.unionByName(lookup(named, titles, "film_id"), allowMissingColumns=True)
 
 
 def film_cast(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from reelhouse.sql_fragments import PAID_ORDERS, latest, month_of, ratio
 _TOTALS = """sum(total_price)::DECIMAL(18, 2) AS total_revenue,
     sum(number_of_tickets)::BIGINT AS total_tickets_sold"""
 _SALES = f"{PAID_ORDERS} JOIN showtimes USING (showtime_id)"
-_EARNED = " ".join(f"WHEN user_rating >= {least} THEN '{name}'" for name, least in RATING_CLASSES.items())
+_EARNED = " ".join(
+    f"WHEN user_rating >= {least} THEN '{name}'" for name, least in RATING_CLASSES.items()
+)
 _RATING_CLASS = f"CASE {_EARNED} ELSE '{LOWEST_CLASS}' END"
 
 STAGE_CATALOG_SQL = """

@@ -1,4 +1,7 @@
-"""The models as reports over a folder of snapshots."""
+"""The models as reports over a folder of snapshots.
+
+A sale is an order row whose status is exactly 'PAID', at the amount that was charged for it.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +15,19 @@ from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.scratch import scratch_folder
 from reelhouse.storage.tables import replace_table, replace_tables
 
+_CAST_TABLES = ("films", "film_actors", "actors")
 
-def _sales(tables: ParquetFolder) -> DataFrame:
-    return revenue.showtime_sales(tables["ticket_orders"], tables["showtimes"])
+
+def _sales_and(spark: SparkSession, folder: str, *others: str) -> list[DataFrame]:
+    """The sales per showtime, followed by the `others` among the snapshots."""
+    return [showtime_sales(spark, folder), *ParquetFolder(spark, folder).tables(*others)]
 
 
 def stage_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Store films, actors and credits unchanged as staging models, and list their rows."""
+    """Store films, actors and credits unchanged as staging models, and list their rows.
+
+    `label` is the film's title or the actor's name. An id is null where the model has none.
+    """
     snapshots = ParquetFolder(spark, folder).snapshots(STAGING_MODELS)
     staged = replace_tables(spark, snapshots, scratch_folder(spark, "staging"))
     no_id, no_label = F.lit(None).cast("bigint"), F.lit(None).cast("string")
@@ -36,98 +45,109 @@ def stage_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def film_classification(spark: SparkSession, folder: str) -> DataFrame:
-    """Every film labelled Excellent, Good, Average or Poor."""
+    """Every film labelled Excellent, Good, Average or Poor by its user rating.
+
+    The classes start at 4.5, 4.0 and 3.0, and an unrated film is Poor.
+    """
     return catalogue.film_classification(ParquetFolder(spark, folder)["films"])
 
 
-def specific_movie(spark: SparkSession, folder: str) -> DataFrame:
-    """All films that carry the featured title."""
-    return catalogue.specific_movie(ParquetFolder(spark, folder)["films"], FEATURED_TITLE)
+def specific_movie(spark: SparkSession, folder: str, title: str = FEATURED_TITLE) -> DataFrame:
+    """All films that carry exactly the featured title, with all their columns."""
+    return catalogue.specific_movie(ParquetFolder(spark, folder)["films"], title)
 
 
 def film_cast_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per film and credited actor, keeping films without a cast."""
-    tables = ParquetFolder(spark, folder)
-    return catalogue.film_cast_rows(tables["films"], tables["film_actors"], tables["actors"])
+    return catalogue.film_cast_rows(*ParquetFolder(spark, folder).tables(*_CAST_TABLES))
 
 
 def film_cast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each film's cast as one line of names."""
-    tables = ParquetFolder(spark, folder)
-    return catalogue.film_cast(tables["films"], tables["film_actors"], tables["actors"])
+    """Each film's cast as one alphabetical line of names, null if it has none."""
+    return catalogue.film_cast(*ParquetFolder(spark, folder).tables(*_CAST_TABLES))
 
 
 def film_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalogue with rating classes and cast lines."""
-    tables = ParquetFolder(spark, folder)
-    return catalogue.film_ratings(tables["films"], tables["film_actors"], tables["actors"])
+    """The catalogue as it is shown to people: each film with its rating class and cast line."""
+    return catalogue.film_ratings(*ParquetFolder(spark, folder).tables(*_CAST_TABLES))
 
 
 def film_actor_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per film, its cast size and how well its actors' films are rated."""
-    tables = ParquetFolder(spark, folder)
-    return catalogue.film_actor_stats(tables["films"], tables["film_actors"])
+    """Per film, its cast size and how well its actors' films are rated.
+
+    The mean runs over every rated credit of every actor in the cast, this film included.
+    """
+    return catalogue.film_actor_stats(*ParquetFolder(spark, folder).tables("films", "film_actors"))
 
 
 def paid_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the order-level sales table and return it."""
-    tables = ParquetFolder(spark, folder)
-    sales = revenue.paid_sales(tables["ticket_orders"], tables["showtimes"])
+    """Store each paid order with its film, cinema and show time, and return that table.
+
+    It is the detail behind the revenue marts. An order without a known showtime is left out.
+    """
+    sales = revenue.paid_sales(*ParquetFolder(spark, folder).tables("ticket_orders", "showtimes"))
     return replace_table(sales, scratch_folder(spark, "paid-sales"))
 
 
 def showtime_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid orders, revenue and tickets of every showtime, unsold ones included."""
-    return _sales(ParquetFolder(spark, folder))
+    """Paid orders, revenue and tickets of every showtime; all three are null for an unsold one."""
+    tables = ParquetFolder(spark, folder)
+    return revenue.showtime_sales(tables["ticket_orders"], tables["showtimes"])
 
 
 def attribute_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales that each actor is credited with, film by film."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.attribute_sales(_sales(tables), tables["films"], tables["film_actors"], "actor_id")
+    """The sales that each actor is credited with, film by film: the detail behind `top_actors`."""
+    return revenue.attribute_sales(*_sales_and(spark, folder, "films", "film_actors"), "actor_id")
 
 
 def film_revenues(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid revenue and tickets per film."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.film_revenues(_sales(tables), tables["films"])
+    """Paid revenue and tickets per film. Films that sold nothing are absent."""
+    return revenue.film_revenues(*_sales_and(spark, folder, "films"))
 
 
 def cinema_revenues(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid revenue and tickets per cinema."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.cinema_revenues(_sales(tables), tables["cinemas"])
+    """Paid revenue and tickets per cinema, screenings of unknown films included."""
+    return revenue.cinema_revenues(*_sales_and(spark, folder, "cinemas"))
 
 
 def category_revenues(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid revenue and tickets per genre."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.category_revenues(_sales(tables), tables["films"], tables["film_category"])
+    """Paid revenue and tickets per genre.
+
+    Each genre gets the whole sales of its films, so the rows add up to more than was taken.
+    """
+    return revenue.category_revenues(*_sales_and(spark, folder, "films", "film_category"))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid revenue and tickets per month of ordering."""
+    """Paid revenue and tickets per month of ordering.
+
+    It joins nothing and gives undated orders a last row, so it alone adds up to all paid revenue.
+    """
     return revenue.monthly_revenue(ParquetFolder(spark, folder)["ticket_orders"])
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Paid orders, tickets, spend and different films per customer."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.customer_summary(tables["ticket_orders"], tables["showtimes"], tables["customers"])
+    """Paid orders, tickets, spend and different films per customer.
+
+    Only orders whose customer and showtime are both known count.
+    """
+    tables = ParquetFolder(spark, folder).tables("ticket_orders", "showtimes", "customers")
+    return revenue.customer_summary(*tables)
 
 
 def avg_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """Tickets per showtime for every film, counting a showtime once per paid order."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.avg_tickets(_sales(tables), tables["films"])
+    """Tickets per showtime for every film, counting a showtime once per paid order.
+
+    That makes it closer to tickets per order; `showtime_attendance` has the figure per screening.
+    """
+    return revenue.avg_tickets(*_sales_and(spark, folder, "films"))
 
 
 def top_films(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten films with the highest paid revenue."""
+    """The ten films with the highest paid revenue; ties go to the lower id."""
     return revenue.top_films(film_revenues(spark, folder))
 
 
 def top_actors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten actors whose films earned most."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.top_actors(_sales(tables), tables["films"], tables["film_actors"], tables["actors"])
+    """The ten actors whose films earned most, each credited with a film's whole revenue."""
+    return revenue.top_actors(*_sales_and(spark, folder, *_CAST_TABLES))

@@ -34,9 +34,9 @@ def paid_orders(orders: DataFrame) -> DataFrame:
 def paid_sales(orders: DataFrame, showtimes: DataFrame) -> DataFrame:
     """Each paid order with the film, cinema and time of its showtime."""
     screenings = showtimes.select("showtime_id", "film_id", "cinema_id", "show_time")
-    return lookup(paid_orders(orders), screenings, "showtime_id").select(
-        "order_id", "customer_id", *screenings.columns, "order_time", "number_of_tickets", "total_price"
-    )
+    sales = lookup(paid_orders(orders), screenings, "showtime_id")
+    purchase = ("order_time", "number_of_tickets", "total_price")
+    return sales.select("order_id", "customer_id", *screenings.columns, *purchase)
 
 
 def showtime_sales(orders: DataFrame, showtimes: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def showtime_sales(orders: DataFrame, showtimes: DataFrame) -> DataFrame:
         .groupBy("showtime_id")
         .agg(F.count("*").alias("paid_orders"), *_totals("total_price", "number_of_tickets"))
     )
-    return lookup(showtimes.select("showtime_id", "film_id", "cinema_id"), sold, "showtime_id", "left")
+    screenings = showtimes.select("showtime_id", "film_id", "cinema_id")
+    return lookup(screenings, sold, "showtime_id", "left")
 
 
 def _credit(totals: DataFrame, dimension: DataFrame, key: str, *labels: str) -> DataFrame:
@@ -66,10 +67,12 @@ def revenue_by_dimension(sales: DataFrame, dimension: DataFrame, key: str, label
 
 
 def film_revenues(sales: DataFrame, films: DataFrame) -> DataFrame:
+    """Sales per catalogued film that sold anything, with its title as `name`."""
     return revenue_by_dimension(sales, films, "film_id", "title")
 
 
 def cinema_revenues(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
+    """Sales per cinema that sold anything, whether or not its films are in the catalogue."""
     return revenue_by_dimension(sales, cinemas, "cinema_id", "name")
 
 

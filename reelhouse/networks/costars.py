@@ -1,4 +1,4 @@
-"""The network of actors who share films: distances and centrality."""
+"""The network of actors who share films: distances, numbers of co-stars and centrality."""
 
 from __future__ import annotations
 
@@ -40,72 +40,101 @@ def separation(film_actors: DataFrame) -> DataFrame:
     credits = distinct_credits(film_actors)
     busiest = count_copies(credits, "actor_id").orderBy(F.desc("copies"), "actor_id").first()
     if busiest is None:
-        return literal_rows(credits.sparkSession, [], "actor_id bigint, centre_id bigint, distance int")
+        schema = "actor_id bigint, centre_id bigint, distance int"
+        return literal_rows(credits.sparkSession, [], schema)
+
     pending = credits.withColumn("reached", F.col("actor_id") == busiest.actor_id)
-    rings = []
+    rings = [film_actors.select("actor_id", F.lit(None).cast("int").alias("distance"))]
     for distance in count():
         frontier = pending.where("reached")
+        if frontier.isEmpty():
+            break
         rings.append(frontier.select("actor_id", F.lit(distance).alias("distance")))
         unreached = pending.where("NOT reached").drop("reached")
-        co_starring = lookup(unreached, frontier.select("film_id").distinct(), "film_id", "left_semi")
+        their_films = frontier.select("film_id").distinct()
+        co_starring = lookup(unreached, their_films, "film_id", "left_semi")
         met = co_starring.select("actor_id", F.lit(True).alias("reached")).distinct()
-        pending, step = spill_and_measure(
-            lookup(unreached, met, "actor_id", "left").fillna(False), reached=F.count_if("reached")
-        )
-        if not step["reached"]:
-            break
-    everyone = film_actors.select("actor_id", F.lit(None).cast("int").alias("distance"))
+        pending = spill(lookup(unreached, met, "actor_id", "left").fillna(False))
+
     centre = F.lit(busiest.actor_id).cast("bigint").alias("centre_id")
-    return union_all([everyone, *rings]).groupBy("actor_id").agg(centre, F.min("distance").alias("distance"))
+    return union_all(rings).groupBy("actor_id").agg(centre, F.min("distance").alias("distance"))
 
 
-def co_star_counts(credits: DataFrame, small_cast: int = SMALL_CAST) -> DataFrame:
-    """The exact number of other actors with whom each actor shares a film, from `sized_credits`.
+def _ensembles(large: DataFrame) -> DataFrame:
+    """For each actor of a large cast: their `ensemble` and `anchor` film with its `anchor_size`.
 
-    Large casts are never expanded. Actors who appear in the same large films form a class, and
-    whole classes are counted at once. Only the co-stars that small casts add are listed.
+    An ensemble is the actors who have exactly the same large films, named by a 128-bit hash of
+    that set. The anchor is the largest of those films.
     """
-    is_large = F.col("cast_size") > small_cast
-    # An actor has fewer large films than there are credits per `small_cast`.
-    classes = (
-        credits.where(is_large)
-        .groupBy("actor_id")
-        .agg(F.sort_array(F.collect_list("film_id")).alias("large_films"))
-    )
-    class_credits = count_copies(classes, "large_films", name="members").withColumn(
-        "film_id", F.explode("large_films")
+    halves = (F.bit_xor(F.xxhash64("film_id", F.lit(half))).alias(half) for half in ("high", "low"))
+    largest = F.max(F.struct("cast_size", "film_id"))
+    return large.groupBy("actor_id").agg(
+        F.struct(*halves).alias("ensemble"),
+        largest["film_id"].alias("anchor"),
+        largest["cast_size"].alias("anchor_size"),
     )
-    through_large = (
-        meet_partners(class_credits.drop("members"), class_credits.withColumnRenamed("large_films", "other"), "film_id")
-        .select("large_films", "other", "members")
-        .distinct()
-        .groupBy("large_films")
-        .agg((F.sum("members") - 1).alias("co_stars"))
+
+
+def _ensembles_met(large: DataFrame, ensembles: DataFrame) -> DataFrame:
+    """Each `ensemble`, with every `other` one outside its anchor that it shares a large film with.
+
+    The anchor is never searched, so even a cast that holds much of the table forms no pairs.
+    """
+    ensemble_credits = count_copies(
+        lookup(large, ensembles, "actor_id"), "ensemble", "anchor", "film_id", name="members"
     )
-    small = lookup(credits.where(~is_large), classes, "actor_id", "left")
-    member = F.struct("actor_id", "large_films")
-    counted_already = F.arrays_overlap("one.large_films", "other.large_films").eqNullSafe(True)
-    through_small = (
-        small.groupBy("film_id")
-        .agg(F.collect_list(member).alias("cast"))
+    seekers = ensemble_credits.where(F.col("film_id") != F.col("anchor")).drop("members")
+    others = ensemble_credits.select(F.col("ensemble").alias("other"), "film_id", "members")
+    met = meet_partners(seekers, others, "film_id").drop("film_id").distinct()
+    in_anchor = others.select("other", F.col("film_id").alias("anchor"))
+    return lookup(met, in_anchor, ["other", "anchor"], "left_anti").drop("anchor")
+
+
+def _small_cast_mates(small: DataFrame, ensembles: DataFrame) -> DataFrame:
+    """Each `actor_id` with every `mate` from a small cast, and the ensembles of the two."""
+    return (
+        lookup(small, ensembles, "actor_id", "left")
+        .groupBy("film_id")
+        .agg(F.collect_list(F.struct("actor_id", "ensemble", "anchor")).alias("cast"))
         .withColumn("one", F.explode("cast"))
-        .withColumn("other", F.explode("cast"))
-        .where((F.col("one.actor_id") != F.col("other.actor_id")) & ~counted_already)
-        .groupBy("one.actor_id")
-        .agg(F.count_distinct("other.actor_id").alias("co_stars"))
+        .withColumn("two", F.explode("cast"))
+        .select("one.*", F.col("two.actor_id").alias("mate"), F.col("two.ensemble").alias("other"))
+        .where(F.col("actor_id") != F.col("mate"))
     )
+
+
+def co_star_counts(credits: DataFrame, small_cast: int = SMALL_CAST) -> DataFrame:
+    """The number of other actors with whom each actor shares a film, from `sized_credits`.
+
+    It is the sum of three disjoint parts: the cast of the actor's anchor, the whole ensembles met
+    in their other large films, and the single mates that only a small cast adds.
+    """
+    is_large = F.col("cast_size") > small_cast
+    large = credits.where(is_large)
+    ensembles = spill(_ensembles(large))
+    met = spill(_ensembles_met(large, ensembles))
+
+    in_anchor = large.select(F.col("actor_id").alias("mate"), F.col("film_id").alias("anchor"))
+    mates = _small_cast_mates(credits.where(~is_large), ensembles)
+    mates = lookup(mates, in_anchor, ["mate", "anchor"], "left_anti")
+    mates = lookup(mates, met, ["ensemble", "other"], "left_anti")
+
+    beyond_anchor = met.groupBy("ensemble").agg(F.sum("members").alias("beyond"))
+    through_large = (F.col("anchor_size") - 1 + or_zero("beyond")).alias("co_stars")
     parts = [
-        credits.select("actor_id", F.lit(0).cast("bigint").alias("co_stars")),
-        lookup(classes, through_large, "large_films").drop("large_films"),
-        through_small,
+        credits.select("actor_id", F.lit(0).alias("co_stars")),
+        lookup(ensembles, beyond_anchor, "ensemble", "left").select("actor_id", through_large),
+        mates.groupBy("actor_id").agg(F.count_distinct("mate").alias("co_stars")),
     ]
     return union_all(parts).groupBy("actor_id").agg(F.sum("co_stars").alias("co_stars"))
 
 
 def _cast_sums(credits: DataFrame, values: DataFrame) -> DataFrame:
     """For each actor, `value` summed over the whole cast of each of their films."""
-    per_film = lookup(credits, values, "actor_id").groupBy("film_id").agg(F.sum("value").alias("value"))
-    return lookup(credits, per_film, "film_id").groupBy("actor_id").agg(F.sum("value").alias("cast_sum"))
+    valued = lookup(credits, values, "actor_id")
+    per_film = valued.groupBy("film_id").agg(F.sum("value").alias("value"))
+    credited = lookup(credits, per_film, "film_id")
+    return credited.groupBy("actor_id").agg(F.sum("value").alias("cast_sum"))
 
 
 def page_rank(credits: DataFrame, tolerance: float = 9e-4, max_steps: int = 200) -> DataFrame:
@@ -118,40 +147,45 @@ def page_rank(credits: DataFrame, tolerance: float = 9e-4, max_steps: int = 200)
     step is a single pass. Once no residual exceeds `tolerance` times the right-hand side, every
     score is provably within `tolerance` of the true one.
     """
+    shared = credits.where(F.col("cast_size") > 1)
     ties = F.sum(F.col("cast_size") - 1)
-    state = (
-        credits.where(F.col("cast_size") > 1)
-        .groupBy("actor_id")
-        .agg(ties.alias("ties"), (ties + DAMPING * F.count("*")).alias("diagonal"))
-        .withColumns({"residual": F.lit(BASE_SCORE), **dict.fromkeys(["share", "course", "effect"], F.lit(0.0))})
+    state = shared.groupBy("actor_id").agg(
+        ties.alias("ties"),
+        (ties + DAMPING * F.count("*")).alias("diagonal"),
+        F.lit(BASE_SCORE).alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("share", "direction", "direction_product")),
     )
-    links = credits.where(F.col("cast_size") > 1).select("film_id", "actor_id")
-    guess = F.col("residual") / F.col("diagonal")
-    response = F.col("residual") - DAMPING * F.col("cast_sum")
-    last_size = last_stride = None
+    # The residual after preconditioning with the diagonal, and its product with the matrix.
+    residual = F.col("residual")
+    scaled = residual / F.col("diagonal")
+    product = residual - DAMPING * F.col("cast_sum")
+
+    last_norm = last_alpha = None
     for _ in range(max_steps):
+        sums = _cast_sums(shared.drop("cast_size"), state.select("actor_id", scaled.alias("value")))
         state, measured = spill_and_measure(
-            state.join(_cast_sums(links, state.select("actor_id", guess.alias("value"))), "actor_id"),
-            worst=or_zero(F.max(F.abs("residual"))),
-            size=F.sum(F.col("residual") * guess),
-            curvature=F.sum(response * guess),
+            state.join(sums, "actor_id"),
+            worst=or_zero(F.max(F.abs(residual))),
+            norm=F.sum(residual * scaled),
+            curvature=F.sum(product * scaled),
         )
         if measured["worst"] <= tolerance * BASE_SCORE:
-            return state.select("actor_id", (F.col("ties") * F.col("share") + F.col("residual")).alias("score"))
-        size = measured["size"]
-        turn = size / last_size if last_size else 0.0
-        stride = size / (measured["curvature"] - (turn * size / last_stride if turn else 0.0))
-        course = guess + turn * F.col("course")
-        effect = response + turn * F.col("effect")
+            score = F.col("ties") * F.col("share") + residual
+            return state.select("actor_id", score.alias("score"))
+        norm = measured["norm"]
+        beta = norm / last_norm if last_norm else 0.0
+        alpha = norm / (measured["curvature"] - (beta * norm / last_alpha if beta else 0.0))
+        direction = scaled + beta * F.col("direction")
+        direction_product = product + beta * F.col("direction_product")
         state = state.withColumns(
             {
-                "course": course,
-                "effect": effect,
-                "share": F.col("share") + stride * course,
-                "residual": F.col("residual") - stride * effect,
+                "direction": direction,
+                "direction_product": direction_product,
+                "share": F.col("share") + alpha * direction,
+                "residual": residual - alpha * direction_product,
             }
         ).drop("cast_sum")
-        last_size, last_stride = size, stride
+        last_norm, last_alpha = norm, alpha
     raise ArithmeticError(f"the scores did not settle within {max_steps} steps")
 
 

@@ -43,7 +43,8 @@ GROUP BY film_a, film_b, a.viewers, b.viewers HAVING shared_customers >= 5
 CUSTOMER_IDENTITY_GROUPS_SQL = f"""
 WITH RECURSIVE accounts AS (
     SELECT customer_id, string_split({ascii_lower("trim(email, ' ')")}, '@') AS parts,
-        split_part(parts[1], '+', 1) AS box, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone
+        split_part(parts[1], '+', 1) AS box,
+        regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone
     FROM {latest("customers")}
 ), contacts AS (
     SELECT customer_id, box || '@' || parts[2] AS contact
@@ -54,7 +55,8 @@ WITH RECURSIVE accounts AS (
     SELECT customer_id, customer_id FROM accounts
     UNION
     SELECT linked.customer_id, theirs.customer_id
-    FROM linked JOIN contacts AS own ON own.customer_id = other_id JOIN contacts AS theirs USING (contact)
+    FROM linked JOIN contacts AS own ON own.customer_id = other_id
+    JOIN contacts AS theirs USING (contact)
 )
 SELECT customer_id, min(other_id) AS person_id, count(*) AS accounts FROM linked GROUP BY ALL
 """

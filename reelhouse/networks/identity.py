@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import identifying_phone, mailbox
 from reelhouse.operators.dedupe import current_rows
 from reelhouse.operators.joins import lookup
 from reelhouse.schema import CUSTOMERS
-from reelhouse.storage.scratch import spill, spill_and_measure
+from reelhouse.storage.scratch import spill
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their `label`, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    relabelled = lookup(rows, renamed, column, "left").withColumn(column, F.coalesce("_new", column))
-    return relabelled.select(rows.columns)
+    labelled = lookup(rows, renamed, column, "left")
+    return labelled.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
+
+
+def _least_neighbours(edges: DataFrame, seed: str) -> DataFrame:
+    """Label each `node` with whichever of itself and its neighbours has the least hash."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("label"))
+        .groupBy("node")
+        .agg(F.min_by("label", priority("label")).alias("label"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,23 +41,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chains included, by a constant factor, so the passes are logarithmic in number and each
     is cheaper than the last.
     """
-    a, b = F.col("a"), F.col("b")
     merges = []
-    for seed in count():
-        preferred = F.when(F.xxhash64(a, F.lit(seed)) < F.xxhash64(b, F.lit(seed)), a).otherwise(b)
-        labels = spill(
-            edges.select(F.explode(F.array(a, b)).alias("node"), preferred.alias("label"))
-            .groupBy("node")
-            .agg(F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label"))
-        )
+    while not (merges and edges.isEmpty()):
+        labels = spill(_least_neighbours(edges, seed=f"pass {len(merges)}"))
         merges.append(labels)
-        contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where(a != b)
-        edges, left = spill_and_measure(
-            contracted.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(),
-            edges=F.count("*"),
-        )
-        if not left["edges"]:
-            break
+        contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where("a <> b")
+        edges = spill(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "label", labels)
@@ -67,10 +68,14 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     contacts = accounts.select(
         F.col("node").alias("a"), F.explode(F.array("mailbox", "phone")).alias("contact")
     ).dropna()
-    first_holders = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    first_holders = contacts.groupBy("contact").agg(
+        F.min("a").alias("b"), F.count("*").alias("holders")
+    )
     edges = lookup(contacts, first_holders.where(F.col("holders") > 1), "contact")
     linked = spill(connected_components(spill(edges.select("a", "b").where("a <> b"))))
-    people = linked.groupBy("label").agg(F.min("node").alias("person_id"), F.count("*").alias("accounts"))
+    people = linked.groupBy("label").agg(
+        F.min("node").alias("person_id"), F.count("*").alias("accounts")
+    )
     return accounts.join(lookup(linked, people, "label"), "node", "left").select(
         F.col("node").alias("customer_id"),
         F.coalesce("person_id", "node").alias("person_id"),

@@ -21,13 +21,14 @@ from reelhouse.storage.scratch import spill
 
 
 def _as_pair() -> list[Column]:
-    return [F.least("film_id", "other").alias("film_a"), F.greatest("film_id", "other").alias("film_b")]
+    both = ("film_id", "other")
+    return [F.least(*both).alias("film_a"), F.greatest(*both).alias("film_b")]
 
 
 def _describe_both(pairs: DataFrame, films: DataFrame) -> DataFrame:
     """Add the columns of `films` for each film of a pair, with the suffixes `_a` and `_b`."""
     for side in "ab":
-        names = [f"film_{side}" if name == "film_id" else f"{name}_{side}" for name in films.columns]
+        names = (f"{name.removesuffix('_id')}_{side}" for name in films.columns)
         pairs = lookup(pairs, films.toDF(*names), f"film_{side}")
     return pairs
 
@@ -48,7 +49,8 @@ def similar_casts(
     credits = spill(sized_credits(film_actors).where(F.col("cast_size") >= min_cast))
     # The fraction keeps equally busy actors apart, so that a huge cast can be sliced evenly.
     rarity = F.col("copies") + F.pmod(F.xxhash64("actor_id"), 2**20) / 2**20
-    rated = lookup(credits, count_copies(credits, "actor_id"), "actor_id").withColumn("rarity", rarity)
+    careers = count_copies(credits, "actor_id")
+    rated = lookup(credits, careers, "actor_id").withColumn("rarity", rarity)
     size, left = F.col("cast_size"), F.col("left")
     ordered = spill(
         Sequences.of(rated, ["film_id"], ["rarity", "actor_id"])
@@ -90,7 +92,8 @@ def watched_together(orders: DataFrame, showtimes: DataFrame, min_shared: int =
     sales = current_paid_sales(orders, showtimes)
     viewings = spill(sales.select("customer_id", "film_id").dropna().distinct())
     audience = viewings.agg(F.count_distinct("customer_id")).scalar()
-    viewers = count_copies(viewings, "film_id", name="viewers").where(F.col("viewers") >= min_shared)
+    viewers = count_copies(viewings, "film_id", name="viewers")
+    viewers = viewers.where(F.col("viewers") >= min_shared)
     baskets = count_copies(viewings, "customer_id", name="basket").where(F.col("basket") > 1)
     relevant = lookup(lookup(viewings, baskets, "customer_id"), viewers, "film_id")
 
@@ -102,9 +105,8 @@ def watched_together(orders: DataFrame, showtimes: DataFrame, min_shared: int =
         .groupBy("film_id", "viewers")
         .agg(F.collect_list(F.when(is_listed, F.col("customer_id"))).alias("regulars"))
     )
-    marked = lookup(viewings, films, "film_id").select(
-        "customer_id", "film_id", F.array_contains("regulars", F.col("customer_id")).alias("regular")
-    )
+    is_regular = F.array_contains("regulars", F.col("customer_id")).alias("regular")
+    marked = lookup(viewings, films, "film_id").select("customer_id", "film_id", is_regular)
     found = (
         meet_partners(
             marked.where("NOT regular").drop("regular"),
@@ -116,10 +118,12 @@ def watched_together(orders: DataFrame, showtimes: DataFrame, min_shared: int =
         .agg(F.count("*").alias("found"))
     )
     shared = F.col("shared_customers")
-    lift = shared.cast("double") * audience / (F.col("viewers_a").cast("double") * F.col("viewers_b"))
+    shared_regulars = F.size(F.array_intersect("regulars_a", "regulars_b"))
+    viewer_pairs = F.col("viewers_a").cast("double") * F.col("viewers_b")
+    lift = shared.cast("double") * audience / viewer_pairs
     return (
         _describe_both(found, films)
-        .withColumn("shared_customers", F.col("found") + F.size(F.array_intersect("regulars_a", "regulars_b")))
+        .withColumn("shared_customers", F.col("found") + shared_regulars)
         .where(shared >= min_shared)
         .select("film_a", "film_b", shared, "viewers_a", "viewers_b", lift.alias("lift"))
     )

@@ -9,26 +9,44 @@ from reelhouse.sources.folder import ParquetFolder
 
 
 def actor_separation(spark: SparkSession, folder: str) -> DataFrame:
-    """Degrees of separation between every actor and the busiest one."""
+    """Degrees of separation between every actor and the busiest one.
+
+    Actors who share a film are one step apart. `distance` is null where no chain of films leads.
+    """
     return costars.separation(ParquetFolder(spark, folder)["film_actors"])
 
 
 def actor_influence(spark: SparkSession, folder: str) -> DataFrame:
-    """How central each actor is in the network of co-stars."""
+    """How central each actor is in the network of co-stars.
+
+    `score` is PageRank weighted by shared films, to within 0.1%. It averages 1 over the actors who
+    have co-stars, and is 0.15 for the others.
+    """
     return costars.influence(ParquetFolder(spark, folder)["film_actors"])
 
 
 def similar_casts(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of films that share at least half their cast, such as sequels and double entries."""
+    """Pairs of films that share at least half their cast, such as sequels and double entries.
+
+    `similarity` is shared actors over all actors of the two. Films need three actors to be
+    compared, and no qualifying pair is missed.
+    """
     return overlap.similar_casts(ParquetFolder(spark, folder)["film_actors"])
 
 
 def films_watched_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of films that at least five customers both saw, for cross-promotion."""
+    """Pairs of films that at least five customers both saw, for cross-promotion.
+
+    A `lift` above 1 means that the audiences overlap more than chance would have it.
+    """
     tables = ParquetFolder(spark, folder)
     return overlap.watched_together(tables["ticket_orders"], tables["showtimes"])
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts that belong to one person, by shared mailboxes and phone numbers."""
+    """The accounts that belong to one person, by shared mailboxes and phone numbers.
+
+    `person_id` is the least customer id that a chain of any length reaches. Fillers such as 'n/a'
+    or an all-zero phone link nothing.
+    """
     return identity.identity_groups(ParquetFolder(spark, folder)["customers"])

@@ -20,13 +20,15 @@ def literal_rows(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def rows_from(alternatives: Iterable[Mapping[str, Column]]) -> Column:
     """For `select`: turn each input row into one row per mapping of output columns."""
     structs = (
-        F.struct(*(value.alias(name) for name, value in columns.items())) for columns in alternatives
+        F.struct(*(value.alias(name) for name, value in columns.items()))
+        for columns in alternatives
     )
     return F.inline(F.array(*structs))
 
@@ -40,6 +42,28 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def aggregate_each(frames: Mapping[str, DataFrame], label: str, *totals: Column) -> DataFrame:
+    """One row per frame with its name, its `row_count` and `totals`, all from a single shuffle.
+
+    The frames must have one shape, and `totals` must ignore nulls: each frame gets an extra row of
+    nulls, so that an empty one is reported too.
+    """
+    rows = stack(frames, label).withColumn("_counted", F.lit(True))
+    names = literal_rows(rows.sparkSession, zip(frames), f"{label} string")
+    padded = rows.unionByName(names, allowMissingColumns=True)
+    return padded.groupBy(label).agg(F.count("_counted").alias("row_count"), *totals)
+
+
+def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's least and greatest value as literals, both null if it has none.
+
+    Unlike a join, a filter on literals reaches a Parquet scan and lets it skip data unread.
+    """
+    kind = rows.schema[column].dataType
+    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
+
+
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 

@@ -167,7 +167,9 @@ class Sequences:
         """One row per slice of a hot group, with what each scan inherits from the other slices."""
         order = F.struct(*self._order)
         over_slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        inherited = (scan.across(F.col(name), over_slices).alias(name) for name, scan in scans.items())
+        inherited = (
+            scan.across(F.col(name), over_slices).alias(name) for name, scan in scans.items()
+        )
         return (
             self._rows.where(F.col(_SLICE) != _UNSLICED)
             .groupBy(*self._keys, _SLICE)
@@ -177,7 +179,7 @@ class Sequences:
 
 
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
-    """Number a whole table consecutively by a unique, non-null column, without a single-task sort."""
+    """Number a table consecutively by a unique, non-null column, without a single-task sort."""
     sliced = _with_slices(rows, order, F.lit(True))
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -29,7 +29,8 @@ def start_change_sync(
 
     def start(database: str) -> StreamingQuery:
         published = stream_feed(spark, feed).where(F.col("source_db") == database)
-        return ChangeLog(spark, target, TABLES_OF[database]).follow(published, every, position=database)
+        log = ChangeLog(spark, target, TABLES_OF[database])
+        return log.follow(published, every, position=database)
 
     return [start(database) for database in databases]
 

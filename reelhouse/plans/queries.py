@@ -1,4 +1,7 @@
-"""The scheduled jobs, run from a folder of exported tables into scratch space."""
+"""The scheduled jobs, run from a folder of exported tables into scratch space.
+
+They rehearse a job without touching the warehouse, and report what it stored.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.marts.build import INPUT_TABLES, MartStore, summarize_marts
 from reelhouse.plans import change_sync, refresh
+from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schema import DATABASES, FILM_TABLES, TICKET_ORDERS
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.sources.locations import open_store
@@ -20,12 +24,21 @@ RUN_TIMES = (datetime(2026, 1, 1, 0), datetime(2026, 1, 1, 1))
 
 
 def read_source(spark: SparkSession, source: str, **options: str) -> DataFrame:
-    """All orders from an export folder, or from a JDBC URL with its connection `options`."""
-    return open_store(spark, source, options).read(TICKET_ORDERS.name, TICKET_ORDERS.snapshot_schema)
+    """All orders from an export folder, or from a JDBC URL with its connection `options`.
+
+    The rows come unchanged and in their declared types, whichever kind of source it is and however
+    many readers (`numPartitions`) share it. A missing column is an error that names it.
+    """
+    store = open_store(spark, source, options)
+    return store.read(TICKET_ORDERS.name, TICKET_ORDERS.snapshot_schema)
 
 
 def full_refresh_film_db(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the film tables in two consecutive runs, and report what the warehouse then holds."""
+    """Refresh the film tables in two consecutive runs, and report what the warehouse then holds.
+
+    One row of control totals per table. The range of `extracted_at` shows that the second run left
+    nothing of the first.
+    """
     target = ParquetFolder(spark, scratch_folder(spark, "snapshots"))
     for run_time in RUN_TIMES:
         refresh.full_refresh(ParquetFolder(spark, folder), target, FILM_TABLES, run_time)
@@ -33,22 +46,35 @@ def full_refresh_film_db(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store all marts without a gate, and report their control totals."""
+    """Build and store all marts without a gate, and report their control totals.
+
+    One row per stored mart with its rows, and its revenue and tickets where it has such columns.
+    """
     marts = MartStore(spark, scratch_folder(spark, "marts"))
     marts.rebuild(ParquetFolder(spark, folder).snapshots(INPUT_TABLES))
     return summarize_marts(marts.read_all())
 
 
 def hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the hourly job once, and report each stage."""
+    """Run the hourly job once: land all tables, check them, and publish the marts if they pass.
+
+    One row per stage and table gives the rows landed or the checks failed, and a last one the marts
+    published. A closed gate is reported as 'blocked' and raises no error.
+    """
     export = ParquetFolder(spark, folder)
-    warehouse = refresh.Warehouse(spark, scratch_folder(spark, "warehouse"))
-    verdict = refresh.hourly_refresh(dict.fromkeys(DATABASES, export), export.table_path("change_feed"), warehouse)
+    verdict = refresh.hourly_refresh(
+        sources=dict.fromkeys(DATABASES, export),
+        log=export.table_path("change_feed"),
+        target=Warehouse(spark, scratch_folder(spark, "warehouse")),
+    )
     return refresh.run_report(spark, verdict)
 
 
 def minutely_change_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the minutely job over everything that is waiting, and report what the logs hold."""
+    """Run the minutely job over everything that is waiting, and report what the logs hold.
+
+    One row per table and kind of change. `log_rows` exceeds `changes` by the redeliveries.
+    """
     feed = ParquetFolder(spark, folder).table_path("change_feed")
     target = scratch_folder(spark, "logs")
     finish(change_sync.start_change_sync(spark, feed, target, every=None))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import or_zero
+from reelhouse.functions.text import row_key
 from reelhouse.functions.times import instant
-from reelhouse.marts.build import FEATURED_TITLE, MARTS, MartStore
-from reelhouse.operators.frames import literal_rows, stack
+from reelhouse.marts.build import MARTS, MartStore
+from reelhouse.operators.frames import aggregate_each, literal_rows
+from reelhouse.plans.warehouse import Warehouse
 from reelhouse.quality.gate import INSERT_ONLY_GATE, Gate, GateVerdict
 from reelhouse.quality.rules import FAIL, PASS
 from reelhouse.schema import DATABASES, TABLES_OF, TableSpec
@@ -23,23 +24,6 @@ from reelhouse.sources.folder import ParquetFolder
 from reelhouse.streaming.change_log import ChangeLog
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The folders that the hourly job writes under one root."""
-
-    spark: SparkSession
-    root: str
-    featured_title: str = FEATURED_TITLE
-
-    @property
-    def landing(self) -> ParquetFolder:
-        return ParquetFolder(self.spark, f"{self.root}/snapshots")
-
-    @property
-    def marts(self) -> MartStore:
-        return MartStore(self.spark, f"{self.root}/marts", self.featured_title)
-
-
 def stamp_extracted(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Mark every row with the time at which it was read from its source."""
     return rows.withColumn("extracted_at", instant(run_time))
@@ -68,18 +52,19 @@ def full_refresh(
 def summarize_snapshots(snapshots: ParquetFolder, tables: Iterable[TableSpec]) -> DataFrame:
     """Control totals of a refresh: rows, keys, null cells and the range of stamps per table."""
 
-    def control_totals(spec: TableSpec) -> DataFrame:
+    def measured(spec: TableSpec) -> DataFrame:
         rows = snapshots[spec.name]
         nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*spec.key).alias("key_count"),
-            or_zero(F.sum(nulls)).alias("null_cells"),
-            F.min("extracted_at").alias("first_extracted_at"),
-            F.max("extracted_at").alias("last_extracted_at"),
-        )
-
-    return stack({spec.name: control_totals(spec) for spec in tables}, "table_name")
+        return rows.select(row_key(spec.key).alias("row_key"), nulls.alias("nulls"), "extracted_at")
+
+    return aggregate_each(
+        {spec.name: measured(spec) for spec in tables},
+        "table_name",
+        F.count_distinct("row_key").alias("key_count"),
+        or_zero(F.sum("nulls")).alias("null_cells"),
+        F.min("extracted_at").alias("first_extracted_at"),
+        F.max("extracted_at").alias("last_extracted_at"),
+    )
 
 
 def gated_publish(

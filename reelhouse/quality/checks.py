@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.amounts import or_zero
 from reelhouse.functions.text import names_where, row_key
 from reelhouse.operators.dedupe import count_copies
-from reelhouse.operators.frames import rows_from, stack, union_all
+from reelhouse.operators.frames import literal_rows, rows_from, stack, union_all
 from reelhouse.quality.rules import Rule, RuleBook, any_broken, status
 from reelhouse.schema import TABLES, ForeignKey, TableSpec
 
@@ -21,6 +21,8 @@ DUPLICATE_KEY = "duplicate_key"
 
 @dataclass(frozen=True)
 class TableHealth:
+    """What the gate and the scorecard need to know about one snapshot."""
+
     rows: int
     cutoff: datetime | None
     """The latest extraction time; None for an empty table."""
@@ -68,10 +70,11 @@ def failed_rows(snapshots: Mapping[str, DataFrame], rules: RuleBook) -> DataFram
             {"check_name": F.lit(rule.kind), "failed_columns": names_where(rule.faults())}
             for rule in rules[table]
         )
+        row_id = F.col(TABLES[table].key[0]).alias("row_id")
         return (
             snapshots[table]
             .where(any_broken(rules[table], *(rule.kind for rule in rules[table])))
-            .select(F.col(TABLES[table].key[0]).alias("row_id"), "extracted_at", rows_from(outcomes))
+            .select(row_id, "extracted_at", rows_from(outcomes))
             .dropna(subset="failed_columns")
         )
 
@@ -107,21 +110,35 @@ def foreign_key_report(
 ) -> DataFrame:
     """Per link, the child rows and values that have no parent. Null needs no parent.
 
-    Children are counted per value first, so the join sees each value once however hot it is.
+    There is no join. Every table is scanned once, and the references and keys of all links are
+    counted per value in one shuffle, which a hot value crosses once per task.
     """
 
-    def orphans(link: ForeignKey) -> DataFrame:
-        used = count_copies(snapshots[link.child].dropna(subset=link.column), link.column)
-        known = count_copies(snapshots[link.parent], link.column, name="parents")
-        is_orphan = F.isnull("parents")
-        return used.join(known, link.column, "left").agg(
-            F.lit(link.child).alias("child_table"),
-            F.lit(link.column).alias("child_column"),
-            F.lit(link.parent).alias("parent_table"),
-            F.lit(link.declared).alias("declared"),
-            or_zero(F.sum("copies")).alias("checked_rows"),
-            or_zero(F.sum(F.when(is_orphan, F.col("copies")))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
+    def uses(table: str) -> DataFrame:
+        roles = (
+            {"link": F.lit(number), "value": F.col(link.column), "is_parent": F.lit(is_parent)}
+            for number, link in enumerate(links)
+            for is_parent, owner in ((False, link.child), (True, link.parent))
+            if owner == table
         )
+        return snapshots[table].select(rows_from(roles)).dropna(subset="value")
 
-    return union_all(map(orphans, links)).withColumn("status", status(F.col("orphan_rows")))
+    linked = sorted({table for link in links for table in (link.child, link.parent)})
+    values = (
+        union_all(map(uses, linked))
+        .groupBy("link", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("known"))
+    )
+    is_orphan = ~F.col("known")
+    counts = values.groupBy("link").agg(
+        F.sum("rows").alias("checked_rows"),
+        F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_keys"),
+    )
+    names = literal_rows(
+        counts.sparkSession,
+        ((number, *astuple(link)) for number, link in enumerate(links)),
+        "link int, child_table string, child_column string, parent_table string, declared boolean",
+    )
+    report = names.join(counts, "link", "left").drop("link").fillna(0)
+    return report.withColumn("status", status(F.col("orphan_rows")))

@@ -1,9 +1,11 @@
 """What each quality report must contain, as DuckDB SQL."""
 
+from collections.abc import Callable
+
 from reelhouse.marts.expected import FILM_RATINGS_SQL
 from reelhouse.quality.column_tests import MODEL_TESTS, ColumnTest
 from reelhouse.schema import FILM_TABLES, FOREIGN_KEYS, TABLES, TEXT
-from reelhouse.sql_fragments import STATUSES, decoded, key_of, union_all
+from reelhouse.sql_fragments import STATUSES, decoded, key_of, latest, month_of, union_all
 
 _REQUIRED = {
     "users": ("first_name", "last_name", "email"),
@@ -45,27 +47,37 @@ def _live_at_source(table: str, condition: str = "true") -> str:
 
 
 def _rule_report(lines: list[tuple[str, str, str, str]]) -> str:
-    rows = union_all(f"SELECT '{t}', '{check}', '{names}', {_count(bad)}" for t, check, names, bad in lines)
+    rows = union_all(
+        f"SELECT '{t}', '{check}', '{names}', {_count(bad)}" for t, check, names, bad in lines
+    )
     return f"""SELECT *, {_status("violations")} AS status
         FROM ({rows}) AS report(table_name, check_name, column_names, violations)"""
 
 
-_GATE_CHECKS = [
-    *((t, "row_count", f"abs({_count(t)} - {_count(_logged(t))})") for t in TABLES),
-    *((t, "duplicate_key", _count(_repeated(t, key_of(t)))) for t in TABLES),
-    *((t, "not_null", _count(_incomplete(t))) for t in ("users", "films")),
-    ("films", "range", _count(_BAD_RATINGS)),
-]
+def _live_at_cutoff(table: str) -> str:
+    return _live_at_source(table, _by_cutoff("changed_at", table))
+
+
+def _gate(expected_rows: Callable[[str], str]) -> str:
+    checks = [
+        *((t, "row_count", f"abs({_count(t)} - {_count(expected_rows(t))})") for t in TABLES),
+        *((t, "duplicate_key", _count(_repeated(t, key_of(t)))) for t in TABLES),
+        *((t, "not_null", _count(_incomplete(t))) for t in ("users", "films")),
+        ("films", "range", _count(_BAD_RATINGS)),
+    ]
+    return f"""
+    SELECT *, {_status("violations")} AS status, bool_and(violations = 0) OVER () AS gate_passed
+    FROM ({union_all(f"SELECT '{t}', '{check}', {count}" for t, check, count in checks)})
+        AS checks(table_name, check_name, violations)"""
 
-DQ_GATE_SQL = f"""
-SELECT *, {_status("violations")} AS status, bool_and(violations = 0) OVER () AS gate_passed
-FROM ({union_all(f"SELECT '{t}', '{check}', {count}" for t, check, count in _GATE_CHECKS)})
-    AS checks(table_name, check_name, violations)
-"""
+
+DQ_GATE_SQL = _gate(_logged)
+
+DQ_GATE_REPLAYED_SQL = _gate(_live_at_cutoff)
 
 
 def _scorecard_line(table: str) -> str:
-    at_source = _count(_live_at_source(table, _by_cutoff("changed_at", table)))
+    at_source = _count(_live_at_cutoff(table))
     nulls = _status(_count(_incomplete(table))) if table in _REQUIRED else "'N/A'"
     domain = _status(_count(_BAD_RATINGS)) if table == "films" else "'N/A'"
     return f"""SELECT '{table}' AS table_name,
@@ -106,7 +118,8 @@ AS_OF_CUTOFF_SQL = union_all(f"SELECT * FROM {_logged(table)}" for table in TABL
 RECONCILE_AT_CUTOFF_SQL = union_all(
     f"""SELECT '{table}' AS table_name, (SELECT max(extracted_at) FROM {table}) AS cutoff,
         {_count(table)} AS snapshot_rows, {_count(_logged(table))} AS log_rows,
-        {_count(f"change_feed WHERE table_name = '{table}'")} - {_count(_logged(table))} AS later_rows,
+        {_count(f"change_feed WHERE table_name = '{table}'")}
+            - {_count(_logged(table))} AS later_rows,
         {_status(f"{_count(table)} - {_count(_logged(table))}")} AS status"""
     for table in TABLES
 )
@@ -201,7 +214,64 @@ COLUMN_PROFILE_SQL = union_all(
         count(*) - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
         coalesce(max(alike), 0) AS top_count,
         {"max(length(cell))" if field.dataType == TEXT else "NULL"}::INT AS max_length
-    FROM (SELECT {field.name} AS cell, count(cell) OVER (PARTITION BY cell) AS alike FROM {table})"""
+    FROM (SELECT {field.name} AS cell, count(cell) OVER (PARTITION BY cell) AS alike
+        FROM {table})"""
     for table, spec in TABLES.items()
     for field in spec.snapshot_schema
 )
+
+
+def _compared_contents(table: str) -> str:
+    columns = ", ".join(TABLES[table].columns)
+    return f"""
+    SELECT '{table}' AS table_name, count(*) FILTER (readable AND agree) AS matching,
+        count(copied) FILTER (readable AND NOT agree) AS different,
+        count(copied) FILTER (NOT readable) AS unverified,
+        count(*) - count(readable) AS only_in_snapshot, count(*) - count(copied) AS only_in_log
+    FROM (
+        SELECT copied, readable, copied IS NOT DISTINCT FROM replayed AS agree
+        FROM (
+            SELECT concat_ws(':', {key_of(table)}) AS row_key, row({columns}) AS copied
+            FROM {latest(table)})
+        FULL JOIN (
+            SELECT row_key, doc IS NOT NULL AS readable, row({columns}) AS replayed
+            FROM {decoded(table)} WHERE {_by_cutoff("changed_at", table)}
+            QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY lsn DESC, extracted_at) = 1
+                AND op <> 'delete') USING (row_key))"""
+
+
+RECONCILE_CONTENTS_SQL = f"""
+SELECT *, {_status("different + only_in_snapshot + only_in_log")} AS status
+FROM ({union_all(map(_compared_contents, TABLES))})
+"""
+
+_ORDER_FEATURES = {
+    "payment_status": "payment_status",
+    "number_of_tickets": "number_of_tickets",
+    "ticket_price": "floor(total_price / nullif(number_of_tickets, 0))::BIGINT",
+    "order_hour": "hour(order_time)",
+}
+_ORDER_CELLS = union_all(
+    f"""SELECT '{name}' AS feature, {month_of("order_time")} AS month, ({value})::VARCHAR AS value
+    FROM {latest("ticket_orders")}"""
+    for name, value in _ORDER_FEATURES.items()
+)
+
+ORDER_DRIFT_SQL = f"""
+WITH cells AS ({_ORDER_CELLS}),
+counts AS (
+    SELECT feature, months.month, value, count(*) FILTER (cells.month = months.month) AS seen,
+        count(*) - seen AS seen_before
+    FROM (SELECT DISTINCT month FROM cells) AS months
+    JOIN cells ON cells.month BETWEEN months.month - INTERVAL 1 MONTH AND months.month
+    GROUP BY feature, months.month, value
+), moves AS (
+    SELECT *, sum(seen) OVER own AS row_count, sum(seen_before) OVER own AS rows_before,
+        abs(seen * rows_before - seen_before * row_count) AS moved
+    FROM counts WINDOW own AS (PARTITION BY feature, month)
+)
+SELECT feature, month, row_count::BIGINT AS row_count, rows_before::BIGINT AS rows_before,
+    sum(moved / row_count / rows_before) / 2 AS distance,
+    first(value ORDER BY moved DESC, value DESC NULLS LAST) AS biggest_mover
+FROM moves WHERE rows_before > 0 GROUP BY ALL
+"""

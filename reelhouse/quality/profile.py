@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelhouse.functions.amounts import or_zero
 from reelhouse.operators.dedupe import count_copies
@@ -24,19 +25,16 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     Each table is scanned once, and the cells of all tables are counted in one shuffle.
     """
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
+    empty_slots = {slot: F.lit(None).cast(kind) for slot, kind in _SLOTS.items()}
+
+    def cell(table: str, field: StructField) -> dict[str, Column]:
+        slot = _SLOT_OF.get(field.dataType, "text")
+        value = F.col(field.name).cast(_SLOTS[slot])
+        return {"column_id": F.lit(columns.index((table, field))), **empty_slots, slot: value}
 
     def cells(table: str) -> DataFrame:
-        per_column = (
-            {
-                "column_id": F.lit(column_id),
-                **{slot: F.lit(None).cast(kind) for slot, kind in _SLOTS.items()},
-                slot: F.col(field.name).cast(_SLOTS[slot]),
-            }
-            for column_id, (owner, field) in enumerate(columns)
-            if owner == table
-            for slot in [_SLOT_OF.get(field.dataType, "text")]
-        )
-        return tables[table].select(rows_from(per_column))
+        rows = tables[table]
+        return rows.select(rows_from(cell(table, field) for field in rows.schema))
 
     values = count_copies(union_all(map(cells, tables)), "column_id", *_SLOTS)
     is_null = F.isnull("whole") & F.isnull("time") & F.isnull("text")
@@ -52,7 +50,10 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     )
     names = literal_rows(
         spark,
-        ((i, table, field.name, field.dataType == TEXT) for i, (table, field) in enumerate(columns)),
+        [
+            (column_id, table, field.name, field.dataType == TEXT)
+            for column_id, (table, field) in enumerate(columns)
+        ],
         "column_id int, table_name string, column_name string, is_text boolean",
     )
     return names.join(measured, "column_id", "left").select(
@@ -78,7 +79,8 @@ def hot_values(sources: Mapping[str, DataFrame], share: float = 0.01) -> DataFra
             rows.agg(F.count("*").alias("total"), top.alias("top"))
             .select("total", F.inline("top"))
             .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("total")))
-            .select(F.col("item").cast(TEXT).alias("key_value"), F.col("count").alias("estimated_rows"))
+            .select(F.col("item").cast(TEXT), "count")
+            .toDF("key_value", "estimated_rows")
         )
 
     return stack({name: frequent(rows) for name, rows in sources.items()}, "source")

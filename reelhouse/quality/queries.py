@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.marts.build import STAGING_MODELS
 from reelhouse.marts.catalogue import film_ratings
 from reelhouse.operators.frames import stack
-from reelhouse.quality import checks, profile, quarantine, reconcile, rules
+from reelhouse.quality import checks, contents, drift, profile, quarantine, reconcile, rules
 from reelhouse.quality.column_tests import run_column_tests
 from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
 from reelhouse.quality.scorecard import scorecard, summarize_scorecard
@@ -28,19 +28,30 @@ WATCHED_KEYS = (
 
 
 def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every check of the blocking gate, with the overall verdict on each row."""
+    """Every check of the blocking gate, with the overall verdict on each row.
+
+    Each table must have unique keys, and as many rows as its log held when it was copied. Users
+    need names and an email, and films a title and a rating from 1 to 5.
+    """
     tables = ParquetFolder(spark, folder)
     return INSERT_ONLY_GATE.check(tables.snapshots(), tables["change_feed"]).report(spark)
 
 
 def dq_gate_replayed(spark: SparkSession, folder: str) -> DataFrame:
-    """The gate with row counts from the replayed log, which updates and deletes do not upset."""
+    """The gate with row counts from the replayed log, which updates and deletes do not upset.
+
+    It expects as many rows as the source had live keys when the table was copied.
+    """
     tables = ParquetFolder(spark, folder)
     return REPLAYING_GATE.check(tables.snapshots(), tables["change_feed"]).report(spark)
 
 
 def dq_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """The scorecard of the film tables, with the change feed standing for their source."""
+    """The scorecard of the film tables, with the change feed standing for their source.
+
+    One row per table with 'pass', 'fail' or 'N/A' for row count, nulls, domain and duplicates. A
+    table that cannot be read fails its own checks and no others.
+    """
     tables = ParquetFolder(spark, folder)
     return scorecard(tables, lambda when: reconcile.replayed_counts(tables["change_feed"], when))
 
@@ -51,7 +62,10 @@ def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared unique and not-null tests of the catalogue models."""
+    """The declared unique and not-null tests of the catalogue models.
+
+    One row per test. A test of a column that its model lacks fails with a null count.
+    """
     staged = ParquetFolder(spark, folder).snapshots(STAGING_MODELS)
     return run_column_tests(spark, {**staged, "film_ratings": film_ratings(**staged)})
 
@@ -64,14 +78,21 @@ def as_of_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot rows against log rows as of each snapshot's extraction time."""
+    """Snapshot rows against log rows as of each snapshot's extraction time.
+
+    These are the two counts behind the gate's row count check. Every update, delete or redelivery
+    adds a log row, so a table that has any is expected to fail.
+    """
     tables = ParquetFolder(spark, folder)
     cutoffs = reconcile.extract_cutoffs(spark, tables.snapshots())
     return reconcile.reconcile_at_cutoff(cutoffs, tables["change_feed"])
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse rows against the rows that the change feed says the source has now."""
+    """Warehouse rows against the rows that the change feed says the source has now.
+
+    One row per table. A side that cannot be read has a null count and fails that table only.
+    """
     tables = ParquetFolder(spark, folder)
     now = dict.fromkeys(TABLES)
     at_source = reconcile.unless_unreadable(
@@ -81,8 +102,20 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.reconcile_counts(spark, at_source or {}, in_warehouse)
 
 
+def reconcile_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, the keys on which the snapshot and the replayed feed agree or differ in content.
+
+    Row counts miss a stale value, and a lost row that a doubled one makes up for. This does not.
+    """
+    tables = ParquetFolder(spark, folder)
+    return contents.reconcile_contents(tables.snapshots(), tables["change_feed"])
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Every simple or composite key that a snapshot holds more than once."""
+    """Every simple or composite key that a snapshot holds more than once.
+
+    `versions` above 1 means that the copies disagree, so dropping one at random would lose data.
+    """
     tables = ParquetFolder(spark, folder)
     repeats = {name: checks.repeated_keys(tables[name], spec) for name, spec in TABLES.items()}
     return stack(repeats, "table_name")
@@ -95,7 +128,8 @@ def _rule_reports(tables: ParquetFolder, book: rules.RuleBook) -> DataFrame:
 
 def _scorecard_rules(kind: str) -> rules.RuleBook:
     return {
-        name: [rule for rule in own if rule.kind == kind] for name, own in rules.SCORECARD_RULES.items()
+        name: [rule for rule in own if rule.kind == kind]
+        for name, own in rules.SCORECARD_RULES.items()
     }
 
 
@@ -116,43 +150,72 @@ def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows behind failed null, range and allowed-value checks."""
+    """The rows behind failed null, range and allowed-value checks.
+
+    One row per snapshot row and broken check, with what is needed to repair it at the source: its
+    table, its id and the columns at fault.
+    """
     snapshots = ParquetFolder(spark, folder).snapshots(rules.REPAIR_RULES)
     return checks.failed_rows(snapshots, rules.REPAIR_RULES)
 
 
 def accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every payment status in the snapshot and in the log, and whether it is allowed."""
+    """Every payment status in the snapshot and in the log, and whether it is allowed.
+
+    Statuses are compared exactly, so 'paid' and 'PAID ' show up as the strays they are. Null is
+    allowed.
+    """
     tables = ParquetFolder(spark, folder)
     changes = of_tables(tables["change_feed"], TICKET_ORDERS.name)
     logged = decode_payload(changes, TICKET_ORDERS.pick("payment_status"))
-    return checks.value_counts({"snapshot": tables["ticket_orders"], "log": logged}, rules.VALID_STATUS)
+    layers = {"snapshot": tables["ticket_orders"], "log": logged}
+    return checks.value_counts(layers, rules.VALID_STATUS)
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Orphans of every link between tables, including the one between the two databases."""
+    """Orphans of every link between tables, including the one between the two databases.
+
+    One row per link, counting the child rows and the distinct values that no parent has. Null
+    references are not checked.
+    """
     linked = {table for link in FOREIGN_KEYS for table in (link.child, link.parent)}
     return checks.foreign_key_report(ParquetFolder(spark, folder).snapshots(linked), FOREIGN_KEYS)
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the orders into a clean and a quarantine table, and list the rows of both."""
-    tables = ParquetFolder(spark, folder)
-    target = scratch_folder(spark, "checked-orders")
-    stored = quarantine.quarantine_orders(
-        tables["ticket_orders"], tables["customers"], tables["showtimes"], target
-    )
+    """Split the orders into a clean and a quarantine table, and list the rows of both.
+
+    `outcome` is 'clean', 'duplicate' for all but the latest copy of an order, or else its first
+    fault: 'bad_status', 'unknown_customer' or 'unknown_showtime'.
+    """
+    tables = ParquetFolder(spark, folder).tables("ticket_orders", "customers", "showtimes")
+    stored = quarantine.quarantine_orders(*tables, scratch_folder(spark, "checked-orders"))
     clean = stored[quarantine.CLEAN].withColumn("outcome", F.lit(quarantine.CLEAN))
     return clean.unionByName(stored[quarantine.QUARANTINE])
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, skew and text length of every snapshot column."""
+    """Nulls, distinct values, skew and text length of every snapshot column.
+
+    All counts are exact. `top_count` is the number of rows that hold the commonest value.
+    """
     return profile.column_profile(spark, ParquetFolder(spark, folder).snapshots())
 
 
+def order_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the orders' statuses, sizes, prices and hours shift from month to month.
+
+    A jump points to a change at the source that leaves each row valid, such as a new status or
+    prices in another unit.
+    """
+    return drift.order_drift(ParquetFolder(spark, folder)["ticket_orders"])
+
+
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that hold about 1% or more of a table's rows or of the change traffic."""
+    """The ids that hold about 1% or more of a table's rows or of the change traffic.
+
+    Such ids make joins and windows lopsided. Every id at 1% is listed, and none below 0.5%.
+    """
     tables = ParquetFolder(spark, folder)
     sources = {f"{table}.{column}": tables[table].select(column) for table, column in WATCHED_KEYS}
     changed = tables["change_feed"].select(F.concat_ws("/", "table_name", "row_key").alias("row"))

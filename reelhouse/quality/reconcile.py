@@ -12,9 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.changes.replay import live_keys
+from reelhouse.changes.replay import live_rows
 from reelhouse.functions.amounts import or_zero
-from reelhouse.operators.frames import literal_rows, stack
+from reelhouse.operators.frames import aggregate_each, literal_rows
 from reelhouse.quality.rules import status
 from reelhouse.session import run_together
 from reelhouse.sources.base import MissingColumnsError
@@ -42,13 +42,10 @@ def unless_unreadable(what: str, measure: Callable[[], Result]) -> Result | None
 def extract_cutoffs(spark: SparkSession, snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its `cutoff`, the latest extraction time, and its `snapshot_rows`."""
     stamps = {table: rows.select("extracted_at") for table, rows in snapshots.items()}
-    measured = stack(stamps, "table_name").groupBy("table_name").agg(F.max("extracted_at"), F.count("*"))
-    found = {row.table_name: row for row in measured.collect()}
-    return literal_rows(
-        spark,
-        (found.get(table, (table, None, 0)) for table in snapshots),
-        "table_name string, cutoff timestamp_ntz, snapshot_rows bigint",
-    )
+    measured = aggregate_each(stamps, "table_name", F.max("extracted_at").alias("cutoff"))
+    cutoffs = measured.select("table_name", "cutoff", F.col("row_count").alias("snapshot_rows"))
+    # As constants, these few rows can be used again without another scan of the snapshots.
+    return literal_rows(spark, cutoffs.collect(), cutoffs.schema)
 
 
 def _with_cutoff(log: DataFrame, cutoffs: DataFrame | Cutoffs) -> DataFrame:
@@ -86,7 +83,7 @@ def delivered_counts(log: DataFrame, cutoffs: Cutoffs) -> dict[str, int]:
 
 def replayed_counts(log: DataFrame, cutoffs: Cutoffs) -> dict[str, int]:
     """The rows that each source table had at its cutoff, whatever was updated or redelivered."""
-    return _rows_per_table(live_keys(as_of_cutoff(log, cutoffs, "changed_at")), cutoffs)
+    return _rows_per_table(live_rows(as_of_cutoff(log, cutoffs, "changed_at")), cutoffs)
 
 
 def table_counts(

@@ -31,7 +31,9 @@ class Rule:
 
     def faults(self) -> dict[str, Column]:
         """Per column, whether it is at fault; never null."""
-        return {name: F.coalesce(self.is_faulty(F.col(name)), F.lit(False)) for name in self.columns}
+        return {
+            name: F.coalesce(self.is_faulty(F.col(name)), F.lit(False)) for name in self.columns
+        }
 
     def broken(self) -> Column:
         return reduce(or_, self.faults().values())
@@ -41,6 +43,7 @@ RuleBook = Mapping[str, Sequence[Rule]]
 
 
 def not_null(*columns: str) -> Rule:
+    """Every one of the columns must have a value. Empty text is one."""
     return Rule(NOT_NULL, columns, F.isnull)
 
 
@@ -55,6 +58,7 @@ def one_of(column: str, values: Sequence[str]) -> Rule:
 
 
 def no_longer_than(column: str, limit: int) -> Rule:
+    """The length is counted in code points. Null is allowed."""
     return Rule(MAX_LENGTH, (column,), lambda value: F.length(value) > limit)
 
 
@@ -83,12 +87,15 @@ GATE_RULES: RuleBook = {
     "users": (not_null("first_name", "last_name", "email"),),
     "films": (not_null("title", "user_rating"), VALID_RATING),
 }
+# The scorecard watches two more columns, without blocking anything.
 SCORECARD_RULES: RuleBook = {
     **GATE_RULES,
     "film_category": (not_null("category_name"),),
     "actors": (not_null("actor_name"),),
 }
+# Rows that break these are listed for repair at the source.
 REPAIR_RULES: RuleBook = {**SCORECARD_RULES, "ticket_orders": (VALID_STATUS,)}
+# These are applied to changes as they arrive.
 ARRIVAL_RULES: RuleBook = {
     **SCORECARD_RULES,
     "ticket_orders": (not_null("number_of_tickets", "total_price"), VALID_STATUS),

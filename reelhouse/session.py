@@ -26,7 +26,8 @@ def build_session(
     name: str = "reelhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. No result depends on them, only speed."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

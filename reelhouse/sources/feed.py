@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.times import interval
 from reelhouse.operators.frames import spread_if_small
-from reelhouse.schema import CHANGE_FEED_SCHEMA, DATE, INT, TEXT, TIMESTAMP, Field, struct_of
+from reelhouse.schema import (
+    CHANGE_FEED_SCHEMA,
+    DATE,
+    INT,
+    TEXT,
+    TIMESTAMP,
+    Field,
+    TableSpec,
+    struct_of,
+)
 from reelhouse.session import parallelism
 from reelhouse.storage.files import literal_glob
 
@@ -17,6 +27,8 @@ INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 
+LATE_AFTER = "10 minutes"
+
 ANY_JSON = T.VariantType()
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
@@ -48,16 +60,26 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def of_tables(feed: DataFrame, *names: str) -> DataFrame:
+    """The rows whose `table_name` is exactly one of `names`."""
     return feed.where(F.col("table_name").isin(*names))
 
 
+def by_table(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column]) -> Column:
+    """In a feed of several tables, the `value` that applies to each row's own table."""
+    return F.coalesce(*(F.when(F.col("table_name") == spec.name, value(spec)) for spec in specs))
+
+
+def is_insert() -> Column:
+    return F.col("op") == INSERT
+
+
 def is_delete() -> Column:
     return F.col("op") == DELETE
 
 
 def is_late() -> Column:
-    """The change was delivered more than ten minutes after its commit."""
-    return F.col("extracted_at") - F.col("changed_at") > F.expr("INTERVAL 10 MINUTES")
+    """The change was delivered more than `LATE_AFTER` after its commit."""
+    return F.col("extracted_at") - F.col("changed_at") > interval(LATE_AFTER)
 
 
 def json_text(value: Column) -> Column:
@@ -115,6 +137,12 @@ def decode_payload(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return parsed.select(*feed.columns, F.col("_row").isNotNull().alias("readable"), *values)
 
 
+def decode_tables(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Decode several tables in one pass. They share the columns that have the same name."""
+    fields = {field.name: field for spec in specs for field in spec.fields}
+    return decode_payload(of_tables(feed, *(spec.name for spec in specs)), list(fields.values()))
+
+
 def payload_fields(feed: DataFrame) -> DataFrame:
     """One row per top-level `field` of each readable payload, with its `value` as a variant."""
     parsed = _parse(feed, T.MapType(TEXT, ANY_JSON))

@@ -30,6 +30,10 @@ class ParquetFolder:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.table_path(table))
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order asked for."""
+        return [self[name] for name in names]
+
     def snapshots(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         """The named snapshots; by default all nine."""
         return {name: self[name] for name in names}

@@ -11,7 +11,9 @@ from reelhouse.sources.folder import ParquetFolder
 from reelhouse.sources.jdbc import DEFAULT_READERS, JdbcDatabase
 
 
-def open_store(spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> TableStore:
+def open_store(
+    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
+) -> TableStore:
     """A database for a `jdbc:` URL, with Spark's JDBC `options`; otherwise a Parquet folder."""
     if not location.startswith("jdbc:"):
         return ParquetFolder(spark, location)

@@ -7,25 +7,26 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's `FileSystem` for a path, and the path as its `Path`."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.create(located).close()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The one full spelling of a path, with its scheme."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
@@ -36,5 +37,5 @@ def literal_glob(path: str) -> str:
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The last part of every path under `folder` that matches a glob pattern."""
-    file_system, located = _locate(spark, f"{literal_glob(folder)}/{pattern}")
+    file_system, located = locate(spark, f"{literal_glob(folder)}/{pattern}")
     return [status.getPath().getName() for status in file_system.globStatus(located) or ()]

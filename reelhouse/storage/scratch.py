@@ -6,6 +6,8 @@ the optimizer its true size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -13,8 +15,13 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelhouse.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has made, oldest first.
+_own_folders: list[str] = []
+
 
 @cache
 def _single_machine_folder() -> TemporaryDirectory:
@@ -34,7 +41,24 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used, under a folder named for this application."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/reelhouse-{application}/{label}-{uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/reelhouse-{application}/{label}-{uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this process makes during the block, when the block ends.
+
+    Results are read lazily from those folders, so write or collect them inside the block.
+    """
+    older = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > older:
+            file_system, folder = files.locate(spark, _own_folders.pop())
+            file_system.delete(folder, True)
 
 
 def spill(rows: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.operators.frames import literal_rows
+from reelhouse.operators.frames import literal_rows, value_range
+from reelhouse.operators.joins import lookup
 from reelhouse.session import run_together
 from reelhouse.storage import files
 
@@ -104,7 +106,8 @@ class IncrementalTable:
     A batch writes only its own rows. Reading combines them with the earlier ones through `merge`,
     which might keep the newest row of each key or add up totals, and must give the same answer
     however its input was split. Every `fold_every` batches the merged whole is written instead,
-    which bounds the work of a read.
+    which bounds the files that a read opens. It is sorted by the first column, so that a read of
+    recent keys skips the pages that hold the older ones.
     """
 
     def __init__(
@@ -135,18 +138,24 @@ class IncrementalTable:
                 "the stream's checkpoint does not belong to this table"
             )
         if batch_id > 0 and batch_id % self._fold_every == 0:
-            rows = self._merge(self._parts(latest).unionByName(rows))
+            whole = self._merge(self._parts(latest).unionByName(rows))
+            rows = whole.sortWithinPartitions(self._schema.names[0])
         with self._versions.next_version() as folder:
             rows.write.mode("overwrite").parquet(folder)
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table after batch `as_of` (default: the last), limited to the keys in `only`."""
+        """The table after batch `as_of`, by default the last.
+
+        `only` limits it to the rows whose first column has one of the values listed there.
+        """
         version = self._versions.latest() if as_of is None else as_of
         if version < 0:
             return literal_rows(self._spark, [], self._schema)
         parts = self._parts(version)
         if only is not None:
-            parts = parts.join(only, only.columns, "left_semi")
+            key = self._schema.names[0]
+            in_range = parts.where(F.col(key).between(*value_range(only, key)))
+            parts = lookup(in_range, only.distinct(), key, "left_semi")
         merged = parts if version % self._fold_every == 0 else self._merge(parts)
         return merged.select(self._schema.names)
 

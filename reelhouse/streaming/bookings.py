@@ -1,54 +1,39 @@
-"""Live views of new orders: per cinema, per customer session, unpaid, and early."""
+"""Live views of new orders: per cinema, per customer session, and on a showtime's first day."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from reelhouse.analytics.sales import current_showtimes
 from reelhouse.functions.amounts import money, or_zero
-from reelhouse.operators.dedupe import last_per_key
-from reelhouse.operators.frames import cached
+from reelhouse.functions.times import interval, slot_start
+from reelhouse.operators.frames import cached, value_range
 from reelhouse.operators.joins import lookup
-from reelhouse.schema import BIGINT, CANCELLED, PAID, PENDING, SHOWTIMES, TICKET_ORDERS, TableSpec
-from reelhouse.sources.feed import INSERT, decode_payload, is_delete, of_tables
+from reelhouse.schema import BIGINT, SHOWTIMES, TICKET_ORDERS
+from reelhouse.sources.feed import decode_payload, is_insert, of_tables
 from reelhouse.sources.folder import ParquetFolder
-from reelhouse.storage.tables import IncrementalTable, read_or_empty
-from reelhouse.streaming.job import StreamJob, fingerprint, summed_by
+from reelhouse.storage.tables import IncrementalTable
+from reelhouse.streaming.job import StreamJob, summed_by
+from reelhouse.streaming.redeliveries import first_deliveries
 
+WINDOW_LENGTH = "24 hours"
+WINDOW_STEP = "6 hours"
 SESSION_GAP = "30 minutes"
-PAYMENT_DEADLINE = "30 minutes"
 FIRST_DAY = "24 hours"
 
 
-def _interval(length: str) -> Column:
-    return F.expr(f"INTERVAL {length}")
-
-
-def _slot(time: str, length: str) -> Column:
-    """The start of the tumbling window that `time` falls in."""
-    return F.window(time, length)["start"]
-
-
-def _inserts(feed: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
-    inserted = of_tables(feed, spec.name).where(F.col("op") == INSERT)
-    return decode_payload(inserted, spec.pick(*columns))
-
-
 def _bookings(feed: DataFrame, *columns: str) -> DataFrame:
     """Each new order once, with its `changed_at`, its `tickets` and the given order columns."""
-    orders = _inserts(feed, TICKET_ORDERS, "number_of_tickets", *columns).select(
-        fingerprint("lsn", "changed_at", "payload").alias("digest"),
-        "changed_at",
-        F.lit(1).cast(BIGINT).alias("bookings"),
-        or_zero("number_of_tickets").cast(BIGINT).alias("tickets"),
-        *columns,
+    fields = TICKET_ORDERS.pick("number_of_tickets", *columns)
+    inserted = decode_payload(of_tables(feed, TICKET_ORDERS.name).where(is_insert()), fields)
+    orders = first_deliveries(
+        inserted.withColumn("tickets", or_zero("number_of_tickets").cast(BIGINT)),
+        identity=["lsn", "changed_at", "payload"],
+        keep=["changed_at", "tickets", *columns],
     )
-    return orders.dropDuplicates(["digest"]).drop("digest")
+    return orders.withColumn("bookings", F.lit(1).cast(BIGINT))
 
 
 class CinemaBookings(StreamJob):
@@ -75,17 +60,23 @@ class CinemaBookings(StreamJob):
     def _add(self, bookings: DataFrame, batch_id: int) -> None:
         amounts = bookings.select(
             "showtime_id",
-            _slot("changed_at", "6 hours").alias("step"),
+            slot_start("changed_at", WINDOW_STEP).alias("step"),
             "bookings",
             "tickets",
             money(or_zero("total_price")).alias("amount"),
         )
         # Summed per showtime and step first, a sold-out premiere is a few rows in the join.
-        per_showtime = summed_by(["showtime_id", "step"])(amounts)
-        located = lookup(per_showtime, current_showtimes(self._snapshots["showtimes"]), "showtime_id", "left")
-        window_start = F.window("step", "24 hours", "6 hours")["start"].alias("window_start")
-        windowed = located.select(window_start, "cinema_id", "bookings", "tickets", "amount")
-        self._totals.add(self._by_window(windowed), batch_id)
+        with cached(summed_by(["showtime_id", "step"])(amounts)) as booked:
+            may_be_booked = F.col("showtime_id").between(*value_range(booked, "showtime_id"))
+            showtimes = current_showtimes(self._snapshots["showtimes"].where(may_be_booked))
+            windowed = lookup(booked, showtimes, "showtime_id", "left").select(
+                F.window("step", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"),
+                "cinema_id",
+                "bookings",
+                "tickets",
+                "amount",
+            )
+            self._totals.add(self._by_window(windowed), batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -109,8 +100,12 @@ class BookingSessions(StreamJob):
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         bookings = _bookings(feed, "customer_id").dropna(subset="customer_id")
-        alone = bookings.withColumns(dict.fromkeys(["session_start", "session_end"], F.col("changed_at")))
-        return alone.writeStream.foreachBatch(lambda batch, id: self._sessions.add(self._join_up(batch), id))
+        return bookings.writeStream.foreachBatch(self._add)
+
+    def _add(self, bookings: DataFrame, batch_id: int) -> None:
+        booked_at = F.col("changed_at")
+        alone = bookings.withColumns({"session_start": booked_at, "session_end": booked_at})
+        self._sessions.add(self._join_up(alone), batch_id)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -138,122 +133,78 @@ class BookingSessions(StreamJob):
 
         in_order = Window.partitionBy("customer_id").orderBy("session_start")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_pause = F.col("session_start") > busy_until + _interval(SESSION_GAP)
-        slots = merged(sessions, _slot("session_start", SESSION_GAP))
+        after_pause = F.col("session_start") > busy_until + interval(SESSION_GAP)
+        slots = merged(sessions, slot_start("session_start", SESSION_GAP))
         return merged(slots, F.count_if(after_pause).over(in_order))
 
 
-class UnpaidOrders(StreamJob):
-    """The orders that were neither paid, cancelled nor deleted within half an hour of opening.
+class EarlyBookings(StreamJob):
+    """The orders placed within a day of their showtime's listing, whichever arrives first.
 
-    A late row can move an order's opening, so its settlements have to be remembered. Keeping the
-    first and last one per slot of a deadline's length is enough: the span from opening to deadline
-    covers the end of one slot and the start of the next. Each batch judges only its own orders.
+    A stream-to-stream join would pin a sold-out premiere to one state partition for good. Both
+    sides are stored as tables instead, and each batch is joined with the other side's stored rows
+    for the same showtimes, in a batch join that Spark can rebalance.
     """
 
+    _FIELDS = (
+        *SHOWTIMES.pick("showtime_id", "film_id"),
+        *TICKET_ORDERS.pick("order_id", "number_of_tickets"),
+    )
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._slots = IncrementalTable(
-            spark,
-            f"{path}/slots",
-            "row_key string, slot timestamp_ntz, opened_at timestamp_ntz, "
-            "first_settled timestamp_ntz, last_settled timestamp_ntz, last_seen timestamp_ntz",
-            self._per_slot,
+
+        def distinct_rows(name: str, schema: str) -> IncrementalTable:
+            return IncrementalTable(spark, f"{path}/{name}", schema, lambda rows: rows.distinct())
+
+        self._listings = distinct_rows(
+            "listings", "showtime_id bigint, film_id bigint, listed_at timestamp_ntz"
         )
-        self._verdicts = IncrementalTable(
-            spark,
-            f"{path}/verdicts",
-            "row_key string, opened_at timestamp_ntz, settled boolean, last_seen timestamp_ntz, "
-            "batch bigint",
-            partial(last_per_key, key=["row_key"], order="batch"),
+        self._orders = distinct_rows(
+            "orders",
+            "showtime_id bigint, order_id bigint, number_of_tickets int, ordered_at timestamp_ntz",
+        )
+        self._pairs = distinct_rows(
+            "pairs",
+            "order_id bigint, showtime_id bigint, film_id bigint, number_of_tickets int, "
+            "listed_at timestamp_ntz, ordered_at timestamp_ntz",
         )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        status, time = F.col("payment_status"), F.col("changed_at")
-        settled_at = F.when(is_delete() | status.isin(PAID, CANCELLED), time)
-        changes = decode_payload(of_tables(feed, TICKET_ORDERS.name), TICKET_ORDERS.pick("payment_status"))
-        events = changes.select(
-            "row_key",
-            _slot("changed_at", PAYMENT_DEADLINE).alias("slot"),
-            F.when((F.col("op") == INSERT) & (status == PENDING), time).alias("opened_at"),
-            settled_at.alias("first_settled"),
-            settled_at.alias("last_settled"),
-            time.alias("last_seen"),
-        )
-        return events.writeStream.foreachBatch(self._judge)
-
-    def _judge(self, events: DataFrame, batch_id: int) -> None:
-        opened_at = F.col("opened_at")
-        in_time = [
-            F.col(name).between(opened_at, opened_at + _interval(PAYMENT_DEADLINE))
-            for name in ("first_settled", "last_settled")
-        ]
-        with cached(self._per_slot(events)) as slots:
-            self._slots.add(slots, batch_id)
-            verdicts = (
-                self._slots.read(batch_id, only=slots.select("row_key").distinct())
-                .withColumn("opened_at", F.min(opened_at).over(Window.partitionBy("row_key")))
-                .groupBy("row_key", opened_at)
-                .agg(
-                    (F.count_if(in_time[0] | in_time[1]) > 0).alias("settled"),
-                    F.max("last_seen").alias("last_seen"),
-                    F.lit(batch_id).cast(BIGINT).alias("batch"),
-                )
+        inserts = of_tables(feed, SHOWTIMES.name, TICKET_ORDERS.name).where(is_insert())
+        return inserts.writeStream.foreachBatch(self._add)
+
+    def _add(self, inserts: DataFrame, batch_id: int) -> None:
+        decoded = decode_payload(inserts, self._FIELDS).dropna(subset="showtime_id")
+        needed = ["table_name", "changed_at", *(field.name for field in self._FIELDS)]
+        time = F.col("changed_at")
+        with cached(decoded.select(needed)) as arrivals:
+            listings = of_tables(arrivals, SHOWTIMES.name).select(
+                "showtime_id", "film_id", time.alias("listed_at")
             )
-            self._verdicts.add(verdicts, batch_id)
+            orders = of_tables(arrivals, TICKET_ORDERS.name).select(
+                "showtime_id", "order_id", "number_of_tickets", time.alias("ordered_at")
+            )
+            listings, orders = listings.distinct(), orders.distinct()
+            self._listings.add(listings, batch_id)
+            self._orders.add(orders, batch_id)
+            old_listings = self._listings.read(batch_id - 1, only=orders.select("showtime_id"))
+            old_orders = self._orders.read(batch_id - 1, only=listings.select("showtime_id"))
+            pairs = self._pair(orders.unionByName(old_orders), listings.unionByName(old_listings))
+            self._pairs.add(pairs.distinct(), batch_id)
 
     def read(self) -> DataFrame:
-        """The unsettled orders whose deadline lies before the newest change of any order."""
-        verdicts = self._verdicts.read()
-        now = verdicts.agg(F.max("last_seen")).scalar()
-        deadline = F.col("opened_at") + _interval(PAYMENT_DEADLINE)
-        overdue = verdicts.where(~F.col("settled") & (deadline < now))
-        return overdue.select("row_key", "opened_at", deadline.alias("deadline"))
+        return self._pairs.read()
 
     @staticmethod
-    def _per_slot(events: DataFrame) -> DataFrame:
-        return events.groupBy("row_key", "slot").agg(
-            *(F.min(name).alias(name) for name in ("opened_at", "first_settled")),
-            *(F.max(name).alias(name) for name in ("last_settled", "last_seen")),
+    def _pair(orders: DataFrame, listings: DataFrame) -> DataFrame:
+        """Join on the day as well, so that an order meets no listing from another week."""
+        listed_at, ordered_at = F.col("listed_at"), F.col("ordered_at")
+        closes_at = listed_at + interval(FIRST_DAY)
+        open_days = F.explode(F.sequence(listed_at.cast("date"), closes_at.cast("date")))
+        same_day = lookup(
+            orders.withColumn("day", ordered_at.cast("date")),
+            listings.withColumn("day", open_days),
+            ["showtime_id", "day"],
         )
-
-
-class EarlyBookings(StreamJob):
-    """The orders placed within a day of their showtime's listing, whichever arrives first.
-
-    A stream-to-stream join cannot be rebalanced at run time, so it is salted: a showtime's orders
-    are spread over `salts` keys and its listing is sent to each. `salts` is part of the saved
-    state and must stay the same across restarts.
-    """
-
-    _SCHEMA = (
-        "order_id bigint, showtime_id bigint, film_id bigint, number_of_tickets int, "
-        "listed_at timestamp_ntz, ordered_at timestamp_ntz"
-    )
-
-    def __init__(self, spark: SparkSession, path: str, salts: int = 8):
-        super().__init__(spark, path)
-        self._salts = salts
-        self._schema = StructType.fromDDL(self._SCHEMA)
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        def side(spec: TableSpec, time: str, *columns: str) -> DataFrame:
-            rows = _inserts(feed, spec, "showtime_id", *columns).dropna(subset="showtime_id")
-            return rows.select("showtime_id", *columns, F.col("changed_at").alias(time))
-
-        listings = side(SHOWTIMES, "listed_at", "film_id")
-        orders = side(TICKET_ORDERS, "ordered_at", "order_id", "number_of_tickets")
-        every_salt = F.explode(F.lit(list(range(self._salts))))
-        own_salt = F.pmod(F.hash(*orders.columns), self._salts)
-        listed_at = F.col("listed_at")
-        pairs = (
-            orders.distinct()
-            .withColumn("salt", own_salt)
-            .join(listings.distinct().withColumn("salt", every_salt), ["showtime_id", "salt"])
-            .where(F.col("ordered_at").between(listed_at, listed_at + _interval(FIRST_DAY)))
-            .select(self._schema.names)
-        )
-        return pairs.writeStream.format("parquet").option("path", f"{self._path}/pairs")
-
-    def read(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._path}/pairs", self._schema)
+        return same_day.where(ordered_at.between(listed_at, closes_at)).drop("day")

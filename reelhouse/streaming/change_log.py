@@ -1,4 +1,4 @@
-"""Append-only logs of captured changes."""
+"""Append-only, typed logs of captured changes: one per source table."""
 
 from __future__ import annotations
 
@@ -6,34 +6,36 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
 
 from reelhouse.functions.text import row_key
 from reelhouse.operators.frames import cached, stack
-from reelhouse.schema import BIGINT, CHANGE_FEED_SCHEMA, TABLES, TEXT, TIMESTAMP, TableSpec, extended, struct_of
+from reelhouse.schema import BIGINT, TABLES, TEXT, TIMESTAMP, TableSpec, extended, struct_of
 from reelhouse.session import run_together
 from reelhouse.sources.feed import decode_payload, of_tables
 from reelhouse.storage import files
 from reelhouse.storage.tables import AtomicTable, read_or_empty, write_once
-from reelhouse.streaming.job import EVERY_MINUTE, StreamJob, fingerprint, launch
+from reelhouse.streaming.job import EVERY_MINUTE, launch
 
 # The `op` of the rows that a log was seeded with.
 READ = "read"
 
 _SEED_BATCH = -1
 
+# What every log records about a delivery, after the columns of its table.
+_DELIVERY_COLUMNS = {
+    "row_key": TEXT,
+    "op": TEXT,
+    "lsn": BIGINT,
+    "changed_at": TIMESTAMP,
+    "extracted_at": TIMESTAMP,
+    "readable": BooleanType(),
+}
+
 
 def _log_schema(spec: TableSpec) -> StructType:
-    return extended(
-        spec.source_schema,
-        row_key=TEXT,
-        op=TEXT,
-        lsn=BIGINT,
-        changed_at=TIMESTAMP,
-        extracted_at=TIMESTAMP,
-        readable=BooleanType(),
-    )
+    return extended(spec.source_schema, **_DELIVERY_COLUMNS)
 
 
 def route_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -49,19 +51,51 @@ class ChangeLog:
     repeated. A log can be reopened with more columns; they read as null in the older rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Iterable[TableSpec] = TABLES.values()):
+    def __init__(
+        self, spark: SparkSession, path: str, tables: Iterable[TableSpec] = TABLES.values()
+    ):
         self._spark = spark
         self._path = path
         self._tables = {spec.name: spec for spec in tables}
 
     def exists(self) -> bool:
-        return files.exists(self._spark, f"{self._path}/positions")
+        """Whether a log has been seeded or followed here."""
+        return bool(files.matching_names(self._spark, self._path, "{positions,starts}"))
+
+    def seed(self, table: str, snapshot: DataFrame, feed_so_far: DataFrame) -> None:
+        """Start a table's log with a full copy, for a table that is older than its feed.
+
+        The last change committed before the copy was complete is recorded as the start position,
+        and `follow` appends only what comes after it. A second call writes nothing.
+        """
+        start = self._start_position(table)
+        if start.exists():
+            return
+        if files.matching_names(self._spark, f"{self._path}/{table}", "batch=[0-9]*"):
+            raise ValueError(f"the log of {table} already holds changes and cannot be seeded")
+        as_delivery = {
+            "row_key": row_key(self._tables[table].key),
+            "op": F.lit(READ),
+            "lsn": F.lit(None).cast(BIGINT),
+            "changed_at": F.col("extracted_at"),
+            "readable": F.lit(True),
+        }
+        self._write_once(table, _SEED_BATCH, snapshot.withColumns(as_delivery))
+        # After a stop, the copy in the log can be older than `snapshot`.
+        copied_at = self.read(table).agg(F.max("extracted_at")).scalar()
+        covered = of_tables(feed_so_far, table).where(F.col("changed_at") <= copied_at)
+        start.replace(covered.agg(F.max("lsn").alias("lsn")))
 
     def follow(
         self, feed: DataFrame, every: str | None = EVERY_MINUTE, position: str = "feed"
     ) -> StreamingQuery:
         """Append a stream, continuing from the saved `position`. A table takes one stream only."""
-        writer = of_tables(feed, *self._tables).writeStream.foreachBatch(self.append)
+        changes = of_tables(feed, *self._tables)
+        for table in self._tables:
+            start = self._start_position(table)
+            if start.exists() and (lsn := start.read().first().lsn) is not None:
+                changes = changes.where((F.col("table_name") != table) | (F.col("lsn") > lsn))
+        writer = changes.writeStream.foreachBatch(self.append)
         return launch(self._spark, writer, f"{self._path}/positions/{position}", every)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,55 +111,17 @@ class ChangeLog:
             changed = [row.table_name for row in batch.select("table_name").distinct().collect()]
             run_together(self._spark, append_table, changed)
 
-    def seed(self, table: str, snapshot: DataFrame, feed_so_far: DataFrame) -> int | None:
-        """Start a table's log with a full copy, and return the `lsn` after which to follow it.
-
-        That is the last change committed by the time the copy was complete, or None if there is
-        none. It is recorded, so a second call writes nothing and gives the same answer.
-        """
-        start = AtomicTable(self._spark, f"{self._path}/starts/{table}", struct_of(lsn=BIGINT))
-        if not start.exists():
-            as_change = {
-                "row_key": row_key(self._tables[table].key),
-                "op": F.lit(READ),
-                "changed_at": F.col("extracted_at"),
-                "readable": F.lit(True),
-            }
-            self._write_once(table, _SEED_BATCH, snapshot.withColumns(as_change))
-            copied_at = snapshot.agg(F.max("extracted_at")).scalar()
-            covered = of_tables(feed_so_far, table).where(F.col("changed_at") <= copied_at)
-            start.replace(covered.agg(F.max("lsn").alias("lsn")))
-        return start.read().first().lsn
-
     def read(self, table: str) -> DataFrame:
+        """One table's log: its columns, then those that describe the delivery."""
         return read_or_empty(self._spark, f"{self._path}/{table}", _log_schema(self._tables[table]))
 
     def deliveries(self) -> DataFrame:
         """The rows of all logs, with only `table_name` and the columns that they have in common."""
-        common = ("row_key", "op", "lsn", "changed_at", "extracted_at", "readable")
-        return stack({table: self.read(table).select(*common) for table in self._tables}, "table_name")
+        common = {table: self.read(table).select(*_DELIVERY_COLUMNS) for table in self._tables}
+        return stack(common, "table_name")
+
+    def _start_position(self, table: str) -> AtomicTable:
+        return AtomicTable(self._spark, f"{self._path}/starts/{table}", struct_of(lsn=BIGINT))
 
     def _write_once(self, table: str, batch_id: int, rows: DataFrame) -> None:
         write_once(rows, f"{self._path}/{table}/batch={batch_id}")
-
-
-def after_position(feed: DataFrame, lsn: int | None) -> DataFrame:
-    """The changes that a seeded log still needs."""
-    return feed if lsn is None else feed.where(F.col("lsn") > lsn)
-
-
-class ExactlyOnceLog(StreamJob):
-    """The raw changes of all tables, each once, however often and late it is redelivered."""
-
-    _SCHEMA = StructType(
-        [CHANGE_FEED_SCHEMA[name] for name in "source_db table_name lsn op row_key changed_at payload".split()]
-    )
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        columns = self._SCHEMA.names
-        changes = of_tables(feed, *TABLES).select(*columns, fingerprint(*columns).alias("digest"))
-        first_deliveries = changes.dropDuplicates(["digest"]).drop("digest")
-        return first_deliveries.writeStream.format("parquet").option("path", f"{self._path}/log")
-
-    def read(self) -> DataFrame:
-        return read_or_empty(self._spark, f"{self._path}/log", self._SCHEMA)

@@ -49,7 +49,8 @@ STREAM_CHANGE_VOLUME_SQL = f"""
 SELECT source_db, table_name, date_trunc('hour', changed_at) AS hour_start, count(*) AS row_count,
     count(*) FILTER (op = 'insert') AS inserts, count(*) FILTER (op = 'update') AS updates,
     count(*) FILTER (op = 'delete') AS deletes,
-    count(*) FILTER ({seconds("changed_at", "extracted_at")} > 600) AS late_rows, max(lsn) AS last_lsn
+    count(*) FILTER ({seconds("changed_at", "extracted_at")} > 600) AS late_rows,
+    max(lsn) AS last_lsn
 FROM change_feed GROUP BY ALL
 """
 

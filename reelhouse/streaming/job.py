@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -82,17 +82,12 @@ class StreamJob(ABC):
         return self.read()
 
 
-def fingerprint(*columns: str) -> Column:
-    """A SHA-256 digest that stands for these values in a state store. Null differs from text."""
-    parts = (F.col(name).cast("string") for name in columns)
-    return F.unhex(F.sha2(F.to_json(F.array(*parts)), 256))
-
-
 def summed_by(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A merge for `IncrementalTable` that adds up every other column, keeping its type."""
 
     def merge(rows: DataFrame) -> DataFrame:
         measures = (field for field in rows.schema if field.name not in key)
-        return rows.groupBy(*key).agg(*(F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures))
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
+        return rows.groupBy(*key).agg(*sums)
 
     return merge

@@ -5,16 +5,28 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelhouse.functions.times import slot_start
 from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import literal_rows
 from reelhouse.quality.rules import ACCEPTED_VALUES, ARRIVAL_RULES, NOT_NULL, RANGE, Rule
 from reelhouse.schema import CHANGE_FEED_SCHEMA, TEXT, Field
-from reelhouse.sources.feed import ANY_JSON, DELETE, INSERT, UPDATE, decode_payload, is_delete, is_late, json_number, of_tables
+from reelhouse.sources.feed import (
+    ANY_JSON,
+    DELETE,
+    INSERT,
+    UPDATE,
+    decode_payload,
+    is_delete,
+    is_late,
+    json_number,
+    of_tables,
+)
 from reelhouse.storage.tables import IncrementalTable
 from reelhouse.streaming.job import StreamJob
 
@@ -48,7 +60,7 @@ class ChangeVolume(_CountingJob):
     _KEY = ("source_db", "table_name", "hour_start")
 
     def _count(self, feed: DataFrame) -> DataFrame:
-        hourly = feed.withColumn("hour_start", F.window("changed_at", "1 hour")["start"])
+        hourly = feed.withColumn("hour_start", slot_start("changed_at", "1 hour"))
         return hourly.groupBy(*self._KEY).agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.col("op") == op).alias(f"{op}s") for op in (INSERT, UPDATE, DELETE)),
@@ -67,7 +79,7 @@ class ArrivalChecks(_CountingJob):
     _KEY = ("table_name", "extract_date")
 
     def _count(self, feed: DataFrame) -> DataFrame:
-        watched = {name for rules in ARRIVAL_RULES.values() for rule in rules for name in rule.columns}
+        watched = {name for rule in chain(*ARRIVAL_RULES.values()) for name in rule.columns}
         changes = of_tables(feed, *ARRIVAL_RULES).where(~is_delete())
         return (
             decode_payload(changes, [Field(name, ANY_JSON) for name in sorted(watched)])

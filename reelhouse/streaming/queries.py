@@ -1,4 +1,7 @@
-"""Each stream job run once over the whole change feed in a folder."""
+"""Each stream job run once over the whole change feed in a folder.
+
+A job that had been running all along would hold the same result, however the rows were batched.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,8 @@ from reelhouse.schema import CUSTOMERS, SHOWTIMES, TICKET_ORDERS
 from reelhouse.sources.feed import stream_feed
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.scratch import scratch_folder
-from reelhouse.streaming import bookings, monitors, replicas
-from reelhouse.streaming.change_log import ChangeLog, ExactlyOnceLog, after_position
+from reelhouse.streaming import bookings, monitors, payments, redeliveries, replicas
+from reelhouse.streaming.change_log import ChangeLog
 from reelhouse.streaming.job import StreamJob
 
 
@@ -22,61 +25,96 @@ def _run_once(spark: SparkSession, folder: str, job: type[StreamJob], *arguments
 
 
 def cdc_append_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Append every order change to a typed log, and return the log."""
+    """Append every order change to a typed log, and return the log.
+
+    Every delivery is a row, repeats included. A delete has only its key, and a damaged payload
+    leaves all order columns null.
+    """
     log = ChangeLog(spark, scratch_folder(spark, "log"), [TICKET_ORDERS])
     log.follow(_feed(spark, folder), every=None).awaitTermination()
     return log.read(TICKET_ORDERS.name).drop("row_key", "readable")
 
 
 def bootstrap_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed the showtimes log with the snapshot, append the later changes, and return the log."""
+    """Seed the showtimes log with the snapshot, append the later changes, and return the log.
+
+    The copied rows have the op 'read' and no `lsn`.
+    """
     tables = ParquetFolder(spark, folder)
     log = ChangeLog(spark, scratch_folder(spark, "log"), [SHOWTIMES])
-    start = log.seed(SHOWTIMES.name, tables["showtimes"], tables["change_feed"])
-    log.follow(after_position(_feed(spark, folder), start), every=None).awaitTermination()
+    log.seed(SHOWTIMES.name, tables["showtimes"], tables["change_feed"])
+    log.follow(_feed(spark, folder), every=None).awaitTermination()
     return log.read(SHOWTIMES.name).drop("row_key", "changed_at", "readable")
 
 
 def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """A log that holds each change exactly once."""
-    return _run_once(spark, folder, ExactlyOnceLog)
+    """A log that holds each change exactly once.
+
+    Rows that differ only in `extracted_at` are one change, however far apart they arrive.
+    """
+    return _run_once(spark, folder, redeliveries.ExactlyOnceLog)
 
 
 def stream_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """A live replica of the customers table."""
+    """A live replica of the customers table.
+
+    The highest `lsn` decides each row, so a late change neither overwrites a newer one nor revives
+    a deleted customer.
+    """
     return _run_once(spark, folder, replicas.Replica, CUSTOMERS)
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue that follows cancellations, edits and deletes."""
+    """Monthly revenue that follows cancellations, edits and deletes.
+
+    An order counts with its latest values only. A month that loses its last order disappears.
+    """
     return _run_once(spark, folder, replicas.LiveMonthlyRevenue)
 
 
 def stream_change_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly change traffic per table."""
+    """Hourly change traffic per table.
+
+    Every feed row counts in the hour of its commit, heartbeats and repeats included. `late_rows`
+    took more than ten minutes to arrive.
+    """
     return _run_once(spark, folder, monitors.ChangeVolume)
 
 
 def stream_dq_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily counts of the arriving changes that break null and domain rules."""
+    """Daily counts of the arriving changes that break null and domain rules.
+
+    It gives warning of what the hourly gate is going to find. Unreadable payloads are counted
+    apart.
+    """
     return _run_once(spark, folder, monitors.ArrivalChecks)
 
 
 def stream_cinema_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Bookings per cinema over a sliding day."""
+    """Bookings per cinema over a sliding day.
+
+    A booking is a new order of any status, and falls into four windows. `cinema_id` is null for
+    bookings of unknown showtimes.
+    """
     return _run_once(spark, folder, bookings.CinemaBookings, ParquetFolder(spark, folder))
 
 
 def stream_booking_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's booking sessions."""
+    """Each customer's booking sessions: new orders with at most 30 minutes between them."""
     return _run_once(spark, folder, bookings.BookingSessions)
 
 
 def stream_unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders that were still pending half an hour after they were placed."""
-    return _run_once(spark, folder, bookings.UnpaidOrders)
+    """The orders that were still pending half an hour after they were placed.
+
+    Their seats can be released. Paying after the deadline does not take an order off the list.
+    """
+    return _run_once(spark, folder, payments.UnpaidOrders)
 
 
 def stream_early_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders placed on the first day after their showtime was listed."""
+    """The orders placed on the first day after their showtime was listed.
+
+    Screenings that sell at once are candidates for a larger hall or a second showing.
+    """
     return _run_once(spark, folder, bookings.EarlyBookings)

@@ -13,7 +13,16 @@ from reelhouse.functions.amounts import money, or_zero
 from reelhouse.functions.times import month_start
 from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import cached
-from reelhouse.schema import BIGINT, CHANGE_FEED_SCHEMA, PAID, TEXT, TICKET_ORDERS, TIMESTAMP, TableSpec, extended
+from reelhouse.schema import (
+    BIGINT,
+    CHANGE_FEED_SCHEMA,
+    PAID,
+    TEXT,
+    TICKET_ORDERS,
+    TIMESTAMP,
+    TableSpec,
+    extended,
+)
 from reelhouse.sources.feed import is_delete, of_tables
 from reelhouse.storage.tables import IncrementalTable, read_or_empty
 from reelhouse.streaming.job import StreamJob, summed_by
@@ -22,11 +31,12 @@ from reelhouse.streaming.job import StreamJob, summed_by
 def _deciding_changes(spark: SparkSession, path: str, spec: TableSpec) -> IncrementalTable:
     """The highest change of each row. Deletes stay, or a late update would revive their rows."""
     schema = extended(spec.source_schema, op=TEXT, lsn=BIGINT, extracted_at=TIMESTAMP)
-    return IncrementalTable(spark, path, schema, partial(last_per_key, key=spec.key, order=replay.precedence()))
+    deciding = partial(last_per_key, key=spec.key, order=replay.precedence())
+    return IncrementalTable(spark, path, schema, deciding)
 
 
 class Replica(StreamJob):
-    """A live copy of one source table."""
+    """A live copy of one source table, minutes old where the snapshot is up to an hour old."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         super().__init__(spark, path)
@@ -82,10 +92,11 @@ class LiveMonthlyRevenue(StreamJob):
         changes = replay.table_changes(batch, self._ORDERS)
         with cached(replay.last_changes(changes, self._ORDERS)) as latest:
             self._orders.add(latest, batch_id)
-            touched = latest.select("order_id")
-            before = self._contributions(self._orders.read(batch_id - 1, only=touched), sign=-1)
-            after = self._contributions(self._orders.read(batch_id, only=touched), sign=1)
-            self._totals.add(self._by_month(before.unionByName(after)), batch_id)
+            before = self._orders.read(batch_id - 1, only=latest.select("order_id"))
+            known = before.unionByName(latest.select(before.columns))
+            after = last_per_key(known, ["order_id"], replay.precedence())
+            entries = self._contributions(before, -1).unionByName(self._contributions(after, 1))
+            self._totals.add(self._by_month(entries), batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read().where(F.col("paid_orders") > 0)

@@ -62,7 +62,7 @@ _POOLS = {
     "title": [*_NAMES, "Velmorra Rising", "Velmorra Rising", "velmorra rising"],
     "email": _EMAILS,
     "phone_number": _PHONES,
-    "date_of_birth": [date(y, m, d) for y, m, d in [(1980, 2, 29), (2007, 3, 1), (1914, 7, 1), (2030, 1, 1)]],
+    "date_of_birth": [date(1980, 2, 29), date(2007, 3, 1), date(1914, 7, 1), date(2030, 1, 1)],
     "release_date": [date(2025, 2, 20), date(1999, 1, 1)],
     "price": [Decimal(text) for text in ("0.00", "9.99", "12.50", "999.99")],
     "rating": ["G", "R", "r", ""],
@@ -119,6 +119,10 @@ def _snapshot(random: Random, spec: TableSpec) -> list[dict]:
     return _with_copies(random, rows, [*spec.key, "extracted_at"])
 
 
+def _as_json(value: Decimal | date) -> float | str:
+    return float(value) if isinstance(value, Decimal) else value.isoformat()
+
+
 def _payload(random: Random, row: dict) -> str | None:
     fields = dict(row)
     if random.random() < 0.15:
@@ -128,7 +132,7 @@ def _payload(random: Random, row: dict) -> str | None:
     if random.random() < 0.3:
         extra = random.choice(["sales_channel", "sales_channel", "Email", "extracted_at", "a.b"])
         fields[extra] = random.choice(["web", None, {"payment_status": "PAID"}])
-    text = json.dumps(fields, default=lambda v: float(v) if isinstance(v, Decimal) else v.isoformat())
+    text = json.dumps(fields, default=_as_json)
     damaged = [None, "", "null", "7", text[:-1], text[: len(text) // 2], f"[{text}]", text + text]
     return random.choice(damaged) if random.random() < 0.08 else text
 
@@ -162,7 +166,11 @@ def _feed(random: Random) -> list[dict]:
             rows.append({**delivery, "lsn": delivery["lsn"] + 1})
     # A position in the change order names one row, however its deliveries differ otherwise.
     owner: dict[tuple, str] = {}
-    rows = [r for r in rows if owner.setdefault((r["table_name"], r["lsn"]), r["row_key"]) == r["row_key"]]
+    rows = [
+        row
+        for row in rows
+        if owner.setdefault((row["table_name"], row["lsn"]), row["row_key"]) == row["row_key"]
+    ]
     return _with_copies(random, rows, ["table_name", "lsn", "extracted_at"])
 
 

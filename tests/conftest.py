@@ -10,6 +10,8 @@ from reelhouse.session import build_session
 from tests import awkward_tables
 from tests.support import write_tables
 
+_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -21,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_WARM_UP} -Dderby.system.home={home}",
         # A zone with daylight saving and a half-hour offset, which no result may depend on.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

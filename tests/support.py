@@ -82,7 +82,8 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(close)
 
 
 @contextmanager

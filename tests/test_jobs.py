@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shlex
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,18 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelhouse import cli
+from reelhouse.changes.upkeep import MergedSnapshot
+from reelhouse.cli.commands import BLOCKED_BY_GATE
 from reelhouse.loading.expected import LOAD_ORDER_UPLOADS_SQL
 from reelhouse.loading.uploads import OrderBook
-from reelhouse.marts.build import MartStore
+from reelhouse.marts.build import MARTS, MartStore
 from reelhouse.marts.expected import TOP_FILMS_SQL
-from reelhouse.plans.refresh import Warehouse, full_refresh
+from reelhouse.plans.refresh import full_refresh
+from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schema import ACTORS, CHANGE_FEED_SCHEMA, FILMS
 from reelhouse.sources.base import MissingColumnsError
 from reelhouse.sources.csv_files import write_csv
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.tables import AtomicTable
 from reelhouse.streaming.change_log import ChangeLog
-from reelhouse.streaming.replicas import Replica
 from tests.support import assert_matches_sql, change, rows_of, write_table, write_tables
 
 FILM = {"film_id": 1, "title": "First", "user_rating": 4}
@@ -35,7 +38,7 @@ INSERTS = [
 
 @pytest.fixture
 def run(spark):
-    return lambda command: cli.main(command.split(), spark)
+    return lambda command: cli.main(shlex.split(command), spark)
 
 
 def export(folder, total_price: int = 10) -> str:
@@ -61,13 +64,65 @@ def test_the_two_jobs_publish_good_loads_and_block_others(spark, run, tmp_path,
 
     repriced = change("ticket_orders", 3, "update", **ORDER)
     write_table(tmp_path / "feed/2.parquet", "change_feed", [repriced])
-    assert sync_and_refresh(20) == cli.BLOCKED_BY_GATE
+    assert sync_and_refresh(20) == BLOCKED_BY_GATE
     assert "ticket_orders failed row_count: 1" in capsys.readouterr().err
     assert published() == [(1, "First", Decimal(10), 2)]
 
     assert sync_and_refresh(20, "--replay-log") == 0
     assert published() == [(1, "First", Decimal(20), 2)]
 
+    history = Warehouse(spark, f"{tmp_path}/warehouse").gate_history()
+    verdicts = rows_of(history.select("checked_at", "gate_passed").distinct())
+    assert [passed for _, passed in verdicts] == [True, False, True]
+
+    run(f"export-marts --warehouse {tmp_path}/warehouse --target {tmp_path}/served")
+    assert len(list((tmp_path / "served").iterdir())) == len(MARTS)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/served/top_films.parquet")) == published()
+
+    query = "SELECT title, total_revenue FROM top_films JOIN snapshot_films USING (film_id)"
+    run(f"sql '{query}' --warehouse {tmp_path}/warehouse --output {tmp_path}/answer")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [("First", Decimal(20))]
+
+
+def test_the_sync_continues_a_seeded_log_after_its_copy(spark, run, tmp_path):
+    retitled = change("films", 2, "update", minute=5, film_id=1, title="Second")
+    write_table(tmp_path / "feed/1.parquet", "change_feed", [*INSERTS, retitled])
+    places = f"--feed {tmp_path}/feed --target {tmp_path}/logs"
+    seed = f"seed-log {places} --snapshots {export(tmp_path / 'export')} --tables"
+    run(f"{seed} films")
+    run(f"change-sync {places} --once")
+    run(f"{seed} films")
+
+    log = ChangeLog(spark, f"{tmp_path}/logs")
+    films = log.read("films").select("op", "lsn", "title")
+    assert rows_of(films) == [("read", None, "First"), ("update", 2, "Second")]
+    assert rows_of(log.read("showtimes").select("op", "lsn")) == [("insert", 1)]
+    with pytest.raises(ValueError, match="already holds changes"):
+        run(f"{seed} showtimes")
+
+
+def test_a_copy_is_kept_up_to_date_by_repeated_merges(spark, run, tmp_path):
+    command = (
+        f"merge-changes --snapshots {export(tmp_path / 'export')} --tables films "
+        f"--feed {tmp_path}/feed --target {tmp_path}/merged"
+    )
+    steps = [
+        (change("films", 4, "insert", minute=4, film_id=2, title="Second"), ["First", "Second"]),
+        (change("films", 3, "delete", minute=3, film_id=1), ["Second"]),
+        (change("films", 2, "update", minute=2, film_id=1, title="Late"), ["Second"]),
+    ]
+    for arrival, titles in steps:
+        write_table(tmp_path / f"feed/{arrival['lsn']}.parquet", "change_feed", [arrival])
+        run(command)
+        merged = MergedSnapshot(spark, f"{tmp_path}/merged/films", FILMS).rows.read()
+        assert rows_of(merged.select("title")) == list(zip(titles))
+
+
+def test_quarantining_tells_why_orders_were_refused(run, awkward, tmp_path, capsys):
+    run(f"quarantine-orders --snapshots {awkward} --target {tmp_path}")
+    assert "unknown_showtime" in capsys.readouterr().out
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["clean", "quarantine"]
+
 
 def test_one_database_syncs_while_the_other_fails(spark, run, tmp_path):
     write_table(tmp_path / "feed/1.parquet", "change_feed", INSERTS)
@@ -91,7 +146,8 @@ def test_a_refresh_drops_deleted_rows_and_leaves_other_tables(spark, run, tiny,
     command = f"full-refresh --target {target.path} --source"
     run(f"{command} {tiny} --tables films actors")
     run(f"{command} {export(tmp_path / 'export')} --tables films --run-time 2026-01-01T01:00")
-    assert rows_of(target["films"].select("title", "extracted_at")) == [("First", datetime(2026, 1, 1, 1))]
+    films = target["films"].select("title", "extracted_at")
+    assert rows_of(films) == [("First", datetime(2026, 1, 1, 1))]
     assert rows_of(target["actors"]) == rows_of(ParquetFolder(spark, tiny)["actors"])
 
 
@@ -115,13 +171,15 @@ def test_marts_are_rebuilt_for_a_chosen_title(spark, run, tmp_path):
 def test_uploaded_files_become_orders(spark, run, tiny, tmp_path):
     write_csv(ParquetFolder(spark, tiny)["order_uploads"], f"{tmp_path}/files")
     run(f"load-uploads --files {tmp_path}/files --snapshots {tiny} --target {tmp_path}/book")
-    assert_matches_sql(OrderBook(spark, f"{tmp_path}/book").outcomes(), tiny, LOAD_ORDER_UPLOADS_SQL)
+    book = OrderBook(spark, f"{tmp_path}/book")
+    assert_matches_sql(book.outcomes(), tiny, LOAD_ORDER_UPLOADS_SQL)
 
 
 def test_any_table_can_be_replicated_and_the_feed_compacted(spark, run, tmp_path):
     write_table(tmp_path / "feed/1.parquet", "change_feed", INSERTS * 2)
     run(f"stream replica --table films --feed {tmp_path}/feed --target {tmp_path}/films --once")
-    assert rows_of(Replica(spark, f"{tmp_path}/films", FILMS).read().select("title")) == [("First",)]
+    run(f"read-stream replica --table films --target {tmp_path}/films --output {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("title")) == [("First",)]
     run(f"compact-log --feed {tmp_path}/feed --target {tmp_path}/log --horizon 2026-01-01")
     assert AtomicTable(spark, f"{tmp_path}/log", CHANGE_FEED_SCHEMA).read().count() == len(INSERTS)
 
@@ -135,5 +193,7 @@ def test_the_scorecard_compares_with_a_live_source(run, empty, tmp_path, capsys)
 def test_reports_are_listed_and_written(spark, run, tiny, tmp_path, capsys):
     assert run("list") == 0
     assert "top_films " in capsys.readouterr().out
+    run("list revenue_tie_out")
+    assert "`overcounted`" in capsys.readouterr().out
     run(f"report top_films --tables {tiny} --output {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), tiny, TOP_FILMS_SQL)

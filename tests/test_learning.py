@@ -57,6 +57,10 @@ GROUP BY customer_id, film_id WINDOW own AS (PARTITION BY customer_id)
 """
 
 
+def truth_of(folder: str, sql: str) -> pd.DataFrame:
+    return run_sql(folder, sql).to_pandas()
+
+
 def with_truth(result, truth: pd.DataFrame) -> pd.DataFrame:
     """Join on the common columns, which must identify the same rows on both sides."""
     scored = result.toArrow().to_pandas()
@@ -76,38 +80,40 @@ def error_against_constant(estimates: pd.Series, truth: pd.Series, constant: flo
 
 
 def test_cancelled_orders_get_higher_risks(spark, medium):
-    orders = with_truth(queries.cancellation_risk(spark, medium), run_sql(medium, RECENT_ORDERS).to_pandas())
+    orders = with_truth(queries.cancellation_risk(spark, medium), truth_of(medium, RECENT_ORDERS))
     assert orders.risk.between(0, 1).all()
     decided = orders[orders.payment_status.isin(["PAID", "CANCELLED"])]
     assert area_under_curve(decided.risk, decided.payment_status == "CANCELLED") > 0.7
 
 
 def test_lapsing_customers_get_higher_risks(spark, medium):
-    buyers = with_truth(queries.customer_lapse_risk(spark, medium), run_sql(medium, PAST_BUYERS).to_pandas())
+    buyers = with_truth(queries.customer_lapse_risk(spark, medium), truth_of(medium, PAST_BUYERS))
     assert buyers.risk.between(0, 1).all()
     assert area_under_curve(buyers.risk, buyers.lapsed) > 0.7
 
 
 def test_demand_forecast_beats_the_mean(spark, medium):
-    truth = run_sql(medium, ATTENDANCE).to_pandas()
+    truth = truth_of(medium, ATTENDANCE)
     past = truth.show_time < "2025-10-01"
     coming = with_truth(queries.showtime_demand_forecast(spark, medium), truth[~past])
     assert coming.predicted_tickets.between(0, 1000).all()
     played = coming[coming.show_time < "2025-12-01"]
-    assert error_against_constant(played.predicted_tickets, played.sold, truth.sold[past].mean()) < 0.9
+    usual = truth.sold[past].mean()
+    assert error_against_constant(played.predicted_tickets, played.sold, usual) < 0.9
 
 
 def test_rating_estimates_beat_the_mean(spark, medium):
-    truth = run_sql(medium, RATINGS).to_pandas()
+    truth = truth_of(medium, RATINGS)
     films = with_truth(queries.film_rating_estimates(spark, medium), truth[~truth.known])
     assert films.estimated_rating.between(1, 5).all()
-    assert error_against_constant(films.estimated_rating, films.stars, truth.stars[truth.known].mean()) < 0.8
+    usual = truth.stars[truth.known].mean()
+    assert error_against_constant(films.estimated_rating, films.stars, usual) < 0.8
 
 
 @pytest.mark.parametrize("dataset", ["small", "medium"])
 def test_segments_explain_most_of_the_variance(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    buyers = with_truth(queries.customer_segments(spark, folder), run_sql(folder, BUYERS).to_pandas())
+    buyers = with_truth(queries.customer_segments(spark, folder), truth_of(folder, BUYERS))
     points = np.log1p(buyers[["recency_days", "paid_orders", "total_spent"]].astype(float).clip(0))
     points = (points - points.mean()) / points.std(ddof=0)
     by_segment = points.groupby(buyers.segment)
@@ -198,7 +204,12 @@ def test_models_accept_empty_tables(spark, empty, model):
 
 
 def test_without_variation_to_learn_from_the_risk_is_the_observed_rate(spark, tmp_path):
-    order = {"customer_id": 1, "number_of_tickets": 1, "total_price": Decimal(5), "payment_status": "PAID"}
+    order = {
+        "customer_id": 1,
+        "number_of_tickets": 1,
+        "total_price": Decimal(5),
+        "payment_status": "PAID",
+    }
     times = [at(), datetime(2025, 11, 1)]
     orders = [{**order, "order_id": n, "order_time": time} for n, time in enumerate(times)]
     folder = write_tables(tmp_path, ticket_orders=orders)
@@ -214,9 +225,7 @@ def test_planted_incidents_are_the_only_alerts(spark, tmp_path):
     counts[490:496] = 0
     counts[700] = 150
     delivery = change("actors", 1, "insert", actor_id=1)
-    feed = [
-        {**delivery, "extracted_at": at(60 * int(hour) + 5)} for hour in hours for _ in range(counts[hour])
-    ]
+    feed = [{**delivery, "extracted_at": at(60 * int(hour) + 5)} for hour in hours.repeat(counts)]
     alerts = queries.change_volume_anomalies(spark, write_tables(tmp_path, change_feed=feed))
     assert rows_of(alerts.select("kind", "started_at", "ended_at", "delivered")) == [
         ("burst", at(700 * 60), at(701 * 60), 150),
@@ -226,12 +235,12 @@ def test_planted_incidents_are_the_only_alerts(spark, tmp_path):
 
 def test_every_long_outage_of_the_feed_raises_a_silence(spark, medium):
     gaps = """
-        SELECT lag(extracted_at) OVER (ORDER BY extracted_at) AS stopped, extracted_at FROM change_feed
+        SELECT lag(extracted_at) OVER (ORDER BY extracted_at) AS stopped, extracted_at
+        FROM change_feed
         QUALIFY stopped > '2025-02-01' AND extracted_at > stopped + INTERVAL 6 HOUR"""
     alerts = queries.change_volume_anomalies(spark, medium)
-    silences = rows_of(
-        alerts.where("table_name = 'ticket_orders' AND kind = 'silence'").select("started_at", "ended_at")
-    )
+    of_orders = alerts.where("table_name = 'ticket_orders' AND kind = 'silence'")
+    silences = rows_of(of_orders.select("started_at", "ended_at"))
     outages = rows_of(run_sql(medium, gaps))
     assert len(silences) == len(outages) > 0
     for found, real in zip(silences, outages):

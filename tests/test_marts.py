@@ -31,7 +31,8 @@ def cinema(tmp_path_factory) -> str:
         customers=_rows("customer_id full_name", (1, "Kim")),
         showtimes=_rows("showtime_id film_id cinema_id", (11, 1, 1), (12, 2, 1), (13, 99, 1)),
         ticket_orders=_rows(
-            "order_id customer_id showtime_id number_of_tickets total_price order_time payment_status",
+            "order_id customer_id showtime_id number_of_tickets total_price order_time "
+            "payment_status",
             (1, 1, 11, 2, Decimal(20), at(), "PAID"),
             (2, 1, 11, 4, Decimal(40), at(), "PAID"),
             (3, 1, 12, 5, Decimal(60), at(), "PAID"),

@@ -11,7 +11,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from reelhouse.networks import expected, overlap, queries
+from reelhouse.networks import costars, expected, overlap, queries
 from reelhouse.networks.identity import connected_components
 from reelhouse.operators.frames import literal_rows
 from reelhouse.sources.folder import ParquetFolder
@@ -19,7 +19,9 @@ from tests.support import assert_matches_sql, read_table, rows_of, write_tables
 
 
 def write_casts(folder, casts) -> str:
-    credits = [{"film_id": film, "actor_id": actor} for film, cast in enumerate(casts) for actor in cast]
+    credits = [
+        {"film_id": film, "actor_id": actor} for film, cast in enumerate(casts) for actor in cast
+    ]
     return write_tables(folder, film_actors=credits)
 
 
@@ -60,6 +62,27 @@ def test_a_huge_cast_is_never_expanded_into_pairs(spark, tmp_path):
     assert rows_of(queries.similar_casts(spark, folder)) == [(0, 1, size, 1.0)]
 
 
+def co_star_counts(spark, folder: str, **settings) -> dict[int, int]:
+    credits = costars.sized_credits(ParquetFolder(spark, folder)["film_actors"])
+    return dict(rows_of(costars.co_star_counts(credits, **settings)))
+
+
+@pytest.mark.parametrize("small_cast", [0, 4, 8])
+def test_co_stars_are_the_same_wherever_large_casts_begin(spark, tmp_path, small_cast):
+    random = Random(7)
+    casts = [random.sample(range(80), random.randint(1, 14)) for _ in range(40)]
+    folder = write_casts(tmp_path, casts)
+    exact = {actor: co_stars for actor, co_stars, _ in exact_influence(folder)}
+    assert co_star_counts(spark, folder, small_cast=small_cast) == exact
+
+
+def test_an_epic_with_everyone_and_a_star_in_every_large_cast_stay_linear(spark, tmp_path):
+    everyone = range(100 * 3000)
+    troupes = [[-1, *everyone[start : start + 100]] for start in everyone[::100]]
+    counts = co_star_counts(spark, write_casts(tmp_path, [everyone, *troupes]))
+    assert Counter(counts.values()) == {len(everyone): len(everyone) + 1}
+
+
 def test_a_star_in_every_film_makes_no_candidates(spark, tmp_path):
     casts = [(0, 2 * film + 1, 2 * film + 2) for film in range(60_000)]
     folder = write_casts(tmp_path, [*casts, (0, 1, -1)])
@@ -69,7 +92,9 @@ def test_a_star_in_every_film_makes_no_candidates(spark, tmp_path):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 3), Fraction(4, 5)])
 def test_no_similar_pair_is_missed(spark, tmp_path, threshold):
     random = Random(6)
-    casts = [set(random.choices(range(16), range(1, 17), k=random.randint(1, 12))) for _ in range(200)]
+    casts = [
+        set(random.choices(range(16), range(1, 17), k=random.randint(1, 12))) for _ in range(200)
+    ]
     pairs = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(casts), 2)
@@ -82,7 +107,8 @@ def test_no_similar_pair_is_missed(spark, tmp_path, threshold):
 def test_separation_follows_a_chain_to_its_end(spark, tmp_path):
     folder = write_casts(tmp_path, [*pairwise(range(15)), (50, 51)])
     chain = [(actor, 1, abs(actor - 1)) for actor in range(15)]
-    assert rows_of(queries.actor_separation(spark, folder)) == [*chain, (50, 1, None), (51, 1, None)]
+    apart = [(50, 1, None), (51, 1, None)]
+    assert rows_of(queries.actor_separation(spark, folder)) == chain + apart
 
 
 def test_components_of_long_chains_and_a_star(spark):
@@ -116,5 +142,6 @@ def test_pairs_seen_only_by_heavy_viewers_are_counted(spark, tmp_path):
 
 def test_accounts_that_saw_everything_count_without_forming_pairs(spark, tmp_path):
     catalogue = range(40_000)
-    folder = write_baskets(tmp_path, [catalogue] * 4 + [(0, 1)] + [[film] for film in catalogue[2:]])
+    single_visits = [[film] for film in catalogue[2:]]
+    folder = write_baskets(tmp_path, [catalogue] * 4 + [(0, 1)] + single_visits)
     assert rows_of(queries.films_watched_together(spark, folder).drop("lift")) == [(0, 1, 5, 5, 5)]

@@ -69,7 +69,10 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark, skewed):
 def test_scans_equal_a_walk_through_each_group(spark, hot_group_rows):
     random = Random(3)
     positions = random.sample(range(-200, 200), 300) + [2**62, 2**62 + 1, -(2**63)]
-    rows = sorted((random.choice("aaaabbc"), p, random.choice([None, None, -4, 1, 9])) for p in positions)
+    rows = sorted(
+        (random.choice("aaaabbc"), position, random.choice([None, None, -4, 1, 9]))
+        for position in positions
+    )
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):
         group = list(group)
@@ -99,7 +102,8 @@ def test_numbering_is_consecutive_and_balanced_despite_far_outliers(spark):
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_finds_the_nearest_row(spark, forward, strict):
     random = Random(4)
-    left = [(n, random.choice([1, 1, 2, 3, None]), random.choice([None, *range(40)])) for n in range(150)]
+    keys, times = [1, 1, 2, 3, None], [None, *range(40)]
+    left = [(n, random.choice(keys), random.choice(times)) for n in range(150)]
     right = [(key, time) for key in (1, 2, None) for time in [None, *random.sample(range(40), 6)]]
 
     def nearest(key, time):
@@ -113,7 +117,9 @@ def test_asof_join_finds_the_nearest_row(spark, forward, strict):
     probes = literal_rows(spark, left, "n int, key int, time int")
     offers = literal_rows(spark, right, "key int, offered int")
     with settings(spark, {HOT_GROUP_SETTING: "40"}):
-        joined = asof_join(probes, offers, ["key"], "time", "offered", forward=forward, strict=strict)
+        joined = asof_join(
+            probes, offers, ["key"], "time", "offered", forward=forward, strict=strict
+        )
         assert rows_of(joined) == [(*row, nearest(*row[1:])) for row in left]
 
 

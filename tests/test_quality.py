@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from reelhouse.operators.frames import literal_rows
 from reelhouse.quality import queries
 from reelhouse.quality.checks import table_health
 from reelhouse.quality.column_tests import ColumnTest, run_column_tests
+from reelhouse.quality.drift import monthly_drift
 from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
 from reelhouse.quality.quarantine import quarantine_orders
 from reelhouse.sources.folder import ParquetFolder
@@ -37,17 +39,48 @@ def test_an_update_closes_only_the_insert_only_gate(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         films=[{"film_id": 1, "title": "A", "user_rating": Decimal(3), "extracted_at": at(10)}],
-        change_feed=[change("films", 1, "insert", film_id=1), change("films", 2, "update", film_id=1)],
+        change_feed=[
+            change("films", 1, "insert", film_id=1),
+            change("films", 2, "update", film_id=1),
+        ],
     )
     assert failures(INSERT_ONLY_GATE, spark, folder) == [("films", "row_count", 1)]
     assert failures(REPLAYING_GATE, spark, folder) == []
 
 
+def test_contents_disagree_although_the_counts_agree(spark, tmp_path):
+    def listed(showtime: int, **row) -> dict:
+        return change("showtimes", showtime, "insert", showtime_id=showtime, **row)
+
+    feed = [
+        listed(1, film_id=7),
+        listed(2, cinema_id=7),
+        {**listed(3), "payload": None},
+        listed(5, film_id=7),
+    ]
+    copied = [{"showtime_id": showtime, "film_id": 7} for showtime in (1, 2, 3, 4)]
+    folder = write_tables(tmp_path, showtimes=copied, change_feed=feed)
+    assert queries.reconcile_counts(spark, folder).where("status = 'fail'").isEmpty()
+    failed = queries.reconcile_contents(spark, folder).where("status = 'fail'")
+    assert rows_of(failed) == [("showtimes", 1, 1, 1, 1, 1, "fail")]
+
+
+def test_drift_is_the_share_of_rows_that_changed_their_value(spark):
+    months = {1: "aabb", 2: "ab", 3: "abcc", 5: "z"}
+    cells = [(datetime(2025, month, 9), value) for month in months for value in months[month]]
+    rows = literal_rows(spark, cells, "time timestamp_ntz, kind string")
+    assert rows_of(monthly_drift(rows, "time", {"kind": rows.kind})) == [
+        ("kind", datetime(2025, 2, 1), 2, 4, 0.0, "b"),
+        ("kind", datetime(2025, 3, 1), 4, 2, 0.5, "c"),
+    ]
+
+
 def test_the_cutoff_is_exact_to_the_microsecond(spark, tmp_path):
     insert = change("actors", 1, "insert", actor_id=1)
     feed = [{**insert, "extracted_at": at(0, tick)} for tick in (0, 1)]
     folder = write_tables(tmp_path, actors=[{"actor_id": 1}], change_feed=feed)
-    assert rows_of(queries.reconcile_at_cutoff(spark, folder))[0] == ("actors", at(), 1, 1, 1, "pass")
+    report = queries.reconcile_at_cutoff(spark, folder)
+    assert rows_of(report)[0] == ("actors", at(), 1, 1, 1, "pass")
 
 
 def test_null_keys_repeat_for_the_gate_but_not_for_unique_tests(spark):
@@ -55,7 +88,12 @@ def test_null_keys_repeat_for_the_gate_but_not_for_unique_tests(spark):
         spark, [(key, at()) for key in (1, 1, 1, None, None)], "id int, extracted_at timestamp_ntz"
     )
     assert table_health(rows, ["id"], []).violations == {"duplicate_key": 2}
-    tests = [("m", "id", "not_null"), ("m", "id", "unique"), ("m", "x", "unique"), ("n", "id", "unique")]
+    tests = [
+        ("m", "id", "not_null"),
+        ("m", "id", "unique"),
+        ("m", "x", "unique"),
+        ("n", "id", "unique"),
+    ]
     report = run_column_tests(spark, {"m": rows}, [ColumnTest(*test) for test in tests])
     assert rows_of(report) == [(*test, n, "fail") for test, n in zip(tests, [2, 1, None, None])]
 

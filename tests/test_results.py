@@ -7,16 +7,16 @@ from importlib.util import find_spec
 
 import pytest
 
-from reelhouse.cli import reports
 from reelhouse.operators.sequences import HOT_GROUP_SETTING
+from reelhouse.reports import REPORTS
 from tests.support import assert_matches_sql, settings
 
-REPORTS = reports()
-
 
 def _expected_sql(name: str) -> str | None:
     module = REPORTS[name].__module__.replace(".queries", ".expected")
-    return getattr(import_module(module), f"{name.upper()}_SQL", None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), f"{name.upper()}_SQL", None)
 
 
 EXPECTED = {name: sql for name in REPORTS if (sql := _expected_sql(name))}
@@ -46,6 +46,7 @@ def test_result_matches_sql(spark, request, name, dataset):
         "price_audit_as_of",
         "replication_lag",
         "log_gaps",
+        "update_churn",
         "next_run_asof",
         "sync_outages",
         "similar_casts",

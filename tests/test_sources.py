@@ -118,9 +118,9 @@ def test_only_a_whole_json_object_is_readable(spark):
 
 def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     fields = TICKET_ORDERS.pick("number_of_tickets", "total_price", "order_time", "payment_status")
-    exact = datetime(2025, 3, 9, 2, 30, 0, 1)
+    exact = (2, Decimal("99999.99"), datetime(2025, 3, 9, 2, 30, 0, 1), "")
     cases = {
-        ("2", "99999.99", '"2025-03-09T02:30:00.000001"', '""'): (2, Decimal("99999.99"), exact, ""),
+        ("2", "99999.99", '"2025-03-09T02:30:00.000001"', '""'): exact,
         ('"2"', '"1.50"', "20250309", '"PAID"'): (None, None, None, "PAID"),
         ("2.5", "7", '"2025-02-30T00:00:00"', "5"): (None, Decimal(7), None, None),
         ("2147483648", "100000", '"2025"', '{"a":"b"}'): (None, None, None, None),

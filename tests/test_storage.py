@@ -9,10 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.frames import literal_rows
-from reelhouse.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder, spill
+from reelhouse.storage import files
+from reelhouse.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    scratch_folder,
+    spill,
+    temporary_scratch,
+)
 from reelhouse.storage.tables import AtomicTable, IncrementalTable, write_once
 from reelhouse.streaming.job import summed_by
-from tests.support import failing, rows_of
+from tests.support import executed_plan, failing, rows_of, settings
 
 
 def test_spilled_rows_live_in_the_shared_folder(spark):
@@ -21,6 +27,15 @@ def test_spilled_rows_live_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    older = spill(spark.range(2))
+    with pytest.raises(ZeroDivisionError), temporary_scratch(spark):
+        written = spill(spark.range(3)).inputFiles()
+        raise ZeroDivisionError
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert older.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -71,3 +86,12 @@ def test_incremental_table_counts_each_batch_once_across_folds(spark, tmp_path:
     assert len(list(tmp_path.iterdir())) == 4
     with pytest.raises(ValueError, match="checkpoint does not belong"):
         table.add(batch, 0)
+
+
+def test_reading_some_keys_pushes_their_range_to_the_scan(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    table.add(spark.range(100), 0)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        wanted = table.read(only=spark.range(40, 61, 10))
+        assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,60)" in executed_plan(wanted)
+    assert rows_of(wanted) == [(40,), (50,), (60,)]

@@ -11,8 +11,8 @@ import pytest
 from reelhouse.schema import CUSTOMERS, SHOWTIMES, TEXT, TICKET_ORDERS, Field
 from reelhouse.sources.feed import stream_feed
 from reelhouse.sources.folder import ParquetFolder
-from reelhouse.streaming import bookings, expected, monitors, replicas
-from reelhouse.streaming.change_log import ChangeLog, ExactlyOnceLog, after_position
+from reelhouse.streaming import bookings, expected, monitors, payments, redeliveries, replicas
+from reelhouse.streaming.change_log import ChangeLog
 from tests.support import assert_matches_sql, at, change, read_table, rows_of, write_table
 
 
@@ -65,20 +65,23 @@ def run_with_mishaps(run: Callable, inbox: Inbox, home: str, folder: str) -> Non
     [
         pytest.param(job, sql, id=job.__name__)
         for job, sql in {
-            ExactlyOnceLog: expected.STREAM_DEDUP_CHANGES_SQL,
+            redeliveries.ExactlyOnceLog: expected.STREAM_DEDUP_CHANGES_SQL,
             replicas.Replica: expected.STREAM_UPSERT_CUSTOMERS_SQL,
             replicas.LiveMonthlyRevenue: expected.STREAM_MONTHLY_REVENUE_SQL,
             monitors.ChangeVolume: expected.STREAM_CHANGE_VOLUME_SQL,
             monitors.ArrivalChecks: expected.STREAM_DQ_MONITOR_SQL,
             bookings.CinemaBookings: expected.STREAM_CINEMA_BOOKINGS_SQL,
             bookings.BookingSessions: expected.STREAM_BOOKING_SESSIONS_SQL,
-            bookings.UnpaidOrders: expected.STREAM_UNPAID_ORDERS_SQL,
+            payments.UnpaidOrders: expected.STREAM_UNPAID_ORDERS_SQL,
             bookings.EarlyBookings: expected.STREAM_EARLY_BOOKINGS_SQL,
         }.items()
     ],
 )
 def test_job_is_exact_despite_mishaps(spark, awkward, inbox, home, job, sql):
-    settings = {replicas.Replica: [CUSTOMERS], bookings.CinemaBookings: [ParquetFolder(spark, awkward)]}
+    settings = {
+        replicas.Replica: [CUSTOMERS],
+        bookings.CinemaBookings: [ParquetFolder(spark, awkward)],
+    }
 
     def reopen():
         return job(spark, home, *settings.get(job, []))
@@ -107,7 +110,8 @@ def test_a_wider_schema_continues_the_log_without_touching_it(spark, inbox, home
         log.follow(inbox.deliver([order]), None).awaitTermination()
         assert written < stored_files(home)
         written = stored_files(home)
-    assert rows_of(log.read("ticket_orders").select("lsn", "sales_channel")) == [(0, None), (1, "web")]
+    channels = log.read("ticket_orders").select("lsn", "sales_channel")
+    assert rows_of(channels) == [(0, None), (1, "web")]
 
 
 def test_a_restarted_bootstrap_keeps_its_copy_and_its_position(spark, awkward, tiny, inbox, home):
@@ -115,8 +119,8 @@ def test_a_restarted_bootstrap_keeps_its_copy_and_its_position(spark, awkward, t
     feed = read_table(tiny, "change_feed")
     for folder, arrivals in ((tiny, feed[::2]), (awkward, feed[1::2])):
         tables = ParquetFolder(spark, folder)
-        start = log.seed("showtimes", tables["showtimes"], tables["change_feed"])
-        log.follow(after_position(inbox.deliver(arrivals), start), None).awaitTermination()
+        log.seed("showtimes", tables["showtimes"], tables["change_feed"])
+        log.follow(inbox.deliver(arrivals), None).awaitTermination()
     logged = log.read("showtimes").drop("row_key", "changed_at", "readable")
     assert_matches_sql(logged, tiny, expected.BOOTSTRAP_LOG_SQL)
 
@@ -152,13 +156,16 @@ def test_revenue_leaves_a_month_with_its_order(spark, inbox, home):
 
 def test_a_late_booking_joins_two_sessions(spark, inbox, home):
     job = bookings.BookingSessions(spark, home)
-    first, bridge, last = (order(m, "insert", m, customer_id=7, number_of_tickets=2) for m in (0, 30, 60))
+    first, bridge, last = (
+        order(minute, "insert", minute, customer_id=7, number_of_tickets=2)
+        for minute in (0, 30, 60)
+    )
     assert job.catch_up(inbox.deliver([first, last])).count() == 2
     assert rows_of(job.catch_up(inbox.deliver([bridge, first]))) == [(7, at(), at(60), 3, 6)]
 
 
 def test_an_order_is_overdue_until_its_payment_turns_up(spark, inbox, home):
-    job = bookings.UnpaidOrders(spark, home)
+    job = payments.UnpaidOrders(spark, home)
     steps = [
         ([order(1, "insert", 5, payment_status="PENDING"), order(2, "delete", 35, order_id=2)], []),
         ([order(4, "update", 36, payment_status="PAID")], [("1", at(5), at(35))]),
@@ -169,6 +176,18 @@ def test_an_order_is_overdue_until_its_payment_turns_up(spark, inbox, home):
         assert rows_of(job.catch_up(inbox.deliver(arrivals))) == overdue
 
 
+def test_an_order_waits_for_its_listing_and_pairs_with_it_once(spark, inbox, home):
+    job = bookings.EarlyBookings(spark, home)
+    listing = change("showtimes", 1, "insert", showtime_id=9, film_id=3)
+    in_time, too_late = (
+        order(minute, "insert", minute, order_id=minute, showtime_id=9) for minute in (1440, 1441)
+    )
+    assert job.catch_up(inbox.deliver([in_time, too_late])).isEmpty()
+    for arrivals in ([listing], [listing, in_time]):
+        pairs = job.catch_up(inbox.deliver(arrivals))
+        assert rows_of(pairs) == [(1440, 9, 3, None, at(), at(1440))]
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, inbox, home):
     before = spark.conf.getAll
     job = monitors.ChangeVolume(spark, home)
