@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.changes.replay import ROW_IDENTITY
+from reelhouse.changes.replay import ROW_IDENTITY, without_redeliveries
 from reelhouse.functions.amounts import exact_mean
 from reelhouse.functions.text import names_where
 from reelhouse.functions.times import seconds_between
-from reelhouse.operators.dedupe import count_copies, first_per_key
 from reelhouse.operators.sequences import Sequences, previous, running_min
 from reelhouse.schema import TABLES, TableSpec
 from reelhouse.sources.feed import (
@@ -78,8 +77,7 @@ def log_gaps(feed: DataFrame) -> DataFrame:
     A row must be inserted before it is updated or deleted, and deleted before it is inserted again.
     `after_lsn` is the previous change, if any, so the lost one lies between the two positions.
     """
-    deliveries = of_tables(feed, *TABLES)
-    changes = first_per_key(deliveries, ["table_name", "lsn"], "extracted_at").select(
+    changes = without_redeliveries(of_tables(feed, *TABLES)).select(
         "table_name", "row_key", "lsn", "op", "changed_at"
     )
     existed = F.col("existed").eqNullSafe(True)
@@ -105,21 +103,23 @@ def update_churn(feed: DataFrame) -> DataFrame:
         return F.array(*map(F.xxhash64, spec.columns))
 
     def unequal_columns(spec: TableSpec) -> Column:
-        places = enumerate(spec.columns)
-        return names_where({name: F.get("now", at) != F.get("before", at) for at, name in places})
+        return names_where({name: F.get("unequal", at) for at, name in enumerate(spec.columns)})
 
     content = F.when(~is_delete(), by_table(specs, hashes)).alias("now")
     readable = decode_tables(feed, specs).where("readable")
     deliveries = readable.select(*ROW_IDENTITY, "lsn", "op", "extracted_at", content)
-    changes = first_per_key(deliveries, ["table_name", "lsn"], "extracted_at").drop("extracted_at")
-    updates = (
+    changes = without_redeliveries(deliveries).drop("extracted_at")
+    return (
         Sequences.of(spill(changes), ROW_IDENTITY, ["lsn"])
         .scan(before=previous(F.col("now")))
         .where((F.col("op") == UPDATE) & F.isnotnull("before"))
         .rows()
-        .withColumn("changed_columns", by_table(specs, unequal_columns))
+        .withColumn("unequal", F.zip_with("now", "before", lambda now, before: now != before))
+        .groupBy("table_name", "unequal")
+        .count()
+        .select("table_name", by_table(specs, unequal_columns), "count")
+        .toDF("table_name", "changed_columns", "updates")
     )
-    return count_copies(updates, "table_name", "changed_columns", name="updates")
 
 
 def schema_drift(feed: DataFrame) -> DataFrame:

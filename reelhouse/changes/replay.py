@@ -5,7 +5,7 @@ The feed delivers at least once and out of order, so `lsn` alone decides which c
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -20,14 +20,19 @@ from reelhouse.sources.feed import decode_payload, is_delete, of_tables
 
 CHANGE_COLUMNS = ("op", "lsn", "changed_at", "extracted_at")
 
-# The feed columns that name a source row without its payload.
-ROW_IDENTITY = ("table_name", "row_key")
+# The feed columns that name a source row and a change, without the payload.
+ROW_IDENTITY = ("row_key", "table_name")
+CHANGE_IDENTITY = ("lsn", "table_name")
 
 
-def precedence() -> Column:
-    """Greatest for the change that decides a row: the highest `lsn`, as first delivered."""
-    earliness = instant(datetime(1970, 1, 1)) - F.col("extracted_at")
-    return F.struct("lsn", earliness)
+def deciding_changes(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, the change with the highest `lsn` as first delivered, even if it deletes."""
+    return first_per_key(deliveries, key, F.desc("lsn"), "extracted_at")
+
+
+def without_redeliveries(feed: DataFrame) -> DataFrame:
+    """Each change of any table once, as it was first delivered."""
+    return first_per_key(feed, CHANGE_IDENTITY, "extracted_at")
 
 
 def decode_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -60,7 +65,7 @@ def table_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def last_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The deciding change of each row, deletes included."""
+    """Of changes that hold each `lsn` once, the highest of each row, even if it deletes."""
     return last_per_key(changes, spec.key, "lsn")
 
 
@@ -71,7 +76,7 @@ def replay(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def live_rows(log: DataFrame) -> DataFrame:
     """In a log of any tables, the deciding change of each row that survives it."""
-    return last_per_key(log, ROW_IDENTITY, precedence()).where(~is_delete())
+    return deciding_changes(log, ROW_IDENTITY).where(~is_delete())
 
 
 def diff_against_log(snapshot: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.changes import replay
 from reelhouse.functions.times import instant
-from reelhouse.operators.dedupe import current_rows, first_per_key, last_per_key
+from reelhouse.operators.dedupe import current_rows, last_per_key
 from reelhouse.operators.frames import cached, value_range
 from reelhouse.schema import (
     CHANGE_FEED_SCHEMA,
@@ -20,6 +20,7 @@ from reelhouse.schema import (
     extended,
     struct_of,
 )
+from reelhouse.session import parallelism
 from reelhouse.sources.feed import DELETE, of_tables
 from reelhouse.storage.tables import AtomicTable
 
@@ -71,7 +72,8 @@ class MergedSnapshot:
         is_new = F.lit(True) if since is None else F.col("changed_at") > instant(since)
         own = of_tables(feed, self._spec.name)
         first_new, _ = value_range(own.where(is_new), "lsn")
-        tail = own.where(F.col("lsn") >= first_new)
+        # The tail lies in the last few files, whose tasks would otherwise do all the decoding.
+        tail = own.where(F.col("lsn") >= first_new).repartition(parallelism(feed.sparkSession))
         with cached(replay.decode_changes(tail, self._spec)) as decoded:
             self.unreadable.replace(replay.unusable_changes(decoded, self._spec))
             changes = replay.usable_changes(decoded, self._spec).where(is_new)
@@ -83,9 +85,9 @@ def compacted(log: DataFrame, horizon: datetime) -> DataFrame:
 
     A delete is kept like any other change, so that a late older change cannot revive its row.
     """
-    changes = first_per_key(of_tables(log, *TABLES), ["table_name", "lsn"], "extracted_at")
+    changes = replay.without_redeliveries(of_tables(log, *TABLES))
     is_recent = F.col("changed_at") >= instant(horizon)
-    survivors = last_per_key(changes.where(~is_recent), ["table_name", "row_key"], "lsn")
+    survivors = last_per_key(changes.where(~is_recent), replay.ROW_IDENTITY, "lsn")
     return survivors.unionByName(changes.where(is_recent))
 
 

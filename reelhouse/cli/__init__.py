@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -43,6 +44,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.run is None:
         print(_describe_reports(args.name))
         return 0
-    spark = spark or build_session()
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("reelhouse").setLevel(logging.INFO)
+        spark = build_session()
     with temporary_scratch(spark):
         return args.run(spark, args) or 0

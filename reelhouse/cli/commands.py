@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -223,11 +225,17 @@ def read_stream(spark: SparkSession, args: Namespace) -> None:
 @_command(
     opt.option("name", "see `reelhouse list`", choices=REPORTS, metavar="name"),
     opt.required("--tables", "folder with one <table>.parquet per table"),
+    opt.option("--as-of", "for models: where learning ends and scoring starts", type=opt.timestamp),
     opt.OUTPUT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one report on a folder of tables."""
-    _deliver(REPORTS[args.name](spark, args.tables), args.output)
+    run = REPORTS[args.name]
+    if args.as_of:
+        if "as_of" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{args.name} takes no --as-of")
+        run = partial(run, as_of=args.as_of)
+    _deliver(run(spark, args.tables), args.output)
 
 
 @_command(opt.option("query", "Spark SQL"), opt.WAREHOUSE, opt.OUTPUT)

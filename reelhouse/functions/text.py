@@ -46,10 +46,10 @@ def row_key(key: Sequence[str]) -> Column:
     return F.concat_ws(":", *key)
 
 
-def fingerprint(*columns: str) -> Column:
-    """A SHA-256 digest that stands for these values in a shuffle or in state. Null is a value."""
-    parts = (F.col(name).cast("string") for name in columns)
-    return F.unhex(F.sha2(F.to_json(F.array(*parts)), 256))
+def checksum(columns: Sequence[str]) -> Column:
+    """A 64-bit hash that stands for a row's values when it is compared with its own other copy."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
 def names_where(flags: Mapping[str, Column]) -> Column:

@@ -28,17 +28,22 @@ def _surprise(seen: Column, expected: Column) -> Column:
 
 
 def hourly_deliveries(feed: DataFrame) -> DataFrame:
-    """Rows `delivered` per table and `hour`, from its first delivery to the end of the feed."""
+    """Rows `delivered` per table and `hour`: its busy hours, and the empty ones that follow them.
+
+    After two weeks without a row a table counts as idle, and further empty hours would tell nothing
+    new. Leaving them out keeps one stray timestamp from adding centuries of them.
+    """
     one_hour = interval("1 hour")
     busy_hours = feed.select("table_name", slot_start("extracted_at", "1 hour").alias("busy"))
     counts = spill(count_copies(busy_hours, "table_name", "busy"))
     after_the_feed = counts.agg(F.max("busy")).scalar() + one_hour
     next_busy = F.lead("busy").over(Window.partitionBy("table_name").orderBy("busy"))
-    until_next = F.sequence("busy", F.coalesce("next_busy", after_the_feed) - one_hour, one_hour)
+    idle_from = F.col("busy") + one_hour * _HISTORY_HOURS
+    quiet_until = F.least(F.coalesce("next_busy", after_the_feed) - one_hour, idle_from)
     delivered = F.when(F.col("hour") == F.col("busy"), F.col("copies")).otherwise(0)
     return (
         counts.withColumn("next_busy", next_busy)
-        .withColumn("hours", until_next)
+        .withColumn("hours", F.sequence("busy", quiet_until, one_hour))
         .withColumn("hour", F.explode("hours"))
         .select("table_name", "hour", delivered.alias("delivered"))
     )
@@ -62,8 +67,20 @@ def _with_level(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _dispersion() -> Column:
+    """How much more a table's counts vary than Poisson counts would, incidents aside.
+
+    For a busy table the median miss tells. A quiet one has nothing to miss in most hours, but its
+    rows come in clumps, as a film's credits do, and a clump is one event and not many.
+    """
+    table, delivered = Window.partitionBy("table_name"), F.col("delivered")
+    usual_miss = F.median(_surprise(delivered, F.col("expected")) ** 2).over(table)
+    usual_clump = F.median(F.when((F.col("expected") < 1) & (delivered > 0), delivered)).over(table)
+    return F.greatest(usual_miss / _MEDIAN_SQUARED_SCORE, usual_clump, F.lit(1.0))
+
+
 def expected_deliveries(hourly: DataFrame) -> DataFrame:
-    """Add each hour's `expected` count and its table's `dispersion` relative to a Poisson count.
+    """Add each hour's `level` and `expected` count, and its table's `dispersion`.
 
     The expectation is the table's recent level times its rhythm over the hours of the week. The
     rhythm is learned from counts clipped to a plausible size, so that a burst does not shape it.
@@ -78,13 +95,8 @@ def expected_deliveries(hourly: DataFrame) -> DataFrame:
     level, delivered = F.col("level"), F.col("delivered")
     plausible = F.least(delivered, 3 * level + 3 * F.sqrt(level) + 1)
     rhythm = smoothed_total(plausible) / smoothed_total(level)
-    usual_miss = F.median(_surprise(delivered, F.col("expected")) ** 2)
-    spread = usual_miss.over(Window.partitionBy("table_name")) / _MEDIAN_SQUARED_SCORE
-    return (
-        _with_level(hourly)
-        .withColumn("expected", level * rhythm)
-        .select(*hourly.columns, "expected", F.greatest(spread, F.lit(1.0)).alias("dispersion"))
-    )
+    expected = _with_level(hourly).withColumn("expected", level * rhythm)
+    return expected.withColumn("dispersion", _dispersion())
 
 
 def volume_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -95,7 +107,9 @@ def volume_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
     nothing, but thirty in a row do. `score` is in standard deviations and must reach `threshold`.
     """
     delivered, expected = F.col("delivered"), F.col("expected")
-    kind = F.when(delivered < expected / 4, SILENCE).when(delivered > expected * 2, BURST)
+    # A table that is usually idle cannot fall silent.
+    is_silent = (delivered < expected / 4) & (F.col("level") > _LEAST_HOURLY_RATE)
+    kind = F.when(is_silent, SILENCE).when(delivered > expected * 2, BURST)
     timeline = Window.partitionBy("table_name").orderBy("hour")
     before, after = F.lag("kind").over(timeline), F.lead("kind").over(timeline)
     starts_stretch = ~F.col("kind").eqNullSafe(before)

@@ -1,60 +1,59 @@
-"""The models, each trained and applied on a folder of tables."""
+"""The models, each trained and applied on a folder of tables.
+
+`as_of` is where the past that a model learns from ends and the rows that it scores begin.
+"""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.learning import anomalies, forecasts, recommendations, risks, segments
 from reelhouse.sources.folder import ParquetFolder
 
-# Where the past that a model learns from ends and the rows that it scores begin.
-SCORE_ORDERS_FROM = datetime(2025, 10, 1)
-FORECAST_SHOWTIMES_FROM = datetime(2025, 10, 1)
-NEW_FILMS_FROM = datetime(2025, 9, 1)
-LAPSE_AS_OF = date(2025, 9, 1)
-
 
-def cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each recent order is to be cancelled.
+def cancellation_risk(
+    spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 10, 1)
+) -> DataFrame:
+    """How likely each order placed from `as_of` on is to be cancelled.
 
-    A logistic regression learns from the orders before October 2025 and scores all later ones.
+    A logistic regression learns from the earlier orders that ended up paid or cancelled.
     """
-    tables = ParquetFolder(spark, folder)
-    return risks.cancellation_risk(tables["ticket_orders"], tables["showtimes"], SCORE_ORDERS_FROM)
+    tables = ParquetFolder(spark, folder).tables("ticket_orders", "showtimes")
+    return risks.cancellation_risk(*tables, since=as_of)
 
 
-def customer_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each buyer is to buy nothing for three months.
+def customer_lapse_risk(
+    spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 9, 1)
+) -> DataFrame:
+    """How likely each buyer is to buy nothing in the three months from the day of `as_of`.
 
-    It scores everyone who had bought before September 2025, from how often and how recently they
-    did.
+    It scores everyone who had bought before that day, from how often and how recently they did.
     """
-    return risks.lapse_risk(ParquetFolder(spark, folder)["ticket_orders"], LAPSE_AS_OF)
+    return risks.lapse_risk(ParquetFolder(spark, folder)["ticket_orders"], today=as_of.date())
 
 
-def showtime_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The paid tickets to expect at each coming screening.
+def showtime_demand_forecast(
+    spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 10, 1)
+) -> DataFrame:
+    """The paid tickets to expect at each screening from `as_of` on.
 
-    It learns from the screenings before October 2025, and serves to plan programmes and staff.
+    It learns from the earlier screenings, and serves to plan programmes and staff.
     """
-    tables = ParquetFolder(spark, folder)
-    return forecasts.demand_forecast(
-        tables["ticket_orders"], tables["showtimes"], tables["films"], FORECAST_SHOWTIMES_FROM
-    )
+    tables = ParquetFolder(spark, folder).tables("ticket_orders", "showtimes", "films")
+    return forecasts.demand_forecast(*tables, since=as_of)
 
 
-def film_rating_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated user ratings for new films and for films without a valid one.
+def film_rating_estimates(
+    spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 9, 1)
+) -> DataFrame:
+    """Estimated user ratings for films catalogued from `as_of` on or without a valid rating.
 
-    New means catalogued from September 2025 on. The estimate comes from how the older films of the
-    same actors and genres were rated.
+    The estimate comes from how the older films of the same actors and genres were rated.
     """
-    tables = ParquetFolder(spark, folder)
-    return forecasts.rating_estimates(
-        tables["films"], tables["film_actors"], tables["film_category"], NEW_FILMS_FROM
-    )
+    tables = ParquetFolder(spark, folder).tables("films", "film_actors", "film_category")
+    return forecasts.rating_estimates(*tables, since=as_of)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +70,9 @@ def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     The films are ones the customer has not seen, and `place` 1 is the best. For lists that use
     every viewing, call `recommendations.recommend` directly.
     """
-    tables = ParquetFolder(spark, folder)
-    viewings = recommendations.film_viewings(tables["ticket_orders"], tables["showtimes"])
-    training = recommendations.mark_held_out(viewings).where("NOT held_out").drop("held_out")
-    return recommendations.recommend(training)
+    tables = ParquetFolder(spark, folder).tables("ticket_orders", "showtimes")
+    viewings = recommendations.mark_held_out(recommendations.film_viewings(*tables))
+    return recommendations.recommend(viewings.where("NOT held_out").drop("held_out"))
 
 
 def change_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:

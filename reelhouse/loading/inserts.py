@@ -51,9 +51,9 @@ def append_with_defaults(
     complete.select(existing.columns).write.mode("append").parquet(table)
 
 
-def insert_if_absent(table: str, rows: DataFrame, key: Sequence[str], order: Column) -> None:
+def insert_if_absent(table: str, rows: DataFrame, key: Sequence[str], *order: Column | str) -> None:
     """Append the first row, by `order`, of each key that the table lacks. Existing rows win."""
     existing = rows.sparkSession.read.parquet(table)
-    candidates = first_per_key(rows.dropna(subset=list(key)), key, order)
+    candidates = first_per_key(rows.dropna(subset=list(key)), key, *order)
     fresh = absent_from(candidates, existing, key)
     fresh.select(existing.columns).write.mode("append").parquet(table)

@@ -70,7 +70,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     existing.write.parquet(table)
     credits = decode_changes(tables["change_feed"].where(is_insert()), FILM_ACTORS)
     incoming = credits.withColumn("added", F.lit(True))
-    inserts.insert_if_absent(table, incoming, FILM_ACTORS.key, F.struct("lsn", "extracted_at"))
+    inserts.insert_if_absent(table, incoming, FILM_ACTORS.key, "lsn", "extracted_at")
     return spark.read.parquet(table)
 
 

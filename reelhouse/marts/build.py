@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ INPUT_TABLES = (
 # The film that the `specific_movie` mart follows.
 FEATURED_TITLE = "Velmorra Rising"
 
+_log = logging.getLogger(__name__)
+
 
 class MartStore:
     """The published marts. Readers get all tables from one complete build, never a mixture."""
@@ -70,6 +73,7 @@ class MartStore:
             models = _independent_models(snapshots, sales, self._title)
             stored = replace_tables(self._spark, models, folder)
             replace_table(revenue.top_films(stored["film_revenues"]), f"{folder}/top_films")
+        _log.info("published %d marts in %s", len(MARTS), folder)
 
     def export(self, target: TableStore) -> None:
         """Replace the target's tables of the same names with the current build."""

@@ -81,6 +81,50 @@ def similar_casts(
     )
 
 
+def _films_with_regulars(viewings: DataFrame, min_shared: int) -> DataFrame:
+    """The films that enough people saw along with another, with their `viewers` and `regulars`.
+
+    `signature` has one of 64 bits set per regular, to compare two lists without fetching them.
+    """
+    baskets = count_copies(viewings, "customer_id", name="basket").where(F.col("basket") > 1)
+    heaviest_first = Window.partitionBy("film_id").orderBy(F.desc("basket"), "customer_id")
+    is_regular = F.col("place") < min_shared
+    own_bit = F.expr("shiftleft(1L, pmod(hash(customer_id), 64))")
+    return (
+        lookup(viewings, baskets, "customer_id")
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= min_shared)
+        .groupBy("film_id")
+        .agg(
+            F.count("*").alias("ranked"),
+            F.collect_list(F.when(is_regular, F.col("customer_id"))).alias("regulars"),
+            F.bit_or(F.when(is_regular, own_bit).otherwise(0)).alias("signature"),
+        )
+        .where(F.col("ranked") == min_shared)
+        .drop("ranked")
+        .join(count_copies(viewings, "film_id", name="viewers"), "film_id")
+    )
+
+
+def _candidate_pairs(viewings: DataFrame, films: DataFrame) -> DataFrame:
+    """The pairs that can still qualify, with the shared viewers `found` besides shared regulars."""
+    is_regular = F.array_contains("regulars", F.col("customer_id")).alias("regular")
+    marked = lookup(viewings, films, "film_id").select(
+        "customer_id", "film_id", "signature", is_regular
+    )
+    seekers = marked.where("NOT regular").drop("regular")
+    partners = marked.withColumnsRenamed({"film_id": "other", "signature": "other_signature"})
+    # Each bit that only one film has stands for a regular whom the two do not share.
+    unshared = F.bit_count(F.col("signature").bitwiseAND(F.bitwise_not("other_signature")))
+    return (
+        meet_partners(seekers, partners, "customer_id")
+        .where(F.col("regular") | (F.col("film_id") < F.col("other")))
+        .groupBy(_as_pair())
+        .agg(F.count("*").alias("found"), F.max(unshared).alias("unshared"))
+        .where(F.col("found") > F.col("unshared"))
+    )
+
+
 def watched_together(orders: DataFrame, showtimes: DataFrame, min_shared: int = 5) -> DataFrame:
     """All pairs of films that at least `min_shared` customers both paid to see, with their lift.
 
@@ -91,38 +135,15 @@ def watched_together(orders: DataFrame, showtimes: DataFrame, min_shared: int =
     """
     sales = current_paid_sales(orders, showtimes)
     viewings = spill(sales.select("customer_id", "film_id").dropna().distinct())
-    audience = viewings.agg(F.count_distinct("customer_id")).scalar()
-    viewers = count_copies(viewings, "film_id", name="viewers")
-    viewers = viewers.where(F.col("viewers") >= min_shared)
-    baskets = count_copies(viewings, "customer_id", name="basket").where(F.col("basket") > 1)
-    relevant = lookup(lookup(viewings, baskets, "customer_id"), viewers, "film_id")
+    films = spill(_films_with_regulars(viewings, min_shared))
 
-    heaviest_first = Window.partitionBy("film_id").orderBy(F.desc("basket"), "customer_id")
-    is_listed = F.col("place") < min_shared
-    films = spill(
-        relevant.withColumn("place", F.row_number().over(heaviest_first))
-        .where(F.col("place") <= min_shared)
-        .groupBy("film_id", "viewers")
-        .agg(F.collect_list(F.when(is_listed, F.col("customer_id"))).alias("regulars"))
-    )
-    is_regular = F.array_contains("regulars", F.col("customer_id")).alias("regular")
-    marked = lookup(viewings, films, "film_id").select("customer_id", "film_id", is_regular)
-    found = (
-        meet_partners(
-            marked.where("NOT regular").drop("regular"),
-            marked.withColumnRenamed("film_id", "other"),
-            "customer_id",
-        )
-        .where(F.col("regular") | (F.col("film_id") < F.col("other")))
-        .groupBy(_as_pair())
-        .agg(F.count("*").alias("found"))
-    )
+    audience = viewings.agg(F.count_distinct("customer_id")).scalar()
     shared = F.col("shared_customers")
     shared_regulars = F.size(F.array_intersect("regulars_a", "regulars_b"))
     viewer_pairs = F.col("viewers_a").cast("double") * F.col("viewers_b")
     lift = shared.cast("double") * audience / viewer_pairs
     return (
-        _describe_both(found, films)
+        _describe_both(_candidate_pairs(viewings, films), films)
         .withColumn("shared_customers", F.col("found") + shared_regulars)
         .where(shared >= min_shared)
         .select("film_a", "film_b", shared, "viewers_a", "viewers_b", lift.alias("lift"))

@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 from reelhouse.schema import TableSpec
 
 
-def _leading_rows(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row of each key that comes first in `order`.
+
+    Put the key column with the most values first: sorting is much faster if that one decides.
+    """
     # Spark plans this filter as a partial group limit ahead of the shuffle. For rows with text it
-    # is faster than `max_by`, which has to sort as well.
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    # is faster than `min_by`, which has to sort as well.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the greatest `order`."""
-    return _leading_rows(rows, key, F.desc(order))
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the least `order`."""
-    return _leading_rows(rows, key, F.asc_nulls_last(order))
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row of each key with the greatest value in the column `order`."""
+    return first_per_key(rows, key, F.desc(order))
 
 
 def current_rows(snapshot: DataFrame, spec: TableSpec) -> DataFrame:

@@ -64,7 +64,7 @@ def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
     A file of a few megabytes is read by one or two tasks. A large input has tasks enough and is
@@ -74,7 +74,7 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     megabytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / 2**20
-    return rows.repartition(cores, key) if 1 < megabytes < 4 * cores else rows
+    return rows.repartition(cores) if 1 < megabytes < 4 * cores else rows
 
 
 @contextmanager

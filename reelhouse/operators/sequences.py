@@ -24,6 +24,7 @@ from reelhouse.session import parallelism
 HOT_GROUP_SETTING = "spark.reelhouse.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
+_PROBES_PER_HOT_GROUP = 200
 _SLICE = "_slice"
 _POSITION = "_position"
 _UNSLICED = -1
@@ -104,6 +105,19 @@ def as_number(rows: DataFrame, column: str) -> Column:
     return epoch_seconds(F.col(column)) if is_time else F.col(column)
 
 
+def _largest_groups(rows: DataFrame, group: Column, limit: int) -> list[int]:
+    """The values of `group` that seem to have more than `limit` rows, at most one per task.
+
+    Each of the others is then no larger than a task's fair share. Sizes are estimated, as they are
+    for Spark's range partitioning: they decide where rows are processed, and never a result.
+    """
+    fraction = min(_PROBES_PER_HOT_GROUP / limit, 1.0)
+    probes = rows.select(group.alias("group")).sample(fraction, seed=0)
+    sizes = probes.groupBy("group").count().where(F.col("count") > limit * fraction)
+    largest = sizes.orderBy(F.desc("count")).take(parallelism(rows.sparkSession))
+    return [size.group for size in largest]
+
+
 def _with_slices(rows: DataFrame, column: str, to_balance: Column) -> DataFrame:
     """Number ranges of `column` so that the rows matching `to_balance` spread evenly over them."""
     slices = 2 * parallelism(rows.sparkSession)
@@ -129,15 +143,10 @@ class Sequences:
 
         Keys and order columns must not be null, and the first order column must be a number or a
         timestamp. `rows` is read several times, so spill it first if it is costly to compute.
-        Looking at only as many groups as there are tasks is enough: each of the others is then no
-        larger than one task's fair share.
         """
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
         group = F.xxhash64(*keys)
-        sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
-        hot = [size.group for size in sizes.orderBy(F.desc("count")).take(parallelism(spark))]
-        if hot:
+        if hot := _largest_groups(rows, group, limit):
             is_hot = group.isin(hot)
             rows = _with_slices(rows, order[0], is_hot)
             rows = rows.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)).otherwise(_UNSLICED))

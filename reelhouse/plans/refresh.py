@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
@@ -23,6 +24,8 @@ from reelhouse.sources.feed import read_feed
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.streaming.change_log import ChangeLog
 
+_log = logging.getLogger(__name__)
+
 
 def stamp_extracted(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Mark every row with the time at which it was read from its source."""
@@ -45,8 +48,12 @@ def full_refresh(
             return source.read(spec.name, spec.snapshot_schema)
         return stamp_extracted(source.read(spec.name, spec.source_schema), run_time)
 
+    def store(spec: TableSpec) -> None:
+        target.overwrite(spec.name, extracts[spec])
+        _log.info("replaced the copy of %s", spec.name)
+
     extracts = run_together(source.spark, extract, tables)
-    run_together(source.spark, lambda spec: target.overwrite(spec.name, extracts[spec]), extracts)
+    run_together(source.spark, store, extracts)
 
 
 def summarize_snapshots(snapshots: ParquetFolder, tables: Iterable[TableSpec]) -> DataFrame:
@@ -75,6 +82,7 @@ def gated_publish(
 ) -> GateVerdict:
     """Rebuild the marts only if every check passes. The verdict lists the checks that did not."""
     verdict = gate.check(snapshots, log)
+    _log.info("%d of %d checks failed", len(verdict.failures), len(verdict.results))
     if verdict.passed:
         marts.rebuild(snapshots)
     return verdict

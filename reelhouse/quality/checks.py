@@ -13,6 +13,7 @@ from reelhouse.functions.amounts import or_zero
 from reelhouse.functions.text import names_where, row_key
 from reelhouse.operators.dedupe import count_copies
 from reelhouse.operators.frames import literal_rows, rows_from, stack, union_all
+from reelhouse.operators.joins import lookup
 from reelhouse.quality.rules import Rule, RuleBook, any_broken, status
 from reelhouse.schema import TABLES, ForeignKey, TableSpec
 
@@ -82,20 +83,21 @@ def failed_rows(snapshots: Mapping[str, DataFrame], rules: RuleBook) -> DataFram
 
 
 def repeated_keys(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key held more than once: its `copies`, and in how many `versions` they differ."""
-    versions = snapshot.groupBy(*spec.columns).agg(
-        F.count("*").alias("copies"),
-        F.min("extracted_at").alias("first"),
-        F.max("extracted_at").alias("last"),
-    )
-    keys = versions.groupBy(*spec.key).agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("versions"),
-        F.min("first").alias("first_extracted_at"),
-        F.max("last").alias("last_extracted_at"),
+    """Each key held more than once: its `copies`, and in how many `versions` they differ.
+
+    Repeats are found from the keys alone, and only their rows are compared in full.
+    """
+    repeated = count_copies(snapshot, *spec.key).where(F.col("copies") > 1)
+    return (
+        lookup(snapshot, repeated, spec.key, "left_semi")
+        .groupBy(row_key(spec.key).alias("row_key"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct(F.struct(*spec.columns)).alias("versions"),
+            F.min("extracted_at").alias("first_extracted_at"),
+            F.max("extracted_at").alias("last_extracted_at"),
+        )
     )
-    repeated = keys.where(F.col("copies") > 1)
-    return repeated.select(row_key(spec.key).alias("row_key"), "*").drop(*spec.key)
 
 
 def value_counts(layers: Mapping[str, DataFrame], rule: Rule) -> DataFrame:

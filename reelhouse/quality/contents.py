@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.changes.replay import ROW_IDENTITY, live_rows
-from reelhouse.functions.text import row_key
+from reelhouse.functions.text import checksum, row_key
 from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import stack
 from reelhouse.quality.reconcile import as_of_cutoff, extract_cutoffs
@@ -17,11 +17,6 @@ from reelhouse.schema import TABLES, TableSpec
 from reelhouse.sources.feed import by_table, decode_tables
 
 
-def _checksum(spec: TableSpec) -> Column:
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*spec.columns, *map(F.isnull, spec.columns))
-
-
 def reconcile_contents(snapshots: Mapping[str, DataFrame], feed: DataFrame) -> DataFrame:
     """Per table, on how many keys the snapshot and the feed replayed to its cutoff (dis)agree.
 
@@ -31,14 +26,15 @@ def reconcile_contents(snapshots: Mapping[str, DataFrame], feed: DataFrame) -> D
     specs = [TABLES[name] for name in snapshots]
 
     def checksums(spec: TableSpec) -> DataFrame:
-        key = row_key(spec.key).alias("row_key")
-        return snapshots[spec.name].select(key, "extracted_at", _checksum(spec).alias("copied"))
+        key, content = row_key(spec.key).alias("row_key"), checksum(spec.columns).alias("copied")
+        return snapshots[spec.name].select(key, "extracted_at", content)
 
     copies = stack({spec.name: checksums(spec) for spec in specs}, "table_name")
     copied = last_per_key(copies, ROW_IDENTITY, "extracted_at")
 
     cutoffs = extract_cutoffs(feed.sparkSession, snapshots)
-    changes = decode_tables(feed, specs).withColumn("replayed", by_table(specs, _checksum))
+    own_checksum = by_table(specs, lambda spec: checksum(spec.columns))
+    changes = decode_tables(feed, specs).withColumn("replayed", own_checksum)
     replayed = live_rows(as_of_cutoff(changes, cutoffs, "changed_at"))
 
     readable, agree = F.col("readable"), F.col("copied") == F.col("replayed")

@@ -17,7 +17,7 @@ from reelhouse.functions.amounts import or_zero
 from reelhouse.operators.frames import aggregate_each, literal_rows
 from reelhouse.quality.rules import status
 from reelhouse.session import run_together
-from reelhouse.sources.base import MissingColumnsError
+from reelhouse.sources.base import IncompleteTableError
 
 # Per table, the moment to count at; None for no limit.
 Cutoffs = Mapping[str, datetime | None]
@@ -34,7 +34,7 @@ def unless_unreadable(what: str, measure: Callable[[], Result]) -> Result | None
     """The measurement, or None if its input is missing or damaged, so that other checks go on."""
     try:
         return measure()
-    except (PySparkException, Py4JJavaError, MissingColumnsError) as error:
+    except (PySparkException, Py4JJavaError, IncompleteTableError) as error:
         _log.warning("cannot read %s: %s", what, error)
         return None
 

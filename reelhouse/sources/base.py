@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-class MissingColumnsError(ValueError):
+class IncompleteTableError(ValueError):
+    """A table is there, but not all of it."""
+
+
+class MissingColumnsError(IncompleteTableError):
     """A table lacks columns that are declared for it."""
 
 

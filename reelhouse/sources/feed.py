@@ -49,7 +49,8 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 
     A backlog is worked off in batches of a bounded size.
     """
-    reader = spark.readStream.schema(CHANGE_FEED_SCHEMA)
+    # By default Spark passes over a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(CHANGE_FEED_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
     else:
@@ -107,7 +108,7 @@ def _parse(feed: DataFrame, shape: T.DataType) -> DataFrame:
     # Behind a generator, the parse is not copied into every filter that is pushed down to it.
     parsed = F.inline(F.array(F.from_json(envelope, envelope_shape, _STRICT_JSON)))
     row = F.when(one_value & well_formed, F.get("_rows", 0)).alias("_row")
-    return spread_if_small(feed, "lsn").select("*", parsed).select(*feed.columns, row)
+    return spread_if_small(feed).select("*", parsed).select(*feed.columns, row)
 
 
 def _read_as(field: Field) -> T.DataType:
@@ -139,7 +140,10 @@ def decode_payload(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def decode_tables(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Decode several tables in one pass. They share the columns that have the same name."""
-    fields = {field.name: field for spec in specs for field in spec.fields}
+    fields: dict[str, Field] = {}
+    for field in (field for spec in specs for field in spec.fields):
+        if fields.setdefault(field.name, field).type != field.type:
+            raise ValueError(f"tables decoded together disagree on the type of {field.name}")
     return decode_payload(of_tables(feed, *(spec.name for spec in specs)), list(fields.values()))
 
 

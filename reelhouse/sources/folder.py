@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelhouse.schema import CHANGE_FEED_SCHEMA, ORDER_UPLOADS_SCHEMA, SYNC_RUNS_SCHEMA, TABLES
-from reelhouse.sources.base import as_declared
+from reelhouse.sources.base import IncompleteTableError, as_declared
 from reelhouse.storage import files
 
 SCHEMAS = {
@@ -28,7 +28,11 @@ class ParquetFolder:
     path: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.table_path(table))
+        path = self.table_path(table)
+        # Even a table without rows has a file. Spark would take a folder without one for empty.
+        if files.is_bare_folder(self.spark, path):
+            raise IncompleteTableError(f"{path} is being replaced, or its last refresh failed")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""

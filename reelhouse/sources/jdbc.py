@@ -29,7 +29,8 @@ class JdbcDatabase:
     """A database given by its URL and Spark's JDBC options, such as `user` and `password`.
 
     A table is divided by its first declared column, which must be a whole number and should be
-    indexed. `readers` is the number of connections that one read or write may open.
+    indexed. `readers` is the number of connections that one read or write may open. They do not
+    share a transaction, so each key range is read as of its own moment.
     """
 
     spark: SparkSession

@@ -39,3 +39,15 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The last part of every path under `folder` that matches a glob pattern."""
     file_system, located = locate(spark, f"{literal_glob(folder)}/{pattern}")
     return [status.getPath().getName() for status in file_system.globStatus(located) or ()]
+
+
+def is_bare_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder with no data file, as a running or failed overwrite leaves it."""
+    file_system, located = locate(spark, path)
+    if not file_system.isDirectory(located):
+        return False
+    entries = file_system.listStatusIterator(located)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return False
+    return True

@@ -40,6 +40,7 @@ class CinemaBookings(StreamJob):
     """Bookings per cinema over windows of a day that start every six hours.
 
     The showtimes snapshot in `snapshots` is read anew for each batch, so refreshes are picked up.
+    A batch that meets a refresh halfway fails without counting anything, and is redone on restart.
     """
 
     def __init__(self, spark: SparkSession, path: str, snapshots: ParquetFolder):
@@ -58,15 +59,17 @@ class CinemaBookings(StreamJob):
         return _bookings(feed, "showtime_id", "total_price").writeStream.foreachBatch(self._add)
 
     def _add(self, bookings: DataFrame, batch_id: int) -> None:
-        amounts = bookings.select(
-            "showtime_id",
-            slot_start("changed_at", WINDOW_STEP).alias("step"),
-            "bookings",
-            "tickets",
-            money(or_zero("total_price")).alias("amount"),
-        )
         # Summed per showtime and step first, a sold-out premiere is a few rows in the join.
-        with cached(summed_by(["showtime_id", "step"])(amounts)) as booked:
+        per_showtime = (
+            bookings.withColumn("step", slot_start("changed_at", WINDOW_STEP))
+            .groupBy("showtime_id", "step")
+            .agg(
+                F.sum("bookings").alias("bookings"),
+                F.sum("tickets").alias("tickets"),
+                money(or_zero(F.sum("total_price"))).alias("amount"),
+            )
+        )
+        with cached(per_showtime) as booked:
             may_be_booked = F.col("showtime_id").between(*value_range(booked, "showtime_id"))
             showtimes = current_showtimes(self._snapshots["showtimes"].where(may_be_booked))
             windowed = lookup(booked, showtimes, "showtime_id", "left").select(

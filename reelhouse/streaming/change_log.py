@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from reelhouse.functions.text import row_key
 from reelhouse.operators.frames import cached, stack
 from reelhouse.schema import BIGINT, TABLES, TEXT, TIMESTAMP, TableSpec, extended, struct_of
 from reelhouse.session import run_together
-from reelhouse.sources.feed import decode_payload, of_tables
+from reelhouse.sources.feed import decode_tables, of_tables
 from reelhouse.storage import files
 from reelhouse.storage.tables import AtomicTable, read_or_empty, write_once
 from reelhouse.streaming.job import EVERY_MINUTE, launch
@@ -33,14 +34,16 @@ _DELIVERY_COLUMNS = {
     "readable": BooleanType(),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def _log_schema(spec: TableSpec) -> StructType:
     return extended(spec.source_schema, **_DELIVERY_COLUMNS)
 
 
-def route_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's rows of a batch or stream, decoded into the columns of its log."""
-    return decode_payload(of_tables(feed, spec.name), spec.fields).select(_log_schema(spec).names)
+def route_changes(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's rows out of `decode_tables`, with exactly the columns of its log."""
+    return of_tables(decoded, spec.name).select(_log_schema(spec).names)
 
 
 class ChangeLog:
@@ -99,16 +102,18 @@ class ChangeLog:
         return launch(self._spark, writer, f"{self._path}/positions/{position}", every)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one micro-batch, reading it once however many tables it feeds."""
+        """Log one micro-batch, reading and decoding it once however many tables it feeds."""
+        decoded = decode_tables(batch, list(self._tables.values())).drop("source_db", "payload")
 
         def append_table(table: str) -> None:
-            self._write_once(table, batch_id, route_changes(batch, self._tables[table]))
+            self._write_once(table, batch_id, route_changes(decoded, self._tables[table]))
+            _log.info("logged batch %d of %s", batch_id, table)
 
         if len(self._tables) == 1:
             append_table(*self._tables)
             return
-        with cached(batch):
-            changed = [row.table_name for row in batch.select("table_name").distinct().collect()]
+        with cached(decoded):
+            changed = [row.table_name for row in decoded.select("table_name").distinct().collect()]
             run_together(self._spark, append_table, changed)
 
     def read(self, table: str) -> DataFrame:

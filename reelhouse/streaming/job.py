@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 EVERY_MINUTE = "1 minute"
 
-# State without a watermark only grows, so it belongs on disk and not on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State without a watermark only grows, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch stays cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+_launching = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A starting stream copies them."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the stream settings that the session leaves open. A starting stream copies them."""
+    open_settings = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, _STREAM_SETTINGS[name])
     try:
         yield
     finally:
@@ -41,7 +45,7 @@ def launch(
 ) -> StreamingQuery:
     """Start a stream that runs at the interval `every`, or once over what is waiting if None."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _launching, _stream_settings(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

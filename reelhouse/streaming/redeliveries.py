@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import numpy
 from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reelhouse.functions.text import fingerprint
+from reelhouse.functions.text import checksum
 from reelhouse.schema import CHANGE_FEED_SCHEMA, TABLES
 from reelhouse.sources.feed import of_tables
 from reelhouse.storage.tables import read_or_empty
@@ -21,22 +20,22 @@ _CHANGE_IDENTITY = ("source_db", "table_name", "lsn", "op", "row_key", "changed_
 
 
 def first_deliveries(stream: DataFrame, identity: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of each row whose `identity` columns the stream has not had before.
+    """The `keep` columns of each feed row whose `identity` columns the stream has not had before.
 
-    The state store holds a 32-byte digest per row instead of the row. Streaming `dropDuplicates`
-    has no map-side step, so each task first thins out its own copies; otherwise a connector that
-    is stuck resending one change would send its whole output to a single task.
+    The state store holds 16 bytes per change: its position, and a checksum that only has to tell
+    apart the few changes at that position. Streaming `dropDuplicates` has no map-side step, so each
+    task first thins out its own copies; otherwise a connector that is stuck resending one change
+    would send its whole output to a single task.
     """
+    state_key = ["_position", "_checksum"]
 
     def without_copies(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
         for batch in batches:
-            codes = batch["digest"].dictionary_encode().indices
-            _, first_rows = numpy.unique(codes, return_index=True)
-            yield batch.take(first_rows)
+            is_copy = batch.select(state_key).to_pandas().duplicated().to_numpy()
+            yield batch.filter(~is_copy)
 
-    digested = stream.select(fingerprint(*identity).alias("digest"), *keep)
-    thinned = digested.mapInArrow(without_copies, digested.schema)
-    return thinned.dropDuplicates(["digest"]).drop("digest")
+    keyed = stream.select("lsn", checksum(identity), *keep).toDF(*state_key, *keep)
+    return keyed.mapInArrow(without_copies, keyed.schema).dropDuplicates(state_key).select(*keep)
 
 
 class ExactlyOnceLog(StreamJob):

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelhouse.changes import replay
 from reelhouse.functions.amounts import money, or_zero
 from reelhouse.functions.times import month_start
-from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import cached
 from reelhouse.schema import (
     BIGINT,
@@ -24,15 +23,14 @@ from reelhouse.schema import (
     extended,
 )
 from reelhouse.sources.feed import is_delete, of_tables
-from reelhouse.storage.tables import IncrementalTable, read_or_empty
+from reelhouse.storage.tables import IncrementalTable, read_or_empty, write_once
 from reelhouse.streaming.job import StreamJob, summed_by
 
 
-def _deciding_changes(spark: SparkSession, path: str, spec: TableSpec) -> IncrementalTable:
+def _row_states(spark: SparkSession, path: str, spec: TableSpec) -> IncrementalTable:
     """The highest change of each row. Deletes stay, or a late update would revive their rows."""
     schema = extended(spec.source_schema, op=TEXT, lsn=BIGINT, extracted_at=TIMESTAMP)
-    deciding = partial(last_per_key, key=spec.key, order=replay.precedence())
-    return IncrementalTable(spark, path, schema, deciding)
+    return IncrementalTable(spark, path, schema, partial(replay.deciding_changes, key=spec.key))
 
 
 class Replica(StreamJob):
@@ -41,7 +39,7 @@ class Replica(StreamJob):
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         super().__init__(spark, path)
         self._spec = spec
-        self._rows = _deciding_changes(spark, f"{path}/rows", spec)
+        self._rows = _row_states(spark, f"{path}/rows", spec)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         return of_tables(feed, self._spec.name).writeStream.foreachBatch(self.apply)
@@ -50,7 +48,8 @@ class Replica(StreamJob):
         """Upsert and delete one batch of feed rows. Applying it again changes nothing."""
         with cached(replay.decode_changes(batch, self._spec)) as decoded:
             set_aside = replay.unusable_changes(decoded, self._spec)
-            set_aside.write.mode("overwrite").parquet(f"{self._path}/unreadable/batch={batch_id}")
+            if set_aside.count():
+                write_once(set_aside, f"{self._path}/unreadable/batch={batch_id}")
             changes = replay.usable_changes(decoded, self._spec)
             self._rows.add(replay.last_changes(changes, self._spec), batch_id)
 
@@ -74,7 +73,7 @@ class LiveMonthlyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._by_month = summed_by(["revenue_month"])
-        self._orders = _deciding_changes(spark, f"{path}/orders", self._ORDERS)
+        self._orders = _row_states(spark, f"{path}/orders", self._ORDERS)
         self._totals = IncrementalTable(
             spark,
             f"{path}/totals",
@@ -94,7 +93,7 @@ class LiveMonthlyRevenue(StreamJob):
             self._orders.add(latest, batch_id)
             before = self._orders.read(batch_id - 1, only=latest.select("order_id"))
             known = before.unionByName(latest.select(before.columns))
-            after = last_per_key(known, ["order_id"], replay.precedence())
+            after = replay.deciding_changes(known, self._ORDERS.key)
             entries = self._contributions(before, -1).unionByName(self._contributions(after, 1))
             self._totals.add(self._by_month(entries), batch_id)
 
@@ -103,9 +102,9 @@ class LiveMonthlyRevenue(StreamJob):
 
     @staticmethod
     def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.where(~is_delete() & (F.col("payment_status") == PAID)).select(
-            month_start(F.col("order_time")).alias("revenue_month"),
-            F.lit(sign).cast(BIGINT).alias("paid_orders"),
-            money(sign * or_zero("total_price")).alias("total_revenue"),
-            (sign * or_zero("number_of_tickets").cast(BIGINT)).alias("total_tickets_sold"),
+        paid = orders.where(~is_delete() & (F.col("payment_status") == PAID))
+        return paid.groupBy(month_start(F.col("order_time")).alias("revenue_month")).agg(
+            (sign * F.count("*")).alias("paid_orders"),
+            money(sign * or_zero(F.sum("total_price"))).alias("total_revenue"),
+            (sign * or_zero(F.sum("number_of_tickets"))).alias("total_tickets_sold"),
         )

@@ -19,12 +19,12 @@ from reelhouse.marts.expected import TOP_FILMS_SQL
 from reelhouse.plans.refresh import full_refresh
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schema import ACTORS, CHANGE_FEED_SCHEMA, FILMS
-from reelhouse.sources.base import MissingColumnsError
+from reelhouse.sources.base import IncompleteTableError, MissingColumnsError
 from reelhouse.sources.csv_files import write_csv
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.storage.tables import AtomicTable
 from reelhouse.streaming.change_log import ChangeLog
-from tests.support import assert_matches_sql, change, rows_of, write_table, write_tables
+from tests.support import assert_matches_sql, change, failing, rows_of, write_table, write_tables
 
 FILM = {"film_id": 1, "title": "First", "user_rating": 4}
 SHOWTIME = {"showtime_id": 1, "film_id": 1}
@@ -163,6 +163,16 @@ def test_a_refresh_replaces_nothing_unless_every_source_table_is_sound(spark, ti
     assert target["films"].count() == 1
 
 
+def test_a_stopped_refresh_is_not_mistaken_for_an_empty_table(spark, tiny, tmp_path):
+    source, target = ParquetFolder(spark, tiny), ParquetFolder(spark, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        target.overwrite("films", failing(source["films"]))
+    with pytest.raises(IncompleteTableError, match="films"):
+        target.tables("films")
+    full_refresh(source, target, [FILMS], None)
+    assert rows_of(target["films"]) == rows_of(source["films"])
+
+
 def test_marts_are_rebuilt_for_a_chosen_title(spark, run, tmp_path):
     run(f"rebuild-marts --snapshots {export(tmp_path)} --target {tmp_path}/marts --title First")
     assert MartStore(spark, f"{tmp_path}/marts").read("specific_movie").count() == 1
@@ -190,6 +200,15 @@ def test_the_scorecard_compares_with_a_live_source(run, empty, tmp_path, capsys)
     assert "|films|fail|pass|pass|pass|" in shown and "|row_count|4|1|" in shown
 
 
+def test_a_model_is_trained_up_to_a_chosen_time(spark, run, tiny, tmp_path):
+    options = f"--tables {tiny} --as-of 2020-01-01 --output {tmp_path}/out"
+    run(f"report showtime_demand_forecast {options}")
+    showtimes = ParquetFolder(spark, tiny)["showtimes"].select("showtime_id").distinct()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == showtimes.count()
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        run(f"report top_films {options}")
+
+
 def test_reports_are_listed_and_written(spark, run, tiny, tmp_path, capsys):
     assert run("list") == 0
     assert "top_films " in capsys.readouterr().out

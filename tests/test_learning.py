@@ -233,6 +233,16 @@ def test_planted_incidents_are_the_only_alerts(spark, tmp_path):
     ]
 
 
+def test_rows_in_clumps_and_a_stray_timestamp_raise_no_alert(spark, tmp_path):
+    hours = np.arange(120 * 24)
+    casts = np.random.default_rng(5).poisson(0.03, len(hours))
+    credit = change("film_actors", 1, "insert", film_id=1, actor_id=1)
+    feed = [{**credit, "extracted_at": at(60 * int(hour))} for hour in hours.repeat(8 * casts)]
+    feed.append({**change("cinemas", 1, "insert", cinema_id=1), "extracted_at": datetime(1, 1, 1)})
+    alerts = queries.change_volume_anomalies(spark, write_tables(tmp_path, change_feed=feed))
+    assert rows_of(alerts) == []
+
+
 def test_every_long_outage_of_the_feed_raises_a_silence(spark, medium):
     gaps = """
         SELECT lag(extracted_at) OVER (ORDER BY extracted_at) AS stopped, extracted_at

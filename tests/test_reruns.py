@@ -10,7 +10,6 @@ from reelhouse.changes.queries import COMPACTION_HORIZON
 from reelhouse.loading import inserts
 from reelhouse.loading.expected import LOAD_ORDER_UPLOADS_SQL
 from reelhouse.loading.uploads import OrderBook
-from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import literal_rows
 from reelhouse.schema import ACTORS, TABLES, TICKET_ORDERS
 from reelhouse.sources.feed import of_tables
@@ -82,7 +81,7 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, awkward, tmp_path, m
 
 def test_compaction_keeps_the_state_and_is_stable_in_place(spark, awkward, tmp_path):
     def deciding(log):
-        return rows_of(last_per_key(log, ["table_name", "row_key"], replay.precedence()))
+        return rows_of(replay.deciding_changes(log, replay.ROW_IDENTITY))
 
     feed = of_tables(ParquetFolder(spark, awkward)["change_feed"], *TABLES)
     compacted = upkeep.compact_log(feed, COMPACTION_HORIZON, str(tmp_path))

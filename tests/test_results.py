@@ -9,6 +9,7 @@ import pytest
 
 from reelhouse.operators.sequences import HOT_GROUP_SETTING
 from reelhouse.reports import REPORTS
+from reelhouse.session import run_together
 from tests.support import assert_matches_sql, settings
 
 
@@ -28,14 +29,15 @@ def test_only_estimates_and_models_are_without_sql():
     assert modules == {"reelhouse.learning.queries"}
 
 
-@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_result_matches_sql(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    result = REPORTS[name](spark, folder)
-    assert_matches_sql(result, folder, EXPECTED[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("Cartesian", "NestedLoopJoin", "EvalPython") if step in plan]
+def test_result_matches_sql(spark, small, awkward, empty, name):
+    def check(folder: str) -> None:
+        result = REPORTS[name](spark, folder)
+        assert_matches_sql(result, folder, EXPECTED[name])
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in ("Cartesian", "NestedLoopJoin", "EvalPython") if step in plan]
+
+    run_together(spark, check, [small, awkward, empty])
 
 
 @pytest.mark.parametrize(

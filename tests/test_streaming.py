@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -188,6 +189,24 @@ def test_an_order_waits_for_its_listing_and_pairs_with_it_once(spark, inbox, hom
         assert rows_of(pairs) == [(1440, 9, 3, None, at(), at(1440))]
 
 
+def test_a_backdated_file_is_not_passed_over(spark, inbox, home, tmp_path):
+    log = ChangeLog(spark, home, [TICKET_ORDERS])
+    log.follow(inbox.deliver([order(2, "delete", 1)]), None).awaitTermination()
+    feed = inbox.deliver([order(1, "insert", 0)])
+    os.utime(tmp_path / "inbox/2.parquet", (1e9, 1e9))
+    log.follow(feed, None).awaitTermination()
+    assert rows_of(log.read("ticket_orders").select("lsn")) == [(1,), (2,)]
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state_store(spark, inbox, home):
+    job = redeliveries.ExactlyOnceLog(spark, home)
+    query = job.start(inbox.deliver([order(1, "insert", 0)] * 30_000), every=None)
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.read().count() == 1
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, inbox, home):
     before = spark.conf.getAll
     job = monitors.ChangeVolume(spark, home)
