@@ -121,3 +121,17 @@ FROM aged
 JOIN (SELECT DISTINCT film_id, category_name FROM {latest("film_category")}) USING (film_id)
 WHERE category_name IS NOT NULL GROUP BY ALL
 """
+
+# The exact numbers that the audience sketches estimate.
+_BUYERS = f"""(SELECT *, {month_of("order_time")} AS order_month
+    FROM {PAID_ORDERS} JOIN showtimes USING (showtime_id) WHERE customer_id IS NOT NULL)"""
+
+FILM_AUDIENCE_SQL = f"""
+SELECT film_id, count(DISTINCT customer_id) FROM {_BUYERS} WHERE film_id IS NOT NULL GROUP BY ALL
+"""
+
+CINEMA_AUDIENCE_SQL = f"""
+SELECT cinema_id, order_month, count(DISTINCT customer_id) FROM {_BUYERS}
+WHERE cinema_id IS NOT NULL AND order_month IS NOT NULL
+GROUP BY CUBE (cinema_id, order_month) HAVING count(*) > 0
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ def route_changes(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     return of_tables(decoded, spec.name).select(_log_schema(spec).names)
 
 
+class LogProgress(NamedTuple):
+    """What one run added to a table's log, and where the log stands after it."""
+
+    table_name: str
+    appended_rows: int
+    log_rows: int
+    last_lsn: int | None
+
+
 class ChangeLog:
     """One typed log per table, with a row for every delivery: nothing is merged or removed.
 
@@ -101,6 +111,15 @@ class ChangeLog:
         writer = changes.writeStream.foreachBatch(self.append)
         return launch(self._spark, writer, f"{self._path}/positions/{position}", every)
 
+    def catch_up(self, feed: DataFrame) -> list[LogProgress]:
+        """Append what is waiting, stop, and measure each stored log."""
+        before = self._sizes()
+        self.follow(feed, every=None).awaitTermination()
+        return [
+            LogProgress(table, rows - before[table][0], rows, last_lsn)
+            for table, (rows, last_lsn) in self._sizes().items()
+        ]
+
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Log one micro-batch, reading and decoding it once however many tables it feeds."""
         decoded = decode_tables(batch, list(self._tables.values())).drop("source_db", "payload")
@@ -125,6 +144,14 @@ class ChangeLog:
         common = {table: self.read(table).select(*_DELIVERY_COLUMNS) for table in self._tables}
         return stack(common, "table_name")
 
+    def _sizes(self) -> dict[str, tuple[int, int | None]]:
+        """Per table, the rows of its log and their greatest `lsn`."""
+        sizes = dict.fromkeys(self._tables, (0, None))
+        if self.exists():
+            logged = self.deliveries().groupBy("table_name").agg(F.count("*"), F.max("lsn"))
+            sizes.update({table: (rows, lsn) for table, rows, lsn in logged.collect()})
+        return sizes
+
     def _start_position(self, table: str) -> AtomicTable:
         return AtomicTable(self._spark, f"{self._path}/starts/{table}", struct_of(lsn=BIGINT))
 

@@ -7,24 +7,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reelhouse.analytics.expected import CINEMA_AUDIENCE_SQL, FILM_AUDIENCE_SQL
 from reelhouse.analytics.queries import approx_audience_rollup, approx_film_audience
 from reelhouse.changes.monitoring import LAG_QUANTILES
 from reelhouse.changes.queries import approx_lag_quantiles
 from reelhouse.quality.queries import WATCHED_KEYS, approx_hot_keys
-from reelhouse.sql_fragments import PAID_ORDERS, month_of
 from tests.support import read_table, rows_of, run_sql
 
-BUYERS = f"""(SELECT *, {month_of("order_time")} AS order_month
-    FROM {PAID_ORDERS} JOIN showtimes USING (showtime_id) WHERE customer_id IS NOT NULL)"""
-FILM_AUDIENCE = f"""
-SELECT film_id, count(DISTINCT customer_id) FROM {BUYERS} WHERE film_id IS NOT NULL GROUP BY ALL
-"""
-CINEMA_AUDIENCE = f"""
-SELECT cinema_id, order_month, count(DISTINCT customer_id) FROM {BUYERS}
-WHERE cinema_id IS NOT NULL AND order_month IS NOT NULL
-GROUP BY CUBE (cinema_id, order_month) HAVING count(*) > 0
-"""
-
 
 @pytest.fixture(params=["medium", "awkward", "empty"])
 def folder(request) -> str:
@@ -33,7 +22,7 @@ def folder(request) -> str:
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(approx_film_audience, FILM_AUDIENCE), (approx_audience_rollup, CINEMA_AUDIENCE)],
+    [(approx_film_audience, FILM_AUDIENCE_SQL), (approx_audience_rollup, CINEMA_AUDIENCE_SQL)],
     ids=["film", "rollup"],
 )
 def test_audience_estimates(spark, folder, query, sql):

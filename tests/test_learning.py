@@ -10,8 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelhouse.learning import queries
-from reelhouse.sql_fragments import LATEST_PAID_ORDERS, latest
+from reelhouse.learning import expected, queries
 from tests import awkward_tables
 from tests.support import at, change, rows_of, run_sql, write_tables
 
@@ -25,37 +24,6 @@ MODELS = [
     queries.change_volume_anomalies,
 ]
 
-RECENT_ORDERS = f"""
-SELECT order_id, payment_status FROM {latest("ticket_orders")} WHERE order_time >= '2025-10-01'
-"""
-PAST_BUYERS = f"""
-SELECT customer_id, count(*) FILTER (order_time < '2025-09-01') AS past_orders,
-    count(*) FILTER (order_time >= '2025-09-01' AND order_time < '2025-12-01') = 0 AS lapsed
-FROM {LATEST_PAID_ORDERS} WHERE customer_id IS NOT NULL GROUP BY ALL HAVING past_orders > 0
-"""
-ATTENDANCE = f"""
-SELECT showtime_id, show_time, coalesce(sum(number_of_tickets), 0)::DOUBLE AS sold
-FROM {latest("showtimes")} LEFT JOIN {LATEST_PAID_ORDERS} USING (showtime_id) GROUP BY ALL
-"""
-RATINGS = f"""
-SELECT film_id, CASE WHEN user_rating BETWEEN 1 AND 5 THEN user_rating::DOUBLE END AS stars,
-    coalesce(stars IS NOT NULL AND created_at < '2025-09-01', false) AS known
-FROM {latest("films")}
-"""
-BUYERS = f"""
-SELECT customer_id, max(max(order_time)::DATE) OVER () - max(order_time)::DATE AS recency_days,
-    count(*) AS paid_orders, sum(total_price) AS total_spent
-FROM {LATEST_PAID_ORDERS} WHERE customer_id IS NOT NULL AND order_time IS NOT NULL
-GROUP BY customer_id
-"""
-VIEWINGS = f"""
-SELECT customer_id, film_id, count(*) OVER own >= 3
-    AND row_number() OVER (own ORDER BY min(order_time) DESC, film_id DESC) = 1 AS held_out
-FROM {LATEST_PAID_ORDERS} JOIN {latest("showtimes")} USING (showtime_id)
-WHERE customer_id IS NOT NULL AND film_id IS NOT NULL AND order_time IS NOT NULL
-GROUP BY customer_id, film_id WINDOW own AS (PARTITION BY customer_id)
-"""
-
 
 def truth_of(folder: str, sql: str) -> pd.DataFrame:
     return run_sql(folder, sql).to_pandas()
@@ -80,20 +48,22 @@ def error_against_constant(estimates: pd.Series, truth: pd.Series, constant: flo
 
 
 def test_cancelled_orders_get_higher_risks(spark, medium):
-    orders = with_truth(queries.cancellation_risk(spark, medium), truth_of(medium, RECENT_ORDERS))
+    truth = truth_of(medium, expected.RECENT_ORDERS_SQL)
+    orders = with_truth(queries.cancellation_risk(spark, medium), truth)
     assert orders.risk.between(0, 1).all()
     decided = orders[orders.payment_status.isin(["PAID", "CANCELLED"])]
     assert area_under_curve(decided.risk, decided.payment_status == "CANCELLED") > 0.7
 
 
 def test_lapsing_customers_get_higher_risks(spark, medium):
-    buyers = with_truth(queries.customer_lapse_risk(spark, medium), truth_of(medium, PAST_BUYERS))
+    truth = truth_of(medium, expected.PAST_BUYERS_SQL)
+    buyers = with_truth(queries.customer_lapse_risk(spark, medium), truth)
     assert buyers.risk.between(0, 1).all()
     assert area_under_curve(buyers.risk, buyers.lapsed) > 0.7
 
 
 def test_demand_forecast_beats_the_mean(spark, medium):
-    truth = truth_of(medium, ATTENDANCE)
+    truth = truth_of(medium, expected.ATTENDANCE_SQL)
     past = truth.show_time < "2025-10-01"
     coming = with_truth(queries.showtime_demand_forecast(spark, medium), truth[~past])
     assert coming.predicted_tickets.between(0, 1000).all()
@@ -103,7 +73,7 @@ def test_demand_forecast_beats_the_mean(spark, medium):
 
 
 def test_rating_estimates_beat_the_mean(spark, medium):
-    truth = truth_of(medium, RATINGS)
+    truth = truth_of(medium, expected.RATINGS_SQL)
     films = with_truth(queries.film_rating_estimates(spark, medium), truth[~truth.known])
     assert films.estimated_rating.between(1, 5).all()
     usual = truth.stars[truth.known].mean()
@@ -113,7 +83,8 @@ def test_rating_estimates_beat_the_mean(spark, medium):
 @pytest.mark.parametrize("dataset", ["small", "medium"])
 def test_segments_explain_most_of_the_variance(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    buyers = with_truth(queries.customer_segments(spark, folder), truth_of(folder, BUYERS))
+    truth = truth_of(folder, expected.BUYER_MEASURES_SQL)
+    buyers = with_truth(queries.customer_segments(spark, folder), truth)
     points = np.log1p(buyers[["recency_days", "paid_orders", "total_spent"]].astype(float).clip(0))
     points = (points - points.mean()) / points.std(ddof=0)
     by_segment = points.groupby(buyers.segment)
@@ -125,7 +96,7 @@ def test_segments_explain_most_of_the_variance(spark, request, dataset):
 def recommendation_hits(spark, folder: str) -> tuple[int, int]:
     """Check the form of every list, and count its hits and those of a list of the most seen."""
     seen, held_out = defaultdict(set), {}
-    for customer, film, is_held_out in rows_of(run_sql(folder, VIEWINGS)):
+    for customer, film, is_held_out in rows_of(run_sql(folder, expected.VIEWINGS_SQL)):
         if is_held_out:
             held_out[customer] = film
         else:
