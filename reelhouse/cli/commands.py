@@ -20,7 +20,7 @@ from reelhouse.plans.change_sync import start_change_sync
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.quality import quarantine
 from reelhouse.quality import scorecard as scorecards
-from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
+from reelhouse.quality.gate import GateVerdict
 from reelhouse.quality.reconcile import table_counts
 from reelhouse.reports import REPORTS
 from reelhouse.schema import DATABASES, TABLES
@@ -91,16 +91,20 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _conclude(warehouse: Warehouse, verdict: GateVerdict) -> int:
+    """Record and show a verdict, and turn it into an exit status."""
+    warehouse.record(verdict, checked_at=opt.timestamp("now"))
+    _deliver(refresh.run_report(warehouse.spark, verdict))
+    for table, check, violations in verdict.failures:
+        print(f"{table} failed {check}: {violations} violations", file=sys.stderr)
+    return 0 if verdict.passed else BLOCKED_BY_GATE
+
+
 @_command(
     opt.store("--film-db"),
     opt.store("--ticket-db"),
-    opt.required("--log", "the target of change-sync, or the change feed itself"),
     opt.TARGET,
-    opt.option(
-        "--replay-log",
-        "reconcile with the replayed log; needed for sources that update or delete rows",
-        action="store_true",
-    ),
+    *opt.GATE,
     opt.RUN_TIME,
     opt.CONNECTIONS,
     opt.TITLE,
@@ -109,13 +113,15 @@ def hourly_refresh(spark: SparkSession, args: Namespace) -> int:
     """Land both databases, run the gate, and publish the marts if it passes."""
     sources = {database: _store(spark, args, getattr(args, database)) for database in DATABASES}
     warehouse = Warehouse(spark, args.target, args.title)
-    gate = REPLAYING_GATE if args.replay_log else INSERT_ONLY_GATE
-    verdict = refresh.hourly_refresh(sources, args.log, warehouse, args.run_time, gate)
-    warehouse.record(verdict, checked_at=opt.timestamp("now"))
-    _deliver(refresh.run_report(spark, verdict))
-    for table, check, violations in verdict.failures:
-        print(f"{table} failed {check}: {violations} violations", file=sys.stderr)
-    return 0 if verdict.passed else BLOCKED_BY_GATE
+    verdict = refresh.hourly_refresh(sources, args.log, warehouse, args.run_time, args.gate)
+    return _conclude(warehouse, verdict)
+
+
+@_command(opt.WAREHOUSE, *opt.GATE, opt.TITLE)
+def publish(spark: SparkSession, args: Namespace) -> int:
+    """Run the gate on the snapshots that have already landed, and publish if it passes."""
+    warehouse = Warehouse(spark, args.warehouse, args.title)
+    return _conclude(warehouse, refresh.publish_landed(warehouse, args.log, args.gate))
 
 
 @_command(

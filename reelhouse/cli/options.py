@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 from reelhouse.marts.build import FEATURED_TITLE
+from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
 from reelhouse.schema import TABLES
 from reelhouse.streaming.job import EVERY_MINUTE
 
@@ -46,6 +47,17 @@ RUN_TIME = option(
     "extraction time to stamp, or 'now'; leave out if the source rows carry extracted_at",
     type=timestamp,
 )
+GATE = (
+    required("--log", "the target of change-sync, or the change feed itself"),
+    option(
+        "--replay-log",
+        "reconcile with the replayed log; needed for sources that update or delete rows",
+        dest="gate",
+        action="store_const",
+        const=REPLAYING_GATE,
+        default=INSERT_ONLY_GATE,
+    ),
+)
 TRIGGER = (
     option("--every", "interval between batches", default=EVERY_MINUTE),
     option("--once", "catch up, then stop", dest="every", action="store_const", const=None),

@@ -88,10 +88,14 @@ def gated_publish(
     return verdict
 
 
-def read_deliveries(spark: SparkSession, log: str) -> DataFrame:
-    """What the gate reconciles with: the logs of the minutely sync, or else a raw change feed."""
-    typed = ChangeLog(spark, log)
-    return typed.deliveries() if typed.exists() else read_feed(spark, log)
+def publish_landed(warehouse: Warehouse, log: str, gate: Gate = INSERT_ONLY_GATE) -> GateVerdict:
+    """Publish a warehouse's snapshots behind the gate.
+
+    `log` is the target of the minutely sync, or else a raw change feed.
+    """
+    typed = ChangeLog(warehouse.spark, log)
+    deliveries = typed.deliveries() if typed.exists() else read_feed(warehouse.spark, log)
+    return gated_publish(warehouse.landing.snapshots(), deliveries, warehouse.marts, gate)
 
 
 def hourly_refresh(
@@ -110,8 +114,7 @@ def hourly_refresh(
         full_refresh(sources[database], target.landing, TABLES_OF[database], run_time)
 
     run_together(target.spark, land, DATABASES)
-    deliveries = read_deliveries(target.spark, log)
-    return gated_publish(target.landing.snapshots(), deliveries, target.marts, gate)
+    return publish_landed(target, log, gate)
 
 
 def run_report(spark: SparkSession, verdict: GateVerdict) -> DataFrame:

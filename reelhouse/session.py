@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build of the marts has more stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars of its own, and a class loader per session slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than many of the small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,13 +34,16 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings. No result depends on them, only speed."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage is expected to have."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(partitions), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def run_together(

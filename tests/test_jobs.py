@@ -68,12 +68,13 @@ def test_the_two_jobs_publish_good_loads_and_block_others(spark, run, tmp_path,
     assert "ticket_orders failed row_count: 1" in capsys.readouterr().err
     assert published() == [(1, "First", Decimal(10), 2)]
 
+    assert run(f"publish --warehouse {tmp_path}/warehouse --log {tmp_path}/feed") == BLOCKED_BY_GATE
     assert sync_and_refresh(20, "--replay-log") == 0
     assert published() == [(1, "First", Decimal(20), 2)]
 
     history = Warehouse(spark, f"{tmp_path}/warehouse").gate_history()
     verdicts = rows_of(history.select("checked_at", "gate_passed").distinct())
-    assert [passed for _, passed in verdicts] == [True, False, True]
+    assert [passed for _, passed in verdicts] == [True, False, False, True]
 
     run(f"export-marts --warehouse {tmp_path}/warehouse --target {tmp_path}/served")
     assert len(list((tmp_path / "served").iterdir())) == len(MARTS)
