@@ -132,7 +132,8 @@ def publish(spark: SparkSession, args: Namespace) -> int:
 )
 def change_sync(spark: SparkSession, args: Namespace) -> None:
     """Append the change feed to one typed log per table."""
-    finish(start_change_sync(spark, args.feed, args.target, args.every, args.databases))
+    streams = start_change_sync(spark, args.feed, args.target, args.every, args.databases)
+    finish(streams, fail_fast=args.every is not None)
 
 
 @_command(opt.SNAPSHOTS, opt.FEED, opt.TARGET, opt.TABLE_LIST)

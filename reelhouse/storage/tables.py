@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions. Each write therefore goes to a folder that no reader is using
 and takes effect when an empty marker file appears in it. The folders are reused in turn, so the
-space taken stays bounded. A table has one writer at a time.
+space taken stays bounded; a reader can go on through the next write, but not the one after it. A
+table has one writer at a time.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -49,14 +50,22 @@ def launch(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def finish(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for streams to end. A failure is raised only when the others have ended too."""
-    failures = []
-    for query in queries:
+def finish(queries: Iterable[StreamingQuery], fail_fast: bool = False) -> None:
+    """Wait for streams to end, and then raise the first failure among them.
+
+    Streams that never end would hide a failed one for good. With `fail_fast` they are stopped, so
+    that whatever supervises the job notices and starts it again.
+    """
+    running, failures = deque(queries), []
+    while running and not (fail_fast and failures):
+        query = running.popleft()
         try:
-            query.awaitTermination()
+            if not query.awaitTermination(timeout=1):
+                running.append(query)
         except StreamingQueryException as failure:
             failures.append(failure)
+    for query in running:
+        query.stop()
     if failures:
         raise failures[0]
 

@@ -136,6 +136,10 @@ def test_one_database_syncs_while_the_other_fails(spark, run, tmp_path):
     log = ChangeLog(spark, f"{tmp_path}/logs")
     assert rows_of(log.read("films").select("title", "user_rating")) == [("First", Decimal(4))]
 
+    with pytest.raises(StreamingQueryException):
+        run(command.removesuffix("--once"))
+    assert not spark.streams.active
+
     obstacle.unlink()
     run(command)
     logged = [("films", 1), ("showtimes", 1), ("ticket_orders", 2)]
