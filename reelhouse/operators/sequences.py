@@ -24,7 +24,6 @@ from reelhouse.session import parallelism
 HOT_GROUP_SETTING = "spark.reelhouse.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
-_PROBES_PER_HOT_GROUP = 200
 _SLICE = "_slice"
 _POSITION = "_position"
 _UNSLICED = -1
@@ -106,14 +105,11 @@ def as_number(rows: DataFrame, column: str) -> Column:
 
 
 def _largest_groups(rows: DataFrame, group: Column, limit: int) -> list[int]:
-    """The values of `group` that seem to have more than `limit` rows, at most one per task.
+    """The values of `group` with more than `limit` rows, but no more of them than there are tasks.
 
-    Each of the others is then no larger than a task's fair share. Sizes are estimated, as they are
-    for Spark's range partitioning: they decide where rows are processed, and never a result.
+    Any other group is then either small, or no larger than one task's fair share.
     """
-    fraction = min(_PROBES_PER_HOT_GROUP / limit, 1.0)
-    probes = rows.select(group.alias("group")).sample(fraction, seed=0)
-    sizes = probes.groupBy("group").count().where(F.col("count") > limit * fraction)
+    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
     largest = sizes.orderBy(F.desc("count")).take(parallelism(rows.sparkSession))
     return [size.group for size in largest]
 

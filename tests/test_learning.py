@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from reelhouse.learning import expected, queries
-from tests import awkward_tables
+from tests import awkward_tables, planted_tables
 from tests.support import at, change, rows_of, run_sql, write_tables
 
 MODELS = [
@@ -25,6 +25,16 @@ MODELS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables.generate(seed=1))
+
+
+@pytest.fixture(params=["planted", "medium"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def truth_of(folder: str, sql: str) -> pd.DataFrame:
     return run_sql(folder, sql).to_pandas()
 
@@ -47,40 +57,40 @@ def error_against_constant(estimates: pd.Series, truth: pd.Series, constant: flo
     return ((estimates - truth) ** 2).mean() / ((constant - truth) ** 2).mean()
 
 
-def test_cancelled_orders_get_higher_risks(spark, medium):
-    truth = truth_of(medium, expected.RECENT_ORDERS_SQL)
-    orders = with_truth(queries.cancellation_risk(spark, medium), truth)
+def test_cancelled_orders_get_higher_risks(spark, folder):
+    truth = truth_of(folder, expected.RECENT_ORDERS_SQL)
+    orders = with_truth(queries.cancellation_risk(spark, folder), truth)
     assert orders.risk.between(0, 1).all()
     decided = orders[orders.payment_status.isin(["PAID", "CANCELLED"])]
     assert area_under_curve(decided.risk, decided.payment_status == "CANCELLED") > 0.7
 
 
-def test_lapsing_customers_get_higher_risks(spark, medium):
-    truth = truth_of(medium, expected.PAST_BUYERS_SQL)
-    buyers = with_truth(queries.customer_lapse_risk(spark, medium), truth)
+def test_lapsing_customers_get_higher_risks(spark, folder):
+    truth = truth_of(folder, expected.PAST_BUYERS_SQL)
+    buyers = with_truth(queries.customer_lapse_risk(spark, folder), truth)
     assert buyers.risk.between(0, 1).all()
     assert area_under_curve(buyers.risk, buyers.lapsed) > 0.7
 
 
-def test_demand_forecast_beats_the_mean(spark, medium):
-    truth = truth_of(medium, expected.ATTENDANCE_SQL)
+def test_demand_forecast_beats_the_mean(spark, folder):
+    truth = truth_of(folder, expected.ATTENDANCE_SQL)
     past = truth.show_time < "2025-10-01"
-    coming = with_truth(queries.showtime_demand_forecast(spark, medium), truth[~past])
+    coming = with_truth(queries.showtime_demand_forecast(spark, folder), truth[~past])
     assert coming.predicted_tickets.between(0, 1000).all()
     played = coming[coming.show_time < "2025-12-01"]
     usual = truth.sold[past].mean()
     assert error_against_constant(played.predicted_tickets, played.sold, usual) < 0.9
 
 
-def test_rating_estimates_beat_the_mean(spark, medium):
-    truth = truth_of(medium, expected.RATINGS_SQL)
-    films = with_truth(queries.film_rating_estimates(spark, medium), truth[~truth.known])
+def test_rating_estimates_beat_the_mean(spark, folder):
+    truth = truth_of(folder, expected.RATINGS_SQL)
+    films = with_truth(queries.film_rating_estimates(spark, folder), truth[~truth.known])
     assert films.estimated_rating.between(1, 5).all()
     usual = truth.stars[truth.known].mean()
     assert error_against_constant(films.estimated_rating, films.stars, usual) < 0.8
 
 
-@pytest.mark.parametrize("dataset", ["small", "medium"])
+@pytest.mark.parametrize("dataset", ["small", "medium", "planted"])
 def test_segments_explain_most_of_the_variance(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     truth = truth_of(folder, expected.BUYER_MEASURES_SQL)
@@ -119,8 +129,8 @@ def recommendation_hits(spark, folder: str) -> tuple[int, int]:
     return hits, baseline
 
 
-def test_recommendations_beat_popularity(spark, medium):
-    hits, baseline = recommendation_hits(spark, medium)
+def test_recommendations_beat_popularity(spark, folder):
+    hits, baseline = recommendation_hits(spark, folder)
     assert hits > 2 * baseline
 
 
