@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,5 +57,7 @@ def run_together(
     items = list(items)
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inherit_job_group(action), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inherit_job_group(action), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}

@@ -24,6 +24,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The one full spelling of a path, with its scheme."""
     file_system, located = locate(spark, path)

@@ -6,12 +6,15 @@ the optimizer its true size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -19,8 +22,9 @@ from reelhouse.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that this process has made, oldest first.
-_own_folders: list[str] = []
+# The folders made inside the innermost `temporary_scratch` block of this thread.
+_block_folders: ContextVar[list[str]] = ContextVar("scratch folders")
+_spilled: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -33,7 +37,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return _single_machine_folder().name
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
@@ -42,23 +46,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used, under a folder named for this application."""
     application = spark.sparkContext.applicationId
     folder = f"{_shared_folder(spark)}/reelhouse-{application}/{label}-{uuid4().hex}"
-    _own_folders.append(folder)
+    _block_folders.get([]).append(folder)
     return folder
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, located = files.locate(spark, folder)
+    file_system.delete(located, True)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this process makes during the block, when the block ends.
+    """Remove the scratch folders that the block makes, and no other thread's, when it ends.
 
     Results are read lazily from those folders, so write or collect them inside the block.
     """
-    older = len(_own_folders)
+    folders: list[str] = []
+    token = _block_folders.set(folders)
     try:
         yield
     finally:
-        while len(_own_folders) > older:
-            file_system, folder = files.locate(spark, _own_folders.pop())
-            file_system.delete(folder, True)
+        _block_folders.reset(token)
+        for folder in folders:
+            _remove_own(spark, folder)
 
 
 def spill(rows: DataFrame) -> DataFrame:
@@ -66,10 +76,19 @@ def spill(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _spilled[stored] = folder
+    return stored
 
 
-def spill_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def spill_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `spill`, also returning whole-table aggregates by name."""
     stored = spill(rows)
     return stored, dict(zip(measures, stored.agg(*measures.values()).first()))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `spill` returned, once nothing reads them. Others are left alone."""
+    for table in tables:
+        if folder := _spilled.pop(table, None):
+            _remove_own(table.sparkSession, folder)
