@@ -68,12 +68,7 @@ class TextNetwork:
         words = split_words(texts, ALPHANUMERIC)
         rows = _table_rows(words.vocabulary, self.settings.buckets)
         vectors = self.embed(rows, self.ratios[rows]).take(words.codes, axis=0)
-        line, bounds, _ = self.line_up(vectors, words.counts)
-        pooled = [
-            np.maximum.reduceat(self.convolve(line, bank), bounds[:-1], axis=1)
-            for bank in self.filters
-        ]
-        return self.classify(np.vstack(pooled).T)[1]
+        return self.classify(self.pool(vectors, words.counts))[1]
 
     def embed(self, rows: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         learned = sum(self.embeddings.take(column, axis=0) for column in rows.T)
@@ -98,6 +93,12 @@ class TextNetwork:
             responses += bank[shift] @ line[shift : shift + positions].T
         return responses
 
+    def pool(self, vectors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per text and filter, the filter's strongest response."""
+        line, bounds, _ = self.line_up(vectors, counts)
+        responses = (self.convolve(line, bank) for bank in self.filters)
+        return np.vstack([np.maximum.reduceat(each, bounds[:-1], axis=1) for each in responses]).T
+
     def classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the probabilities."""
         hidden = np.maximum(pooled + self.filter_bias, 0)
