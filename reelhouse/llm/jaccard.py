@@ -26,13 +26,18 @@ from reelhouse.llm.arrays import Batches, unpack
 from reelhouse.llm.components import connected_stars
 from reelhouse.llm.frames import broadcast_if_few, document_id
 from reelhouse.llm.shingles import Similarity, ranked_sets
-from reelhouse.operators.frames import literal_rows
+from reelhouse.operators.frames import literal_rows, union_all
 from reelhouse.operators.joins import lookup
 from reelhouse.storage.scratch import release, spill, spill_and_measure
 
 # Long posting lists are joined in tiles of about this many documents a side.
 TILE_ROWS = 2_000
 _SUFFIX_PARTS = 16
+_ENDS = ["low", "high"]
+
+# The open pairs per posting that are compared outright, and the factor by which a round of hubs
+# raises that allowance if it found links and if it found none.
+_FIRST_ALLOWANCE, _GROWTH, _GROWTH_IN_VAIN = 3, 2, 256
 
 
 def _digest() -> Column:
@@ -187,36 +192,37 @@ class JaccardJoin:
         """The components of all links, without verifying pairs that are already connected.
 
         A round compares each posting list with its hub only, then retires the hubs and the lists
-        that have become one component. That connects a group of near copies in linear time. Once
-        few pairs are left, or a round has found nothing, all remaining pairs are compared.
+        that have become one component. That connects a group of near copies in linear time. The
+        last round compares all pairs that are still open. It comes once they fit an allowance that
+        grows with every round, so the rounds are logarithmic in the length of the longest list.
         """
-        postings = self._postings()
-        stars = tried = literal_rows(postings.sparkSession, [], "low long, high long")
-        is_stuck = False
+        postings, allowance = self._postings(), _FIRST_ALLOWANCE
+        stars = literal_rows(postings.sparkSession, [], "low long, high long")
+        tried = [stars]
         while True:
-            lists = spill(_open_lists(postings))
-            is_last = is_stuck or self._few_pairs_left(lists)
-            if is_last:
+            lists, size = spill_and_measure(
+                _open_lists(postings),
+                postings=F.count("*"),
+                pairs=or_zero(F.sum(F.when(_is_outsider(), F.col("length").cast("double")))),
+            )
+            release(postings)
+            if is_last := size["pairs"] <= allowance * size["postings"]:
                 pairs = _outsider_pairs(lists, self._tile_rows)
             else:
                 pairs = _candidates(lists, "doc", "hub")
-            fresh = pairs.join(tried, ["low", "high"], "left_anti")
+            fresh = pairs.join(union_all(each.select(_ENDS) for each in tried), _ENDS, "left_anti")
             verdicts, found = spill_and_measure(self._verified(fresh), links=F.count("overlap"))
+            tried.append(verdicts)
             if found["links"]:
-                links = verdicts.where(F.col("overlap").isNotNull()).select("low", "high")
-                stars = connected_stars(stars.unionByName(links))
+                links = verdicts.dropna(subset="overlap").select(_ENDS)
+                previous, stars = stars, connected_stars(stars.unionByName(links))
+                release(previous)
             if is_last:
-                release(postings, lists)
+                release(lists, *tried)
                 return stars
-            tried, is_stuck = tried.unionByName(verdicts.select("low", "high")), not found["links"]
-            previous, postings = postings, spill(self._without_hubs(lists, stars))
-            release(previous, lists)
-
-    @staticmethod
-    def _few_pairs_left(lists: DataFrame) -> bool:
-        """Whether comparing all open pairs costs no more than a few further rounds would."""
-        pairs = F.sum(F.when(_is_outsider(), F.col("length")))
-        return lists.agg(or_zero(pairs) <= 3 * F.count("*")).first()[0]
+            postings = spill(self._without_hubs(lists, stars))
+            allowance *= _GROWTH if found["links"] else _GROWTH_IN_VAIN
+            release(lists)
 
     @staticmethod
     def _without_hubs(lists: DataFrame, stars: DataFrame) -> DataFrame:
@@ -240,7 +246,7 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         sets = self._sets.where(F.col("shared") > 0).select("doc_id", "size", "grams")
-        for end in ("low", "high"):
+        for end in _ENDS:
             pairs = lookup(pairs, sets.toDF(end, f"{end}_size", f"{end}_grams"), end)
         pairs = pairs.select("low", "high", "low_size", "high_size", "low_grams", "high_grams")
         schema = "low long, high long, low_size long, high_size long, overlap long"
