@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.frames import totals_before, unused_name
+from reelhouse.llm.frames import broadcast_if_few, totals_before, unused_name
 from reelhouse.session import run_together
 from reelhouse.storage.scratch import release, spill
 
@@ -104,7 +104,7 @@ def hilbert_shards(
     shard = F.expr(f"{middle} * {n_shards} DIV {2 * (total or 1)}").cast("int")
     placed = spill(ordered.withColumn("shard", shard).drop(share, copy, ahead))
     release(stored)
-    firsts = placed.groupBy("shard").agg(F.min(rank).alias(first))
+    firsts = broadcast_if_few(placed.groupBy("shard").agg(F.min(rank).alias(first)))
     slotted = placed.join(firsts, "shard").withColumn("slot", F.col(rank) - F.col(first))
     return slotted.drop(rank, first)
 

@@ -51,12 +51,18 @@ def _part_file(folder: str, part: int, kind: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def _created(folder: str, part: int, kind: str) -> Iterator[pa.NativeFile]:
-    """Write under a name of this attempt's own, so that a lost task leaves no half a part."""
+    """Write under a name of this attempt's own, so that a lost task leaves no half a part.
+
+    If an earlier attempt has completed the file, it has the same bytes and stays.
+    """
     store, path = _part_file(folder, part, kind)
     unfinished = f"{path}.{uuid4().hex}.unfinished"
     with store.open_output_stream(unfinished) as stream:
         yield stream
-    store.move(unfinished, path)
+    if store.get_file_info(path).is_file:
+        store.delete_file(unfinished)
+    else:
+        store.move(unfinished, path)
 
 
 class TokenPart:
@@ -115,12 +121,12 @@ def write_token_files(
 
     A part holds about `part_bytes` of text at most. A null or empty text becomes `end_id` alone.
     Repeated rows are all written, next to each other, and rows without a `doc_id` come first. An
-    empty table gives a corpus without parts. A folder that already holds a corpus is refused.
+    empty table gives a corpus without parts. A folder that is not empty is refused.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
-    if files.exists(spark, f"{folder}/manifest"):
-        raise FileExistsError(f"{folder} already holds token files")
+    if files.matching_names(spark, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty")
     files.make_folder(spark, folder)
 
     text_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
