@@ -7,7 +7,8 @@ The operators in `reelhouse.llm` say what happens to null, empty and repeated ro
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from reelhouse.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHTS, read_table
 from reelhouse.llm.token_files import read_token_files, write_token_files
 from reelhouse.llm.tokenizer import TokenizerFile
 from reelhouse.llm.toxicity import fit_toxicity
+from reelhouse.session import build_session
 from reelhouse.storage.scratch import scratch_folder, temporary_scratch
 
 
@@ -46,9 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix.of(docs, cycled_weights(docs, SOURCE_WEIGHTS)).rows()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Encode every row, copies included, and list each with its place in the files in `folder`."""
-    folder = scratch_folder(spark, "tokens")
+    folder = folder or scratch_folder(spark, "tokens")
     write_token_files(docs, folder, TokenizerFile.load(), END_OF_DOCUMENT_ID)
     return read_token_files(spark, folder).withColumn("folder", F.lit(folder))
 
@@ -62,13 +66,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder.
+
+    The token files go to the new folder `output`, by default in the shared folder too. Whatever
+    else a stage stores on its way is removed when it ends.
+    """
+    into_output = partial(write_tokens, folder=output or scratch_folder(spark, "tokens"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        # The token files are the product. Whatever else a stage stores on the way can go.
-        with nullcontext() if stage is write_tokens else temporary_scratch(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
+        with temporary_scratch(spark):
+            result = (into_output if stage is write_tokens else stage)(spark, docs, sf_dir)
+            result.write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with one <table>.parquet per table")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with temporary_scratch(spark):
+        encoded = run(spark, args.tables, args.output)
+        encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
