@@ -185,16 +185,22 @@ QUALIFY missing_op IS NOT NULL
 """
 
 SYNC_JOB_HEALTH_SQL = f"""
-SELECT deployment_id, job_id, run_time::DATE AS run_date, count(*) AS runs,
+WITH runs AS (
+    SELECT *, {seconds("run_time", "ended_at")} AS took, time_bucket(every, run_time) AS due_at
+    FROM sync_runs
+    JOIN (VALUES ('hourly_refresh', INTERVAL 1 HOUR, 3600),
+                 ('minutely_incremental', INTERVAL 1 MINUTE, 600))
+        AS schedule(job_id, every, time_limit) USING (job_id)
+), due AS (
+    SELECT deployment_id, job_id, unnest(generate_series(min(due_at), max(due_at), every)) AS due_at
+    FROM runs GROUP BY deployment_id, job_id, every
+)
+SELECT deployment_id, job_id, due_at::DATE AS run_date, count(run_id) AS runs,
     count(*) FILTER (state = 'success') AS succeeded, count(*) FILTER (state = 'failed') AS failed,
-    count(*) FILTER (took > time_limit) AS overran,
-    date_diff(unit, min(run_time), max(run_time)) + 1
-        - count(DISTINCT date_trunc(unit, run_time)) AS missed,
+    count(*) FILTER (took > time_limit) AS overran, count(*) FILTER (run_id IS NULL) AS missed,
     avg(took) AS mean_seconds, max(took) AS max_seconds
-FROM (SELECT *, {seconds("run_time", "ended_at")} AS took FROM sync_runs)
-JOIN (VALUES ('hourly_refresh', 'hour', 3600), ('minutely_incremental', 'minute', 600))
-    AS schedule(job_id, unit, time_limit) USING (job_id)
-GROUP BY deployment_id, job_id, run_date, unit
+FROM due LEFT JOIN runs USING (deployment_id, job_id, due_at)
+GROUP BY ALL
 """
 
 LATE_PARENTS_SQL = union_all(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.amounts import exact_mean
+from reelhouse.functions.amounts import exact_mean, or_zero
 from reelhouse.functions.times import epoch_seconds, seconds_between
 from reelhouse.operators.asof import asof_join
 
@@ -59,25 +59,55 @@ def outages(runs: DataFrame) -> DataFrame:
 def job_health(runs: DataFrame) -> DataFrame:
     """Per installation, job and day: outcomes, durations, overruns and intervals without a run.
 
-    Missed intervals are counted between the day's first and last run.
+    A gap between two consecutive runs is spread over the days that it covers, so a day on which
+    the job never ran has a row too.
     """
 
     def of_job(setting: dict[str, int]) -> Column:
         choices = (F.when(F.col("job_id") == job, value) for job, value in setting.items())
         return F.coalesce(*choices)
 
+    job = ["deployment_id", "job_id"]
     state, took = F.col("state"), seconds_between(F.col("run_time"), F.col("ended_at"))
     interval = F.floor(epoch_seconds(F.col("run_time")) / of_job(INTERVAL_SECONDS)).cast("bigint")
-    return (
+    outcomes = F.struct(
+        F.count("*").alias("runs"),
+        F.count_if(state == SUCCESS).alias("succeeded"),
+        F.count_if(state == FAILED).alias("failed"),
+        F.count_if(took > of_job(TIME_LIMIT_SECONDS)).alias("overran"),
+        F.count_distinct(interval).alias("served"),
+        exact_mean(took).alias("mean_seconds"),
+        F.max(took).cast("double").alias("max_seconds"),
+    )
+    active_days = (
         runs.where(F.col("job_id").isin(*INTERVAL_SECONDS))
-        .groupBy("deployment_id", "job_id", F.col("run_time").cast("date").alias("run_date"))
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(state == SUCCESS).alias("succeeded"),
-            F.count_if(state == FAILED).alias("failed"),
-            F.count_if(took > of_job(TIME_LIMIT_SECONDS)).alias("overran"),
-            (F.max(interval) - F.min(interval) + 1 - F.count_distinct(interval)).alias("missed"),
-            exact_mean(took).alias("mean_seconds"),
-            F.max(took).cast("double").alias("max_seconds"),
+        .groupBy(*job, F.col("run_time").cast("date").alias("active"))
+        .agg(outcomes.alias("did"), F.min(interval).alias("first"), F.max(interval).alias("last"))
+    )
+
+    history, active, run_date = Window.partitionBy(job), F.col("active"), F.col("run_date")
+    spans = {
+        "first": F.min("first").over(history),
+        "last": F.max("last").over(history),
+        "idle_until": F.coalesce(F.lead(active).over(history.orderBy(active)) - 1, active),
+    }
+    per_day = (86_400 / of_job(INTERVAL_SECONDS)).cast("bigint")
+    midnight = F.unix_date(run_date) * per_day
+    due = F.least("last", midnight + per_day - 1) - F.greatest("first", midnight) + 1
+    counts = ("runs", "succeeded", "failed", "overran")
+    return (
+        active_days.withColumns(spans)
+        .withColumn(
+            "run_date", F.explode(F.sequence(F.unix_date(active), F.unix_date("idle_until")))
+        )
+        .withColumn("run_date", F.date_from_unix_date(run_date))
+        .withColumn("did", F.when(run_date == active, F.col("did")))
+        .select(
+            *job,
+            run_date,
+            *(or_zero(f"did.{name}").alias(name) for name in counts),
+            (due - or_zero("did.served")).alias("missed"),
+            "did.mean_seconds",
+            "did.max_seconds",
         )
     )

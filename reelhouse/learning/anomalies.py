@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.times import interval, slot_start
+from reelhouse.functions.times import interval, seconds_between, slot_start
 from reelhouse.operators.dedupe import count_copies
 from reelhouse.storage.scratch import spill
 
 SILENCE = "silence"
 BURST = "burst"
 
-_HISTORY_HOURS = 14 * 24
-_WARM_UP_HOURS = 3 * 24
+_HISTORY_DAYS = 14
+_LISTED_HOURS = 3 * 24
 _LEAST_HOURLY_RATE = 0.05
 _RHYTHM_PRIOR_ROWS = 20
 
@@ -28,42 +28,50 @@ def _surprise(seen: Column, expected: Column) -> Column:
 
 
 def hourly_deliveries(feed: DataFrame) -> DataFrame:
-    """Rows `delivered` per table and `hour`: its busy hours, and the empty ones that follow them.
+    """Each table's time up to the end of the feed, as rows `delivered` in `hours` from `hour` on.
 
-    After two weeks without a row a table counts as idle, and further empty hours would tell nothing
-    new. Leaving them out keeps one stray timestamp from adding centuries of them.
+    Every row is one hour, except that what is left of a gap after three days is a single row. A gap
+    of any length is thus covered, and even a long outage fills too few rows to lower the level.
     """
     one_hour = interval("1 hour")
     busy_hours = feed.select("table_name", slot_start("extracted_at", "1 hour").alias("busy"))
     counts = spill(count_copies(busy_hours, "table_name", "busy"))
     after_the_feed = counts.agg(F.max("busy")).scalar() + one_hour
     next_busy = F.lead("busy").over(Window.partitionBy("table_name").orderBy("busy"))
-    idle_from = F.col("busy") + one_hour * _HISTORY_HOURS
-    quiet_until = F.least(F.coalesce("next_busy", after_the_feed) - one_hour, idle_from)
-    delivered = F.when(F.col("hour") == F.col("busy"), F.col("copies")).otherwise(0)
+    until_next = seconds_between(F.col("busy"), F.coalesce("next_busy", after_the_feed)) / 3600
+    span, offset = F.col("span"), F.col("offset")
     return (
         counts.withColumn("next_busy", next_busy)
-        .withColumn("hours", F.sequence("busy", quiet_until, one_hour))
-        .withColumn("hour", F.explode("hours"))
-        .select("table_name", "hour", delivered.alias("delivered"))
+        .withColumn("span", until_next.cast("bigint"))
+        .withColumn(
+            "offset", F.explode(F.sequence(F.lit(0), F.least(span - 1, F.lit(_LISTED_HOURS))))
+        )
+        .select(
+            "table_name",
+            (F.col("busy") + one_hour * offset).alias("hour"),
+            F.when(offset < _LISTED_HOURS, 1).otherwise(span - offset).alias("hours"),
+            F.when(offset == 0, F.col("copies")).otherwise(0).alias("delivered"),
+        )
     )
 
 
 def _with_level(hourly: DataFrame) -> DataFrame:
     """Add `level`: the hourly rate on the median day of the last two weeks.
 
-    A median follows growth and ignores incidents. A table's first days have too short a past to
-    be judged by and are left out.
+    A median follows growth and ignores incidents. Where a table's past is shorter than that, the
+    days that follow make up for it.
     """
     timeline = Window.partitionBy("table_name").orderBy("hour")
-    recent_days = [F.lag("day_mean", back).over(timeline) for back in range(1, _HISTORY_HOURS, 24)]
-    known_days = F.array_sort(F.array_compact(F.array(*recent_days)))
+    earlier = (F.lag("day_mean", 24 * day + 1) for day in range(_HISTORY_DAYS))
+    later = (F.lead("day_mean", 24 * day + 24) for day in range(_HISTORY_DAYS))
+    known_days = F.array_compact(F.array(*(day.over(timeline) for day in (*earlier, *later))))
     median_day = F.get("days", F.shiftright(F.size("days"), 1))
+    overall = F.avg("delivered").over(Window.partitionBy("table_name"))
+    level = F.greatest(F.coalesce(median_day, overall), F.lit(_LEAST_HOURLY_RATE))
     return (
         hourly.withColumn("day_mean", F.avg("delivered").over(timeline.rowsBetween(-23, 0)))
-        .withColumns({"days": known_days, "age": F.row_number().over(timeline)})
-        .where(F.col("age") > _WARM_UP_HOURS)
-        .select(*hourly.columns, F.greatest(median_day, F.lit(_LEAST_HOURLY_RATE)).alias("level"))
+        .withColumn("days", F.array_sort(F.slice(known_days, 1, _HISTORY_DAYS)))
+        .select(*hourly.columns, level.alias("level"))
     )
 
 
@@ -84,7 +92,7 @@ def expected_deliveries(hourly: DataFrame) -> DataFrame:
 
     The expectation is the table's recent level times its rhythm over the hours of the week. The
     rhythm is learned from counts clipped to a plausible size, so that a burst does not shape it.
-    Every window holds one row per hour, however much data there is.
+    Every window holds at most one row per hour, however much data there is.
     """
     weekday = F.dayofweek(F.col("hour").cast("date"))
     hour_of_week = Window.partitionBy("table_name", weekday, F.hour("hour"))
@@ -95,7 +103,8 @@ def expected_deliveries(hourly: DataFrame) -> DataFrame:
     level, delivered = F.col("level"), F.col("delivered")
     plausible = F.least(delivered, 3 * level + 3 * F.sqrt(level) + 1)
     rhythm = smoothed_total(plausible) / smoothed_total(level)
-    expected = _with_level(hourly).withColumn("expected", level * rhythm)
+    usual_hours = F.when(F.col("hours") == 1, rhythm).otherwise(F.col("hours"))
+    expected = _with_level(hourly).withColumn("expected", level * usual_hours)
     return expected.withColumn("dispersion", _dispersion())
 
 
@@ -122,8 +131,8 @@ def volume_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
         .groupBy("table_name", "kind", "stretch", "dispersion")
         .agg(
             F.min("hour").alias("started_at"),
-            (F.max("hour") + interval("1 hour")).alias("ended_at"),
-            F.count("*").alias("hours"),
+            F.max(F.col("hour") + interval("1 hour") * F.col("hours")).alias("ended_at"),
+            F.sum("hours").alias("hours"),
             F.sum(delivered).alias("delivered"),
             F.sum(expected).alias("expected"),
         )

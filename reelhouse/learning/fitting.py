@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import or_zero
-from reelhouse.operators.dedupe import count_copies
 from reelhouse.operators.joins import lookup
-from reelhouse.storage.scratch import spill, spill_and_measure
+from reelhouse.storage.scratch import spill_and_measure
 
 FOLDS = 8
 RIDGE = 1e-3
@@ -58,29 +57,17 @@ def with_group_effects(
     return described
 
 
-def _on_grid(examples: DataFrame) -> DataFrame:
-    """Round the features to two places, and count the examples of each point as its `weight`.
-
-    Every example still counts, but the many passes of an iterative solver run over the grid.
-    """
-    points = examples.select(*(F.round(name, 2).alias(name) for name in examples.columns))
-    return count_copies(points, *points.columns, name="weight")
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """A kind of MLlib model."""
 
     estimator: Callable[[], Estimator]
-    prepare: Callable[[DataFrame], DataFrame] = lambda examples: examples
-    """From labels and features to the rows that the estimator is given."""
     response: Callable[[Column], Column] = lambda predictor: predictor
     """From the linear predictor to the score."""
 
 
 PROBABILITY = LinearModel(
-    estimator=lambda: LogisticRegression(regParam=RIDGE, tol=1e-4, weightCol="weight"),
-    prepare=lambda examples: spill(_on_grid(examples)),
+    estimator=lambda: LogisticRegression(regParam=RIDGE, tol=1e-4),
     response=lambda log_odds: 1 / (1 + F.exp(-log_odds)),
 )
 QUANTITY = LinearModel(estimator=lambda: LinearRegression(regParam=RIDGE))
@@ -108,8 +95,7 @@ def fit_and_score(
     score = F.lit(labels["least"])
     if labels["least"] < labels["greatest"]:
         vector = array_to_vector(F.array(*features)).alias("features")
-        training = model.prepare(table.dropna(subset="label").select("label", *features))
-        fitted = model.estimator().fit(training.select("*", vector))
+        fitted = model.estimator().fit(table.dropna(subset="label").select("label", vector))
         terms = (float(weight) * F.col(name) for name, weight in zip(features, fitted.coefficients))
         score = model.response(sum(terms, F.lit(fitted.intercept)))
     return table.where(F.isnull("label")).select(*keep, score.alias("score"))

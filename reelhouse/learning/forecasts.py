@@ -21,7 +21,7 @@ from reelhouse.learning.fitting import (
 from reelhouse.operators.dedupe import current_rows
 from reelhouse.operators.joins import lookup
 from reelhouse.schema import FILM_CATEGORY, FILMS, HIGHEST_RATING, LOWEST_RATING
-from reelhouse.storage.scratch import spill, spill_and_measure
+from reelhouse.storage.scratch import spill
 
 _MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 
@@ -42,7 +42,7 @@ def demand_forecast(
     """
     time = F.col("show_time")
     catalogue = current_rows(films, FILMS).select("film_id", "release_date", "user_rating")
-    examples, measured = spill_and_measure(
+    examples = spill(
         lookup(attendance(orders, showtimes), catalogue, "film_id", "left").select(
             "showtime_id",
             "cinema_id",
@@ -51,13 +51,10 @@ def demand_forecast(
             F.dayofweek(time.cast("date")).alias("weekday"),
             _valid_rating().alias("rating"),
             F.datediff(time.cast("date"), "release_date").alias("days_out"),
-            F.when(time < instant(since), F.greatest("tickets", F.lit(0.0))).alias("label"),
+            F.when(time < instant(since), or_zero("tickets").cast("double")).alias("label"),
             fold_of("showtime_id"),
-        ),
-        full_house=or_zero(F.percentile_approx(F.nullifzero("label"), 0.99, 1000)),
+        )
     )
-    # One block booking must not teach the model that its cinema or its hour always sells that much.
-    examples = examples.withColumn("label", clamp(F.col("label"), 0, 3 * measured["full_house"]))
     mean = mean_label(examples, fallback=0.0)
     keys = ("cinema_id", "hour", "weekday", "film_id")
     examples = with_group_effects(examples, keys, mean, prior_rows=10)

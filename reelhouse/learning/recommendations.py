@@ -7,16 +7,19 @@ catalogue and the work grows in proportion to the viewings.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.sales import current_paid_sales
+from reelhouse.functions.amounts import or_zero
 from reelhouse.functions.times import month_number
 from reelhouse.operators.dedupe import count_copies
 from reelhouse.operators.frames import rows_from
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.sequences import Sequences, running_sum
-from reelhouse.storage.scratch import spill, spill_and_measure
+from reelhouse.storage.scratch import release, spill, spill_and_measure
 
 # What a viewing adds to the charts of its own month and of each month before. A customer is
 # served the chart of their last visit, and so mostly learns what their peers have seen since.
@@ -56,12 +59,14 @@ def _log_likelihoods(viewings: DataFrame, members: DataFrame, tastes: list[str])
         **{name: F.coalesce(F.sum(name), F.lit(1.0)) for name in tastes},
     )
     log_shares = profiles.withColumns({name: F.log(F.col(name) / totals[name]) for name in tastes})
-    return (
+    fits = spill(
         lookup(viewings, log_shares, "film_id")
         .groupBy("customer_id")
         .agg(*(F.sum(name).alias(name) for name in tastes))
         .withColumn("best", F.greatest(*tastes))
     )
+    release(profiles)
+    return fits
 
 
 def _memberships(fits: DataFrame, tastes: list[str]) -> DataFrame:
@@ -71,17 +76,30 @@ def _memberships(fits: DataFrame, tastes: list[str]) -> DataFrame:
     return odds.withColumn("all", sum(map(F.col, tastes))).select("customer_id", *shares)
 
 
-def learn_tastes(viewings: DataFrame, tastes: int = 12, passes: int = 4) -> DataFrame:
-    """Give each customer a `taste`: a mixture model, fitted by expectation-maximisation."""
+def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
+    gains = [after - before for before, after in pairwise(likelihoods)]
+    return len(gains) > 1 and gains[-1] <= min(tolerance, max(gains[-2], 0))
+
+
+def learn_tastes(viewings: DataFrame, tastes: int = 12, tolerance: float = 0.01) -> DataFrame:
+    """Give each customer a `taste`: a mixture model, fitted by expectation-maximisation.
+
+    It has converged when a pass adds less than `tolerance` to the log-likelihood of a viewing. The
+    tastes start out nearly alike, so gains that are small but still growing do not end it.
+    """
     names = [f"taste_{index}" for index in range(tastes)]
     drawn = F.pmod(F.xxhash64("customer_id"), tastes)
     members = viewings.withColumns(
         {name: (drawn == index).cast("double") for index, name in enumerate(names)}
     )
-    fits = _log_likelihoods(viewings, members, names)
-    for _ in range(passes - 1):
+    mixture = F.col("best") + F.log(sum(F.exp(F.col(name) - F.col("best")) for name in names))
+    per_viewing = F.sum(mixture) / max(viewings.count(), 1)
+    fits, likelihoods = members, []
+    while not _has_converged(likelihoods, tolerance):
+        previous, fits = fits, _log_likelihoods(viewings, members, names)
+        release(previous)
+        likelihoods.append(fits.agg(or_zero(per_viewing)).first()[0])
         members = lookup(viewings, _memberships(fits, names), "customer_id")
-        fits = _log_likelihoods(viewings, members, names)
     # The margin makes near ties fall the same way whatever order the sums were taken in.
     nearly_best = F.col("best") - 1e-6
     best_fits = (F.when(F.col(name) > nearly_best, index) for index, name in enumerate(names))

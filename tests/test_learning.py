@@ -198,22 +198,45 @@ def test_without_variation_to_learn_from_the_risk_is_the_observed_rate(spark, tm
     assert rows_of(queries.customer_segments(spark, folder)) == [(1, 0, 2, Decimal(10), 0)]
 
 
-def test_planted_incidents_are_the_only_alerts(spark, tmp_path):
-    random = np.random.default_rng(5)
-    hours = np.arange(35 * 24)
+def usual_traffic(days: int) -> np.ndarray:
+    hours = np.arange(days * 24)
     busy_by_day = np.where(hours % 24 < 8, 2, 30)
-    counts = random.poisson(busy_by_day * (1 + hours / 3000))
+    return np.random.default_rng(5).poisson(busy_by_day * (1 + hours / 3000))
+
+
+def alerts_on(spark, folder, counts: np.ndarray) -> list[tuple]:
+    delivery, hours = change("actors", 1, "insert", actor_id=1), np.arange(len(counts))
+    feed = [{**delivery, "extracted_at": at(60 * int(hour) + 5)} for hour in hours.repeat(counts)]
+    alerts = queries.change_volume_anomalies(spark, write_tables(folder, change_feed=feed))
+    return rows_of(alerts.select("kind", "started_at", "ended_at", "delivered"))
+
+
+def test_planted_incidents_are_the_only_alerts(spark, tmp_path):
+    counts = usual_traffic(days=35)
     counts[490:496] = 0
     counts[700] = 150
-    delivery = change("actors", 1, "insert", actor_id=1)
-    feed = [{**delivery, "extracted_at": at(60 * int(hour) + 5)} for hour in hours.repeat(counts)]
-    alerts = queries.change_volume_anomalies(spark, write_tables(tmp_path, change_feed=feed))
-    assert rows_of(alerts.select("kind", "started_at", "ended_at", "delivered")) == [
+    assert alerts_on(spark, tmp_path, counts) == [
         ("burst", at(700 * 60), at(701 * 60), 150),
         ("silence", at(490 * 60), at(496 * 60), 0),
     ]
 
 
+def test_a_month_long_outage_is_one_silence_and_no_burst_follows(spark, tmp_path):
+    counts = usual_traffic(days=70)
+    counts[492 : 492 + 30 * 24] = 0
+    assert alerts_on(spark, tmp_path, counts) == [("silence", at(492 * 60), at(1212 * 60), 0)]
+
+
+def test_incidents_in_the_first_days_raise_alerts(spark, tmp_path):
+    counts = usual_traffic(days=35)
+    counts[10] = 3000
+    counts[38:58] = 0
+    assert alerts_on(spark, tmp_path, counts) == [
+        ("burst", at(10 * 60), at(11 * 60), 3000),
+        ("silence", at(38 * 60), at(58 * 60), 0),
+    ]
+
+
 def test_rows_in_clumps_and_a_stray_timestamp_raise_no_alert(spark, tmp_path):
     hours = np.arange(120 * 24)
     casts = np.random.default_rng(5).poisson(0.03, len(hours))
