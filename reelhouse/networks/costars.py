@@ -12,7 +12,8 @@ from reelhouse.operators.dedupe import count_copies
 from reelhouse.operators.frames import literal_rows, union_all
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.partners import meet_partners
-from reelhouse.storage.scratch import spill, spill_and_measure
+from reelhouse.operators.sequences import number_rows
+from reelhouse.storage.scratch import release, spill, spill_and_measure
 
 BASE_SCORE = 0.15
 DAMPING = 1 - BASE_SCORE
@@ -49,56 +50,76 @@ def separation(film_actors: DataFrame) -> DataFrame:
         frontier = pending.where("reached")
         if frontier.isEmpty():
             break
-        rings.append(frontier.select("actor_id", F.lit(distance).alias("distance")))
+        rings.append(spill(frontier.groupBy("actor_id").agg(F.lit(distance).alias("distance"))))
         unreached = pending.where("NOT reached").drop("reached")
         their_films = frontier.select("film_id").distinct()
         co_starring = lookup(unreached, their_films, "film_id", "left_semi")
         met = co_starring.select("actor_id", F.lit(True).alias("reached")).distinct()
-        pending = spill(lookup(unreached, met, "actor_id", "left").fillna(False))
+        searched, pending = pending, spill(lookup(unreached, met, "actor_id", "left").fillna(False))
+        release(searched)
 
     centre = F.lit(busiest.actor_id).cast("bigint").alias("centre_id")
     return union_all(rings).groupBy("actor_id").agg(centre, F.min("distance").alias("distance"))
 
 
 def _ensembles(large: DataFrame) -> DataFrame:
-    """For each actor of a large cast: their `ensemble` and `anchor` film with its `anchor_size`.
+    """For each actor of a large cast: their `ensemble`, its `anchor` film, and their own bit.
 
     An ensemble is the actors who have exactly the same large films, named by a 128-bit hash of
-    that set. The anchor is the largest of those films.
+    that set. The anchor is the largest of those films. Actors are numbered densely, anchor by
+    anchor, so that a cast fills few `block`s of a bitmap.
     """
     halves = (F.bit_xor(F.xxhash64("film_id", F.lit(half))).alias(half) for half in ("high", "low"))
     largest = F.max(F.struct("cast_size", "film_id"))
-    return large.groupBy("actor_id").agg(
+    actors = large.groupBy("actor_id").agg(
         F.struct(*halves).alias("ensemble"),
         largest["film_id"].alias("anchor"),
         largest["cast_size"].alias("anchor_size"),
     )
+    bit = {"block": F.bitmap_bucket_number("number"), "bit": F.bitmap_bit_position("number")}
+    return number_rows(spill(actors), ["anchor", "actor_id"], "number").withColumns(bit)
 
 
-def _ensembles_met(large: DataFrame, ensembles: DataFrame) -> DataFrame:
-    """Each `ensemble`, with every `other` one outside its anchor that it shares a large film with.
+def _company(large: DataFrame, ensembles: DataFrame) -> DataFrame:
+    """Per `ensemble` and `block`: the large casts' `bitmap`, and its bits `beyond` the anchor.
 
-    The anchor is never searched, so even a cast that holds much of the table forms no pairs.
+    Only blocks that another film than the anchor touches are listed, so a cast that holds much of
+    the table is not gone through once per ensemble.
     """
-    ensemble_credits = count_copies(
-        lookup(large, ensembles, "actor_id"), "ensemble", "anchor", "film_id", name="members"
+    credits = lookup(large, ensembles, "actor_id")
+    casts = spill(
+        credits.groupBy("film_id", "block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    films = credits.where(F.col("film_id") != F.col("anchor")).select(
+        "ensemble", "anchor", "film_id"
+    )
+    merged = F.bitmap_or_agg("bitmap")
+    others = (
+        meet_partners(films.distinct(), casts, "film_id")
+        .groupBy("ensemble", "anchor", "block")
+        .agg(merged.alias("others"))
+    )
+    anchors = casts.toDF("anchor", "block", "own")
+    beyond = F.bitmap_count(merged) - or_zero(F.max(F.bitmap_count("own")))
+    return (
+        lookup(others, anchors, ["anchor", "block"], "left")
+        .withColumn("bitmap", F.explode(F.array_compact(F.array("others", "own"))))
+        .groupBy("ensemble", "block")
+        .agg(merged.alias("bitmap"), beyond.alias("beyond"))
     )
-    seekers = ensemble_credits.where(F.col("film_id") != F.col("anchor")).drop("members")
-    others = ensemble_credits.select(F.col("ensemble").alias("other"), "film_id", "members")
-    met = meet_partners(seekers, others, "film_id").drop("film_id").distinct()
-    in_anchor = others.select("other", F.col("film_id").alias("anchor"))
-    return lookup(met, in_anchor, ["other", "anchor"], "left_anti").drop("anchor")
 
 
 def _small_cast_mates(small: DataFrame, ensembles: DataFrame) -> DataFrame:
-    """Each `actor_id` with every `mate` from a small cast, and the ensembles of the two."""
+    """Each `actor_id`, with their ensemble, and every `mate` from a small cast, with their bit."""
+    member = F.struct("actor_id", "ensemble", "anchor", "block", "bit")
+    mate = F.col("two.actor_id").alias("mate")
     return (
         lookup(small, ensembles, "actor_id", "left")
         .groupBy("film_id")
-        .agg(F.collect_list(F.struct("actor_id", "ensemble", "anchor")).alias("cast"))
+        .agg(F.collect_list(member).alias("cast"))
         .withColumn("one", F.explode("cast"))
         .withColumn("two", F.explode("cast"))
-        .select("one.*", F.col("two.actor_id").alias("mate"), F.col("two.ensemble").alias("other"))
+        .select("one.actor_id", "one.ensemble", "one.anchor", mate, "two.block", "two.bit")
         .where(F.col("actor_id") != F.col("mate"))
     )
 
@@ -106,20 +127,22 @@ def _small_cast_mates(small: DataFrame, ensembles: DataFrame) -> DataFrame:
 def co_star_counts(credits: DataFrame, small_cast: int = SMALL_CAST) -> DataFrame:
     """The number of other actors with whom each actor shares a film, from `sized_credits`.
 
-    It is the sum of three disjoint parts: the cast of the actor's anchor, the whole ensembles met
-    in their other large films, and the single mates that only a small cast adds.
+    It is the sum of three disjoint parts: the cast of the actor's anchor, the further bits in the
+    bitmaps of their other large casts, and the single mates that only a small cast adds.
     """
     is_large = F.col("cast_size") > small_cast
     large = credits.where(is_large)
     ensembles = spill(_ensembles(large))
-    met = spill(_ensembles_met(large, ensembles))
+    company = spill(_company(large, ensembles))
 
     in_anchor = large.select(F.col("actor_id").alias("mate"), F.col("film_id").alias("anchor"))
+    byte = F.expr("bigint(conv(hex(substring(bitmap, int(bit DIV 8) + 1, 1)), 16, 10))")
+    in_company = F.getbit(byte, (F.col("bit") % 8).cast("int")).eqNullSafe(1)
     mates = _small_cast_mates(credits.where(~is_large), ensembles)
     mates = lookup(mates, in_anchor, ["mate", "anchor"], "left_anti")
-    mates = lookup(mates, met, ["ensemble", "other"], "left_anti")
+    mates = lookup(mates, company, ["ensemble", "block"], "left").where(~in_company)
 
-    beyond_anchor = met.groupBy("ensemble").agg(F.sum("members").alias("beyond"))
+    beyond_anchor = company.groupBy("ensemble").agg(F.sum("beyond").alias("beyond"))
     through_large = (F.col("anchor_size") - 1 + or_zero("beyond")).alias("co_stars")
     parts = [
         credits.select("actor_id", F.lit(0).alias("co_stars")),
@@ -161,6 +184,7 @@ def page_rank(credits: DataFrame, tolerance: float = 9e-4, max_steps: int = 200)
     product = residual - DAMPING * F.col("cast_sum")
 
     last_norm = last_alpha = None
+    stored = state
     for _ in range(max_steps):
         sums = _cast_sums(shared.drop("cast_size"), state.select("actor_id", scaled.alias("value")))
         state, measured = spill_and_measure(
@@ -169,6 +193,8 @@ def page_rank(credits: DataFrame, tolerance: float = 9e-4, max_steps: int = 200)
             norm=F.sum(residual * scaled),
             curvature=F.sum(product * scaled),
         )
+        release(stored)
+        stored = state
         if measured["worst"] <= tolerance * BASE_SCORE:
             score = F.col("ties") * F.col("share") + residual
             return state.select("actor_id", score.alias("score"))

@@ -9,7 +9,7 @@ from reelhouse.functions.text import identifying_phone, mailbox
 from reelhouse.operators.dedupe import current_rows
 from reelhouse.operators.joins import lookup
 from reelhouse.schema import CUSTOMERS
-from reelhouse.storage.scratch import spill
+from reelhouse.storage.scratch import release, spill
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -41,16 +41,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chains included, by a constant factor, so the passes are logarithmic in number and each
     is cheaper than the last.
     """
-    merges = []
+    merges, edges = [], spill(edges)
     while not (merges and edges.isEmpty()):
         labels = spill(_least_neighbours(edges, seed=f"pass {len(merges)}"))
         merges.append(labels)
         contracted = _relabel(_relabel(edges, "a", labels), "b", labels).where("a <> b")
-        edges = spill(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    labels = merges.pop()
-    for earlier in reversed(merges):
+        fewer = spill(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        release(edges)
+        edges = fewer
+    for earlier in reversed(merges[:-1]):
         labels = _relabel(earlier, "label", labels)
-    return labels
+    components = spill(labels)
+    release(edges, *merges)
+    return components
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         F.min("a").alias("b"), F.count("*").alias("holders")
     )
     edges = lookup(contacts, first_holders.where(F.col("holders") > 1), "contact")
-    linked = spill(connected_components(spill(edges.select("a", "b").where("a <> b"))))
+    linked = connected_components(edges.select("a", "b").where("a <> b"))
     people = linked.groupBy("label").agg(
         F.min("node").alias("person_id"), F.count("*").alias("accounts")
     )

@@ -45,8 +45,10 @@ def asof_join(
     )
     best_so_far = running_min if forward else running_max
     timeline = probes.unionByName(offers, allowMissingColumns=True)
+    # The hash orders the rows of one instant, so that a great many of them can be sliced too.
+    timeline = timeline.withColumn("_tie", F.xxhash64(*timeline.columns))
     matched = (
-        Sequences.of(timeline, by, ["_time", "_goes_last"])
+        Sequences.of(timeline, by, ["_time", "_goes_last", "_tie"])
         .scan(_match=best_so_far(F.col("_offer")))
         .where(F.col("_offer").isNull())
         .rows()

@@ -10,9 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ HOT_GROUP_SETTING = "spark.reelhouse.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
 _SLICE = "_slice"
-_POSITION = "_position"
+_SAMPLE_PER_SLICE = 32
 _UNSLICED = -1
 
 
@@ -104,25 +102,35 @@ def as_number(rows: DataFrame, column: str) -> Column:
     return epoch_seconds(F.col(column)) if is_time else F.col(column)
 
 
-def _largest_groups(rows: DataFrame, group: Column, limit: int) -> list[int]:
-    """The values of `group` with more than `limit` rows, but no more of them than there are tasks.
+def _largest_groups(rows: DataFrame, group: Column, limit: int) -> dict[int, int]:
+    """The sizes of the groups with more than `limit` rows, but no more groups than there are tasks.
 
     Any other group is then either small, or no larger than one task's fair share.
     """
     sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).take(parallelism(rows.sparkSession))
-    return [size.group for size in largest]
+    return dict(sizes.orderBy(F.desc("count")).take(parallelism(rows.sparkSession)))
 
 
-def _with_slices(rows: DataFrame, column: str, to_balance: Column) -> DataFrame:
-    """Number ranges of `column` so that the rows matching `to_balance` spread evenly over them."""
+def _slice_of(rows: DataFrame, order: Sequence[str], row_count: int) -> Column:
+    """Number ranges of the whole `order` so that the `row_count` given rows spread evenly.
+
+    The cuts come from a sample of fixed size. They decide only the balance, never a result.
+    """
     slices = 2 * parallelism(rows.sparkSession)
-    placed = rows.withColumn(_POSITION, as_number(rows, column).cast("double"))
-    shares = [index / slices for index in range(1, slices)]
-    cuts = placed.where(to_balance).approxQuantile(_POSITION, shares, 0.25 / slices)
-    splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
-    sliced = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_SLICE).transform(placed)
-    return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop(_POSITION)
+    position = F.struct(*(as_number(rows, name).alias(name) for name in order))
+    one_in = max(row_count // (_SAMPLE_PER_SLICE * slices), 1)
+    sample = rows.where(F.xxhash64(position) % one_in == 0).select(position.alias("position"))
+    points = F.col("points")
+    evenly = F.filter(points, lambda _, at: at % F.ceil(F.size(points) / slices) == 0)
+    chosen = sample.agg(F.sort_array(F.collect_set("position")).alias("points")).select(evenly)
+    text, count = chosen.toDF("cuts").select(F.to_json("cuts"), F.size("cuts")).first()
+    cuts = F.from_json(F.lit(text), chosen.schema[0].dataType)
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(count.bit_length() or 1))]
+    return F.aggregate(F.lit(steps), F.lit(0), search)
 
 
 @dataclass(frozen=True)
@@ -137,15 +145,15 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Measure the groups and slice the hot ones.
 
-        Keys and order columns must not be null, and the first order column must be a number or a
-        timestamp. `rows` is read several times, so spill it first if it is costly to compute.
+        Keys and order columns must not be null, and only rows that tie in the whole order stay
+        together. `rows` is read several times, so spill it first if it is costly to compute.
         """
         limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
         group = F.xxhash64(*keys)
         if hot := _largest_groups(rows, group, limit):
-            is_hot = group.isin(hot)
-            rows = _with_slices(rows, order[0], is_hot)
-            rows = rows.withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)).otherwise(_UNSLICED))
+            is_hot = group.isin(*hot)
+            own_slice = _slice_of(rows.where(is_hot), order, sum(hot.values()))
+            rows = rows.withColumn(_SLICE, F.when(is_hot, own_slice).otherwise(_UNSLICED))
         return cls(rows, tuple(keys), tuple(order))
 
     def where(self, condition: Column) -> Sequences:
@@ -183,9 +191,10 @@ class Sequences:
         )
 
 
-def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
-    """Number a table consecutively by a unique, non-null column, without a single-task sort."""
-    sliced = _with_slices(rows, order, F.lit(True))
+def number_rows(rows: DataFrame, by: str | Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number a table consecutively by unique, non-null columns, without a single-task sort."""
+    order = [by] if isinstance(by, str) else list(by)
+    sliced = rows.withColumn(_SLICE, _slice_of(rows, order, rows.count()))
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = F.lit(list(accumulate(earlier_sizes, initial=start - 1))).cast("array<bigint>")

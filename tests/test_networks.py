@@ -15,6 +15,7 @@ from reelhouse.networks import costars, expected, overlap, queries
 from reelhouse.networks.identity import connected_components
 from reelhouse.operators.frames import literal_rows
 from reelhouse.sources.folder import ParquetFolder
+from reelhouse.storage.scratch import spill
 from tests.support import assert_matches_sql, read_table, rows_of, write_tables
 
 
@@ -83,6 +84,16 @@ def test_an_epic_with_everyone_and_a_star_in_every_large_cast_stay_linear(spark,
     assert Counter(counts.values()) == {len(everyone): len(everyone) + 1}
 
 
+def test_overlapping_large_casts_store_no_pairs(spark, tmp_path, monkeypatch):
+    random = Random(9)
+    casts = [random.sample(range(1500), 170) for _ in range(60)]
+    folder, stored = write_casts(tmp_path, casts), []
+    monkeypatch.setattr(costars, "spill", lambda rows: stored.append(spill(rows)) or stored[-1])
+    exact = {actor: co_stars for actor, co_stars, _ in exact_influence(folder)}
+    assert co_star_counts(spark, folder) == exact
+    assert max(table.count() for table in stored) <= 1500
+
+
 def test_a_star_in_every_film_makes_no_candidates(spark, tmp_path):
     casts = [(0, 2 * film + 1, 2 * film + 2) for film in range(60_000)]
     folder = write_casts(tmp_path, [*casts, (0, 1, -1)])

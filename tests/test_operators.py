@@ -123,6 +123,17 @@ def test_asof_join_finds_the_nearest_row(spark, forward, strict):
         assert rows_of(joined) == [(*row, nearest(*row[1:])) for row in left]
 
 
+def test_rows_of_one_key_and_one_instant_are_matched_by_many_tasks(spark):
+    probes = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id", "1 AS key", "if(id < 28000, 5, id) AS time"
+    )
+    offers = literal_rows(spark, [(1, 5), (1, 29_000)], "key int, offered bigint")
+    with settings(spark, AS_IF_HUGE):
+        joined = asof_join(probes, offers, ["key"], "time", "offered")
+        assert largest_task_share(joined.where("offered > 0")) < 0.15
+        assert rows_of(joined.groupBy("offered").count()) == [(5, 29_000), (29_000, 1000)]
+
+
 def test_partners_of_one_key_are_met_in_several_tasks(spark):
     seekers = spark.range(4000).select(F.lit(1).alias("key"), F.col("id").alias("seeker"))
     partners = spark.range(200).select((F.col("id") % 2).alias("key"), F.col("id").alias("partner"))
