@@ -31,11 +31,13 @@ def revenue_cube(orders: DataFrame, showtimes: DataFrame, films: DataFrame) -> D
     return (
         lookup(current_paid_orders(orders), screenings, "showtime_id", "left")
         .withColumn("revenue_month", month_start(F.col("order_time")))
+        .groupBy(*dimensions, "customer_id")
+        .agg(money_sum("total_price").alias("spent"), F.sum("number_of_tickets").alias("tickets"))
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            money_sum("total_price").alias("total_revenue"),
-            F.sum("number_of_tickets").alias("total_tickets_sold"),
+            money_sum("spent").alias("total_revenue"),
+            F.sum("tickets").alias("total_tickets_sold"),
             F.count_distinct("customer_id").alias("buyers"),
         )
         .select("level", *dimensions, "total_revenue", "total_tickets_sold", "buyers")

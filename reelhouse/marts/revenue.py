@@ -97,14 +97,22 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 def customer_summary(orders: DataFrame, showtimes: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer: paid orders, tickets, money spent and different films watched."""
     screenings = count_copies(showtimes, "showtime_id", "film_id")
+    # Two distinct counts beside the sums would triple every row before its shuffle.
+    by_film_and_by_order = [["customer_id", "film_id"], ["customer_id", "order_id"]]
     per_customer = (
         lookup(paid_orders(orders), screenings, "showtime_id")
+        .groupingSets(by_film_and_by_order, "customer_id", "film_id", "order_id")
+        .agg(
+            (F.grouping("film_id") == 0).alias("is_film"),
+            F.sum(_times_copies("number_of_tickets")).alias("tickets"),
+            money_sum(money(_times_copies("total_price"))).alias("spent"),
+        )
         .groupBy("customer_id")
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum(_times_copies("number_of_tickets")).alias("total_tickets"),
-            money_sum(money(_times_copies("total_price"))).alias("total_spent"),
-            F.count_distinct("film_id").alias("distinct_films_watched"),
+            F.count("order_id").alias("total_orders"),
+            F.sum(F.when(F.col("is_film"), F.col("tickets"))).alias("total_tickets"),
+            money_sum(F.when(F.col("is_film"), F.col("spent"))).alias("total_spent"),
+            F.count("film_id").alias("distinct_films_watched"),
         )
     )
     people = count_copies(customers, "customer_id", "full_name", "email")
