@@ -95,17 +95,17 @@ def update_churn(feed: DataFrame) -> DataFrame:
     """Per table and set of columns, how many updates changed exactly those; null for none at all.
 
     An update is compared with its row's previous readable change, and left out if that is a delete
-    or missing. Columns are compared by hash, so no text crosses a shuffle.
+    or missing.
     """
     specs = list(TABLES.values())
 
-    def hashes(spec: TableSpec) -> Column:
-        return F.array(*map(F.xxhash64, spec.columns))
+    def values(spec: TableSpec) -> Column:
+        return F.array(*(F.col(name).cast("string") for name in spec.columns))
 
     def unequal_columns(spec: TableSpec) -> Column:
         return names_where({name: F.get("unequal", at) for at, name in enumerate(spec.columns)})
 
-    content = F.when(~is_delete(), by_table(specs, hashes)).alias("now")
+    content = F.when(~is_delete(), by_table(specs, values)).alias("now")
     readable = decode_tables(feed, specs).where("readable")
     deliveries = readable.select(*ROW_IDENTITY, "lsn", "op", "extracted_at", content)
     changes = without_redeliveries(deliveries).drop("extracted_at")
@@ -114,7 +114,7 @@ def update_churn(feed: DataFrame) -> DataFrame:
         .scan(before=previous(F.col("now")))
         .where((F.col("op") == UPDATE) & F.isnotnull("before"))
         .rows()
-        .withColumn("unequal", F.zip_with("now", "before", lambda now, before: now != before))
+        .withColumn("unequal", F.zip_with("now", "before", lambda now, then: ~now.eqNullSafe(then)))
         .groupBy("table_name", "unequal")
         .count()
         .select("table_name", by_table(specs, unequal_columns), "count")
@@ -131,7 +131,7 @@ def schema_drift(feed: DataFrame) -> DataFrame:
         .agg(
             F.concat_ws(".", "table_name", "field").isin(declared).alias("declared"),
             F.count("*").alias("row_count"),
-            F.count_if(F.is_variant_null("value")).alias("null_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
             F.min("changed_at").alias("first_seen"),
             F.max("changed_at").alias("last_seen"),
         )

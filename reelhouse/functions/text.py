@@ -47,9 +47,15 @@ def row_key(key: Sequence[str]) -> Column:
 
 
 def checksum(columns: Sequence[str]) -> Column:
-    """A 64-bit hash that stands for a row's values when it is compared with its own other copy."""
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+    """The SHA-256 of a row's values. Each follows its length, so no two rows read alike."""
+
+    def written(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.coalesce(
+            F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")
+        )
+
+    return F.unhex(F.sha2(F.concat(*map(written, columns)), 256))
 
 
 def names_where(flags: Mapping[str, Column]) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.parsing import parse_strictly
 from reelhouse.functions.times import interval
-from reelhouse.operators.frames import spread_if_small
 from reelhouse.schema import (
     CHANGE_FEED_SCHEMA,
     DATE,
@@ -18,6 +18,7 @@ from reelhouse.schema import (
     TIMESTAMP,
     Field,
     TableSpec,
+    extended,
     struct_of,
 )
 from reelhouse.session import parallelism
@@ -29,7 +30,14 @@ DELETE = "delete"
 
 LATE_AFTER = "10 minutes"
 
-ANY_JSON = T.VariantType()
+# Spark's JSON reader gives the string "7" and the number 7 as the same text, and its variant reader
+# refuses repeated names. Every string of a payload is therefore given a mark before it is read.
+_STRING_MARK = "s"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+# The type of a field that takes any value: as its JSON text, a marked string, or null for null.
+ANY_JSON = T.NullType()
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 _STRICT_JSON = {
@@ -84,47 +92,75 @@ def is_late() -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """A variant's content if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(TEXT))
+    """The content of an `ANY_JSON` value if it is a string, else null."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+
+
+def json_number(value: Column, kind: T.DataType | str) -> Column:
+    """An `ANY_JSON` value if it is a number that fits `kind`, else null."""
+    return F.when(value.rlike(r"\A-?[0-9.]+([eE][+-]?0*[0-9]{1,3})?\z"), value.try_cast(kind))
+
+
+def json_content(value: Column) -> Column:
+    """The content of an `ANY_JSON` value if it is a string, else its JSON text."""
+    unmarked = F.regexp_replace(value, f'"{_STRING_MARK}({_REST_OF_STRING})', '"$1')
+    return F.coalesce(json_text(value), unmarked)
+
+
+def json_object(fields: Column) -> Column:
+    """The JSON text of a map from names to `ANY_JSON` values."""
+
+    def quoted(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+    def member(field: Column) -> Column:
+        value = F.coalesce(quoted(json_text(field.value)), json_content(field.value), F.lit("null"))
+        return F.concat(quoted(field.key), F.lit(":"), value)
+
+    members = F.array_join(F.transform(F.map_entries(fields), member), ",")
+    return F.concat(F.lit("{"), members, F.lit("}"))
 
 
-def json_number(value: Column, kind: T.DataType) -> Column:
-    """A variant's content if it is a JSON number that fits `kind`, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))
+def json_kind(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'array' or 'object' for an `ANY_JSON` value."""
+    kinds = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    by_opening = (F.when(value.startswith(opening), kind) for opening, kind in kinds.items())
+    return F.coalesce(*by_opening, F.when(value.isNotNull(), "number"))
 
 
-def _parse(feed: DataFrame, shape: T.DataType) -> DataFrame:
-    """Add `_row`: the payload read as `shape`, or null unless it is a well-formed JSON object."""
+def _marked_payload() -> Column:
+    return F.regexp_replace("payload", f'"({_REST_OF_STRING})', f'"{_STRING_MARK}$1')
+
+
+def _parse(feed: DataFrame, marked: Column, shape: T.DataType) -> DataFrame:
+    """Add `_row`: the marked payload as `shape`, or null unless it is a well-formed JSON object."""
     # Spark's JSON readers stop after the first value and ignore what follows. The envelope's last
     # field is reached only if the payload was complete and had nothing behind it.
-    length = F.octet_length("payload")
-    envelope = F.concat(
-        F.lit('{"_rows":['), "payload", F.lit('],"_length":'), length.cast(TEXT), F.lit("}")
-    )
-    envelope_shape = struct_of(_rows=T.ArrayType(shape), _length=INT, _trouble=TEXT)
-    one_value = (F.col("_length") == length) & (F.size("_rows") == 1)
+    envelope = F.concat(F.lit('{"_rows":['), marked, F.lit('],"_whole":true}'))
+    bare_shape = struct_of(_whole=T.BooleanType(), _trouble=TEXT)
+    full_shape = extended(bare_shape, _rows=T.ArrayType(shape))
     # Trouble is either a mistyped field or broken syntax. Only those few rows are parsed again.
-    well_formed = F.isnull("_trouble") | F.try_parse_json(envelope).isNotNull()
+    syntax = F.from_json(envelope, bare_shape, _STRICT_JSON)
+    well_formed = F.isnull("_trouble") | F.isnull(syntax["_trouble"])
+    one_object = F.col("_whole") & (F.size("_rows") == 1)
     # Behind a generator, the parse is not copied into every filter that is pushed down to it.
-    parsed = F.inline(F.array(F.from_json(envelope, envelope_shape, _STRICT_JSON)))
-    row = F.when(one_value & well_formed, F.get("_rows", 0)).alias("_row")
-    return spread_if_small(feed).select("*", parsed).select(*feed.columns, row)
+    parsed = F.inline(F.array(F.from_json(envelope, full_shape, _STRICT_JSON)))
+    row = F.when(one_object & well_formed, F.get("_rows", 0)).alias("_row")
+    return feed.select("*", parsed).select(*feed.columns, row)
 
 
 def _read_as(field: Field) -> T.DataType:
     """The type to ask of the JSON reader, which is strict only about integers and booleans."""
-    if isinstance(field.type, (T.IntegralType, T.BooleanType)):
-        return field.type
-    return TEXT if field.type in (DATE, TIMESTAMP) else ANY_JSON
+    return field.type if isinstance(field.type, (T.IntegralType, T.BooleanType)) else TEXT
 
 
 def _typed(field: Field) -> Column:
-    value = F.col("_row")[field.name]
-    if _read_as(field) == field.type:
-        return value
+    value = F.col("_row")[_STRING_MARK + field.name]
+    if field.type == TEXT:
+        return json_text(value)
     if field.type in (DATE, TIMESTAMP):
-        return F.when(value.like("____-__-__%"), value.try_cast(field.type))
-    return json_text(value) if field.type == TEXT else json_number(value, field.type)
+        return parse_strictly(json_text(value), field.type)
+    return value if field.type in (ANY_JSON, _read_as(field)) else json_number(value, field.type)
 
 
 def decode_payload(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -133,9 +169,10 @@ def decode_payload(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     A field is null if it is absent, is of another JSON type or does not fit, and all are null in
     an unreadable payload. Fields that were not asked for are skipped.
     """
-    parsed = _parse(feed, struct_of(**{field.name: _read_as(field) for field in fields}))
+    shape = struct_of(**{_STRING_MARK + field.name: _read_as(field) for field in fields})
     values = (_typed(field).alias(field.name) for field in fields)
-    return parsed.select(*feed.columns, F.col("_row").isNotNull().alias("readable"), *values)
+    readable = F.col("_row").isNotNull().alias("readable")
+    return _parse(feed, _marked_payload(), shape).select(*feed.columns, readable, *values)
 
 
 def decode_tables(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -147,11 +184,32 @@ def decode_tables(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return decode_payload(of_tables(feed, *(spec.name for spec in specs)), list(fields.values()))
 
 
+def with_sent_fields(feed: DataFrame) -> DataFrame:
+    """Add `sent`, a map from each top-level name to its `ANY_JSON` value; null if unreadable.
+
+    Of a repeated name, the last value counts.
+    """
+    # The reader would round numbers to doubles, so they pass through it as strings marked "n".
+    next_number = rf'\G((?:"{_REST_OF_STRING}|[^"0-9-])*+)({_NUMBER})(?!\s*:)'
+    marked = F.regexp_replace(_marked_payload(), next_number, '$1"n$2"')
+
+    def restored(_: Column, value: Column) -> Column:
+        nested = F.regexp_replace(value, f'"n([^"]*)"|("{_REST_OF_STRING})', "$1$2")
+        plain = F.when(value.startswith("n"), F.substr(value, F.lit(2)))
+        return plain.when(value.startswith(_STRING_MARK), value).otherwise(nested)
+
+    names, values = (F.reverse(part("_row")) for part in (F.map_keys, F.map_values))
+
+    def last_entry(name: Column) -> Column:
+        return F.struct(name, F.element_at(values, F.array_position(names, name).cast(INT)))
+
+    distinct = F.array_distinct(names)
+    without_repeats = F.map_from_entries(F.transform(distinct, last_entry))
+    fields = F.when(F.size(distinct) < F.size("_row"), without_repeats).otherwise(F.col("_row"))
+    sent = F.transform_values(F.transform_keys(fields, lambda name, _: json_text(name)), restored)
+    return _parse(feed, marked, T.MapType(TEXT, TEXT)).select(*feed.columns, sent.alias("sent"))
+
+
 def payload_fields(feed: DataFrame) -> DataFrame:
-    """One row per top-level `field` of each readable payload, with its `value` as a variant."""
-    parsed = _parse(feed, T.MapType(TEXT, ANY_JSON))
-    return (
-        parsed.withColumn("field", F.explode(F.array_distinct(F.map_keys("_row"))))
-        .withColumn("value", F.col("_row")[F.col("field")])
-        .drop("_row")
-    )
+    """One row per top-level `field` of each readable payload, with its `ANY_JSON` `value`."""
+    return with_sent_fields(feed).select(*feed.columns, F.explode("sent").alias("field", "value"))

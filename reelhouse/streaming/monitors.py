@@ -15,7 +15,7 @@ from reelhouse.functions.times import slot_start
 from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import literal_rows
 from reelhouse.quality.rules import ACCEPTED_VALUES, ARRIVAL_RULES, NOT_NULL, RANGE, Rule
-from reelhouse.schema import CHANGE_FEED_SCHEMA, TEXT, Field
+from reelhouse.schema import CHANGE_FEED_SCHEMA, Field
 from reelhouse.sources.feed import (
     ANY_JSON,
     DELETE,
@@ -24,6 +24,7 @@ from reelhouse.sources.feed import (
     decode_payload,
     is_delete,
     is_late,
+    json_content,
     json_number,
     of_tables,
 )
@@ -97,7 +98,7 @@ class ArrivalChecks(_CountingJob):
     def _breaks(*kinds: str) -> Column:
         def as_sent(rule: Rule, column: str) -> Column:
             value = F.col(column)
-            return json_number(value, "double") if rule.kind == RANGE else value.try_cast(TEXT)
+            return json_number(value, "double") if rule.kind == RANGE else json_content(value)
 
         broken = F.lit(False)
         for table, rules in ARRIVAL_RULES.items():

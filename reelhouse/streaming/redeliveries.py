@@ -22,20 +22,19 @@ _CHANGE_IDENTITY = ("source_db", "table_name", "lsn", "op", "row_key", "changed_
 def first_deliveries(stream: DataFrame, identity: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns of each feed row whose `identity` columns the stream has not had before.
 
-    The state store holds 16 bytes per change: its position, and a checksum that only has to tell
-    apart the few changes at that position. Streaming `dropDuplicates` has no map-side step, so each
-    task first thins out its own copies; otherwise a connector that is stuck resending one change
-    would send its whole output to a single task.
+    The state store holds one SHA-256 per change. Streaming `dropDuplicates` has no map-side step,
+    so each task first thins out its own copies; otherwise a connector that is stuck resending one
+    change would send its whole output to a single task.
     """
-    state_key = ["_position", "_checksum"]
 
     def without_copies(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
         for batch in batches:
-            is_copy = batch.select(state_key).to_pandas().duplicated().to_numpy()
+            is_copy = batch["_checksum"].to_pandas().duplicated().to_numpy()
             yield batch.filter(~is_copy)
 
-    keyed = stream.select("lsn", checksum(identity), *keep).toDF(*state_key, *keep)
-    return keyed.mapInArrow(without_copies, keyed.schema).dropDuplicates(state_key).select(*keep)
+    keyed = stream.select(checksum(identity).alias("_checksum"), *keep)
+    thinned = keyed.mapInArrow(without_copies, keyed.schema)
+    return thinned.dropDuplicates(["_checksum"]).select(*keep)
 
 
 class ExactlyOnceLog(StreamJob):

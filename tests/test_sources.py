@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from reelhouse.loading.uploads import land_upload_files
 from reelhouse.operators.frames import literal_rows
 from reelhouse.plans.queries import read_source
-from reelhouse.schema import BIGINT, ORDER_UPLOADS_SCHEMA, TICKET_ORDERS, struct_of
+from reelhouse.schema import BIGINT, FILMS, ORDER_UPLOADS_SCHEMA, TICKET_ORDERS, struct_of
 from reelhouse.sources.base import MissingColumnsError
 from reelhouse.sources.csv_files import write_csv
-from reelhouse.sources.feed import decode_payload, payload_fields
+from reelhouse.sources.feed import decode_payload, json_content, payload_fields
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.sources.jdbc import JdbcDatabase
 from reelhouse.storage.tables import AtomicTable
@@ -132,3 +132,33 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     )
     decoded = decode_payload(feed_of(spark, payloads), fields).drop("payload")
     assert rows_of(decoded) == [(lsn, True, *row) for lsn, row in enumerate(cases.values())]
+
+
+def test_repeated_names_are_readable_whatever_is_asked_for(spark):
+    payloads = [
+        '{"order_id":0,"number_of_tickets":"2","x":1,"x":null}',
+        '{"g":{"a":1,"a":2},"order_id":1}',
+        '{"payment_status":[{"a":1,"a":2},3],"total_price":{"a":{"b":1,"b":2}},"order_id":2}',
+        '{"order_id":9,"payment_status":"PAID","payment_status":null,"order_id":3}',
+    ]
+    feed = feed_of(spark, payloads)
+    for fields in (TICKET_ORDERS.pick("order_id"), TICKET_ORDERS.fields):
+        decoded = decode_payload(feed, fields).drop("payload")
+        assert rows_of(decoded) == [(n, True, n, *[None] * (len(fields) - 1)) for n in range(4)]
+    listed = payload_fields(feed).where("lsn < 2").select("field", json_content(F.col("value")))
+    assert rows_of(listed) == [
+        ("g", '{"a":1,"a":2}'),
+        ("number_of_tickets", "2"),
+        ("order_id", "0"),
+        ("order_id", "1"),
+        ("x", None),
+    ]
+
+
+def test_a_date_or_time_with_anything_after_it_is_null(spark):
+    payloads = [
+        '{"release_date":"2025-03-09 junk","created_at":"2025-03-09T02:30:00+07:00"}',
+        '{"release_date":"2025-03-09T02:30:00","created_at":"2025-03-09T02:30:00 junk"}',
+    ]
+    decoded = decode_payload(feed_of(spark, payloads), FILMS.pick("release_date", "created_at"))
+    assert rows_of(decoded.drop("lsn", "payload")) == [(True, None, None)] * 2
