@@ -45,9 +45,9 @@ def merge_changes_into_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = ParquetFolder(spark, folder)
     merged = upkeep.MergedSnapshot(spark, scratch_folder(spark, "merged-orders"), TICKET_ORDERS)
-    copied_at = merged.start_from(tables["ticket_orders"])
-    merged.merge(tables["change_feed"], since=copied_at)
-    return merged.rows.read()
+    merged.start_from(tables["ticket_orders"])
+    merged.merge(tables["change_feed"])
+    return merged.read()
 
 
 def compact_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.changes import replay
 from reelhouse.functions.times import instant
 from reelhouse.operators.dedupe import current_rows, last_per_key
-from reelhouse.operators.frames import cached, value_range
+from reelhouse.operators.frames import cached, literal_rows, near_values
+from reelhouse.operators.joins import lookup
 from reelhouse.schema import (
+    BIGINT,
     CHANGE_FEED_SCHEMA,
     TABLES,
     TEXT,
@@ -24,60 +26,96 @@ from reelhouse.session import parallelism
 from reelhouse.sources.feed import DELETE, of_tables
 from reelhouse.storage.tables import AtomicTable
 
+_POSITION_SCHEMA = struct_of(copied_at=TIMESTAMP, merged_until=TIMESTAMP, deliveries=BIGINT)
 
-def merge_changes(base: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Upsert and delete by key. `origin` says 'snapshot', 'updated' or 'inserted' for each row.
 
-    A full outer join would always shuffle the whole base. With a left join and an anti join, only
-    its keys move as long as Spark finds the changes small enough to broadcast.
+def merge_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Let each key's highest change replace its stored row, unless that has a higher `lsn`.
+
+    Deletes are stored too. A full outer join would always shuffle the whole table. With a left join
+    and an anti join, only its keys move as long as Spark finds the changes small enough to
+    broadcast.
     """
-    key, row = list(spec.key), F.struct(*spec.columns)
-    new = replay.last_changes(changes, spec).select(*key, "op", row.alias("new"))
-    present = base.join(new, key, "left").select(
-        "op",
-        F.coalesce("new", row).alias("row"),
-        F.when(F.isnull("new"), "snapshot").otherwise("updated").alias("origin"),
+    key, row = list(spec.key), F.struct(*spec.columns, "op", "lsn")
+    new = replay.last_changes(changes, spec).select(*key, row.alias("new"))
+    applies = F.col("new.lsn") >= F.coalesce("lsn", "new.lsn")
+    origin = F.col("origin")
+    present = stored.join(new, key, "left").select(
+        F.when(applies, F.col("new")).otherwise(row).alias("row"),
+        F.when(applies & (origin == "snapshot"), "updated").otherwise(origin).alias("origin"),
     )
-    absent = new.join(base, key, "left_anti").select("op", "new", F.lit("inserted"))
-    return present.union(absent).where(~F.col("op").eqNullSafe(DELETE)).select("row.*", "origin")
+    absent = new.join(stored, key, "left_anti").select("new", F.lit("inserted"))
+    return present.union(absent).select("row.*", "origin")
 
 
 class MergedSnapshot:
     """A stored snapshot that is brought up to date from the log instead of being copied again."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        self._spark = spark
         self._spec = spec
-        self.rows = AtomicTable(spark, f"{path}/rows", extended(spec.source_schema, origin=TEXT))
+        state = extended(spec.source_schema, op=TEXT, lsn=BIGINT, origin=TEXT)
+        self._rows = AtomicTable(spark, f"{path}/rows", state)
         self.unreadable = AtomicTable(spark, f"{path}/unreadable", CHANGE_FEED_SCHEMA)
-        self._start = AtomicTable(spark, f"{path}/start", struct_of(copied_at=TIMESTAMP))
-
-    def start_from(self, snapshot: DataFrame) -> datetime | None:
-        """Store one row per key, and return the time after which changes may be missing.
+        self._position = AtomicTable(spark, f"{path}/position", _POSITION_SCHEMA)
 
-        That is the start of the copy, not its end: a row read early can have changed since. It is
-        recorded, so a second call stores nothing and gives the same answer.
-        """
-        if not self._start.exists():
-            base = current_rows(snapshot, self._spec)
-            self.rows.replace(base.withColumn("origin", F.lit("snapshot")))
-            self._start.replace(snapshot.agg(F.min("extracted_at").alias("copied_at")))
-        return self._start.read().first().copied_at
+    def read(self) -> DataFrame:
+        """The live rows. `origin` says 'snapshot', 'updated' or 'inserted' for each."""
+        return self._rows.read().where(~F.col("op").eqNullSafe(DELETE)).drop("op", "lsn")
 
-    def merge(self, feed: DataFrame, since: datetime | None) -> None:
-        """Apply the changes committed after `since`, and set the unreadable ones aside.
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Store one row per key, and the time after which changes may be missing from them.
 
-        The feed is read only from the first such change's position on, so the cost follows the
-        new changes and not the whole history.
+        That is the start of the copy, not its end: a row read early can have changed since. A
+        second call stores nothing.
+        """
+        if self._position.exists():
+            return
+        untouched = {
+            "op": F.lit(None).cast(TEXT),
+            "lsn": F.lit(None).cast(BIGINT),
+            "origin": F.lit("snapshot"),
+        }
+        self._rows.replace(current_rows(snapshot, self._spec).withColumns(untouched))
+        self.unreadable.replace(literal_rows(self._spark, [], CHANGE_FEED_SCHEMA))
+        self._record(snapshot.agg(F.min("extracted_at")).first()[0], None, 0)
+
+    def merge(self, feed: DataFrame) -> int:
+        """Apply what was delivered since the last merge, and return how many rows were decoded.
+
+        Unreadable changes are set aside. The position is the newest delivery time merged. It also
+        counts the deliveries up to then, so that a backdated one is noticed and not passed over;
+        the merge then starts again from the copy's time.
         """
-        is_new = F.lit(True) if since is None else F.col("changed_at") > instant(since)
+        copied_at, merged_until, merged = self._position.read().first()
         own = of_tables(feed, self._spec.name)
-        first_new, _ = value_range(own.where(is_new), "lsn")
-        # The tail lies in the last few files, whose tasks would otherwise do all the decoding.
-        tail = own.where(F.col("lsn") >= first_new).repartition(parallelism(feed.sparkSession))
-        with cached(replay.decode_changes(tail, self._spec)) as decoded:
-            self.unreadable.replace(replay.unusable_changes(decoded, self._spec))
-            changes = replay.usable_changes(decoded, self._spec).where(is_new)
-            self.rows.replace(merge_changes(self.rows.read(), changes, self._spec))
+        after_copy, is_new = _after("changed_at", copied_at), _after("extracted_at", merged_until)
+        missing = own.where(after_copy)
+        measured = missing.agg(F.max("extracted_at"), F.count("*"), F.count_if(is_new))
+        newest, total, new = measured.first()
+        if total - new != merged:
+            is_new = F.lit(True)
+        elif not new:
+            return 0
+        # An earlier delivery of the same position outranks a new one, so it is decoded with it.
+        positions = missing.where(is_new).select("lsn").distinct()
+        wanted = lookup(own.where(near_values(positions, "lsn")), positions, "lsn", "left_semi")
+        # These rows lie in the last few files, whose tasks would otherwise do all the decoding.
+        spread = wanted.repartition(parallelism(self._spark))
+        with cached(replay.decode_changes(spread, self._spec)) as decoded:
+            set_aside = self.unreadable.read().union(replay.unusable_changes(decoded, self._spec))
+            self.unreadable.replace(set_aside.distinct())
+            changes = replay.usable_changes(decoded, self._spec).where(after_copy)
+            self._rows.replace(merge_changes(self._rows.read(), changes, self._spec))
+            self._record(copied_at, newest, total)
+            return decoded.count()
+
+    def _record(self, *position) -> None:
+        self._position.replace(literal_rows(self._spark, [position], _POSITION_SCHEMA))
+
+
+def _after(time: str, moment: datetime | None) -> Column:
+    return F.lit(True) if moment is None else F.col(time) > instant(moment)
 
 
 def compacted(log: DataFrame, horizon: datetime) -> DataFrame:

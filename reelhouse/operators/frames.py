@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_VALUE_BLOCKS = 4096
+_MAX_RANGES = 32
+
 
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -54,27 +58,24 @@ def aggregate_each(frames: Mapping[str, DataFrame], label: str, *totals: Column)
     return padded.groupBy(label).agg(F.count("_counted").alias("row_count"), *totals)
 
 
-def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's least and greatest value as literals, both null if it has none.
-
-    Unlike a join, a filter on literals reaches a Parquet scan and lets it skip data unread.
-    """
-    kind = rows.schema[column].dataType
-    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work on each row.
+def near_values(rows: DataFrame, column: str) -> Column:
+    """A filter on an integer `column` that passes every value it has in `rows`, and few others.
 
-    A file of a few megabytes is read by one or two tasks. A large input has tasks enough and is
-    left alone, as is one so tiny that the shuffle would cost more than the work.
+    Unlike a join, a filter on literals reaches a Parquet scan and lets it skip data unread. This
+    one is a bounded number of ranges with the widest gaps between them, so a stray old key adds a
+    range of its own and not everything up to the new keys.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    megabytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / 2**20
-    return rows.repartition(cores) if 1 < megabytes < 4 * cores else rows
+    value = F.col(column)
+    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+    if least is None:
+        return F.lit(False)
+    block = F.shiftright(value, ((greatest - least) // _VALUE_BLOCKS).bit_length()).alias("block")
+    blocks = rows.dropna(subset=column).groupBy(block).agg(F.min(value), F.max(value))
+    _, lows, highs = zip(*sorted(blocks.collect()))
+    by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(lows)]
+    ranges = (f"`{column}` BETWEEN {lows[a]} AND {highs[b - 1]}" for a, b in pairwise(cuts))
+    return F.expr(" OR ".join(ranges))
 
 
 @contextmanager

@@ -1,8 +1,9 @@
-"""Marker files and listings on whichever Hadoop file system holds a path."""
+"""Markers, small texts and listings on whichever Hadoop file system holds a path."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = locate(spark, path)
     file_system.mkdirs(located)
@@ -40,10 +53,16 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """Every path under `folder` that matches a glob pattern, as its parts below the folder."""
+    file_system, located = locate(spark, f"{literal_glob(folder)}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(located) or ())
+    return [path.split("/")[-1 - pattern.count("/") :] for path in found]
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The last part of every path under `folder` that matches a glob pattern."""
-    file_system, located = locate(spark, f"{literal_glob(folder)}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(located) or ()]
+    return [parts[-1] for parts in matching_paths(spark, folder, pattern)]
 
 
 def is_bare_folder(spark: SparkSession, path: str) -> bool:

@@ -8,15 +8,14 @@ table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.operators.frames import literal_rows, value_range
+from reelhouse.operators.frames import literal_rows, near_values
 from reelhouse.operators.joins import lookup
 from reelhouse.session import run_together
 from reelhouse.storage import files
@@ -52,21 +51,31 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet files of any number of folders as one table."""
+    if not folders:
+        return literal_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _latest_version(spark: SparkSession, path: str) -> int:
+    markers = files.matching_names(spark, path, f"slot-*/{_MARKER}*")
+    return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
+
+
 @dataclass(frozen=True)
 class Versions:
-    """Versions 0, 1, 2, ... of a dataset, taking turns in a fixed number of folders."""
+    """Versions 0, 1, 2, ... of a dataset, taking turns in two folders."""
 
     spark: SparkSession
     path: str
-    slots: int = 2
 
     def folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % self.slots}"
+        return f"{self.path}/slot-{version % 2}"
 
     def latest(self) -> int:
         """The newest complete version, or -1 before the first."""
-        markers = files.matching_names(self.spark, self.path, f"slot-*/{_MARKER}*")
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
+        return _latest_version(self.spark, self.path)
 
     def current_folder(self) -> str:
         version = self.latest()
@@ -106,9 +115,12 @@ class IncrementalTable:
 
     A batch writes only its own rows. Reading combines them with the earlier ones through `merge`,
     which might keep the newest row of each key or add up totals, and must give the same answer
-    however its input was split. Every `fold_every` batches the merged whole is written instead,
-    which bounds the files that a read opens. It is sorted by the first column, so that a read of
-    recent keys skips the pages that hold the older ones.
+    however its input was split.
+
+    Parts are folded like the digits of a counter: `fold_every` batches become one part, and as many
+    of those become a larger one. A read thus opens few parts, and a row is rewritten only once each
+    time the stream has grown `fold_every` times older. Parts are sorted by the first column, so
+    that a read of some keys skips the pages that hold the others.
     """
 
     def __init__(
@@ -117,50 +129,63 @@ class IncrementalTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 60,
+        fold_every: int = 16,
     ):
+        if fold_every < 2:
+            raise ValueError("a fold takes at least two parts")
         self._spark = spark
+        self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._fold_every = fold_every
-        self._versions = Versions(spark, path, slots=2 * fold_every)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of already merged rows. Repeating the last batch changes nothing."""
-        latest = self._versions.latest()
-        rows = rows.select(self._schema.names)
+        latest = _latest_version(self._spark, self._path)
+        rows, key = rows.select(self._schema.names), self._schema.names[0]
         if batch_id == latest:
             # Stateful operators upstream commit only when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
         if batch_id != latest + 1:
             raise ValueError(
-                f"{self._versions.path} is at batch {latest} and cannot take batch {batch_id}; "
+                f"{self._path} is at batch {latest} and cannot take batch {batch_id}; "
                 "the stream's checkpoint does not belong to this table"
             )
-        if batch_id > 0 and batch_id % self._fold_every == 0:
-            whole = self._merge(self._parts(latest).unionByName(rows))
-            rows = whole.sortWithinPartitions(self._schema.names[0])
-        with self._versions.next_version() as folder:
-            rows.write.mode("overwrite").parquet(folder)
+        *kept, folder = self._folders(batch_id)
+        if folded := self._folders(latest)[len(kept) :]:
+            rows = self._merge(self._scan(folded).unionByName(rows)).repartitionByRange(key)
+        rows.sortWithinPartitions(key).write.mode("overwrite").parquet(folder)
+        files.touch(self._spark, f"{folder}/{_MARKER}{batch_id}")
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after batch `as_of`, by default the last.
 
-        `only` limits it to the rows whose first column has one of the values listed there.
+        `only` limits it to the listed values of key columns, the first of them an integer.
         """
-        version = self._versions.latest() if as_of is None else as_of
-        if version < 0:
-            return literal_rows(self._spark, [], self._schema)
-        parts = self._parts(version)
-        if only is not None:
-            key = self._schema.names[0]
-            in_range = parts.where(F.col(key).between(*value_range(only, key)))
-            parts = lookup(in_range, only.distinct(), key, "left_semi")
-        merged = parts if version % self._fold_every == 0 else self._merge(parts)
+        version = _latest_version(self._spark, self._path) if as_of is None else as_of
+        parts = self.unmerged(version, only)
+        merged = self._merge(parts) if len(self._folders(version)) > 1 else parts
         return merged.select(self._schema.names)
 
-    def _parts(self, version: int) -> DataFrame:
-        last_fold = version - version % self._fold_every
-        folders = [self._versions.folder(each) for each in range(last_fold, version + 1)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def unmerged(self, as_of: int, only: DataFrame | None = None) -> DataFrame:
+        """The stored rows behind `read`, among which some may be superseded."""
+        parts = self._scan(self._folders(as_of))
+        if only is None or as_of < 0:
+            return parts
+        nearby = parts.where(near_values(only, only.columns[0]))
+        return lookup(nearby, only.distinct(), only.columns, "left_semi")
+
+    def _folders(self, version: int) -> list[str]:
+        """The parts that hold batches 0 to `version`, oldest first."""
+        folders, count, tier = [], version + 1, 0
+        while count:
+            numbers = range(count - count % self._fold_every, count)
+            folders[:0] = (
+                f"{self._path}/slot-{tier}-{n % (2 * self._fold_every)}" for n in numbers
+            )
+            count, tier = count // self._fold_every, tier + 1
+        return folders
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return read_folders(self._spark, folders, self._schema)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelhouse.analytics.sales import current_showtimes
 from reelhouse.functions.amounts import money, or_zero
 from reelhouse.functions.times import interval, slot_start
-from reelhouse.operators.frames import cached, value_range
+from reelhouse.operators.frames import cached, near_values
 from reelhouse.operators.joins import lookup
 from reelhouse.schema import BIGINT, SHOWTIMES, TICKET_ORDERS
 from reelhouse.sources.feed import decode_payload, is_insert, of_tables
@@ -40,7 +40,7 @@ class CinemaBookings(StreamJob):
     """Bookings per cinema over windows of a day that start every six hours.
 
     The showtimes snapshot in `snapshots` is read anew for each batch, so refreshes are picked up.
-    A batch that meets a refresh halfway fails without counting anything, and is redone on restart.
+    A batch that runs during a refresh uses the copy from before it.
     """
 
     def __init__(self, spark: SparkSession, path: str, snapshots: ParquetFolder):
@@ -70,7 +70,7 @@ class CinemaBookings(StreamJob):
             )
         )
         with cached(per_showtime) as booked:
-            may_be_booked = F.col("showtime_id").between(*value_range(booked, "showtime_id"))
+            may_be_booked = near_values(booked, "showtime_id")
             showtimes = current_showtimes(self._snapshots["showtimes"].where(may_be_booked))
             windowed = lookup(booked, showtimes, "showtime_id", "left").select(
                 F.window("step", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"),
@@ -145,10 +145,11 @@ class EarlyBookings(StreamJob):
     """The orders placed within a day of their showtime's listing, whichever arrives first.
 
     A stream-to-stream join would pin a sold-out premiere to one state partition for good. Both
-    sides are stored as tables instead, and each batch is joined with the other side's stored rows
-    for the same showtimes, in a batch join that Spark can rebalance.
+    sides are stored by day instead, and each batch is joined with the other side's stored rows for
+    the same days and showtimes, in a batch join that Spark can rebalance.
     """
 
+    _MEETING = ("day", "showtime_id")
     _FIELDS = (
         *SHOWTIMES.pick("showtime_id", "film_id"),
         *TICKET_ORDERS.pick("order_id", "number_of_tickets"),
@@ -161,11 +162,12 @@ class EarlyBookings(StreamJob):
             return IncrementalTable(spark, f"{path}/{name}", schema, lambda rows: rows.distinct())
 
         self._listings = distinct_rows(
-            "listings", "showtime_id bigint, film_id bigint, listed_at timestamp_ntz"
+            "listings", "day int, showtime_id bigint, film_id bigint, listed_at timestamp_ntz"
         )
         self._orders = distinct_rows(
             "orders",
-            "showtime_id bigint, order_id bigint, number_of_tickets int, ordered_at timestamp_ntz",
+            "day int, showtime_id bigint, order_id bigint, number_of_tickets int, "
+            "ordered_at timestamp_ntz",
         )
         self._pairs = distinct_rows(
             "pairs",
@@ -181,33 +183,33 @@ class EarlyBookings(StreamJob):
         decoded = decode_payload(inserts, self._FIELDS).dropna(subset="showtime_id")
         needed = ["table_name", "changed_at", *(field.name for field in self._FIELDS)]
         time = F.col("changed_at")
+        day, last_day = (F.unix_date(at.cast("date")) for at in (time, time + interval(FIRST_DAY)))
         with cached(decoded.select(needed)) as arrivals:
             listings = of_tables(arrivals, SHOWTIMES.name).select(
-                "showtime_id", "film_id", time.alias("listed_at")
+                F.explode(F.sequence(day, last_day)).alias("day"),
+                "showtime_id",
+                "film_id",
+                time.alias("listed_at"),
             )
             orders = of_tables(arrivals, TICKET_ORDERS.name).select(
-                "showtime_id", "order_id", "number_of_tickets", time.alias("ordered_at")
+                day.alias("day"),
+                "showtime_id",
+                "order_id",
+                "number_of_tickets",
+                time.alias("ordered_at"),
             )
             listings, orders = listings.distinct(), orders.distinct()
             self._listings.add(listings, batch_id)
             self._orders.add(orders, batch_id)
-            old_listings = self._listings.read(batch_id - 1, only=orders.select("showtime_id"))
-            old_orders = self._orders.read(batch_id - 1, only=listings.select("showtime_id"))
+            old_listings = self._listings.read(batch_id - 1, only=orders.select(*self._MEETING))
+            old_orders = self._orders.read(batch_id - 1, only=listings.select(*self._MEETING))
             pairs = self._pair(orders.unionByName(old_orders), listings.unionByName(old_listings))
             self._pairs.add(pairs.distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    @staticmethod
-    def _pair(orders: DataFrame, listings: DataFrame) -> DataFrame:
-        """Join on the day as well, so that an order meets no listing from another week."""
-        listed_at, ordered_at = F.col("listed_at"), F.col("ordered_at")
-        closes_at = listed_at + interval(FIRST_DAY)
-        open_days = F.explode(F.sequence(listed_at.cast("date"), closes_at.cast("date")))
-        same_day = lookup(
-            orders.withColumn("day", ordered_at.cast("date")),
-            listings.withColumn("day", open_days),
-            ["showtime_id", "day"],
-        )
-        return same_day.where(ordered_at.between(listed_at, closes_at)).drop("day")
+    def _pair(self, orders: DataFrame, listings: DataFrame) -> DataFrame:
+        listed_at = F.col("listed_at")
+        in_time = F.col("ordered_at").between(listed_at, listed_at + interval(FIRST_DAY))
+        return lookup(orders, listings, self._MEETING).where(in_time).drop("day")

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelhouse.functions.times import interval, slot_start
-from reelhouse.operators.dedupe import last_per_key
-from reelhouse.operators.frames import cached
-from reelhouse.schema import BIGINT, CANCELLED, PAID, PENDING, TICKET_ORDERS
+from reelhouse.operators.dedupe import first_per_key
+from reelhouse.schema import CANCELLED, PAID, PENDING, TICKET_ORDERS
 from reelhouse.sources.feed import decode_payload, is_delete, is_insert, of_tables
 from reelhouse.storage.tables import IncrementalTable
 from reelhouse.streaming.job import StreamJob
@@ -26,9 +23,11 @@ def _deadline() -> Column:
 class UnpaidOrders(StreamJob):
     """The orders that were neither paid, cancelled nor deleted within half an hour of opening.
 
-    A late row can move an order's opening, so its settlements have to be remembered. Keeping the
-    first and last one per slot of a deadline's length is enough: the span from opening to deadline
-    covers the end of one slot and the start of the next. Each batch judges only its own orders.
+    A late row can move an order's opening, so its settlements have to be remembered. Time is cut
+    into slots of a deadline's length, and the span from opening to deadline covers the end of one
+    slot and the start of the next. An opening is therefore judged by the last settlement in its own
+    slot and the first in the next one: a streaming aggregation whose state has a fixed size per
+    order and slot, and of which a batch touches only its own keys.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,62 +36,43 @@ class UnpaidOrders(StreamJob):
             spark,
             f"{path}/slots",
             "row_key string, slot timestamp_ntz, opened_at timestamp_ntz, "
-            "first_settled timestamp_ntz, last_settled timestamp_ntz, last_seen timestamp_ntz",
+            "next_settled timestamp_ntz, last_settled timestamp_ntz, last_seen timestamp_ntz",
             self._per_slot,
         )
-        self._verdicts = IncrementalTable(
-            spark,
-            f"{path}/verdicts",
-            "row_key string, opened_at timestamp_ntz, settled boolean, last_seen timestamp_ntz, "
-            "batch bigint",
-            partial(last_per_key, key=["row_key"], order="batch"),
-        )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        status, time = F.col("payment_status"), F.col("changed_at")
-        settled_at = F.when(is_delete() | status.isin(PAID, CANCELLED), time)
+        status, time, slot = F.col("payment_status"), F.col("changed_at"), F.col("slot")
+        settles, looks_back = is_delete() | status.isin(PAID, CANCELLED), F.col("slots_back") == 1
+        slots_back = F.when(settles, F.lit([0, 1])).otherwise(F.lit([0]))
         changes = of_tables(feed, TICKET_ORDERS.name)
-        events = decode_payload(changes, TICKET_ORDERS.pick("payment_status")).select(
-            "row_key",
-            slot_start("changed_at", PAYMENT_DEADLINE).alias("slot"),
-            F.when(is_insert() & (status == PENDING), time).alias("opened_at"),
-            settled_at.alias("first_settled"),
-            settled_at.alias("last_settled"),
-            time.alias("last_seen"),
+        events = (
+            decode_payload(changes, TICKET_ORDERS.pick("payment_status"))
+            .withColumn("slot", slot_start("changed_at", PAYMENT_DEADLINE))
+            .withColumn("slots_back", F.explode(slots_back))
+            .select(
+                "row_key",
+                (slot - F.col("slots_back") * interval(PAYMENT_DEADLINE)).alias("slot"),
+                F.when(is_insert() & (status == PENDING), time).alias("opened_at"),
+                F.when(looks_back, time).alias("next_settled"),
+                F.when(settles & ~looks_back, time).alias("last_settled"),
+                time.alias("last_seen"),
+            )
         )
-        return events.writeStream.foreachBatch(self._add)
-
-    def _add(self, events: DataFrame, batch_id: int) -> None:
-        with cached(self._per_slot(events)) as slots:
-            self._slots.add(slots, batch_id)
-            earlier = self._slots.read(batch_id - 1, only=slots.select("row_key"))
-            verdicts = self._judge(slots.unionByName(earlier))
-            self._verdicts.add(verdicts.withColumn("batch", F.lit(batch_id).cast(BIGINT)), batch_id)
+        return self._per_slot(events).writeStream.outputMode("update").foreachBatch(self._slots.add)
 
     def read(self) -> DataFrame:
         """The unsettled orders whose deadline lies before the newest change of any order."""
-        verdicts = self._verdicts.read()
-        now = verdicts.agg(F.max("last_seen")).scalar()
-        overdue = verdicts.where(~F.col("settled") & (_deadline() < now))
+        slots = self._slots.read()
+        now = slots.agg(F.max("last_seen")).scalar()
+        in_own_slot = F.col("last_settled") >= F.col("opened_at")
+        settled = in_own_slot | (F.col("next_settled") <= _deadline())
+        openings = first_per_key(slots.dropna(subset="opened_at"), ["row_key"], "opened_at")
+        overdue = openings.where(~settled.eqNullSafe(True) & (_deadline() < now))
         return overdue.select("row_key", "opened_at", _deadline().alias("deadline"))
 
     @staticmethod
     def _per_slot(events: DataFrame) -> DataFrame:
         return events.groupBy("row_key", "slot").agg(
-            *(F.min(name).alias(name) for name in ("opened_at", "first_settled")),
+            *(F.min(name).alias(name) for name in ("opened_at", "next_settled")),
             *(F.max(name).alias(name) for name in ("last_settled", "last_seen")),
         )
-
-    @staticmethod
-    def _judge(slots: DataFrame) -> DataFrame:
-        """From all slots of some orders: when each was opened, and if it was settled in time."""
-
-        def in_time(settlement: str) -> Column:
-            return F.col(settlement).between(F.col("opened_at"), _deadline())
-
-        settled = F.count_if(in_time("first_settled") | in_time("last_settled")) > 0
-        return (
-            slots.withColumn("opened_at", F.min("opened_at").over(Window.partitionBy("row_key")))
-            .groupBy("row_key", "opened_at")
-            .agg(settled.alias("settled"), F.max("last_seen").alias("last_seen"))
-        )

@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from reelhouse.changes import replay
 from reelhouse.functions.amounts import money, or_zero
 from reelhouse.functions.times import month_start
+from reelhouse.operators.dedupe import last_per_key
 from reelhouse.operators.frames import cached
 from reelhouse.schema import (
     BIGINT,
@@ -21,16 +23,69 @@ from reelhouse.schema import (
     TIMESTAMP,
     TableSpec,
     extended,
+    struct_of,
 )
-from reelhouse.sources.feed import is_delete, of_tables
+from reelhouse.sources.feed import DELETE, is_delete, of_tables
+from reelhouse.storage.scratch import spill, temporary_scratch
 from reelhouse.storage.tables import IncrementalTable, read_or_empty, write_once
 from reelhouse.streaming.job import StreamJob, summed_by
 
 
-def _row_states(spark: SparkSession, path: str, spec: TableSpec) -> IncrementalTable:
-    """The highest change of each row. Deletes stay, or a late update would revive their rows."""
-    schema = extended(spec.source_schema, op=TEXT, lsn=BIGINT, extracted_at=TIMESTAMP)
-    return IncrementalTable(spark, path, schema, partial(replay.deciding_changes, key=spec.key))
+class _RowStates:
+    """The change that decides each row of a table, however the changes were batched.
+
+    Of an `lsn`'s deliveries the earliest extracted counts, even if it turns up after a later one
+    that named another row. Deletes stay, or a late update would revive their rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        self._key = list(spec.key)
+        change = struct_of(lsn=BIGINT, extracted_at=TIMESTAMP, op=TEXT)
+        change = StructType([*change, *spec.source_schema])
+        earliest = partial(replay.deciding_changes, key=["lsn"])
+        self._changes = IncrementalTable(spark, f"{path}/changes", change, earliest)
+        state = extended(spec.source_schema, op=TEXT, lsn=BIGINT, extracted_at=TIMESTAMP)
+        newest = partial(last_per_key, key=spec.key, order="batch")
+        self._rows = IncrementalTable(spark, f"{path}/rows", extended(state, batch=BIGINT), newest)
+
+    def read(self) -> DataFrame:
+        return self._rows.read()
+
+    def apply(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch with one change per `lsn`. Returns its rows' states before and after it."""
+        with cached(changes.drop("changed_at")) as arrived:
+            news = spill(self._news(arrived, batch_id))
+        fresh = news.drop("taken_from")
+        self._changes.add(fresh, batch_id)
+
+        robbed = news.dropna(subset="taken_from").select("taken_from.*")
+        touched = fresh.select(self._key).union(robbed)
+        before = self._rows.read(batch_id - 1, only=touched).drop("batch")
+        earlier = before
+        if not robbed.isEmpty():
+            unharmed = before.join(robbed, self._key, "left_anti")
+            earlier = unharmed.unionByName(self._histories(robbed, batch_id))
+        after = spill(replay.deciding_changes(earlier.unionByName(fresh), self._key))
+        self._rows.add(after.withColumn("batch", F.lit(batch_id).cast(BIGINT)), batch_id)
+        return before, after
+
+    def _news(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The arrivals that count, each with the other row that its `lsn` was `taken_from`."""
+        key = F.struct(*self._key)
+        known = self._changes.read(batch_id - 1, only=arrived.select("lsn"))
+        known = known.select("lsn", "extracted_at", key).toDF("lsn", "known_at", "known_key")
+        taken_from = F.when(F.col("known_key") != key, F.col("known_key"))
+        return (
+            arrived.join(known, "lsn", "left")
+            .where(F.isnull("known_at") | (F.col("extracted_at") < F.col("known_at")))
+            .select(*arrived.columns, taken_from.alias("taken_from"))
+        )
+
+    def _histories(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The changes that some rows still have, above a delete for those left with none."""
+        positions = spill(self._changes.unmerged(batch_id, only=keys).select("lsn"))
+        remaining = self._changes.read(batch_id, only=positions).join(keys, self._key, "left_semi")
+        return remaining.unionByName(keys.withColumn("op", F.lit(DELETE)), allowMissingColumns=True)
 
 
 class Replica(StreamJob):
@@ -39,7 +94,7 @@ class Replica(StreamJob):
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         super().__init__(spark, path)
         self._spec = spec
-        self._rows = _row_states(spark, f"{path}/rows", spec)
+        self._rows = _RowStates(spark, path, spec)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         return of_tables(feed, self._spec.name).writeStream.foreachBatch(self.apply)
@@ -50,8 +105,8 @@ class Replica(StreamJob):
             set_aside = replay.unusable_changes(decoded, self._spec)
             if set_aside.count():
                 write_once(set_aside, f"{self._path}/unreadable/batch={batch_id}")
-            changes = replay.usable_changes(decoded, self._spec)
-            self._rows.add(replay.last_changes(changes, self._spec), batch_id)
+            with temporary_scratch(self._spark):
+                self._rows.apply(replay.usable_changes(decoded, self._spec), batch_id)
 
     def read(self) -> DataFrame:
         return self._rows.read().where(~is_delete()).select(*self._spec.columns, "lsn")
@@ -73,14 +128,13 @@ class LiveMonthlyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._by_month = summed_by(["revenue_month"])
-        self._orders = _row_states(spark, f"{path}/orders", self._ORDERS)
+        self._orders = _RowStates(spark, f"{path}/orders", self._ORDERS)
         self._totals = IncrementalTable(
             spark,
             f"{path}/totals",
             "revenue_month timestamp_ntz, paid_orders bigint, total_revenue decimal(18,2), "
             "total_tickets_sold bigint",
             self._by_month,
-            fold_every=1,
         )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -88,12 +142,8 @@ class LiveMonthlyRevenue(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Book one batch of feed rows. Applying it again changes nothing."""
-        changes = replay.table_changes(batch, self._ORDERS)
-        with cached(replay.last_changes(changes, self._ORDERS)) as latest:
-            self._orders.add(latest, batch_id)
-            before = self._orders.read(batch_id - 1, only=latest.select("order_id"))
-            known = before.unionByName(latest.select(before.columns))
-            after = replay.deciding_changes(known, self._ORDERS.key)
+        with temporary_scratch(self._spark):
+            before, after = self._orders.apply(replay.table_changes(batch, self._ORDERS), batch_id)
             entries = self._contributions(before, -1).unionByName(self._contributions(after, 1))
             self._totals.add(self._by_month(entries), batch_id)
 

@@ -164,13 +164,9 @@ def _feed(random: Random) -> list[dict]:
             rows.append({**delivery, **again, **random.choice([{}, {}, {"payload": None}])})
         if random.random() < 0.1:
             rows.append({**delivery, "lsn": delivery["lsn"] + 1})
-    # A position in the change order names one row, however its deliveries differ otherwise.
-    owner: dict[tuple, str] = {}
-    rows = [
-        row
-        for row in rows
-        if owner.setdefault((row["table_name"], row["lsn"]), row["row_key"]) == row["row_key"]
-    ]
+    # Some positions in the change order are also delivered for another row, earlier or later.
+    by_table = sorted(rows, key=lambda row: row["table_name"])
+    rows += [{**row, "lsn": rival["lsn"]} for row, rival in zip(by_table[::10], by_table[5::10])]
     return _with_copies(random, rows, ["table_name", "lsn", "extracted_at"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from reelhouse.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import Inbox, write_tables
 
 _QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -57,3 +57,13 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def home(tmp_path) -> str:
+    return str(tmp_path / "job")

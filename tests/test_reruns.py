@@ -11,10 +11,10 @@ from reelhouse.loading import inserts
 from reelhouse.loading.expected import LOAD_ORDER_UPLOADS_SQL
 from reelhouse.loading.uploads import OrderBook
 from reelhouse.operators.frames import literal_rows
-from reelhouse.schema import ACTORS, TABLES, TICKET_ORDERS
+from reelhouse.schema import ACTORS, CHANGE_FEED_SCHEMA, TABLES, TICKET_ORDERS
 from reelhouse.sources.feed import of_tables
 from reelhouse.sources.folder import ParquetFolder
-from tests.support import assert_matches_sql, at, failing, rows_of
+from tests.support import assert_matches_sql, at, change, failing, rows_of, write_tables
 
 
 def test_appends_fill_omitted_columns_only_and_add_each_line_once(spark, tmp_path):
@@ -62,23 +62,40 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, awkward, tmp_path, m
     tables = ParquetFolder(spark, awkward)
     feed = tables["change_feed"]
     merged = upkeep.MergedSnapshot(spark, str(tmp_path), TICKET_ORDERS)
-    since = merged.start_from(tables["ticket_orders"])
-    base = rows_of(merged.rows.read())
+    merged.start_from(tables["ticket_orders"])
+    base = rows_of(merged.read())
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(upkeep, "merge_changes", lambda rows, *_: failing(rows))
-        merged.merge(feed, since)
-    assert rows_of(merged.rows.read()) == base
+        merged.merge(feed)
+    assert rows_of(merged.read()) == base
 
-    merged.merge(feed, since)
-    once = rows_of(merged.rows.read().drop("origin"))
-    merged.merge(feed, since)
-    assert rows_of(merged.rows.read().drop("origin")) == once != [row[:-1] for row in base]
+    merged.merge(feed)
+    once = rows_of(merged.read().drop("origin"))
+    merged.merge(feed)
+    assert rows_of(merged.read().drop("origin")) == once != [row[:-1] for row in base]
 
     set_aside = rows_of(merged.unreadable.read())
     assert any(payload for *_, payload in set_aside) and set(set_aside) < set(rows_of(feed))
 
 
+def test_a_second_merge_decodes_only_new_deliveries_and_late_ones_change_nothing(spark, tmp_path):
+    def actor(lsn: int, op: str, minute: int, actor_id: int) -> tuple:
+        row = change("actors", lsn, op, minute, actor_id=actor_id, actor_name=f"v{lsn}")
+        return tuple(map(row.get, CHANGE_FEED_SCHEMA.names))
+
+    snapshot = ParquetFolder(spark, write_tables(tmp_path, actors=[{"actor_id": 1}]))["actors"]
+    merged = upkeep.MergedSnapshot(spark, f"{tmp_path}/merged", ACTORS)
+    merged.start_from(snapshot)
+    first = [actor(5, "delete", 1, 1), actor(6, "insert", 2, 2), actor(7, "insert", 3, 3)]
+    second = [actor(3, "update", 4, 1), actor(4, "update", 5, 2), actor(8, "update", 6, 3)]
+    for feed, decoded in [(first, 3), (first + second, 3), (first + second, 0)]:
+        assert merged.merge(literal_rows(spark, feed, CHANGE_FEED_SCHEMA)) == decoded
+    assert rows_of(merged.read().drop("created_at")) == [
+        (2, "v6", "inserted"), (3, "v8", "inserted")
+    ]
+
+
 def test_compaction_keeps_the_state_and_is_stable_in_place(spark, awkward, tmp_path):
     def deciding(log):
         return rows_of(replay.deciding_changes(log, replay.ROW_IDENTITY))

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators.frames import literal_rows
+from reelhouse.operators.frames import literal_rows, near_values
 from reelhouse.storage import files
 from reelhouse.storage.scratch import (
     SHARED_FOLDER_SETTING,
+    release,
     scratch_folder,
     spill,
     temporary_scratch,
 )
-from reelhouse.storage.tables import AtomicTable, IncrementalTable, write_once
+from reelhouse.storage.tables import AtomicTable, IncrementalTable, replace_table, write_once
 from reelhouse.streaming.job import summed_by
-from tests.support import executed_plan, failing, rows_of, settings
+from tests.support import failing, rows_of, settings
 
 
 def test_spilled_rows_live_in_the_shared_folder(spark):
@@ -36,6 +38,19 @@ def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
     assert older.count() == 2
 
 
+def test_a_block_leaves_the_tables_of_other_threads_alone(spark):
+    with temporary_scratch(spark), ThreadPoolExecutor() as other_thread:
+        theirs = other_thread.submit(spill, spark.range(2)).result()
+    assert theirs.count() == 2
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    given, own = replace_table(spark.range(2), f"{tmp_path}/given"), spill(spark.range(2))
+    written = own.inputFiles()
+    release(given, own)
+    assert given.count() == 2 and not any(files.exists(spark, path) for path in written)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -83,15 +98,34 @@ def test_incremental_table_counts_each_batch_once_across_folds(spark, tmp_path:
         own_keys = [(key, 10) for key in range(batch_id + 1)]
         assert rows_of(table.read()) == [*own_keys, (None, batch_id + 1)]
     assert rows_of(table.read(4, only=literal_rows(spark, [(3,), (5,)], "key int"))) == [(3, 10)]
-    assert len(list(tmp_path.iterdir())) == 4
     with pytest.raises(ValueError, match="checkpoint does not belong"):
         table.add(batch, 0)
 
 
-def test_reading_some_keys_pushes_their_range_to_the_scan(spark, tmp_path):
+def test_a_fold_leaves_older_folds_alone_and_reuses_folders(spark, tmp_path: Path):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint", lambda rows: rows, fold_every=3)
+    for batch_id in range(8):
+        table.add(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        if batch_id == 2:
+            first_fold = set(table.read().inputFiles())
+    assert rows_of(table.read()) == list(zip(range(8)))
+    assert first_fold < set(table.read().inputFiles())
+    assert len(list(tmp_path.iterdir())) == 6
+
+
+def test_an_old_and_a_new_key_leave_the_rows_between_them_unread(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
-    table.add(spark.range(100), 0)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        wanted = table.read(only=spark.range(40, 61, 10))
-        assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,60)" in executed_plan(wanted)
-    assert rows_of(wanted) == [(40,), (50,), (60,)]
+    table.add(spark.range(0, 1_000_000, 1, 1), 0)
+    keys = literal_rows(spark, [(5,), (None,), (999_990,)], "id bigint")
+    assert rows_of(table.read(only=keys)) == [(5,), (999_990,)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wanted = table.read(only=keys)
+        wanted.collect()
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_the_ranges_around_many_scattered_keys_miss_none(spark):
+    keys = spark.range(5000).select(F.xxhash64("id").alias("key"))
+    keys = keys.union(literal_rows(spark, [(-(2**63),), (2**63 - 1,)], "key bigint"))
+    assert keys.where(near_values(keys, "key")).count() == 5002

@@ -10,38 +10,10 @@ from random import Random
 import pytest
 
 from reelhouse.schema import CUSTOMERS, SHOWTIMES, TEXT, TICKET_ORDERS, Field
-from reelhouse.sources.feed import stream_feed
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.streaming import bookings, expected, monitors, payments, redeliveries, replicas
 from reelhouse.streaming.change_log import ChangeLog
-from tests.support import assert_matches_sql, at, change, read_table, rows_of, write_table
-
-
-class Inbox:
-    """A folder into which feed files arrive."""
-
-    def __init__(self, spark, folder: Path):
-        self._spark, self._folder, self._files = spark, folder, 0
-
-    def deliver(self, *files: list[dict]):
-        """Add files, and return the stream that reads one of them per batch."""
-        for rows in files:
-            self._files += 1
-            # A running stream must not see the file before it is complete.
-            hidden = self._folder / "_arriving"
-            write_table(hidden, "change_feed", rows)
-            hidden.rename(self._folder / f"{self._files}.parquet")
-        return stream_feed(self._spark, str(self._folder), files_per_batch=1)
-
-
-@pytest.fixture
-def inbox(spark, tmp_path) -> Inbox:
-    return Inbox(spark, tmp_path / "inbox")
-
-
-@pytest.fixture
-def home(tmp_path) -> str:
-    return str(tmp_path / "job")
+from tests.support import Inbox, assert_matches_sql, at, change, read_table, rows_of, stored_files
 
 
 def forget_last_commit(home: str) -> None:
@@ -98,10 +70,6 @@ def test_log_is_exact_despite_mishaps(spark, awkward, inbox, home):
     assert_matches_sql(orders, awkward, expected.CDC_APPEND_ORDERS_SQL)
 
 
-def stored_files(home: str) -> set[tuple[Path, int]]:
-    return {(path, path.stat().st_mtime_ns) for path in Path(home).rglob("*.parquet")}
-
-
 def test_a_wider_schema_continues_the_log_without_touching_it(spark, inbox, home):
     widened = TICKET_ORDERS.with_field(Field("sales_channel", TEXT))
     written = set()
@@ -141,6 +109,19 @@ def test_a_late_update_revives_no_customer_and_damage_is_set_aside(spark, inbox,
     assert [row.asDict() for row in replica.unreadable().collect()] == [damaged]
 
 
+@pytest.mark.parametrize("batches", [["abc"], ["ab", "c"], ["c", "ab"]])
+def test_a_position_that_names_two_orders_counts_as_first_extracted(spark, inbox, home, batches):
+    paid = {"payment_status": "PAID", "order_time": at()}
+    deliveries = {
+        "a": order(4, "insert", 0, order_id=1, total_price=1, **paid),
+        "b": order(5, "update", 9, order_id=1, total_price=10, **paid),
+        "c": order(5, "insert", 8, order_id=2, total_price=100, **paid),
+    }
+    feed = inbox.deliver(*([deliveries[name] for name in batch] for batch in batches))
+    totals = replicas.LiveMonthlyRevenue(spark, home).catch_up(feed)
+    assert rows_of(totals.select("paid_orders", "total_revenue")) == [(2, 101)]
+
+
 def test_revenue_leaves_a_month_with_its_order(spark, inbox, home):
     job = replicas.LiveMonthlyRevenue(spark, home)
     paid = {"payment_status": "PAID", "total_price": 9.99}
