@@ -1,4 +1,7 @@
-"""A folder with one `<table>.parquet` file or directory per table: an export or a snapshot area."""
+"""A folder of tables: an export or a snapshot area.
+
+A table is a plain `<table>.parquet` file or directory, or `<table>.versions` if a refresh made it.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,8 @@ from pyspark.sql.types import StructType
 from reelhouse.schema import CHANGE_FEED_SCHEMA, ORDER_UPLOADS_SCHEMA, SYNC_RUNS_SCHEMA, TABLES
 from reelhouse.sources.base import IncompleteTableError, as_declared
 from reelhouse.storage import files
+from reelhouse.storage.scratch import spill, temporary_scratch
+from reelhouse.storage.tables import Versions, replace_table
 
 SCHEMAS = {
     **{name: spec.snapshot_schema for name, spec in TABLES.items()},
@@ -26,6 +31,8 @@ class ParquetFolder:
 
     spark: SparkSession
     path: str
+    plain: bool = False
+    """Write even new tables as `<table>.parquet`, for readers that know nothing of versions."""
 
     def __getitem__(self, table: str) -> DataFrame:
         path = self.table_path(table)
@@ -43,14 +50,34 @@ class ParquetFolder:
         return {name: self[name] for name in names}
 
     def table_path(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
+        """Where the table's current rows are."""
+        versions = self._versions(table)
+        latest = versions.latest()
+        return self._plain_path(table) if latest < 0 else versions.folder(latest)
 
     def location(self, table: str) -> str:
-        return files.qualified(self.spark, self.table_path(table))
+        return files.qualified(self.spark, self._plain_path(table))
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         # Imposing the schema on the files would silently turn a missing column into nulls.
         return as_declared(self.spark.read.parquet(self.table_path(table)), table, schema)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.table_path(table))
+        """Replace a table. If `rows` cannot be read to their end, the old ones stay.
+
+        A versioned table switches all at once, and a job that is reading it can finish. A plain one
+        is unreadable while the complete new rows are copied into its place.
+        """
+        versions, path = self._versions(table), self._plain_path(table)
+        if versions.latest() < 0 and (self.plain or files.exists(self.spark, path)):
+            with temporary_scratch(self.spark):
+                replace_table(spill(rows), path)
+        else:
+            with versions.next_version() as folder:
+                rows.write.mode("overwrite").parquet(folder)
+
+    def _plain_path(self, table: str) -> str:
+        return f"{self.path}/{table}.parquet"
+
+    def _versions(self, table: str) -> Versions:
+        return Versions(self.spark, f"{self.path}/{table}.versions")
