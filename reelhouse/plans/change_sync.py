@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reelhouse.schema import DATABASES, TABLES_OF
 from reelhouse.sources.feed import stream_feed
 from reelhouse.streaming.change_log import ChangeLog
 from reelhouse.streaming.job import EVERY_MINUTE
+from reelhouse.streaming.log_files import extract_date
 
 
 def start_change_sync(
@@ -20,16 +22,18 @@ def start_change_sync(
     target: str,
     every: str | None = EVERY_MINUTE,
     databases: Iterable[str] = DATABASES,
+    follow_columns: bool = False,
 ) -> list[StreamingQuery]:
     """Start one stream per database; with `every` None they stop once they have caught up.
 
     Each has its own position, so one database can fail or lag without holding up the other. Rows
-    of tables that a database does not publish, such as heartbeats, are dropped.
+    of tables that a database does not publish, such as heartbeats, are dropped. With
+    `follow_columns`, every undeclared field becomes a column of its table's log.
     """
 
     def start(database: str) -> StreamingQuery:
         published = stream_feed(spark, feed).where(F.col("source_db") == database)
-        log = ChangeLog(spark, target, TABLES_OF[database])
+        log = ChangeLog(spark, target, TABLES_OF[database], follow_columns)
         return log.follow(published, every, position=database)
 
     return [start(database) for database in databases]
@@ -48,3 +52,35 @@ def summarize_logs(log: ChangeLog) -> DataFrame:
             F.max("lsn").alias("last_lsn"),
         )
     )
+
+
+def summarize_days(log: ChangeLog, run_date: date) -> DataFrame:
+    """Control totals of the logs per table and day of extraction, with the files that hold it."""
+    return (
+        log.deliveries()
+        .groupBy("table_name", extract_date().alias("extract_date"))
+        .agg(
+            (extract_date() < F.lit(run_date)).alias("closed"),
+            F.count("*").alias("log_rows"),
+            F.count_distinct("lsn").alias("changes"),
+            F.max("lsn").alias("last_lsn"),
+            F.size(F.collect_set("file")).cast("bigint").alias("files"),
+        )
+    )
+
+
+def summarize_added_columns(log: ChangeLog) -> DataFrame:
+    """The distinct values of the added columns per delivery: as text, or else as JSON."""
+    is_text, value = F.col("kind").isin("string", "boolean"), F.col("value")
+    identity = ("table_name", "lsn", "extracted_at", "field")
+    return (
+        log.added_values()
+        .groupBy(*identity, "kind", value)
+        .agg(F.count("*").alias("copies"))
+        .select(
+            *identity,
+            "copies",
+            F.when(is_text, value).alias("text_value"),
+            F.when(~is_text, value).alias("json_value"),
+        )
+    )

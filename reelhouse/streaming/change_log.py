@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
 
 from reelhouse.functions.text import row_key
-from reelhouse.operators.frames import cached, stack
+from reelhouse.functions.times import instant
+from reelhouse.operators.frames import literal_rows, rows_from, stack, union_all
 from reelhouse.schema import BIGINT, TABLES, TEXT, TIMESTAMP, TableSpec, extended, struct_of
-from reelhouse.session import run_together
-from reelhouse.sources.feed import decode_tables, of_tables
+from reelhouse.sources.feed import decode_tables, of_tables, with_sent_fields
 from reelhouse.storage import files
-from reelhouse.storage.tables import AtomicTable, read_or_empty, write_once
+from reelhouse.storage.tables import AtomicTable, write_once
+from reelhouse.streaming.added_columns import ADDED_TYPE, AddedColumns, stored_name
 from reelhouse.streaming.job import EVERY_MINUTE, launch
+from reelhouse.streaming.log_files import LogFiles
 
 # The `op` of the rows that a log was seeded with.
 READ = "read"
 
-_SEED_BATCH = -1
-
 # What every log records about a delivery, after the columns of its table.
 _DELIVERY_COLUMNS = {
     "row_key": TEXT,
@@ -34,17 +38,27 @@ _DELIVERY_COLUMNS = {
     "extracted_at": TIMESTAMP,
     "readable": BooleanType(),
 }
+_DELIVERY_SCHEMA = struct_of(**_DELIVERY_COLUMNS)
 
 _log = logging.getLogger(__name__)
 
 
-def _log_schema(spec: TableSpec) -> StructType:
-    return extended(spec.source_schema, **_DELIVERY_COLUMNS)
+class ForeignStreamError(ValueError):
+    """A log is fed by another stream than the one that is asking, or by one that has been lost."""
+
 
+def route_changes(
+    feed: DataFrame, specs: Iterable[TableSpec], keep: Iterable[str] = ()
+) -> DataFrame:
+    """Decode the rows of several tables side by side. Each has values only in its own columns."""
+    specs = list(specs)
 
-def route_changes(decoded: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's rows out of `decode_tables`, with exactly the columns of its log."""
-    return of_tables(decoded, spec.name).select(_log_schema(spec).names)
+    def own(column: str) -> Column:
+        tables = [spec.name for spec in specs if column in spec.columns]
+        return F.when(F.col("table_name").isin(tables), F.col(column)).alias(column)
+
+    columns = map(own, dict.fromkeys(column for spec in specs for column in spec.columns))
+    return decode_tables(feed, specs).select("table_name", *columns, *_DELIVERY_COLUMNS, *keep)
 
 
 class LogProgress(NamedTuple):
@@ -57,23 +71,29 @@ class LogProgress(NamedTuple):
 
 
 class ChangeLog:
-    """One typed log per table, with a row for every delivery: nothing is merged or removed.
+    """One typed log per table, with a row for every delivery: no row is changed or removed.
 
-    Each micro-batch has a folder of its own in a table's log. A batch that is run again after a
-    stop finds its folder complete and leaves it, or incomplete and redoes it, so no row is lost or
-    repeated. A log can be reopened with more columns; they read as null in the older rows.
+    A micro-batch is one write that takes effect for all its tables at once, so a stop neither loses
+    nor repeats a row. A log can be reopened with more columns, and with `follow_columns` it adds
+    one for every new field by itself. Such columns read as null in the older rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, tables: Iterable[TableSpec] = TABLES.values()
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Iterable[TableSpec] = TABLES.values(),
+        follow_columns: bool = False,
     ):
         self._spark = spark
         self._path = path
         self._tables = {spec.name: spec for spec in tables}
+        self._follow_columns = follow_columns
+        self._added = AddedColumns(spark, f"{path}/columns")
 
     def exists(self) -> bool:
         """Whether a log has been seeded or followed here."""
-        return bool(files.matching_names(self._spark, self._path, "{positions,starts}"))
+        return bool(files.matching_names(self._spark, self._path, "{positions,owners,starts}"))
 
     def seed(self, table: str, snapshot: DataFrame, feed_so_far: DataFrame) -> None:
         """Start a table's log with a full copy, for a table that is older than its feed.
@@ -81,10 +101,10 @@ class ChangeLog:
         The last change committed before the copy was complete is recorded as the start position,
         and `follow` appends only what comes after it. A second call writes nothing.
         """
-        start = self._start_position(table)
+        start, stored = self._start_position(table), self._files()
         if start.exists():
             return
-        if files.matching_names(self._spark, f"{self._path}/{table}", "batch=[0-9]*"):
+        if stored.unmerged(table, _DELIVERY_SCHEMA) or stored.merged(table, _DELIVERY_SCHEMA):
             raise ValueError(f"the log of {table} already holds changes and cannot be seeded")
         as_delivery = {
             "row_key": row_key(self._tables[table].key),
@@ -93,7 +113,7 @@ class ChangeLog:
             "changed_at": F.col("extracted_at"),
             "readable": F.lit(True),
         }
-        self._write_once(table, _SEED_BATCH, snapshot.withColumns(as_delivery))
+        write_once(snapshot.withColumns(as_delivery), stored.seed_folder(table))
         # After a stop, the copy in the log can be older than `snapshot`.
         copied_at = self.read(table).agg(F.max("extracted_at")).scalar()
         covered = of_tables(feed_so_far, table).where(F.col("changed_at") <= copied_at)
@@ -102,13 +122,18 @@ class ChangeLog:
     def follow(
         self, feed: DataFrame, every: str | None = EVERY_MINUTE, position: str = "feed"
     ) -> StreamingQuery:
-        """Append a stream, continuing from the saved `position`. A table takes one stream only."""
+        """Append a stream, continuing from the saved `position`.
+
+        A table's log belongs to the first stream that feeds it. Any other is refused, and so is
+        that one once its checkpoint is lost, because it could not tell what is already logged.
+        """
+        self._require_ownership(position)
         changes = of_tables(feed, *self._tables)
         for table in self._tables:
             start = self._start_position(table)
             if start.exists() and (lsn := start.read().first().lsn) is not None:
                 changes = changes.where((F.col("table_name") != table) | (F.col("lsn") > lsn))
-        writer = changes.writeStream.foreachBatch(self.append)
+        writer = changes.writeStream.foreachBatch(partial(self._append, position))
         return launch(self._spark, writer, f"{self._path}/positions/{position}", every)
 
     def catch_up(self, feed: DataFrame) -> list[LogProgress]:
@@ -120,29 +145,96 @@ class ChangeLog:
             for table, (rows, last_lsn) in self._sizes().items()
         ]
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one micro-batch, reading and decoding it once however many tables it feeds."""
-        decoded = decode_tables(batch, list(self._tables.values())).drop("source_db", "payload")
-
-        def append_table(table: str) -> None:
-            self._write_once(table, batch_id, route_changes(decoded, self._tables[table]))
-            _log.info("logged batch %d of %s", batch_id, table)
-
-        if len(self._tables) == 1:
-            append_table(*self._tables)
-            return
-        with cached(decoded):
-            changed = [row.table_name for row in decoded.select("table_name").distinct().collect()]
-            run_together(self._spark, append_table, changed)
-
     def read(self, table: str) -> DataFrame:
-        """One table's log: its columns, then those that describe the delivery."""
-        return read_or_empty(self._spark, f"{self._path}/{table}", _log_schema(self._tables[table]))
+        """One table's log: its columns, those that describe the delivery, then any added ones.
+
+        An added column has its field's name if that is a free, lower-case identifier.
+        """
+        declared = extended(self._tables[table].source_schema, **_DELIVERY_COLUMNS)
+        added = {stored_name(field): field for field in self._added.fields(table)}
+        plain = {
+            column: field
+            for column, field in added.items()
+            if re.fullmatch("[a-z][a-z0-9_]*", field) and field not in (*declared.names, *added)
+        }
+        schema = extended(declared, **dict.fromkeys(added, ADDED_TYPE))
+        return self._rows(self._files(), table, schema).drop("_file").withColumnsRenamed(plain)
 
     def deliveries(self) -> DataFrame:
-        """The rows of all logs, with only `table_name` and the columns that they have in common."""
-        common = {table: self.read(table).select(*_DELIVERY_COLUMNS) for table in self._tables}
-        return stack(common, "table_name")
+        """The rows of all logs: `table_name`, the columns that they have in common, and `file`."""
+        stored = self._files()
+        common = {table: self._rows(stored, table, _DELIVERY_SCHEMA) for table in self._tables}
+        return stack(common, "table_name").withColumnRenamed("_file", "file")
+
+    def added_values(self) -> DataFrame:
+        """Per delivery and added column that is not null: its `field`, `kind` and `value`."""
+        stored = self._files()
+
+        def values(table: str) -> DataFrame:
+            columns = {stored_name(field): field for field in self._added.fields(table)}
+            schema = extended(_DELIVERY_SCHEMA, **dict.fromkeys(columns, ADDED_TYPE))
+            cells = [
+                {"field": F.lit(field), "cell": F.col(name)} for name, field in columns.items()
+            ]
+            none = {"field": F.lit(""), "cell": F.lit(None).cast(ADDED_TYPE)}
+            listed = self._rows(stored, table, schema).select("*", rows_from(cells or [none]))
+            return listed.dropna(subset="cell").select(*_DELIVERY_COLUMNS, "field", "cell.*")
+
+        return stack({table: values(table) for table in self._tables}, "table_name")
+
+    def delivered_counts(self, cutoffs: Mapping[str, datetime | None]) -> dict[str, int]:
+        """The rows that each log held at its cutoff. Merged days before it are not read again."""
+        stored, counts, scans = self._files(), {}, []
+        for table, cutoff in cutoffs.items():
+            last_day = (cutoff.date() if cutoff else date.max).isoformat()
+            days = stored.record.days.get(table, {})
+            counts[table] = sum(rows for day, (_, rows) in days.items() if day < last_day)
+            rest = self._rows(stored, table, _DELIVERY_SCHEMA, merged_days=[last_day])
+            in_time = rest.where(F.col("extracted_at") <= instant(cutoff or datetime.max))
+            scans.append(in_time.select(F.lit(table).alias("table_name")))
+        scanned = dict(union_all(scans).groupBy("table_name").count().collect())
+        return {table: rows + scanned.get(table, 0) for table, rows in counts.items()}
+
+    def _append(self, position: str, batch: DataFrame, batch_id: int) -> None:
+        claim = self._require_ownership(position)
+        files.touch(self._spark, "/".join((self._path, "owners", *claim)))
+        added = {}
+        if self._follow_columns:
+            batch = with_sent_fields(batch)
+            added = self._added.take_up(batch, self._tables)
+        rows = route_changes(batch.withColumns(added), self._tables.values(), keep=added)
+        self._files().write_batch(rows, position, batch_id)
+        _log.info("logged batch %d of %s", batch_id, position)
+
+    def _require_ownership(self, position: str) -> list[str]:
+        """Returns what identifies this stream: its position, its tables and its checkpoint's id."""
+        metadata = f"{self._path}/positions/{position}/metadata"
+        known = files.exists(self._spark, metadata)
+        stream = json.loads(files.read_text(self._spark, metadata))["id"] if known else "new"
+        claim = [position, "+".join(sorted(self._tables)), stream]
+        for owner in files.matching_paths(self._spark, f"{self._path}/owners", "*/*/*"):
+            other, tables, _ = owner
+            if owner != claim and (other == position or self._tables.keys() & tables.split("+")):
+                raise ForeignStreamError(
+                    f"the logs of {tables} at {self._path} can only be continued together, "
+                    f"from the checkpoint of position {other} that has fed them so far"
+                )
+        return claim
+
+    def _files(self) -> LogFiles:
+        return LogFiles(self._spark, self._path)
+
+    def _rows(
+        self, stored: LogFiles, table: str, schema: StructType, merged_days: list[str] | None = None
+    ) -> DataFrame:
+        scans = [
+            *stored.seeded(table, schema),
+            *stored.unmerged(table, schema),
+            *stored.merged(table, schema, merged_days),
+        ]
+        nothing = extended(schema, _file=TEXT)
+        scans = scans or [literal_rows(self._spark, [], nothing)]
+        return union_all(rows.select(nothing.names) for rows in scans)
 
     def _sizes(self) -> dict[str, tuple[int, int | None]]:
         """Per table, the rows of its log and their greatest `lsn`."""
@@ -154,6 +246,3 @@ class ChangeLog:
 
     def _start_position(self, table: str) -> AtomicTable:
         return AtomicTable(self._spark, f"{self._path}/starts/{table}", struct_of(lsn=BIGINT))
-
-    def _write_once(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        write_once(rows, f"{self._path}/{table}/batch={batch_id}")
