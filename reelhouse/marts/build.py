@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from reelhouse.marts import catalogue, revenue
 from reelhouse.operators.frames import aggregate_each, cached
 from reelhouse.session import run_together
 from reelhouse.sources.base import TableStore
+from reelhouse.storage import files
 from reelhouse.storage.tables import Versions, replace_table, replace_tables
 
 STAGING_MODELS = ("films", "actors", "film_actors")
@@ -66,6 +67,16 @@ class MartStore:
         spark, folder = self._spark, self._builds.current_folder()
         return run_together(spark, lambda mart: spark.read.parquet(f"{folder}/{mart}"), MARTS)
 
+    def read_present(self, marts: Iterable[str]) -> dict[str, DataFrame]:
+        """Those of `marts` that the current build has files for; none before the first build."""
+        if not self.exists():
+            return {}
+        spark, folder = self._spark, self._builds.current_folder()
+        present = (
+            mart for mart in marts if files.matching_names(spark, f"{folder}/{mart}", "part-*")
+        )
+        return run_together(spark, lambda mart: spark.read.parquet(f"{folder}/{mart}"), present)
+
     def rebuild(self, snapshots: Mapping[str, DataFrame]) -> None:
         """Build every mart anew. If the job stops, the previous build stays in place."""
         sales = revenue.showtime_sales(snapshots["ticket_orders"], snapshots["showtimes"])

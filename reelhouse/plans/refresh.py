@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from reelhouse.functions.times import instant
 from reelhouse.marts.build import MARTS, MartStore
 from reelhouse.operators.frames import aggregate_each, literal_rows
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.quality.freshness import database_of_table, log_freshness
 from reelhouse.quality.gate import INSERT_ONLY_GATE, Gate, GateVerdict
+from reelhouse.quality.reconcile import delivered_counts
 from reelhouse.quality.rules import FAIL, PASS
 from reelhouse.schema import DATABASES, TABLES_OF, TableSpec
 from reelhouse.session import run_together
@@ -94,10 +97,27 @@ def publish_landed(warehouse: Warehouse, log: str, gate: Gate = INSERT_ONLY_GATE
     `log` is the target of the minutely sync, or else a raw change feed.
     """
     typed = ChangeLog(warehouse.spark, log)
-    deliveries = typed.deliveries() if typed.exists() else read_feed(warehouse.spark, log)
+    if typed.exists() and gate.expected_rows is delivered_counts:
+        gate = replace(gate, expected_rows=lambda _, cutoffs: typed.delivered_counts(cutoffs))
+    deliveries = _deliveries(warehouse.spark, log)
     return gated_publish(warehouse.landing.snapshots(), deliveries, warehouse.marts, gate)
 
 
+def landed_freshness(warehouse: Warehouse, log: str) -> DataFrame:
+    """Whether `log` has caught up with each snapshot. If not, a wrong row count means nothing yet.
+
+    Typed logs hold no heartbeats, so there a database counts as lagging until its next change.
+    """
+    return log_freshness(warehouse.landing.snapshots(), _deliveries(warehouse.spark, log))
+
+
+def _deliveries(spark: SparkSession, log: str) -> DataFrame:
+    typed = ChangeLog(spark, log)
+    if not typed.exists():
+        return read_feed(spark, log)
+    return typed.deliveries().select("*", database_of_table())
+
+
 def hourly_refresh(
     sources: Mapping[str, TableStore],
     log: str,

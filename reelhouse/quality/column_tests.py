@@ -8,13 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.marts.build import MartStore
 from reelhouse.operators.dedupe import count_copies
-from reelhouse.operators.frames import literal_rows, union_all
-from reelhouse.quality.checks import rule_report
-from reelhouse.quality.rules import NOT_NULL, not_null, status
+from reelhouse.operators.frames import literal_rows, rows_from, union_all
+from reelhouse.operators.joins import lookup
+from reelhouse.quality.rules import NOT_NULL, status
+from reelhouse.storage.scratch import spill
 
 UNIQUE = "unique"
 
+# A failing row is named by the first of these columns that its model has.
+ROW_IDS = ("film_id", "actor_id", "customer_id", "cinema_id")
+
 
 class ColumnTest(NamedTuple):
     model: str
@@ -40,32 +45,86 @@ MODEL_TESTS = (
 )
 
 
+def _declared(
+    spark: SparkSession, models: Mapping[str, DataFrame], tests: Sequence[ColumnTest]
+) -> DataFrame:
+    """The tests, each with its count if nothing breaks it: 0, or null if it cannot run."""
+    if unknown := {test.kind for test in tests} - {UNIQUE, NOT_NULL}:
+        raise ValueError(f"unknown kinds of test: {', '.join(sorted(unknown))}")
+    return literal_rows(
+        spark,
+        ((at, *test, 0 if _can_run(test, models) else None) for at, test in enumerate(tests)),
+        "test_id int, model string, column_name string, test string, unbroken bigint",
+    )
+
+
+def _can_run(test: ColumnTest, models: Mapping[str, DataFrame]) -> bool:
+    return test.model in models and test.column in models[test.model].columns
+
+
+def _suspects(
+    spark: SparkSession, models: Mapping[str, DataFrame], tests: Sequence[ColumnTest]
+) -> DataFrame:
+    """From one scan of each model: its nulls for `not_null` tests, and its values for `unique`."""
+    scans = [literal_rows(spark, [], "row_id bigint, test_id int, value string")]
+    for model, rows in models.items():
+        cells = [
+            {
+                "test_id": F.lit(at),
+                "value": F.col(test.column).cast("string"),
+                "is_suspect": F.isnull(test.column) == (test.kind == NOT_NULL),
+            }
+            for at, test in enumerate(tests)
+            if test.model == model and _can_run(test, models)
+        ]
+        if cells:
+            row_id = next((F.col(name) for name in ROW_IDS if name in rows.columns), F.lit(None))
+            listed = rows.select(row_id.cast("bigint").alias("row_id"), rows_from(cells))
+            scans.append(listed.where("is_suspect").drop("is_suspect"))
+    return union_all(scans)
+
+
 def run_column_tests(
     spark: SparkSession, models: Mapping[str, DataFrame], tests: Sequence[ColumnTest] = MODEL_TESTS
 ) -> DataFrame:
     """One row per test. A missing model or column fails its test with a null count.
 
-    `unique` counts the non-null values that repeat, and `not_null` the rows with a null. All
-    `not_null` tests of a model share one scan.
+    `unique` counts the non-null values that repeat, and `not_null` the rows with a null.
     """
-    if unknown := {test.kind for test in tests} - {UNIQUE, NOT_NULL}:
-        raise ValueError(f"unknown kinds of test: {', '.join(sorted(unknown))}")
-    runnable = [t for t in tests if t.model in models and t.column in models[t.model].columns]
-    missing = literal_rows(
-        spark,
-        ((*test, None) for test in tests if test not in runnable),
-        "model string, column_name string, test string, violations bigint",
+    declared, copies = _declared(spark, models, tests), F.col("copies")
+    faults = F.when(F.isnull("value"), copies).when(copies > 1, 1)
+    values = count_copies(_suspects(spark, models, tests), "test_id", "value")
+    found = values.groupBy("test_id").agg(F.sum(faults).alias("found"))
+    violations = F.coalesce("found", "unbroken").alias("violations")
+    return declared.join(found, "test_id", "left").select(
+        "model", "column_name", "test", violations, status(violations).alias("status")
     )
 
-    def repeats(test: ColumnTest) -> DataFrame:
-        values = count_copies(models[test.model].dropna(subset=test.column), test.column)
-        return values.agg(*map(F.lit, test), F.count_if(F.col("copies") > 1))
 
-    results = [repeats(test) for test in runnable if test.kind == UNIQUE]
-    for model, rows in models.items():
-        rules = [not_null(t.column) for t in runnable if t.model == model and t.kind == NOT_NULL]
-        if rules:
-            nulls = rule_report(rows, rules)
-            results.append(nulls.select(F.lit(model), "column_names", "check_name", "violations"))
-    report = union_all([missing, *(result.toDF(*missing.columns) for result in results)])
-    return report.withColumn("status", status(F.col("violations")))
+def audit_marts(
+    spark: SparkSession, marts: MartStore, tests: Sequence[ColumnTest] = MODEL_TESTS
+) -> DataFrame:
+    """Test the published marts alone, and name the film or actor behind each failure.
+
+    One row per test and `row_id` with its `failing_rows`. A test that passes, or that cannot run
+    because its mart or column is missing, has one row without a `row_id`.
+    """
+    models = marts.read_present({test.model for test in tests})
+    declared, copies = _declared(spark, models, tests), F.col("copies")
+    values = spill(count_copies(_suspects(spark, models, tests), "test_id", "value", "row_id"))
+    totals = values.groupBy("test_id", "value").agg(F.sum(copies).alias("copies"))
+    found = (
+        lookup(values, totals.where(copies > 1), ["test_id", "value"], "left_semi")
+        .unionByName(values.where(F.isnull("value")))
+        .groupBy("test_id", "row_id")
+        .agg(F.sum(copies).alias("found"))
+    )
+    failing = F.coalesce("found", "unbroken").alias("failing_rows")
+    return declared.join(found, "test_id", "left").select(
+        F.col("model").alias("mart"),
+        "column_name",
+        "test",
+        "row_id",
+        failing,
+        status(failing).alias("status"),
+    )

@@ -1,10 +1,10 @@
 """What each quality report must contain, as DuckDB SQL."""
 
 from collections.abc import Callable
+from itertools import starmap
 
 from reelhouse.marts.expected import FILM_RATINGS_SQL
-from reelhouse.quality.column_tests import MODEL_TESTS, ColumnTest
-from reelhouse.schema import FILM_TABLES, FOREIGN_KEYS, TABLES, TEXT
+from reelhouse.schema import FILM_TABLES, TABLES, TEXT, ForeignKey
 from reelhouse.sql_fragments import STATUSES, decoded, key_of, latest, month_of, union_all
 
 _REQUIRED = {
@@ -97,22 +97,95 @@ GROUP BY ALL
 """
 
 
-def _column_test(test: ColumnTest) -> str:
-    if test.column in ("actor_count", "avg_actor_rating"):
+# These two lists repeat the library's declarations, so that losing one of those fails a test.
+_COLUMN_TESTS = (
+    ("films", "film_id", "unique"),
+    ("films", "film_id", "not_null"),
+    ("films", "title", "not_null"),
+    ("films", "release_date", "not_null"),
+    ("films", "price", "not_null"),
+    ("films", "rating", "not_null"),
+    ("films", "user_rating", "not_null"),
+    ("actors", "actor_id", "unique"),
+    ("actors", "actor_id", "not_null"),
+    ("film_actors", "film_id", "not_null"),
+    ("film_actors", "actor_id", "not_null"),
+    ("film_ratings", "film_id", "unique"),
+    ("film_ratings", "film_id", "not_null"),
+    ("film_ratings", "title", "not_null"),
+    ("film_ratings", "release_date", "not_null"),
+    ("film_ratings", "price", "not_null"),
+    ("film_ratings", "user_rating", "not_null"),
+    ("film_ratings", "actor_count", "not_null"),
+    ("film_ratings", "avg_actor_rating", "not_null"),
+)
+_LINKS = (
+    ForeignKey("film_category", "film_id", "films"),
+    ForeignKey("film_actors", "film_id", "films"),
+    ForeignKey("film_actors", "actor_id", "actors"),
+    ForeignKey("showtimes", "cinema_id", "cinemas"),
+    ForeignKey("ticket_orders", "customer_id", "customers"),
+    ForeignKey("ticket_orders", "showtime_id", "showtimes"),
+    ForeignKey("showtimes", "film_id", "films", declared=False),
+)
+_UNBUILT_COLUMNS = ("actor_count", "avg_actor_rating")
+
+
+def _column_test(model: str, column: str, kind: str) -> str:
+    if column in _UNBUILT_COLUMNS:
         violations = "NULL"
-    elif test.kind == "unique":
-        violations = _count(_repeated(f"{test.model} WHERE {test.column} IS NOT NULL", test.column))
+    elif kind == "unique":
+        violations = _count(_repeated(f"{model} WHERE {column} IS NOT NULL", column))
     else:
-        violations = _count(f"{test.model} WHERE {test.column} IS NULL")
-    return f"SELECT '{test.model}', '{test.column}', '{test.kind}', {violations}"
+        violations = _count(f"{model} WHERE {column} IS NULL")
+    return f"SELECT '{model}', '{column}', '{kind}', {violations}"
 
 
 COLUMN_TESTS_SQL = f"""
 WITH film_ratings AS ({FILM_RATINGS_SQL})
 SELECT *, {_status("violations")} AS status
-FROM ({union_all(map(_column_test, MODEL_TESTS))}) AS tests(model, column_name, test, violations)
+FROM ({union_all(starmap(_column_test, _COLUMN_TESTS))})
+    AS tests(model, column_name, test, violations)
+"""
+
+
+def _audit(mart: str, column: str, kind: str) -> str:
+    test = f"SELECT '{mart}', '{column}', '{kind}'"
+    if column in _UNBUILT_COLUMNS:
+        return f"{test}, NULL, NULL"
+    repeats = f"{column} IN (SELECT {column} FROM {mart} GROUP BY ALL HAVING count(*) > 1)"
+    return f"""{test}, row_id, coalesce(failing, 0)
+    FROM (SELECT 1) LEFT JOIN (
+        SELECT {"actor_id" if mart == "actors" else "film_id"} AS row_id, count(*) AS failing
+        FROM {mart} WHERE {repeats if kind == "unique" else f"{column} IS NULL"} GROUP BY ALL
+    ) ON true"""
+
+
+AUDIT_PUBLISHED_MARTS_SQL = f"""
+WITH film_ratings AS ({FILM_RATINGS_SQL})
+SELECT *, {_status("failing_rows")} AS status
+FROM ({union_all(starmap(_audit, _COLUMN_TESTS))})
+    AS tests(mart, column_name, test, row_id, failing_rows)
 """
 
+LOG_FRESHNESS_SQL = union_all(
+    f"""SELECT '{name}' AS table_name, (SELECT max(extracted_at) FROM {name}) AS cutoff,
+        (SELECT max(extracted_at) FROM change_feed WHERE table_name = '{name}') AS last_delivery,
+        next_sync_at, next_sync_at IS NOT NULL AS caught_up, pending_changes, complete_at
+    FROM (
+        SELECT min(extracted_at) AS next_sync_at FROM change_feed
+        WHERE source_db = '{spec.database}'
+            AND extracted_at > (SELECT max(extracted_at) FROM {name})
+    ), (
+        SELECT count(*) AS pending_changes, max(delivered) AS complete_at
+        FROM (
+            SELECT min(extracted_at) AS delivered, arg_min(changed_at, extracted_at) AS committed
+            FROM change_feed WHERE table_name = '{name}' GROUP BY lsn
+        ), (SELECT max(extracted_at) AS copied FROM {name})
+        WHERE committed <= copied AND delivered > copied)"""
+    for name, spec in TABLES.items()
+)
+
 AS_OF_CUTOFF_SQL = union_all(f"SELECT * FROM {_logged(table)}" for table in TABLES)
 
 RECONCILE_AT_CUTOFF_SQL = union_all(
@@ -191,7 +264,7 @@ FOREIGN_KEY_CHECK_SQL = union_all(
         SELECT CASE WHEN {link.column} NOT IN (SELECT {link.column} FROM {link.parent})
             THEN {link.column} END AS orphan
         FROM {link.child} WHERE {link.column} IS NOT NULL)"""
-    for link in FOREIGN_KEYS
+    for link in _LINKS
 )
 
 # The branches of a CASE that name the first thing wrong with an order.

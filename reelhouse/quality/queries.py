@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.marts.build import STAGING_MODELS
+from reelhouse.marts.build import INPUT_TABLES, STAGING_MODELS, MartStore
 from reelhouse.marts.catalogue import film_ratings
 from reelhouse.operators.frames import stack
-from reelhouse.quality import checks, contents, drift, profile, quarantine, reconcile, rules
-from reelhouse.quality.column_tests import run_column_tests
+from reelhouse.quality import (
+    checks,
+    contents,
+    drift,
+    freshness,
+    profile,
+    quarantine,
+    reconcile,
+    rules,
+)
+from reelhouse.quality.column_tests import audit_marts, run_column_tests
 from reelhouse.quality.gate import INSERT_ONLY_GATE, REPLAYING_GATE
 from reelhouse.quality.scorecard import scorecard, summarize_scorecard
 from reelhouse.schema import FOREIGN_KEYS, TABLES, TICKET_ORDERS
@@ -70,6 +79,26 @@ def column_tests(spark: SparkSession, folder: str) -> DataFrame:
     return run_column_tests(spark, {**staged, "film_ratings": film_ratings(**staged)})
 
 
+def audit_published_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the marts without a gate, then run the column tests on what readers are served.
+
+    One row per test and film or actor that breaks it; a test that passes or cannot run has one row.
+    """
+    marts = MartStore(spark, scratch_folder(spark, "marts"))
+    marts.rebuild(ParquetFolder(spark, folder).snapshots(INPUT_TABLES))
+    return audit_marts(spark, marts)
+
+
+def log_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot's cutoff against its log's deliveries, to tell a lagging log from a bad load.
+
+    `pending_changes` were committed by the cutoff but delivered after it, the last of them at
+    `complete_at`.
+    """
+    tables = ParquetFolder(spark, folder)
+    return freshness.log_freshness(tables.snapshots(), tables["change_feed"])
+
+
 def as_of_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The change log as it stood when each table's snapshot was taken."""
     tables = ParquetFolder(spark, folder)
