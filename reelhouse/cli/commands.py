@@ -7,6 +7,7 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ from reelhouse.loading.uploads import OrderBook, land_upload_files
 from reelhouse.marts.build import INPUT_TABLES, MartStore
 from reelhouse.plans import refresh
 from reelhouse.plans.change_sync import start_change_sync
+from reelhouse.plans.erasure import CustomerLayers
+from reelhouse.plans.restore import restore_warehouse, summarize_restore
 from reelhouse.plans.warehouse import Warehouse
-from reelhouse.quality import quarantine
+from reelhouse.quality import column_tests, quarantine
 from reelhouse.quality import scorecard as scorecards
 from reelhouse.quality.gate import GateVerdict
 from reelhouse.quality.reconcile import table_counts
@@ -31,6 +34,7 @@ from reelhouse.sources.locations import open_store
 from reelhouse.streaming import bookings, monitors, payments, redeliveries, replicas
 from reelhouse.streaming.change_log import ChangeLog
 from reelhouse.streaming.job import StreamJob, finish
+from reelhouse.streaming.log_merging import merge_closed_days
 
 BLOCKED_BY_GATE = 3
 
@@ -91,12 +95,14 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
-def _conclude(warehouse: Warehouse, verdict: GateVerdict) -> int:
+def _conclude(warehouse: Warehouse, verdict: GateVerdict, log: str) -> int:
     """Record and show a verdict, and turn it into an exit status."""
     warehouse.record(verdict, checked_at=opt.timestamp("now"))
     _deliver(refresh.run_report(warehouse.spark, verdict))
     for table, check, violations in verdict.failures:
         print(f"{table} failed {check}: {violations} violations", file=sys.stderr)
+    if any(failure.check == "row_count" for failure in verdict.failures):
+        _deliver(refresh.landed_freshness(warehouse, log))
     return 0 if verdict.passed else BLOCKED_BY_GATE
 
 
@@ -114,28 +120,75 @@ def hourly_refresh(spark: SparkSession, args: Namespace) -> int:
     sources = {database: _store(spark, args, getattr(args, database)) for database in DATABASES}
     warehouse = Warehouse(spark, args.target, args.title)
     verdict = refresh.hourly_refresh(sources, args.log, warehouse, args.run_time, args.gate)
-    return _conclude(warehouse, verdict)
+    return _conclude(warehouse, verdict, args.log)
 
 
 @_command(opt.WAREHOUSE, *opt.GATE, opt.TITLE)
 def publish(spark: SparkSession, args: Namespace) -> int:
     """Run the gate on the snapshots that have already landed, and publish if it passes."""
     warehouse = Warehouse(spark, args.warehouse, args.title)
-    return _conclude(warehouse, refresh.publish_landed(warehouse, args.log, args.gate))
+    return _conclude(warehouse, refresh.publish_landed(warehouse, args.log, args.gate), args.log)
 
 
 @_command(
     opt.FEED,
     opt.TARGET,
     opt.option("--databases", "default: both", nargs="+", choices=DATABASES, default=DATABASES),
+    opt.option("--follow-columns", "log undeclared fields as new columns", action="store_true"),
     *opt.TRIGGER,
 )
 def change_sync(spark: SparkSession, args: Namespace) -> None:
     """Append the change feed to one typed log per table."""
-    streams = start_change_sync(spark, args.feed, args.target, args.every, args.databases)
+    streams = start_change_sync(
+        spark, args.feed, args.target, args.every, args.databases, args.follow_columns
+    )
     finish(streams, fail_fast=args.every is not None)
 
 
+@_command(
+    opt.required("--log", "the target of change-sync"),
+    opt.option("--run-date", "earlier days are closed", type=opt.timestamp, default="now"),
+)
+def merge_log_files(spark: SparkSession, args: Namespace) -> None:
+    """Replace the typed logs' small files of closed days by a few large ones."""
+    merge_closed_days(spark, args.log, args.run_date.date())
+
+
+@_command(opt.WAREHOUSE, opt.LOG, opt.OUTPUT)
+def log_freshness(spark: SparkSession, args: Namespace) -> None:
+    """Show whether the log has caught up with each snapshot, so that the gate may start."""
+    _deliver(refresh.landed_freshness(Warehouse(spark, args.warehouse), args.log), args.output)
+
+
+@_command(opt.required("--marts", "folder of the published marts"), opt.OUTPUT)
+def audit_marts(spark: SparkSession, args: Namespace) -> None:
+    """Run the column tests on the published marts, and name the rows that break them."""
+    _deliver(column_tests.audit_marts(spark, MartStore(spark, args.marts)), args.output)
+
+
+@_command(
+    opt.FEED,
+    opt.TARGET,
+    opt.required("--as-of", "the moment to go back to", type=opt.timestamp),
+    opt.TITLE,
+)
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Recover all tables and marts as of a past moment into a warehouse of their own."""
+    target = Warehouse(spark, args.target, args.title)
+    restore_warehouse(read_feed(spark, args.feed), target, args.as_of)
+    _deliver(summarize_restore(target))
+
+
+@_command(
+    opt.SNAPSHOTS,
+    opt.required("--log", "the target of compact-log"),
+    opt.required("--uploads", "the landed lines: <target of load-uploads>/landed"),
+)
+def erase_customers(spark: SparkSession, args: Namespace) -> None:
+    """Erase the contact details of the customers who were deleted at the source."""
+    CustomerLayers(spark, args.snapshots, args.log, args.uploads).erase_deleted()
+
+
 @_command(opt.SNAPSHOTS, opt.FEED, opt.TARGET, opt.TABLE_LIST)
 def seed_log(spark: SparkSession, args: Namespace) -> None:
     """Start logs from full copies. Run it before the first change-sync to the same target."""
@@ -163,7 +216,10 @@ def rebuild_marts(spark: SparkSession, args: Namespace) -> None:
 @_command(opt.WAREHOUSE, opt.store("--target"), opt.CONNECTIONS)
 def export_marts(spark: SparkSession, args: Namespace) -> None:
     """Copy the published marts to a database or folder that dashboards read."""
-    Warehouse(spark, args.warehouse).marts.export(_store(spark, args, args.target))
+    target = _store(spark, args, args.target)
+    if isinstance(target, ParquetFolder):
+        target = replace(target, plain=True)
+    Warehouse(spark, args.warehouse).marts.export(target)
 
 
 @_command(opt.store("--source"), opt.SNAPSHOTS, opt.CONNECTIONS)
@@ -204,7 +260,8 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
     snapshots = ParquetFolder(spark, args.snapshots)
     for table in args.tables:
         merged = upkeep.MergedSnapshot(spark, f"{args.target}/{table}", TABLES[table])
-        merged.merge(read_feed(spark, args.feed), since=merged.start_from(snapshots[table]))
+        merged.start_from(snapshots[table])
+        print(f"{table}: {merged.merge(read_feed(spark, args.feed))} deliveries read")
 
 
 @_command(
@@ -232,7 +289,7 @@ def read_stream(spark: SparkSession, args: Namespace) -> None:
 @_command(
     opt.option("name", "see `reelhouse list`", choices=REPORTS, metavar="name"),
     opt.required("--tables", "folder with one <table>.parquet per table"),
-    opt.option("--as-of", "for models: where learning ends and scoring starts", type=opt.timestamp),
+    opt.option("--as-of", "for models and restores: the moment to work from", type=opt.timestamp),
     opt.OUTPUT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:

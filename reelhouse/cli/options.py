@@ -47,8 +47,9 @@ RUN_TIME = option(
     "extraction time to stamp, or 'now'; leave out if the source rows carry extracted_at",
     type=timestamp,
 )
+LOG = required("--log", "the target of change-sync, or the change feed itself")
 GATE = (
-    required("--log", "the target of change-sync, or the change feed itself"),
+    LOG,
     option(
         "--replay-log",
         "reconcile with the replayed log; needed for sources that update or delete rows",

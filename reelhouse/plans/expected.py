@@ -3,7 +3,7 @@
 from reelhouse.marts.expected import MART_SQL
 from reelhouse.quality.expected import DQ_GATE_SQL
 from reelhouse.schema import FILM_TABLES, TABLES
-from reelhouse.sql_fragments import PARSED_FEED, key_of, union_all
+from reelhouse.sql_fragments import PARSED_FEED, decoded, key_of, union_all
 
 READ_SOURCE_SQL = "SELECT * FROM ticket_orders"
 
@@ -49,11 +49,73 @@ FROM gate
 UNION ALL {union_all(f"SELECT 'land', '{name}', count(*), 'done' FROM {name}" for name in TABLES)}
 """
 
-_PUBLISHED = ", ".join(f"('{spec.database}', '{name}')" for name, spec in TABLES.items())
+_ROUTES = ", ".join(f"('{spec.database}', '{name}')" for name, spec in TABLES.items())
+PUBLISHED = f"(VALUES {_ROUTES}) AS published(source_db, table_name)"
 
 MINUTELY_CHANGE_SYNC_SQL = f"""
 SELECT table_name, op, count(*) AS log_rows, count(DISTINCT lsn) AS changes,
     count(*) - count(doc) AS unreadable_rows, min(lsn) AS first_lsn, max(lsn) AS last_lsn
-FROM {PARSED_FEED} NATURAL JOIN (VALUES {_PUBLISHED}) AS published(source_db, table_name)
+FROM {PARSED_FEED} NATURAL JOIN {PUBLISHED}
 GROUP BY ALL
 """
+
+FOLLOW_SOURCE_COLUMNS_SQL = f"""
+SELECT table_name, lsn, extracted_at, field, count(*) AS copies,
+    CASE WHEN kind IN ('VARCHAR', 'BOOLEAN') THEN content ->> '$' END AS text_value,
+    CASE WHEN kind NOT IN ('VARCHAR', 'BOOLEAN') THEN content::VARCHAR END AS json_value
+FROM (
+    SELECT table_name, lsn, extracted_at, sent.key AS field,
+        sent.value AS content, sent.type AS kind
+    FROM {PARSED_FEED} NATURAL JOIN {PUBLISHED},
+        json_each(doc) AS sent)
+WHERE kind <> 'NULL' AND table_name || '.' || field NOT IN (
+    {", ".join(f"'{name}.{column}'" for name in TABLES for column in TABLES[name].columns)})
+GROUP BY ALL
+"""
+
+_NEVER_NULL = {"showtimes": ["show_time"], "ticket_orders": ["number_of_tickets", "total_price"]}
+
+
+def _restored(table: str) -> str:
+    spec = TABLES[table]
+    complete = " AND ".join(f"{name} NOTNULL" for name in [*spec.key, *_NEVER_NULL.get(table, [])])
+    return f"""{table}_history AS (
+        SELECT *, op = 'delete' OR {complete} AS usable
+        FROM {decoded(table)} WHERE changed_at <= '2025-12-01'
+    ), {table} AS (
+        SELECT {", ".join(spec.snapshot_schema.names)} FROM {table}_history WHERE usable
+        QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY lsn DESC, extracted_at) = 1
+            AND op <> 'delete')"""
+
+
+_RESTORED_COUNTS = union_all(
+    f"""SELECT 'table' AS layer, '{name}' AS name, (SELECT count(*) FROM {name}) AS row_count,
+        count(*) FILTER (NOT usable) AS set_aside FROM {name}_history"""
+    for name in TABLES
+)
+
+RESTORE_WAREHOUSE_SQL = f"""
+WITH {", ".join(map(_restored, TABLES))}
+SELECT * FROM ({_RESTORED_COUNTS})
+UNION ALL BY NAME
+SELECT 'mart' AS layer, mart AS name, * EXCLUDE mart FROM ({REBUILD_MARTS_SQL})
+"""
+
+ERASE_DELETED_CUSTOMERS_SQL = f"""
+WITH layers AS (
+    SELECT 'log' AS layer, row_key, lsn AS position, full_name, email, phone_number
+    FROM {decoded("customers")}
+    UNION ALL
+    SELECT 'snapshot', customer_id::VARCHAR, NULL, full_name, email, phone_number FROM customers
+    UNION ALL
+    SELECT 'uploads', customer_id::VARCHAR, line_id, full_name, email, phone_number
+    FROM order_uploads
+), fates AS (
+    SELECT row_key, first(op ORDER BY lsn DESC, extracted_at) = 'delete' AS gone
+    FROM change_feed WHERE table_name = 'customers' GROUP BY row_key
+)
+SELECT layer, row_key, position, if(gone, NULL, full_name) AS full_name,
+    if(gone, NULL, email) AS email, if(gone, NULL, phone_number) AS phone_number,
+    coalesce(gone, false) AS erased
+FROM layers LEFT JOIN fates USING (row_key)
+"""

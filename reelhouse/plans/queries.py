@@ -10,9 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.marts.build import INPUT_TABLES, MartStore, summarize_marts
-from reelhouse.plans import change_sync, refresh
+from reelhouse.plans import change_sync, refresh, restore
+from reelhouse.plans.erasure import CustomerLayers
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schema import DATABASES, FILM_TABLES, TICKET_ORDERS
+from reelhouse.sources.feed import of_tables
 from reelhouse.sources.folder import ParquetFolder
 from reelhouse.sources.locations import open_store
 from reelhouse.storage.scratch import scratch_folder
@@ -21,6 +23,7 @@ from reelhouse.streaming.job import finish
 
 # Two consecutive hourly runs.
 RUN_TIMES = (datetime(2026, 1, 1, 0), datetime(2026, 1, 1, 1))
+RESTORE_POINT = datetime(2025, 12, 1)
 
 
 def read_source(spark: SparkSession, source: str, **options: str) -> DataFrame:
@@ -79,3 +82,41 @@ def minutely_change_sync(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "logs")
     finish(change_sync.start_change_sync(spark, feed, target, every=None))
     return change_sync.summarize_logs(ChangeLog(spark, target))
+
+
+def follow_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the minutely job so that it takes up undeclared fields, and list their logged values.
+
+    One row per delivery and added column. Strings and booleans are given as `text_value`, and
+    numbers, arrays and objects as `json_value`.
+    """
+    feed = ParquetFolder(spark, folder).table_path("change_feed")
+    target = scratch_folder(spark, "logs")
+    finish(change_sync.start_change_sync(spark, feed, target, every=None, follow_columns=True))
+    return change_sync.summarize_added_columns(ChangeLog(spark, target))
+
+
+def restore_warehouse(
+    spark: SparkSession, folder: str, as_of: datetime = RESTORE_POINT
+) -> DataFrame:
+    """Recover all tables and marts as of a past moment, and report their control totals.
+
+    `set_aside` counts the changes that were too damaged to stand for their row.
+    """
+    target = Warehouse(spark, scratch_folder(spark, "restored"))
+    restore.restore_warehouse(ParquetFolder(spark, folder)["change_feed"], target, as_of)
+    return restore.summarize_restore(target)
+
+
+def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase deleted customers' contact details from stored copies, and list what they then hold.
+
+    One row per row of the snapshot, of the customers' changes and of the uploaded order lines.
+    """
+    tables, root = ParquetFolder(spark, folder), scratch_folder(spark, "layers")
+    layers = CustomerLayers(spark, f"{root}/snapshots", f"{root}/log", f"{root}/uploads")
+    layers.snapshots.overwrite("customers", tables["customers"])
+    layers.log.replace(of_tables(tables["change_feed"], "customers"))
+    layers.uploads.replace(tables["order_uploads"])
+    layers.erase_deleted()
+    return layers.contact_details()

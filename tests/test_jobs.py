@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import shlex
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +18,10 @@ from reelhouse.loading.expected import LOAD_ORDER_UPLOADS_SQL
 from reelhouse.loading.uploads import OrderBook
 from reelhouse.marts.build import MARTS, MartStore
 from reelhouse.marts.expected import TOP_FILMS_SQL
+from reelhouse.plans import erasure
+from reelhouse.plans.erasure import CustomerLayers
 from reelhouse.plans.refresh import full_refresh
+from reelhouse.plans.restore import set_aside_rows
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.schema import ACTORS, CHANGE_FEED_SCHEMA, FILMS
 from reelhouse.sources.base import IncompleteTableError, MissingColumnsError
@@ -65,7 +70,8 @@ def test_the_two_jobs_publish_good_loads_and_block_others(spark, run, tmp_path,
     repriced = change("ticket_orders", 3, "update", **ORDER)
     write_table(tmp_path / "feed/2.parquet", "change_feed", [repriced])
     assert sync_and_refresh(20) == BLOCKED_BY_GATE
-    assert "ticket_orders failed row_count: 1" in capsys.readouterr().err
+    shown = capsys.readouterr()
+    assert "ticket_orders failed row_count: 1" in shown.err and "caught_up" in shown.out
     assert published() == [(1, "First", Decimal(10), 2)]
 
     assert run(f"publish --warehouse {tmp_path}/warehouse --log {tmp_path}/feed") == BLOCKED_BY_GATE
@@ -115,7 +121,7 @@ def test_a_copy_is_kept_up_to_date_by_repeated_merges(spark, run, tmp_path):
     for arrival, titles in steps:
         write_table(tmp_path / f"feed/{arrival['lsn']}.parquet", "change_feed", [arrival])
         run(command)
-        merged = MergedSnapshot(spark, f"{tmp_path}/merged/films", FILMS).rows.read()
+        merged = MergedSnapshot(spark, f"{tmp_path}/merged/films", FILMS).read()
         assert rows_of(merged.select("title")) == list(zip(titles))
 
 
@@ -127,8 +133,8 @@ def test_quarantining_tells_why_orders_were_refused(run, awkward, tmp_path, caps
 
 def test_one_database_syncs_while_the_other_fails(spark, run, tmp_path):
     write_table(tmp_path / "feed/1.parquet", "change_feed", INSERTS)
-    obstacle = tmp_path / "logs/showtimes"
-    obstacle.parent.mkdir()
+    obstacle = tmp_path / "logs/batches/ticket_db"
+    obstacle.parent.mkdir(parents=True)
     obstacle.touch()
     command = f"change-sync --feed {tmp_path}/feed --target {tmp_path}/logs --once"
     with pytest.raises(StreamingQueryException):
@@ -168,14 +174,89 @@ def test_a_refresh_replaces_nothing_unless_every_source_table_is_sound(spark, ti
     assert target["films"].count() == 1
 
 
-def test_a_stopped_refresh_is_not_mistaken_for_an_empty_table(spark, tiny, tmp_path):
+@pytest.mark.parametrize("plain", [False, True])
+def test_a_failed_refresh_keeps_the_last_good_copy(spark, tiny, tmp_path, plain):
+    source, target = ParquetFolder(spark, tiny), ParquetFolder(spark, str(tmp_path), plain)
+    for _ in range(2):
+        full_refresh(source, target, [FILMS], None)
+        with pytest.raises(Exception, match="stopped"):
+            target.overwrite("films", failing(source["films"]))
+        assert rows_of(target["films"]) == rows_of(source["films"])
+
+
+def test_a_reader_goes_on_through_a_refresh(spark, tiny, empty, tmp_path):
     source, target = ParquetFolder(spark, tiny), ParquetFolder(spark, str(tmp_path))
-    with pytest.raises(Exception, match="stopped"):
-        target.overwrite("films", failing(source["films"]))
-    with pytest.raises(IncompleteTableError, match="films"):
-        target.tables("films")
     full_refresh(source, target, [FILMS], None)
-    assert rows_of(target["films"]) == rows_of(source["films"])
+    opened_before = target["films"]
+    full_refresh(ParquetFolder(spark, empty), target, [FILMS], None)
+    assert rows_of(opened_before) == rows_of(source["films"]) and target["films"].isEmpty()
+
+
+def test_a_half_written_export_is_not_mistaken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "films.parquet").mkdir()
+    with pytest.raises(IncompleteTableError, match="films"):
+        ParquetFolder(spark, str(tmp_path)).tables("films")
+
+
+def test_the_audit_sees_only_the_published_marts(spark, run, tmp_path):
+    def audit(name: str) -> dict:
+        run(f"audit-marts --marts {tmp_path}/marts --output {tmp_path}/{name}")
+        return {row[:3]: row[3:] for row in rows_of(spark.read.parquet(f"{tmp_path}/{name}"))}
+
+    assert list(audit("unpublished").values()) == [(None, None, "fail")] * 19
+    run(f"rebuild-marts --snapshots {export(tmp_path)} --target {tmp_path}/marts")
+    write_tables(tmp_path)
+    published = audit("published")
+    assert published["films", "price", "not_null"] == (1, 1, "fail")
+    assert published["films", "title", "not_null"] == (None, 0, "pass")
+
+
+def test_a_restore_ignores_later_changes_and_spares_a_live_warehouse(spark, run, tmp_path):
+    sold = change("ticket_orders", 1, "insert", delay=9999, total_price=7, **ORDER)
+    withdrawn = change("films", 2, "delete", minute=1, film_id=1)
+    write_table(tmp_path / "feed/1.parquet", "change_feed", [*INSERTS, sold, withdrawn])
+    command = f"restore --feed {tmp_path}/feed --as-of 2025-03-09T02:00 --target {tmp_path}"
+    with pytest.raises(FileExistsError):
+        run(command)
+    for _ in range(2):
+        run(f"{command}/restored")
+    restored = Warehouse(spark, f"{tmp_path}/restored")
+    assert rows_of(restored.landing["ticket_orders"].select("total_price")) == [(7,)]
+    assert rows_of(restored.marts.read("films").select("title")) == [("First",)]
+    (refused,) = set_aside_rows(restored, "ticket_orders").collect()
+    assert refused.asDict() == INSERTS[2]
+
+
+def test_an_erasure_leaves_no_trace_in_any_file_even_after_a_stop(
+    spark, run, tmp_path, monkeypatch
+):
+    # The people, their details and the cut-off payload are made up for the test.
+    gone, back = {"customer_id": 1, "email": "gone@x"}, {"customer_id": 2, "email": "back@x"}
+    feed = [
+        change("customers", 1, "insert", tags=[{"s": '["é"]'}, 1.50], **gone),
+        {**change("customers", 2, "update", **gone), "payload": '{"email":"gone@x'},
+        *(change("customers", 2 + key, "delete", customer_id=key) for key in (1, 2)),
+        change("customers", 5, "insert", **back),
+    ]
+    people = {"customers": [gone, back], "order_uploads": [gone, back, {"email": "guest@x"}]}
+    given = ParquetFolder(spark, write_tables(tmp_path / "given", change_feed=feed, **people))
+    places = {name: f"{tmp_path}/layers/{name}" for name in ("snapshots", "log", "uploads")}
+    layers = CustomerLayers(spark, **places)
+    layers.snapshots.overwrite("customers", given["customers"])
+    layers.log.replace(given["change_feed"])
+    layers.uploads.replace(given["order_uploads"])
+
+    command = "erase-customers " + " ".join(f"--{name} {path}" for name, path in places.items())
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(erasure, "_without_sent_contacts", lambda rows, _: failing(rows))
+        run(command)
+    run(command)
+
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.glob("layers/**/*.parquet")])
+    assert "gone@x" not in stored and "back@x" in stored and "guest@x" in stored
+    payloads = dict(layers.log.read().select("lsn", "payload").collect())
+    assert json.loads(payloads[1]) == {**json.loads(feed[0]["payload"]), "email": None}
+    assert (len(payloads), payloads[2], payloads[5]) == (5, None, feed[4]["payload"])
 
 
 def test_marts_are_rebuilt_for_a_chosen_title(spark, run, tmp_path):
