@@ -8,7 +8,9 @@ other one is learned together with the filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,20 @@ class TextNetwork:
     output: np.ndarray
     output_bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The network, compressed. Most rows of its tables are zero."""
+        arrays = {f"filters_{index}": bank for index, bank in enumerate(self.filters)}
+        arrays |= {name: value for name, value in vars(self).items() if hasattr(value, "shape")}
+        np.savez_compressed(file := BytesIO(), settings=json.dumps(asdict(self.settings)), **arrays)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> TextNetwork:
+        arrays = dict(np.load(BytesIO(data)))
+        settings = NetworkSettings(**json.loads(arrays.pop("settings").item()))
+        filters = [arrays.pop(f"filters_{index}") for index in range(len(settings.widths))]
+        return cls(settings, filters=filters, **arrays)
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         words = split_words(texts, ALPHANUMERIC)
         rows = _table_rows(words.vocabulary, self.settings.buckets)

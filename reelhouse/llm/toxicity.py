@@ -139,7 +139,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     return spill(rows.join(F.broadcast(chosen), ["doc_id", "text_hash"]).distinct())
 
 
-def _score(network: TextNetwork, batches: Batches) -> Batches:
+def _score(packed_network: bytes, batches: Batches) -> Batches:
+    network = TextNetwork.from_bytes(packed_network)
     for chunk in text_chunks(batches):
         scores = pa.array(network.predict(chunk["text"]))
         yield chunk.drop_columns("text").append_column("score", scores)
@@ -148,4 +149,4 @@ def _score(network: TextNetwork, batches: Batches) -> Batches:
 def _scores(docs: DataFrame, network: TextNetwork) -> DataFrame:
     rows = docs.select(document_id(), text_hash(), F.col("lang").cast("string"), "text")
     schema = "doc_id long, text_hash long, lang string, score double"
-    return rows.mapInArrow(partial(_score, network), schema)
+    return rows.mapInArrow(partial(_score, network.to_bytes()), schema)
