@@ -28,6 +28,7 @@ from reelhouse.llm.frames import broadcast_if_few, document_id
 from reelhouse.llm.shingles import Similarity, ranked_sets
 from reelhouse.operators.frames import literal_rows, union_all
 from reelhouse.operators.joins import lookup
+from reelhouse.session import parallelism
 from reelhouse.storage.scratch import release, spill, spill_and_measure
 
 # Long posting lists are joined in tiles of about this many documents a side.
@@ -99,31 +100,38 @@ def _candidates(rows: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _open_lists(postings: DataFrame) -> DataFrame:
-    """The postings that may still join two components, with their list's `hub` and `length`."""
+    """The postings that may still join two components, with their list's `hub` and `length`.
+
+    `main` is the component of a posting drawn from the list, and so most likely its largest.
+    """
     doc = F.col("doc")
     best_partner = F.struct(F.min(doc["size"]).alias("size"), F.max(doc["reach"]).alias("reach"))
     lists = postings.groupBy("gram").agg(
         F.max(doc).alias("hub"),
         F.count("*").alias("length"),
+        F.min_by(doc["component"], F.xxhash64(doc["doc_id"], "gram")).alias("main"),
         best_partner.alias("best"),
         (F.min(doc["component"]) < F.max(doc["component"])).alias("is_open"),
     )
     listed = lookup(postings, lists.where("is_open"), "gram")
-    return listed.where(_may_link(doc, F.col("best"))).select("gram", "doc", "hub", "length")
+    return listed.where(_may_link(doc, F.col("best"))).drop("best", "is_open")
 
 
 def _is_outsider() -> Column:
-    return F.col("doc.component") != F.col("hub.component")
+    return F.col("doc.component") != F.col("main")
 
 
 def _outsider_pairs(lists: DataFrame, tile_rows: int) -> DataFrame:
-    """Join each posting outside its hub's component with the rest of its list, tile by tile."""
+    """Join each posting outside its list's main component with the rest of the list, by tiles."""
     tiles = F.ceil(F.col("length") / tile_rows)
     own = F.pmod(F.xxhash64("doc.doc_id"), tiles)
     every = F.explode(F.sequence(F.lit(0), tiles - 1))
     outsiders = lists.where(_is_outsider()).select("gram", own.alias("x"), every.alias("y"), "doc")
     others = lists.select("gram", every.alias("x"), own.alias("y"), F.col("doc").alias("other"))
-    return _candidates(outsiders.join(others, ["gram", "x", "y"]), "doc", "other")
+    # Spark would size the tasks by the join's input, but its work is the product of the sides.
+    tile = ["gram", "x", "y"]
+    spread = outsiders.repartition(parallelism(lists.sparkSession), *tile)
+    return _candidates(spread.join(others, tile), "doc", "other")
 
 
 def _with_component(rows: DataFrame, stars: DataFrame, node: Column) -> DataFrame:
