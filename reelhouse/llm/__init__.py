@@ -2,6 +2,9 @@
 
 A document is a row with an integer `doc_id` and a `text`; some operators also read its `lang` and
 `source`. Nothing else in the library depends on this package.
+
+Every operator takes texts whole, however long they are. Columns that it does not name may be called
+anything: a report leaves them out, and a function that returns documents passes them on unchanged.
 """
 
 import sys

@@ -112,15 +112,15 @@ def _search_segment(
     postings = Postings.of(*unpack(segment["positions"], "<u4"))
     terms = pc.index_in(items.vocabulary, segment["term"].cast(pa.binary()).combine_chunks())
     terms = terms.fill_null(-1).to_numpy().astype(np.int64)[items.codes]
-    matches = [np.empty((0, 3), np.int64)]
-    for phrases, item in _windows(terms, items, rule.window):
-        phrase, first, last = postings.find(phrases, rule.slop).T
-        matches.append(np.stack([item[phrase], first, last + 1], axis=1))
-    item, start, end = np.concatenate(matches).T
-
     doc_bounds = bounds_of(pc.struct_field(pc.list_flatten(segment["docs"]), "n_words").to_numpy())
-    in_one_doc = end <= doc_bounds[np.searchsorted(doc_bounds, start, "right")]
-    item, start, end = merge_spans(item[in_one_doc], start[in_one_doc], end[in_one_doc])
+    # Merging batch by batch keeps a repetitive text from piling up matches at every position.
+    spans = [np.empty((3, 0), np.int64)]
+    for phrases, item in _windows(terms, items, rule.window):
+        for found in postings.find(phrases, rule.slop):
+            doc_ends = doc_bounds[np.searchsorted(doc_bounds, found[:, 1], "right")]
+            phrase, first, last = found[found[:, 2] < doc_ends].T
+            spans.append(np.stack(merge_spans(item[phrase], first, last + 1)))
+    item, start, end = merge_spans(*np.hstack(spans))
     slot = np.searchsorted(doc_bounds, start, "right") - 1
     return pa.table(
         {

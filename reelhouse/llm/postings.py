@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,19 +32,16 @@ class Postings:
         found = self._keys[self._keys.searchsorted(terms << 32 | np.minimum(earliest, _NOWHERE))]
         return np.where(found >> 32 == terms, found & _NOWHERE, _NOWHERE)
 
-    def find(self, phrases: np.ndarray, slop: int) -> np.ndarray:
-        """All matches of the rows of `phrases`, as rows of (phrase, first position, last position).
+    def find(self, phrases: np.ndarray, slop: int) -> Iterator[np.ndarray]:
+        """All matches of the rows of `phrases`, in batches of (phrase, first and last position).
 
         A phrase matches from an occurrence of its first term if the other terms follow in order
         with at most `slop` other words among them. The earliest such ending is reported.
         """
         frequencies = np.diff(self.bounds)[phrases]
         rarest_first = np.argsort(frequencies, axis=1)
-        matches = [np.empty((0, 3), np.int64)]
         for run in slices_of_size(frequencies.min(axis=1) * (slop + 1), _CANDIDATES):
-            found = self._intersect(phrases[run], rarest_first[run], slop)
-            matches.append(found + [run.start, 0, 0])
-        return np.concatenate(matches)
+            yield self._intersect(phrases[run], rarest_first[run], slop) + [run.start, 0, 0]
 
     def _intersect(self, phrases: np.ndarray, rarest_first: np.ndarray, slop: int) -> np.ndarray:
         # The rarest term's list, shifted by its offset in the phrase, gives the possible starts.

@@ -67,7 +67,7 @@ terms = st.integers(0, 2)
 def test_intersecting_lists_finds_what_a_scan_finds(words, phrase, slop):
     codes = np.array(words, int)
     postings = Postings.of(codes.argsort(kind="stable"), bounds_of(np.bincount(codes, minlength=3)))
-    found = postings.find(np.array([phrase]), slop)
+    (found,) = postings.find(np.array([phrase]), slop)
     assert [(first, last) for _, first, last in found] == scan(words, phrase, slop)
 
 
