@@ -9,6 +9,7 @@ from reelhouse.changes.replay import ROW_IDENTITY, without_redeliveries
 from reelhouse.functions.amounts import exact_mean
 from reelhouse.functions.text import names_where
 from reelhouse.functions.times import seconds_between
+from reelhouse.operators.frames import sketch_group
 from reelhouse.operators.sequences import Sequences, previous, running_min
 from reelhouse.schema import TABLES, TableSpec
 from reelhouse.sources.feed import (
@@ -59,14 +60,21 @@ def replication_lag(feed: DataFrame) -> DataFrame:
     )
 
 
-def lag_quantiles(feed: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Median and tail of the delivery delay per table, to a rank error of 1 / `accuracy`."""
-    lag = _lag_seconds().cast("double")
-    sketch = F.percentile_approx(lag, list(LAG_QUANTILES.values()), accuracy)
-    estimates = (F.col("lags")[index].alias(name) for index, name in enumerate(LAG_QUANTILES))
+def lag_quantiles(feed: DataFrame, sketch_size: int = 8_000) -> DataFrame:
+    """Median and tail of the delivery delay per table, to a rank error near 3 / `sketch_size`."""
+    sketch = F.kll_sketch_agg_double(_lag_seconds().cast("double"), sketch_size)
+    estimates = (
+        F.kll_sketch_get_quantile_double("lags", F.lit(share)).alias(name)
+        for name, share in LAG_QUANTILES.items()
+    )
     return (
-        feed.groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), sketch.alias("lags"))
+        feed.groupBy("table_name", sketch_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("lags"))
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.kll_merge_agg_double("lags", sketch_size).alias("lags"),
+        )
         .select("table_name", "row_count", *estimates)
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 _VALUE_BLOCKS = 4096
 _MAX_RANGES = 32
+_SKETCH_GROUPS = 1024
 
 
 def literal_rows(
@@ -78,6 +79,11 @@ def near_values(rows: DataFrame, column: str) -> Column:
     return F.expr(" OR ".join(ranges))
 
 
+def sketch_group() -> Column:
+    """Group by this first, so that no task has to merge the sketches of all input partitions."""
+    return (F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while the block runs several actions on them."""

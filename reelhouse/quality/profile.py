@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 
 from reelhouse.functions.amounts import or_zero
 from reelhouse.operators.dedupe import count_copies
-from reelhouse.operators.frames import literal_rows, rows_from, stack, union_all
+from reelhouse.operators.frames import literal_rows, rows_from, sketch_group, stack, union_all
 from reelhouse.schema import BIGINT, INT, TEXT, TIMESTAMP
 
 # Values of the commonest types keep their own representation; the rest are compared as text.
@@ -74,9 +74,14 @@ def hot_values(sources: Mapping[str, DataFrame], share: float = 0.01) -> DataFra
 
     def frequent(rows: DataFrame) -> DataFrame:
         (column,) = rows.columns
-        top = F.call_function("approx_top_k", F.col(column), F.lit(ceil(2 / share)), F.lit(tracked))
+        sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(2 / share)))
         return (
-            rows.agg(F.count("*").alias("total"), top.alias("top"))
+            rows.groupBy(sketch_group())
+            .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+            .groupBy(F.lit(True))
+            .agg(F.sum("rows").alias("total"), top.alias("top"))
             .select("total", F.inline("top"))
             .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("total")))
             .select(F.col("item").cast(TEXT), "count")

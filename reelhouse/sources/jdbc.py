@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelhouse.sources.base import as_declared
+from reelhouse.storage.scratch import spill, temporary_scratch
 
 DEFAULT_READERS = 8
 
@@ -53,8 +54,10 @@ class JdbcDatabase:
         return as_declared(shared, table, schema)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.option("numPartitions", self.readers).option("truncate", True)
-        writer.jdbc(self.url, table, mode="overwrite", properties=self._properties())
+        """The table is emptied only once `rows` have been read to their end."""
+        with temporary_scratch(self.spark):
+            writer = spill(rows).write.options(numPartitions=self.readers, truncate=True)
+            writer.jdbc(self.url, table, mode="overwrite", properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options}
