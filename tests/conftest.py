@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -10,7 +11,11 @@ from reelhouse.session import build_session
 from tests import awkward_tables
 from tests.support import Inbox, write_tables
 
-_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Small jobs spend their time compiling, and starting the `chmod` that Hadoop runs for each file.
+_QUICK_WARM_UP = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn")
+)
 
 
 @pytest.fixture(scope="session")
