@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.changes import replay, upkeep
+from reelhouse.changes import upkeep
 from reelhouse.changes.queries import COMPACTION_HORIZON
 from reelhouse.loading import inserts
 from reelhouse.loading.expected import LOAD_ORDER_UPLOADS_SQL
@@ -98,7 +98,10 @@ def test_a_second_merge_decodes_only_new_deliveries_and_late_ones_change_nothing
 
 def test_compaction_keeps_the_state_and_is_stable_in_place(spark, awkward, tmp_path):
     def deciding(log):
-        return rows_of(replay.deciding_changes(log, replay.ROW_IDENTITY))
+        """Each position counts as it was first delivered, and a row's highest one decides."""
+        latest_first = sorted(log.collect(), key=lambda row: row.extracted_at, reverse=True)
+        changes = {(row.lsn, row.table_name): row for row in latest_first}
+        return {(row.table_name, row.row_key): row for _, row in sorted(changes.items())}
 
     feed = of_tables(ParquetFolder(spark, awkward)["change_feed"], *TABLES)
     compacted = upkeep.compact_log(feed, COMPACTION_HORIZON, str(tmp_path))
