@@ -11,12 +11,14 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 # Text that a task works on at once. Its arrays take about twenty times as much memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -69,7 +71,7 @@ def unpack(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarr
 
 def pack(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary per row. Spark moves a binary whole, but an array element by element."""
-    offsets = pa.py_buffer(bounds.astype(np.int64) * flat.itemsize)
+    offsets = pa.py_buffer(np.multiply(bounds, flat.itemsize, dtype=np.int64))
     buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(flat))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 

@@ -23,16 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import or_zero
-from reelhouse.llm.arrays import (
-    CHUNK_BYTES,
-    Batches,
-    bounds_of,
-    nest,
-    pack,
-    ranges,
-    text_chunks,
-    unpack,
-)
+from reelhouse.llm.arrays import Batches, bounds_of, nest, pack, ranges, text_chunks, unpack
+from reelhouse.llm.batching import map_texts
 from reelhouse.llm.frames import document_id, text_hash, without_documents
 from reelhouse.llm.postings import Postings, merge_spans
 from reelhouse.llm.words import ALPHANUMERIC, Words, split_words
@@ -78,14 +70,14 @@ def _segments(segment_bytes: int, batches: Batches) -> Batches:
         yield from rows.add_column(0, "segment", pa.repeat(segment, len(rows))).to_batches()
 
 
-def build_index(docs: DataFrame, folder: str, segment_bytes: int = CHUNK_BYTES) -> DataFrame:
+def build_index(docs: DataFrame, folder: str, segment_bytes: int = 4 << 20) -> DataFrame:
     """Index every word of every row into a new Parquet table, and return that table.
 
     It serves any number of benchmarks and rules. Null texts, null ids and repeated rows are indexed
     like any other.
     """
     rows = docs.select(document_id(), text_hash(), "text")
-    index = rows.mapInArrow(partial(_segments, segment_bytes), _INDEX_SCHEMA)
+    index = map_texts(rows, partial(_segments, segment_bytes), _INDEX_SCHEMA)
     index.write.parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(_INDEX_SCHEMA).parquet(folder)
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import Batches, nest, text_chunks
+from reelhouse.llm.batching import map_texts
 from reelhouse.llm.frames import document_id, text_hash
 from reelhouse.llm.numerics import sigmoid, softplus
 from reelhouse.llm.style_features import FEATURE_COUNT, style_features
@@ -144,7 +145,7 @@ class QualityClassifier:
 
 def _with_features(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, text_hash long, features array<float>"
-    return docs.select(document_id(), text_hash(), "text").mapInArrow(_featurize, schema)
+    return map_texts(docs.select(document_id(), text_hash(), "text"), _featurize, schema)
 
 
 def fit_quality_classifier(

@@ -34,7 +34,7 @@ class Similarity:
 
     n: int = 5
     threshold: Fraction = Fraction(4, 5)
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
     """The text that a task turns into n-grams at once. No result depends on it."""
 
     def __post_init__(self):
@@ -52,8 +52,8 @@ class Similarity:
         return -(-sizes * part // (part + whole))
 
 
-def _shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct hashes of a block, and its distinct (text, index of hash) pairs."""
+def _window_hashes(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, and each text's bounds among them."""
     words = split_words(texts, NON_SPACE)
     # Zeros follow each text, which makes one shingle of a text that has fewer than n words.
     starts = bounds_of(words.counts + n - 1)
@@ -64,8 +64,14 @@ def _shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarra
     for shift in range(n):
         rolled = scramble(rolled + line[shift : shift + len(rolled)])
     windows = np.maximum(words.counts - n + 1, words.counts > 0)
-    hashes, indexes = np.unique(rolled[ranges(starts[:-1], windows)], return_inverse=True)
-    pairs = np.sort(owners(bounds_of(windows)) << 32 | indexes)
+    return rolled[ranges(starts[:-1], windows)], bounds_of(windows)
+
+
+def _shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of a block, and its distinct (text, index of hash) pairs."""
+    hashes, bounds = _window_hashes(texts, n)
+    hashes, indexes = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(owners(bounds) << 32 | indexes)
     pairs = pairs[run_starts(pairs)]
     return hashes, pairs >> 32, pairs & 0xFFFFFFFF
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import or_zero
 from reelhouse.llm.arrays import Batches, text_chunks
+from reelhouse.llm.batching import map_texts
 from reelhouse.llm.frames import totals_before
 from reelhouse.llm.tokenizer import Encoder, TokenizerFile
 from reelhouse.operators.frames import rows_from
@@ -39,7 +40,7 @@ def length_histogram(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     Every row of `docs` counts, repeated or not. A null or empty text has length 0, and an empty
     table gives no rows.
     """
-    lengths = docs.select("text").mapInArrow(partial(_lengths, tokenizer), "length long")
+    lengths = map_texts(docs.select("text"), partial(_lengths, tokenizer), "length long")
     n_docs, length = F.col("n_docs"), F.col("length")
     tokens = n_docs * length
     counts, totals = spill_and_measure(

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.amounts import or_zero
 from reelhouse.llm.arrays import CHUNK_BYTES, Batches, nest, slices_of_size, text_chunks
+from reelhouse.llm.batching import map_texts
 from reelhouse.llm.frames import document_id, text_hash
 from reelhouse.llm.tokenizer import Encoder, TokenizerFile
 from reelhouse.session import parallelism
@@ -140,7 +141,7 @@ def write_token_files(
     )
     write = partial(_write_part, folder, tokenizer, end_id, dtype)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    manifest = ordered.mapInArrow(write, "part int, n_docs long, n_tokens long").select(
+    manifest = map_texts(ordered, write, "part int, n_docs long, n_tokens long").select(
         "*",
         or_zero(F.sum("n_docs").over(earlier)).alias("doc_base"),
         or_zero(F.sum("n_tokens").over(earlier)).alias("token_base"),

@@ -105,8 +105,9 @@ class Encoder:
         piece_bounds = np.flatnonzero(is_cut)
         pieces = pack(data, piece_bounds).dictionary_encode()
         entries = self._remember(pieces.dictionary)[pieces.indices.to_numpy()]
-        lengths = np.diff(self._bounds)[entries]
-        ids = self._ids[ranges(self._bounds[entries], lengths)]
+        starts = self._bounds[entries]
+        lengths = self._bounds[1:][entries] - starts
+        ids = self._ids[ranges(starts, lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(piece_bounds, text_bounds)]
 
     def _call(self, text: str | list[str]) -> np.ndarray:
@@ -123,7 +124,10 @@ class Encoder:
         """The place of each distinct piece in the memo, after encoding those that it lacked."""
         if self._pieces.nbytes + self._ids.nbytes + self._bounds.nbytes > self._memo_bytes:
             self._forget()
-        entries = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        # The memo is looked up among the pieces, as the smaller side makes the smaller hash table.
+        places = pc.index_in(self._pieces, pieces)
+        entries = np.full(len(pieces), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         is_new = entries < 0
         new = pieces.filter(is_new)
         entries[is_new] = len(self._pieces) + np.arange(len(new))

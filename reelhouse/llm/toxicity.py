@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import Batches, text_chunks
+from reelhouse.llm.batching import map_texts
 from reelhouse.llm.frames import (
     broadcast_if_few,
     document_id,
@@ -149,4 +150,4 @@ def _score(packed_network: bytes, batches: Batches) -> Batches:
 def _scores(docs: DataFrame, network: TextNetwork) -> DataFrame:
     rows = docs.select(document_id(), text_hash(), F.col("lang").cast("string"), "text")
     schema = "doc_id long, text_hash long, lang string, score double"
-    return rows.mapInArrow(partial(_score, network.to_bytes()), schema)
+    return map_texts(rows, partial(_score, network.to_bytes()), schema)

@@ -30,24 +30,26 @@ class Words:
         return np.diff(self.bounds)
 
 
+def _runs(inside: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the runs of true bytes: their bounds if laid end to end, and each text's among them."""
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[text_bounds] = False
+    starts = np.flatnonzero(inside > continues[:-1])
+    lengths = np.flatnonzero(inside > continues[1:]) + 1 - starts
+    return bounds_of(lengths), np.searchsorted(starts, text_bounds)
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, characters: str) -> Words:
     """Lower-case A to Z, then take the runs of `characters`. A null text has no words."""
     lowered = bytes(range(256)).lower()
     is_word = bytes(bool(re.match(characters, chr(byte))) for byte in lowered)
-    data, text_bounds = unpack(texts)
-    raw = data.tobytes()
-    inside = np.frombuffer(raw.translate(is_word), bool)
-
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[text_bounds] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    ends = np.flatnonzero(inside & ~continues[1:]) + 1
-
     separators = bytes(byte for byte in range(256) if not is_word[byte])
-    letters = np.frombuffer(raw.translate(lowered, separators), np.uint8)
-    coded = pack(letters, bounds_of(ends - starts)).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, text_bounds))
+    data, byte_bounds = unpack(texts)
+    word_bounds, bounds = _runs(np.frombuffer(data.tobytes().translate(is_word), bool), byte_bounds)
+    letters = np.frombuffer(data.tobytes().translate(lowered, separators), np.uint8)
+    coded = pack(letters, word_bounds).dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
 
 
 def hash_strings(strings: Iterable[bytes]) -> np.ndarray:
