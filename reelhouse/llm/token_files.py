@@ -58,12 +58,14 @@ def _created(folder: str, part: int, kind: str) -> Iterator[pa.NativeFile]:
     """
     store, path = _part_file(folder, part, kind)
     unfinished = f"{path}.{uuid4().hex}.unfinished"
-    with store.open_output_stream(unfinished) as stream:
-        yield stream
-    if store.get_file_info(path).is_file:
-        store.delete_file(unfinished)
-    else:
-        store.move(unfinished, path)
+    try:
+        with store.open_output_stream(unfinished) as stream:
+            yield stream
+        if not store.get_file_info(path).is_file:
+            store.move(unfinished, path)
+    finally:
+        if store.get_file_info(unfinished).is_file:
+            store.delete_file(unfinished)
 
 
 class TokenPart:
@@ -133,11 +135,13 @@ def write_token_files(
     text_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
     parts = max(ceil(text_bytes / part_bytes), spark.sparkContext.defaultParallelism)
     dtype = "<u2" if max(tokenizer.id_count - 1, end_id) < 1 << 16 else "<u4"
-    # The order is total, so a task that runs again writes the same bytes.
+    # The order is total, so a task that runs again writes the same bytes. Equal rows may be cut
+    # apart by where they came from, or the copies of one row would all fall into one part.
     ordered = (
-        docs.select(document_id(), text_hash(), "text")
-        .repartitionByRange(parts, "doc_id", "text_hash")
+        docs.select(document_id(), text_hash(), "text", F.spark_partition_id().alias("origin"))
+        .repartitionByRange(parts, "doc_id", "text_hash", "origin")
         .sortWithinPartitions("doc_id", "text_hash", "text")
+        .select("doc_id", "text")
     )
     write = partial(_write_part, folder, tokenizer, end_id, dtype)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,9 +155,7 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def _read_parts(
-    folder: str, with_ids: bool, batches: Batches
-) -> Batches:
+def _read_parts(folder: str, with_ids: bool, batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         part = TokenPart(folder, entry["part"], entry["dtype"])
         offsets = part.offsets.astype(np.int64)

@@ -17,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelhouse.llm import queries
+from reelhouse.llm import queries, token_files
 from reelhouse.llm.token_counts import length_histogram, length_quantiles, truncation_report
 from reelhouse.llm.token_files import TokenPart, read_token_files, write_token_files
 from reelhouse.llm.tokenizer import Encoder, TokenizerFile
@@ -85,6 +85,26 @@ def test_odd_rows_come_back_from_the_files(spark, tmp_path, end_id, dtype):
         write_token_files(odd_documents(spark), folder, tokenizer(), end_id)
 
 
+def test_the_copies_of_one_row_spread_over_parts(spark, tmp_path):
+    copies = spark.range(0, 600, 1, 6).selectExpr("7 AS doc_id", "'the same words' AS text")
+    manifest = write_token_files(copies, str(tmp_path), tokenizer(), 2, part_bytes=1_000)
+    assert max(part.n_docs for part in manifest.collect()) <= 200
+    ids = [*ids_of("the same words"), 2]
+    stored = read_token_files(spark, str(tmp_path), with_ids=True).select("start", "ids")
+    assert rows_of(stored) == [(copy * len(ids), ids) for copy in range(600)]
+
+
+def test_a_failed_attempt_leaves_no_file_and_a_repeated_one_changes_none(tmp_path):
+    with pytest.raises(ConnectionError), token_files._created(str(tmp_path), 0, "docs") as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert list(tmp_path.iterdir()) == []
+    for content in (b"first", b"second"):
+        with token_files._created(str(tmp_path), 0, "docs") as stream:
+            stream.write(content)
+    assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"first"]
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer(), 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
