@@ -45,6 +45,14 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
+def _one_text_per_id(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Reduce the rows of a repeated id where they are read, before they would meet in one block."""
+    repeated = broadcast_if_few(copies.where(F.col("n_rows") > 1).select("doc_id"))
+    least = F.min_by("text", _digest()).alias("text")
+    reduced = lookup(texts, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(least)
+    return lookup(texts, repeated, "doc_id", "left_anti").unionByName(reduced)
+
+
 def _intersection(left: np.ndarray, right: np.ndarray) -> int:
     return len(np.intersect1d(left, right, assume_unique=True))
 
@@ -154,9 +162,9 @@ class JaccardJoin:
     def of(
         cls, docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
     ) -> JaccardJoin:
-        texts = docs.select(document_id(), _digest(), "text").where(F.col("doc_id").isNotNull())
+        texts = docs.select(document_id(), "text").where(F.col("doc_id").isNotNull())
         named, totals = spill_and_measure(
-            texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
+            texts.select("doc_id", _digest(), F.octet_length("text").alias("bytes"))
             .groupBy("doc_id")
             .agg(
                 F.min("digest").alias("digest"),
@@ -171,8 +179,8 @@ class JaccardJoin:
         copies = spill(matched.select("doc_id", "n_rows", representative))
         release(named)
         later = copies.where(F.col("doc_id") != F.col("representative")).select("doc_id")
-        sets = spill(ranked_sets(texts, later, totals["bytes"], similarity))
-        return cls(copies, sets, similarity, tile_rows)
+        sets = ranked_sets(_one_text_per_id(texts, copies), later, totals["bytes"], similarity)
+        return cls(copies, spill(sets), similarity, tile_rows)
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives: ids `low` < `high`, `overlap` and `similarity`.

@@ -133,7 +133,7 @@ def _rank(block: pa.Table, replies: pa.Table, similarity: Similarity) -> pa.Tabl
 def ranked_sets(
     texts: DataFrame, skipped: DataFrame, text_bytes: int, similarity: Similarity
 ) -> DataFrame:
-    """One row per `doc_id` of `texts` (`doc_id`, `digest`, `text`) that is not in `skipped`.
+    """One row per row of `texts` (unique `doc_id`, `text`) whose id is not in `skipped`.
 
     `size` counts its distinct n-grams. `grams` packs, rarest first, the keys of those that some
     other document has too, `shared` counts them, and `prefix` lists the ones before the suffix. A
@@ -147,13 +147,14 @@ def ranked_sets(
         return rows.repartitionById(min(blocks, parallelism(spark)), by)
 
     # A skipped id travels as a row without a text that sorts first. That spares the texts a join.
-    marked = texts.where(F.col("text").isNotNull()).unionByName(skipped, allowMissingColumns=True)
+    has_text = F.col("text").isNotNull()
+    marked = texts.where(has_text).unionByName(skipped, allowMissingColumns=True)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    place = F.row_number().over(Window.partitionBy("block", "doc_id").orderBy("digest"))
+    place = F.row_number().over(Window.partitionBy("block", "doc_id").orderBy(has_text))
     by_block = (
         dealt(marked.withColumn("block", block), "block")
         .withColumn("place", place)
-        .where((F.col("place") == 1) & F.col("text").isNotNull())
+        .where((F.col("place") == 1) & has_text)
         .select("block", "doc_id", "text")
         .groupBy("block")
     )

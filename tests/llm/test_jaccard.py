@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelhouse.llm import expected, queries
+from reelhouse.llm import expected, jaccard, queries
 from reelhouse.llm.components import connected_stars
 from reelhouse.llm.jaccard import JaccardJoin, remove_near_duplicates, suffix_overlap_bound
 from reelhouse.llm.shingles import Similarity
@@ -134,3 +134,17 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_matches_its_sql(spark, small):
     exact = run_sql(small, expected.NEAR_DUPLICATE_GROUPS_SQL)
     assert rows_of(queries.near_duplicate_groups(spark, small)) == rows_of(exact)
+
+
+def test_a_much_repeated_id_reaches_its_block_as_one_row(spark, monkeypatch):
+    dealt, ranked_sets = [], jaccard.ranked_sets
+
+    def recording(texts, *rest):
+        dealt.extend(rows_of(texts.select("doc_id")))
+        return ranked_sets(texts, *rest)
+
+    monkeypatch.setattr(jaccard, "ranked_sets", recording)
+    rows = [*[(7, "a b c d e f"), (7, None)] * 500, (3, "A b c d e f")]
+    groups = JaccardJoin.of(documents(spark, rows)).groups()
+    assert rows_of(groups) == [(3, 2, 3, 1), (7, 2, 3, 1000)]
+    assert dealt == [(3,), (7,)]
