@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-from pyarrow import RecordBatch
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -24,17 +25,20 @@ def first_deliveries(stream: DataFrame, identity: Sequence[str], keep: Sequence[
 
     The state store holds one SHA-256 per change. Streaming `dropDuplicates` has no map-side step,
     so each task first thins out its own copies; otherwise a connector that is stuck resending one
-    change would send its whole output to a single task.
+    change would send its whole output to a single task. Only the checksums leave the JVM for that.
     """
 
-    def without_copies(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
-        for batch in batches:
-            is_copy = batch["_checksum"].to_pandas().duplicated().to_numpy()
-            yield batch.filter(~is_copy)
-
-    keyed = stream.select(checksum(identity).alias("_checksum"), *keep)
-    thinned = keyed.mapInArrow(without_copies, keyed.schema)
-    return thinned.dropDuplicates(["_checksum"]).select(*keep)
+    @F.arrow_udf("boolean")
+    def first_in_batch(checksums: pa.Array) -> pa.Array:
+        return pa.array(~checksums.to_pandas().duplicated())
+
+    return (
+        stream.select(checksum(identity).alias("_checksum"), *keep)
+        .withColumn("_is_first", first_in_batch.asNondeterministic()("_checksum"))
+        .where("_is_first")
+        .dropDuplicates(["_checksum"])
+        .select(*keep)
+    )
 
 
 class ExactlyOnceLog(StreamJob):
