@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.amounts import or_zero
 from reelhouse.operators.dedupe import count_copies
 from reelhouse.operators.frames import literal_rows, union_all
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, shuffled
 from reelhouse.operators.partners import meet_partners
 from reelhouse.operators.sequences import number_rows
 from reelhouse.storage.scratch import release, spill, spill_and_measure
@@ -154,9 +154,9 @@ def co_star_counts(credits: DataFrame, small_cast: int = SMALL_CAST) -> DataFram
 
 def _cast_sums(credits: DataFrame, values: DataFrame) -> DataFrame:
     """For each actor, `value` summed over the whole cast of each of their films."""
-    valued = lookup(credits, values, "actor_id")
+    valued = lookup(credits, shuffled(values), "actor_id")
     per_film = valued.groupBy("film_id").agg(F.sum("value").alias("value"))
-    credited = lookup(credits, per_film, "film_id")
+    credited = lookup(credits, shuffled(per_film), "film_id")
     return credited.groupBy("actor_id").agg(F.sum("value").alias("cast_sum"))
 
 
@@ -188,7 +188,7 @@ def page_rank(credits: DataFrame, tolerance: float = 9e-4, max_steps: int = 200)
     for _ in range(max_steps):
         sums = _cast_sums(shared.drop("cast_size"), state.select("actor_id", scaled.alias("value")))
         state, measured = spill_and_measure(
-            state.join(sums, "actor_id"),
+            state.join(shuffled(sums), "actor_id"),
             worst=or_zero(F.max(F.abs(residual))),
             norm=F.sum(residual * scaled),
             curvature=F.sum(product * scaled),
@@ -218,5 +218,5 @@ def page_rank(credits: DataFrame, tolerance: float = 9e-4, max_steps: int = 200)
 def influence(film_actors: DataFrame) -> DataFrame:
     """Each actor's number of co-stars and centrality. Actors with co-stars average a score of 1."""
     credits = spill(sized_credits(film_actors))
-    scored = co_star_counts(credits).join(page_rank(credits), "actor_id", "left")
+    scored = co_star_counts(credits).join(shuffled(page_rank(credits)), "actor_id", "left")
     return scored.fillna({"score": BASE_SCORE})

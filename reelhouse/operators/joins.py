@@ -27,6 +27,15 @@ def lookup(
     return _forget_partitioning(rows.join(_forget_partitioning(details, keys), keys, how), keys)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of the next join. Hot keys are still split.
+
+    A broadcast is collected and sent out anew by every job that uses it, so in a loop even a table
+    that measures small adds up to many times its size.
+    """
+    return rows.hint("merge")
+
+
 def flag_orphans(rows: DataFrame, parent: DataFrame, column: str, flag: str) -> DataFrame:
     """Add a boolean `flag`: `column` holds a value that no parent row has. Null is no orphan."""
     known = parent.select(column).distinct().withColumn(flag, F.lit(False))

@@ -15,8 +15,8 @@ from reelhouse.networks import costars, expected, overlap, queries
 from reelhouse.networks.identity import connected_components
 from reelhouse.operators.frames import literal_rows
 from reelhouse.sources.folder import ParquetFolder
-from reelhouse.storage.scratch import spill
-from tests.support import assert_matches_sql, read_table, rows_of, write_tables
+from reelhouse.storage.scratch import spill, spill_and_measure
+from tests.support import assert_matches_sql, executed_plan, read_table, rows_of, write_tables
 
 
 def write_casts(folder, casts) -> str:
@@ -55,6 +55,19 @@ def test_influence_of_nobody(spark, empty):
     assert queries.actor_influence(spark, empty).count() == 0
 
 
+def test_no_step_of_the_ranking_broadcasts_a_table(spark, tmp_path, monkeypatch):
+    folder, plans = write_casts(tmp_path, [(1, 2, 3), (3, 4), (5,)]), []
+
+    def record_plan(rows, **measures):
+        plans.append(executed_plan(rows))
+        return spill_and_measure(rows, **measures)
+
+    monkeypatch.setattr(costars, "spill_and_measure", record_plan)
+    assert rows_of(queries.actor_influence(spark, folder)) == exact_influence(folder)
+    assert len(plans) > 1
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_huge_cast_is_never_expanded_into_pairs(spark, tmp_path):
     size = 100_000
     folder = write_casts(tmp_path, [range(size), range(size)])
