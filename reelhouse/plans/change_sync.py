@@ -56,17 +56,17 @@ def summarize_logs(log: ChangeLog) -> DataFrame:
 
 def summarize_days(log: ChangeLog, run_date: date) -> DataFrame:
     """Control totals of the logs per table and day of extraction, with the files that hold it."""
-    return (
-        log.deliveries()
-        .groupBy("table_name", extract_date().alias("extract_date"))
-        .agg(
-            (extract_date() < F.lit(run_date)).alias("closed"),
-            F.count("*").alias("log_rows"),
-            F.count_distinct("lsn").alias("changes"),
-            F.max("lsn").alias("last_lsn"),
-            F.size(F.collect_set("file")).cast("bigint").alias("files"),
-        )
+    days = log.deliveries().groupBy("table_name", extract_date().alias("extract_date"))
+    totals = days.agg(
+        (extract_date() < F.lit(run_date)).alias("closed"),
+        F.count("*").alias("log_rows"),
+        F.count_distinct("lsn").alias("changes"),
+        F.max("lsn").alias("last_lsn"),
     )
+    # Counted beside the distinct changes, a file's path would be held and shuffled once per change.
+    files = days.agg(F.count_distinct("file")).toDF("_table", "_date", "files")
+    same_day = F.expr("table_name = _table AND extract_date <=> _date")
+    return totals.join(files, same_day).drop("_table", "_date")
 
 
 def summarize_added_columns(log: ChangeLog) -> DataFrame:

@@ -17,6 +17,9 @@ from reelhouse.streaming.log_files import LogFiles, MergeRecord, extract_date
 
 ROWS_PER_FILE = 5_000_000
 
+# A task streams its file and holds one row group of it at a time. Readers split the file there too.
+_ROW_GROUP = {"parquet.block.size": 32 * 2**20}
+
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
@@ -42,6 +45,9 @@ def merge_closed_days(
 
     A merged day that has gained late rows is written again. Readers see either none of the merge or
     all of it, and if there is nothing new, nothing is written. Run one merge at a time.
+
+    Days fill the files in date order, but a file's rows are not sorted: its task would have to hold
+    them all.
     """
     log = LogFiles(spark, path)
     before, run = log.record, log.next_run
@@ -67,8 +73,8 @@ def merge_closed_days(
             sizes.update({each: earlier[each][1] for each in sizes if each in earlier})
             whole_days = _union(scans + log.merged(table, only=sizes))
             rows = whole_days.drop("_position", "_batch", "_file").withColumn("_run", F.lit(run))
-            ordered = _in_files(rows, sizes, rows_per_file).sortWithinPartitions("extracted_at")
-            ordered.write.mode("overwrite").parquet(log.run_folder(run, table))
+            writer = _in_files(rows, sizes, rows_per_file).write.options(**_ROW_GROUP)
+            writer.mode("overwrite").parquet(log.run_folder(run, table))
         return sizes, open_from
 
     outcomes = run_together(spark, merge, TABLES)

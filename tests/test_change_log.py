@@ -6,12 +6,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from reelhouse.plans.change_sync import summarize_days
 from reelhouse.schema import CUSTOMERS, TICKET_ORDERS
 from reelhouse.streaming.change_log import ChangeLog, ForeignStreamError
 from reelhouse.streaming.log_files import LogFiles
 from reelhouse.streaming.log_merging import merge_closed_days
-from tests.support import at, change, rows_of, stored_files
+from tests.support import at, change, executed_plan, rows_of, stored_files
 
 DAY = 24 * 60
 
@@ -81,6 +83,37 @@ def test_a_large_day_is_merged_into_several_files(spark, inbox, home):
     assert (logged(log), file_count(log)) == (list(range(102)), 4)
 
 
+def test_no_task_sorts_a_whole_merged_file(spark, inbox, home, monkeypatch):
+    log, write, plans = ChangeLog(spark, home, [TICKET_ORDERS]), DataFrameWriter.parquet, []
+    log.follow(inbox.deliver([order(1, day=1), order(2), order(2)]), None).awaitTermination()
+
+    def record_plan(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_plan)
+    merge_closed_days(spark, home, date(2026, 1, 1))
+    assert (logged(log), file_count(log)) == ([1, 2, 2], 1)
+    assert len(plans) == 1
+    assert "Sort" not in plans[0]
+
+
+def test_days_are_summarized_without_a_path_per_change(spark, inbox, home):
+    log = ChangeLog(spark, home, [TICKET_ORDERS])
+    undated = {**order(4), "extracted_at": None}
+    feed = inbox.deliver([order(1), order(2), undated], [order(2), order(3, day=1)])
+    log.follow(feed, None).awaitTermination()
+    days = summarize_days(log, date(2025, 3, 10))
+    assert rows_of(days) == [
+        ("ticket_orders", date(2025, 3, 9), True, 3, 2, 2, 2),
+        ("ticket_orders", date(2025, 3, 10), False, 1, 1, 3, 1),
+        ("ticket_orders", None, None, 1, 1, 4, 1),
+    ]
+    steps = executed_plan(days).splitlines()
+    per_change = [step for step in steps if "Aggregate" in step and "lsn#" in step]
+    assert per_change and not any("file#" in step for step in per_change)
+
+
 def test_new_fields_become_columns_that_outlast_restarts_and_merges(spark, inbox, home):
     def reopened() -> ChangeLog:
         return ChangeLog(spark, home, [TICKET_ORDERS, CUSTOMERS], follow_columns=True)
